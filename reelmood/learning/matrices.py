@@ -1,0 +1,102 @@
+"""A batch of feature rows inside a task, dense or sparse."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from reelmood.functions.batches import list_offsets
+
+
+@dataclass(frozen=True, eq=False)
+class DenseMatrix:
+    """Rows that hold every feature."""
+
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    @property
+    def indices(self) -> np.ndarray:
+        """The feature of each entry, in a shape that broadcasts against ``values``."""
+        return np.arange(self.values.shape[1])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self.values @ weights
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return per_row @ self.values
+
+    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A dense table that holds ``features``, and the column of each in it."""
+        return self.values, features
+
+
+@dataclass(frozen=True, eq=False)
+class SparseMatrix:
+    """Compressed rows: row ``i`` has the entries from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+    size: int
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self._row_sums(self.values * weights.take(self.indices))
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.indices, self.values * per_row.repeat(self.lengths), self.size)
+
+    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A dense table that holds ``features``, and the column of each in it."""
+        wanted, columns = np.unique(features, return_inverse=True)
+        is_wanted = np.zeros(self.size + 1, dtype=bool)
+        is_wanted[wanted] = True
+        entries = np.flatnonzero(is_wanted.take(self.indices))
+        column_of = np.cumsum(is_wanted) - 1
+        table = np.zeros((len(self), len(wanted)), dtype=self.values.dtype)
+        table[self._rows[entries], column_of[self.indices[entries]]] = self.values[entries]
+        return table, columns
+
+    def reweighted(self, column_weights: np.ndarray) -> SparseMatrix:
+        """Columns multiplied by their weights, and rows then scaled to unit length."""
+        values = self.values * column_weights.take(self.indices)
+        norms = np.sqrt(self._row_sums(values * values))
+        return replace(self, values=values / np.where(norms > 0, norms, 1).repeat(self.lengths))
+
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        return np.arange(len(self)).repeat(self.lengths)
+
+    def _row_sums(self, per_entry: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self))
+        filled = self.lengths > 0
+        sums[filled] = np.add.reduceat(per_entry, self.offsets[:-1][filled])
+        return sums
+
+
+Matrix = DenseMatrix | SparseMatrix
+
+
+def matrix_of(features: pa.Array, size: int) -> Matrix:
+    """The matrix of an Arrow feature column."""
+    if not pa.types.is_struct(features.type):
+        return DenseMatrix(features.flatten().to_numpy().reshape(len(features), size))
+    indices, values = features.flatten()
+    flat_indices = indices.flatten().to_numpy().astype(np.intp)
+    return SparseMatrix(list_offsets(indices), flat_indices, values.flatten().to_numpy(), size)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
