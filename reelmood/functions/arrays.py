@@ -46,15 +46,10 @@ def norm(values: Column) -> Column:
     return F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda squares, value: squares + value * value))
 
 
-def divide(values: Column, divisor: Column) -> Column:
-    """Every element divided by ``divisor``; a divisor of zero leaves the elements as they are."""
-    nonzero = F.when(divisor == 0, 1.0).otherwise(divisor)
-    return bind(nonzero, lambda by: F.transform(values, lambda value: value / by))
-
-
 def unit_length(values: Column) -> Column:
     """The vector scaled to length 1; an all-zero vector stays all zero."""
-    return bind(values, lambda vector: bind(norm(vector), lambda length: divide(vector, length)))
+    lengths = F.array_repeat(norm(values), F.size(values))
+    return F.zip_with(values, lengths, lambda x, length: F.when(length > 0, x / length).otherwise(x))
 
 
 def count_values(values: Column) -> Column:

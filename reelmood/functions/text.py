@@ -8,8 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmood.functions.arrays import bind
-
 # The code points with Unicode's White_Space property, for use inside a character class.
 WHITE_SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
@@ -120,10 +118,7 @@ def phrases_of_length(words: Column, length: int) -> Column:
 
 def phrases(words: Column, max_length: int) -> Column:
     """Every sequence of one to ``max_length`` consecutive words, joined by spaces."""
-    if max_length == 1:
-        return words
-    lengths = range(1, max_length + 1)
-    return bind(words, lambda once: F.concat(*(phrases_of_length(once, n) for n in lengths)))
+    return F.concat(*(phrases_of_length(words, n) for n in range(1, max_length + 1)))
 
 
 def phrase_length(phrase: Column) -> Column:

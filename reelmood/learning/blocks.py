@@ -1,0 +1,210 @@
+"""Training rows as cached NumPy blocks, and the aggregation that every iterative learner uses.
+
+Rows are hashed into *shards*, so that no task needs more than a bounded share of them. Models
+that are trained together are dealt to *lanes*, and there is one task per shard and lane. A pass
+measures each model on each block and adds the results up by model, in a tree.
+
+This is the library's only use of RDDs: a fit makes hundreds of passes over the same arrays, and
+an RDD hands them back without planning a query and converting rows each time.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmood.learning.matrices import Matrix, matrix_of
+from reelmood.runtime import enable_checkpoints, ship_library
+
+BLOCK_BYTES = 48 << 20
+FAN_IN = 8
+CHECKPOINT_EVERY = 10
+
+# A number, an array, or a list or tuple of such, which is added element by element.
+Sums = Any
+
+
+@dataclass(frozen=True, eq=False)
+class Block:
+    """Some training rows. ``margins`` holds the running score of each boosted model."""
+
+    matrix: Matrix
+    labels: np.ndarray
+    folds: np.ndarray
+    keys: np.ndarray
+    margins: Mapping[int, np.ndarray] = field(default_factory=dict)
+
+    def outside(self, fold: int | None) -> np.ndarray:
+        """Which rows a model that leaves out ``fold`` learns from."""
+        return np.ones(len(self.folds), dtype=bool) if fold is None else self.folds != fold
+
+
+class Blocks:
+    """The blocks of one training set. Use it as a context manager to release the cache."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        size: int,
+        shards: int,
+        lanes: int,
+        prepare: Callable[[Matrix], Matrix] | None = None,
+    ) -> None:
+        """Pack ``id, sentiment, fold, features`` rows; ``prepare`` converts each matrix once."""
+        ship_library(rows.sparkSession)
+        enable_checkpoints(rows.sparkSession)
+        self.shards = shards
+        self.lanes = lanes
+        self._context = rows.sparkSession.sparkContext
+        packed = (
+            rows.select(F.xxhash64("id").alias("key"), "sentiment", "fold", "features")
+            .repartition(shards, "key")
+            .sortWithinPartitions("key")
+            .mapInArrow(lambda batches: _pack(batches, size, prepare), "block binary")
+        )
+        self._cached = _persisted(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._cached.count()
+        self._by_lane = self._context.union([self._cached] * lanes)
+        self._updates = 0
+
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cached.unpersist()
+
+    def aggregate(
+        self,
+        requests: Mapping[int, Any],
+        measure: Callable[[Block, Any], Sums],
+        conclude: Callable[[Any, Sums], Any] | None = None,
+    ) -> dict[int, Any]:
+        """For each model number, ``measure(block, request)`` summed over all blocks.
+
+        ``conclude(request, sums)`` runs on the executor that holds the total, so that sums too
+        large to fetch, such as histograms, stay in the cluster.
+        """
+        shards, lanes = self.shards, self.lanes
+        shared = self._share(requests)
+
+        def measure_shard(task: int, blocks: Iterator[Block]) -> Iterator[tuple[tuple, Sums]]:
+            lane, shard = divmod(task, shards)
+            for number, sums in _sum_over(blocks, pickle.loads(shared.value[lane]), measure):
+                yield (number, shard), sums
+
+        def conclude_all(totals: Iterator[tuple[tuple, Sums]]) -> Iterator[tuple[tuple, Any]]:
+            known: dict[int, Any] = {}
+            for key, sums in totals:
+                if key[0] not in known:
+                    known |= pickle.loads(shared.value[key[0] % lanes])
+                yield key, conclude(known[key[0]], sums)
+
+        parts, groups = self._by_lane.mapPartitionsWithIndex(measure_shard), shards
+        while groups > (1 if conclude else FAN_IN):
+            groups = math.ceil(groups / FAN_IN**2)
+            parts = _merge_into(parts, groups, len(requests))
+        answers: dict[int, Any] = {}
+        try:
+            for (number, _), part in (parts.mapPartitions(conclude_all) if conclude else parts).collect():
+                answers[number] = _add(answers.get(number), part)
+        finally:
+            shared.destroy()
+        return answers
+
+    def add_to_margins(
+        self, requests: Mapping[int, Any], gain: Callable[[Matrix, Any], np.ndarray]
+    ) -> None:
+        """Add ``gain(matrix, request)`` to the margins that the blocks keep for each model."""
+        shards = self.shards
+        shared = self._share(requests)
+
+        def update(task: int, blocks: Iterator[Block]) -> Iterator[Block]:
+            wanted = pickle.loads(shared.value[task // shards])
+            for block in blocks:
+                margins = {
+                    number: block.margins.get(number, 0.0) + gain(block.matrix, request)
+                    for number, request in wanted.items()
+                }
+                yield replace(block, margins=margins)
+
+        updated = _persisted(self._by_lane.mapPartitionsWithIndex(update))
+        self._updates += 1
+        if self._updates % CHECKPOINT_EVERY == 0:
+            updated.checkpoint()
+        updated.count()
+        self._cached.unpersist()
+        self._cached = self._by_lane = updated
+
+    def _share(self, requests: Mapping[int, Any]) -> Broadcast[list[bytes]]:
+        """One broadcast, from which a task unpacks only its own lane's requests."""
+        by_lane: list[dict[int, Any]] = [{} for _ in range(self.lanes)]
+        for number, request in requests.items():
+            by_lane[number % self.lanes][number] = request
+        return self._context.broadcast([pickle.dumps(lane) for lane in by_lane])
+
+
+def _persisted(blocks: RDD) -> RDD:
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], size: int, prepare: Callable[[Matrix], Matrix] | None
+) -> Iterator[pa.RecordBatch]:
+    def block_of(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(gathered)
+        matrix = matrix_of(rows["features"], size)
+        block = Block(
+            matrix=prepare(matrix) if prepare else matrix,
+            labels=rows["sentiment"].to_numpy().astype(np.int8),
+            folds=rows["fold"].to_numpy().astype(np.int8),
+            keys=rows["key"].to_numpy().view(np.uint64),
+        )
+        return pa.record_batch({"block": [pickle.dumps(block)]})
+
+    gathered: list[pa.RecordBatch] = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(part.nbytes for part in gathered) >= BLOCK_BYTES:
+            yield block_of(gathered)
+            gathered = []
+    if gathered:
+        yield block_of(gathered)
+
+
+def _sum_over(
+    blocks: Iterator[Block], requests: Mapping[int, Any], measure: Callable[[Block, Any], Sums]
+) -> Iterator[tuple[int, Sums]]:
+    """Sum by model. A total is handed on as soon as the last block has been added to it."""
+    totals: dict[int, Sums] = {}
+    block = next(blocks, None)
+    while block is not None:
+        following = next(blocks, None)
+        for number, request in requests.items():
+            totals[number] = _add(totals.get(number), measure(block, request))
+            if following is None:
+                yield number, totals.pop(number)
+        block = following
+
+
+def _merge_into(parts: RDD, groups: int, models: int) -> RDD:
+    """One level of the tree: ``groups`` partial sums per model remain."""
+    regrouped = parts.map(lambda part: ((part[0][0], part[0][1] % groups), part[1]))
+    tasks = min(groups * models, parts.context.defaultParallelism)
+    return regrouped.reduceByKey(_add, tasks, lambda key: key[0] * groups + key[1])
+
+
+def _add(total: Sums | None, part: Sums) -> Sums:
+    if total is None:
+        return part
+    if isinstance(total, (list, tuple)):
+        return [_add(left, right) for left, right in zip(total, part, strict=True)]
+    return total + part

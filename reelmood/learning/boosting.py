@@ -1,0 +1,314 @@
+"""Gradient-boosted trees on log-loss, grown from histograms that Spark sums over all rows.
+
+Spark ML's ``GBTClassifier`` densifies sparse rows, has no leaf penalties, and reads the data once
+per level of every tree of every model. Here all models share their passes, and growth is
+staggered: a pass starts one tree, deepens those in progress by a level, and finishes the oldest.
+A tree in progress is fitted to what the earlier trees, as they then stand, leave unexplained; its
+leaf values are final only once all of those are. A model thus takes about one pass per tree.
+
+Gains and leaf values are the regularised Newton steps of Chen and Guestrin (2016). A row's
+gradient and Hessian travel as the real and imaginary part of one number, so that one scatter
+fills both histograms.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+import numpy as np
+
+from reelmood.learning.blocks import Block
+from reelmood.learning.cuts import Cuts
+from reelmood.learning.matrices import Matrix, SparseMatrix, sigmoid
+from reelmood.learning.training import Fit, TrainingSet
+from reelmood.learning.trees import find_leaves, new_leaves, split_leaves, sum_of_trees
+from reelmood.runtime import share
+
+DENSE_BINS = 32
+SPARSE_BINS = 8
+DENSE_ROWS_PER_BIN = 3
+SPARSE_ROWS_PER_BIN = 32
+PASSES_PER_MARGIN_UPDATE = 12
+SMALLEST_GAIN = 1e-6
+GREATEST_ROW_HESSIAN = 0.25
+
+
+class Round(NamedTuple):
+    """Mean log-losses and accuracy after a tree; validation rows are those of the left-out fold."""
+
+    fit_loss: float
+    validation_loss: float
+    validation_accuracy: float
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedModel:
+    """Trees whose values add up to log-odds, with one :class:`Round` for each."""
+
+    prior: float
+    trees: list[np.ndarray]
+    rounds: list[Round]
+    cut = 0.5
+
+    def score(self, matrix: Matrix) -> np.ndarray:
+        return sigmoid(self.prior + sum_of_trees(matrix, self.trees))
+
+    def first(self, trees: int) -> BoostedModel:
+        return BoostedModel(self.prior, self.trees[:trees], self.rounds[:trees])
+
+    def stopped_early(self, patience: int) -> BoostedModel:
+        """The model as of its :func:`best_round`."""
+        return self.first(best_round(self.rounds, patience))
+
+
+def best_round(rounds: list[Round], patience: int) -> int:
+    """The round, from 1, of lowest validation loss before ``patience`` in a row bring no lower."""
+    best = 0
+    for index, latest in enumerate(rounds):
+        if latest.validation_loss < rounds[best].validation_loss:
+            best = index
+        elif index - best >= patience:
+            break
+    return best + 1
+
+
+@dataclass(frozen=True)
+class Boosted:
+    """Boosted trees. ``patience`` ends a fit that many rounds after its best validation loss."""
+
+    trees: int = 100
+    depth: int = 3
+    rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    l1: float = 0.0
+    l2: float = 0.0
+    min_gain: float = 0.0
+    min_leaf_rows: int = 1
+    min_leaf_hessian: float = 1e-3
+    patience: int | None = None
+    seed: int = 42
+
+    @staticmethod
+    def fit_all(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
+        """Fits that differ only in their number of trees are cut from one longest run."""
+
+        def run_of(fit: Fit) -> Fit:
+            return replace(fit, learner=replace(fit.learner, trees=0))
+
+        longest = {run_of(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.trees)}
+        # Neighbours go to different lanes, so sorting by cost balances the lanes.
+        runs = sorted(longest, key=lambda run: (run.learner.depth, run.learner.rate))
+        models = dict(zip(runs, _boost(training, [longest[run] for run in runs])))
+        return [models[run_of(fit)].first(fit.learner.trees) for fit in fits]
+
+    @property
+    def smallest_leaf(self) -> int:
+        return max(self.min_leaf_rows, math.ceil(self.min_leaf_hessian / GREATEST_ROW_HESSIAN))
+
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        hessians = np.maximum(sums.imag, self.min_leaf_hessian)
+        return -self.rate * self._shrunk(sums.real) / (hessians + self.l2)
+
+    def merit(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
+        """Twice the loss that the best value for a leaf with these sums would save."""
+        return np.square(self._shrunk(gradients)) / (hessians + self.l2)
+
+    def _shrunk(self, gradients: np.ndarray) -> np.ndarray:
+        return gradients - gradients.clip(-self.l1, self.l1) if self.l1 else gradients
+
+
+class _Sapling(NamedTuple):
+    """A tree in progress, and the leaves that may still be split."""
+
+    serial: int
+    nodes: np.ndarray
+    open_leaves: np.ndarray
+    depth: int
+
+
+@dataclass
+class _Growth:
+    """What executors need to know of one model; ``recent`` trees are not yet in the margins."""
+
+    number: int
+    fit: Fit
+    prior: float
+    recent: list[np.ndarray] = field(default_factory=list)
+    saplings: list[_Sapling] = field(default_factory=list)
+
+
+def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
+    bins = (SPARSE_BINS, SPARSE_ROWS_PER_BIN) if training.is_sparse else (DENSE_BINS, DENSE_ROWS_PER_BIN)
+    cuts = Cuts.fit(training, *bins, min(fit.learner.smallest_leaf for fit in fits))
+    shared, n_cuts = share(training.spark, cuts), len(cuts)
+    models = [BoostedModel(_prior(training, fit), [], []) for fit in fits]
+    growing = {n: _Growth(n, fit, models[n].prior) for n, fit in enumerate(fits)}
+    passes = 0
+    with training.blocks(len(fits), lambda matrix: shared.value.bin(matrix)) as blocks:
+        while growing:
+            for number, growth in growing.items():
+                _plant(growth, len(models[number].trees))
+            answers = blocks.aggregate(
+                growing,
+                lambda block, growth: _measure(block, growth, n_cuts),
+                lambda growth, sums: _deepen_all(growth, sums, shared.value),
+            )
+            for number, (losses, saplings) in answers.items():
+                growth, model = growing[number], models[number]
+                if len(model.rounds) < len(model.trees):
+                    model.rounds.append(_round_of(losses))
+                growth.saplings = saplings
+                if _is_finished(model, growth.fit.learner):
+                    del growing[number]
+                elif saplings and not len(saplings[0].open_leaves):
+                    growth.recent.append(saplings.pop(0).nodes)
+                    model.trees.append(cuts.in_raw_values(growth.recent[-1]))
+            passes += 1
+            if growing and passes % PASSES_PER_MARGIN_UPDATE == 0:
+                blocks.add_to_margins({n: g.recent for n, g in growing.items()}, sum_of_trees)
+                for growth in growing.values():
+                    growth.recent = []
+    return models
+
+
+def _prior(training: TrainingSet, fit: Fit) -> float:
+    negative, positive = np.maximum(training.class_sizes(fit.without_fold), 0.5)
+    return math.log(positive / negative)
+
+
+def _plant(growth: _Growth, finished: int) -> None:
+    serial = finished + len(growth.saplings)
+    if serial < growth.fit.learner.trees:
+        growth.saplings.append(_Sapling(serial, new_leaves([0.0]), np.array([0]), 0))
+
+
+def _round_of(losses: np.ndarray) -> Round:
+    sums, rows = losses.tolist()
+    return Round(*(total / count if count else math.nan for total, count in zip(sums, rows)))
+
+
+def _is_finished(model: BoostedModel, learner: Boosted) -> bool:
+    done, patience = len(model.rounds), learner.patience
+    if patience and done - best_round(model.rounds, patience) >= patience:
+        return True
+    return done == learner.trees
+
+
+def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
+    """The losses of the finished trees, and the sums that each sapling needs to grow."""
+    learner, labels = growth.fit.learner, block.labels
+    used = block.outside(growth.fit.without_fold)
+    trees = growth.recent + [sapling.nodes for sapling in growth.saplings]
+    leaves = find_leaves(block.matrix, trees)
+    margins = np.full(len(labels), growth.prior) + block.margins.get(growth.number, 0.0)
+    for tree, reached in zip(growth.recent, leaves):
+        margins += tree["value"][reached]
+
+    losses = np.logaddexp(0, (1 - 2 * labels) * margins)
+    measured = losses[used], losses[~used], ((margins > 0) == labels)[~used]
+    progress = np.array([[part.sum() for part in measured], [len(part) for part in measured]])
+
+    sums = []
+    for sapling, reached in zip(growth.saplings, leaves[len(growth.recent) :]):
+        chance = sigmoid(margins)
+        drawn = used & _drawn(block.keys, learner.row_share, learner.seed, sapling.serial)
+        derivatives = (chance - labels + 1j * chance * (1 - chance)).astype(np.complex64)
+        statistics = [derivatives]
+        if learner.min_leaf_rows > 1:
+            statistics.append(np.ones(len(labels), dtype=np.float32))
+        sums.append(_histograms(block.matrix, sapling, reached, drawn, statistics, n_cuts))
+        margins += sapling.nodes["value"][reached]
+    return progress, sums
+
+
+def _drawn(keys: np.ndarray, share_kept: float, seed: int, serial: int) -> np.ndarray | bool:
+    """The rows that a tree samples. They depend on the ids alone, not on the partitioning."""
+    if share_kept >= 1:
+        return True
+    golden = 0x9E3779B97F4A7C15
+    mixed = keys * np.uint64(golden * (2 * (seed * 1_000_003 + serial) + 1) % (1 << 64))
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(golden) < share_kept * 2.0**64
+
+
+def _histograms(
+    matrix: Matrix,
+    sapling: _Sapling,
+    reached: np.ndarray,
+    drawn: np.ndarray,
+    statistics: list[np.ndarray],
+    n_cuts: int,
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each per-row statistic: its sum by node, and its sum by open leaf and bin."""
+    n_open = len(sapling.open_leaves)
+    slot_of = np.full(len(sapling.nodes), n_open)
+    slot_of[sapling.open_leaves] = np.arange(n_open)
+    slots = np.where(drawn, slot_of[reached], n_open)
+    if isinstance(matrix, SparseMatrix) and n_open:
+        # Picking sparse rows costs more than adding the unwanted ones to a spare histogram.
+        rows, lengths = slice(None), matrix.lengths
+        cells = (slots * n_cuts).repeat(lengths) + matrix.values
+    else:
+        rows, lengths = np.flatnonzero(slots < n_open), matrix.values.shape[-1]
+        cells = (matrix.values[rows].T + slots[rows] * n_cuts).T.ravel()
+    sums = []
+    for per_row in statistics:
+        by_node = np.zeros(len(sapling.nodes), dtype=per_row.dtype)
+        np.add.at(by_node, reached[drawn], per_row[drawn])
+        by_bin = np.zeros((n_open + 1) * n_cuts, dtype=per_row.dtype)
+        np.add.at(by_bin, cells, per_row[rows].repeat(lengths))
+        sums.append((by_node, by_bin.reshape(-1, n_cuts)[:n_open]))
+    return sums
+
+
+def _deepen_all(growth: _Growth, sums: tuple, cuts: Cuts) -> tuple[np.ndarray, list[_Sapling]]:
+    progress, by_sapling = sums
+    pairs = zip(growth.saplings, by_sapling)
+    return progress, [_deepen(*pair, growth.fit.learner, cuts) for pair in pairs]
+
+
+def _deepen(sapling: _Sapling, sums: list, learner: Boosted, cuts: Cuts) -> _Sapling:
+    """Refresh the leaf values, and split each open leaf at its best cut if that gains enough."""
+    nodes = sapling.nodes.copy()
+    nodes["value"] = learner.leaf_values(sums[0][0])
+    if not len(sapling.open_leaves):
+        return sapling._replace(nodes=nodes)
+    allowed = cuts.features >= 0
+    if learner.feature_share < 1:
+        draws = np.random.default_rng([learner.seed, sapling.serial]).random(cuts.features.max() + 2)
+        allowed &= (draws < learner.feature_share)[cuts.features]
+    totals = [by_node[sapling.open_leaves, None] for by_node, _ in sums]
+    above = [cuts.sum_above(by_bin) for _, by_bin in sums]
+    slots, best = _best_cuts(totals, above, allowed, learner)
+
+    def children(statistic: int) -> np.ndarray:
+        right = above[statistic][slots, best]
+        return np.stack([totals[statistic][slots, 0] - right, right], axis=1).ravel()
+
+    derivatives = children(0)
+    can_split = (derivatives.imag >= 2 * learner.min_leaf_hessian) & (sapling.depth + 1 < learner.depth)
+    if learner.min_leaf_rows > 1:
+        can_split &= children(1) >= 2 * learner.min_leaf_rows
+    values = learner.leaf_values(derivatives)
+    grown = split_leaves(nodes, sapling.open_leaves[slots], cuts.features[best], best - 0.5, values)
+    return _Sapling(sapling.serial, grown, len(nodes) + np.flatnonzero(can_split), sapling.depth + 1)
+
+
+def _best_cuts(
+    totals: list[np.ndarray], above: list[np.ndarray], allowed: np.ndarray, learner: Boosted
+) -> tuple[np.ndarray, np.ndarray]:
+    """The open leaves that are worth splitting, and the cut of greatest gain for each."""
+    total = totals[0]
+    right = np.ascontiguousarray(above[0].real), np.ascontiguousarray(above[0].imag)
+    left = total.real - right[0], total.imag - right[1]
+    is_valid = allowed & (np.minimum(left[1], right[1]) >= learner.min_leaf_hessian)
+    if learner.min_leaf_rows > 1:
+        is_valid &= np.minimum(totals[1] - above[1], above[1]) >= learner.min_leaf_rows
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        merits = np.fmax((learner.merit(*left) + learner.merit(*right)) * is_valid, 0)
+        best = merits.argmax(axis=1)
+        gains = merits[np.arange(len(best)), best] - learner.merit(total.real, total.imag)[:, 0]
+    slots = np.flatnonzero(gains > max(learner.min_gain, SMALLEST_GAIN))
+    return slots, best[slots]

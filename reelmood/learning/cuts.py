@@ -1,0 +1,112 @@
+"""The thresholds at which boosted trees may split: quantiles of every feature."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmood.functions.batches import offsets_of
+from reelmood.learning.matrices import Matrix, SparseMatrix
+from reelmood.learning.training import TrainingSet
+
+# Values are counted on a grid that is logarithmic above this size and linear below it.
+LINEAR_BELOW = 0.01
+LEVELS_PER_BIN = 4
+
+
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Numbered cuts, each a feature and a threshold. Number 0 stands for "above no cut".
+
+    Cuts lie in layers: first the lowest of each feature, then the second lowest, and so on, with
+    features that have many cuts in front. Summing a histogram from the top down is then one
+    contiguous addition per layer. In sparse features an absent entry must be the lowest value.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    layer_starts: np.ndarray
+
+    @classmethod
+    def fit(cls, training: TrainingSet, max_bins: int, rows_per_bin: int, min_rows: int) -> Cuts:
+        """Up to ``max_bins`` equally full bins for each feature that ``min_rows`` rows hold."""
+        found = _quantile_cuts(training, max_bins, rows_per_bin, min_rows).toArrow()
+        found = found.sort_by([("feature", "ascending"), ("threshold", "ascending")])
+        features, thresholds = found["feature"].to_numpy(), found["threshold"].to_numpy()
+        _, firsts, counts = np.unique(features, return_index=True, return_counts=True)
+        layers = np.arange(len(features)) - firsts.repeat(counts)
+        order = np.lexsort((features, -counts.repeat(counts), layers))
+        return cls(
+            np.append(-1, features[order]),
+            np.append(-np.inf, thresholds[order]),
+            1 + offsets_of(np.bincount(layers)),
+        )
+
+    def __len__(self) -> int:
+        return len(self.features)
+
+    def bin(self, matrix: Matrix) -> Matrix:
+        """Replace each value by the number of the highest cut that it exceeds."""
+        order = np.lexsort((self.thresholds, self.features))
+        # Complex numbers sort by real and then imaginary part, here by feature and then value.
+        pairs = np.empty(len(self), dtype=complex)
+        pairs.real, pairs.imag = self.features[order], self.thresholds[order]
+        below = order[np.searchsorted(pairs, matrix.indices + 1j * matrix.values) - 1]
+        numbers = np.where(self.features[below] == matrix.indices, below, 0).astype(np.int32)
+        binned = replace(matrix, values=numbers)
+        return binned.without_zeros() if isinstance(binned, SparseMatrix) else binned
+
+    def sum_above(self, histograms: np.ndarray) -> np.ndarray:
+        """Turn sums by bin, in place, into sums over all the rows that exceed each cut."""
+        for (end, start), (_, lower) in pairwise(pairwise(self.layer_starts[::-1].tolist())):
+            histograms[..., lower : lower + end - start] += histograms[..., start:end]
+        return histograms
+
+    def in_raw_values(self, tree: np.ndarray) -> np.ndarray:
+        """Translate a tree that splits binned values at ``cut - 0.5`` into one for raw values."""
+        raw = tree.copy()
+        raw["threshold"] = self.thresholds[np.ceil(tree["threshold"]).astype(int)]
+        return raw
+
+
+def _quantile_cuts(
+    training: TrainingSet, max_bins: int, rows_per_bin: int, min_rows: int
+) -> DataFrame:
+    """``feature, threshold`` rows.
+
+    Exact counts on a fixed grid take the place of a quantile sketch: they are combined before the
+    shuffle, leave a bounded number of rows per feature, and do not depend on the order of rows.
+    """
+    resolution = LEVELS_PER_BIN * max_bins
+
+    def value_at(level: Column) -> Column:
+        return F.sinh(level / resolution) * LINEAR_BELOW
+
+    if training.is_sparse:
+        entries = F.inline(F.arrays_zip(F.col("features.indices"), F.col("features.values")))
+    else:
+        entries = F.posexplode("features")
+    level = F.floor(F.asinh(F.col("value") / LINEAR_BELOW) * resolution + 0.5)
+    counts = (
+        training.rows.select(entries.alias("feature", "value"))
+        .groupBy("feature", level.alias("level"))
+        .count()
+    )
+    feature = Window.partitionBy("feature")
+    upwards = feature.orderBy("level")
+    held = F.sum("count").over(feature)
+    bins = F.least(F.lit(max_bins), F.ceil(held / rows_per_bin))
+    lower = F.sum("count").over(upwards) - F.col("count")
+    binned = counts.withColumns({"held": held, "bin": F.floor(lower * bins / held)})
+
+    level, previous = F.col("level"), F.lag("level").over(upwards)
+    # The lowest cut of a sparse feature parts the rows that hold it from those that do not.
+    lowest = F.when(F.lit(training.is_sparse) & (level > 0), value_at(level - 0.5) / 2)
+    between = F.when(F.col("bin") != F.lag("bin").over(upwards), value_at((level + previous) / 2))
+    threshold = F.when(previous.isNull(), lowest).otherwise(between)
+    cuts = binned.where(F.col("held") >= min_rows).select("feature", threshold.alias("threshold"))
+    return cuts.dropna()

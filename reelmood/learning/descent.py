@@ -1,0 +1,210 @@
+"""Step rules for models whose loss and gradient are summed by Spark.
+
+A rule is a generator: it yields the parameters it wants evaluated, receives the sums over all
+rows, and finally returns the solution. :func:`descend_together` advances any number of them with
+one pass over the data per step, so a grid search reads the rows as often as its slowest model
+does, rather than once per model and step.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections import deque
+from collections.abc import Callable, Generator
+from typing import Any
+
+import numpy as np
+
+log = logging.getLogger(__name__)
+
+Descent = Generator[np.ndarray, Any, np.ndarray]
+
+HISTORY = 10
+SUFFICIENT_DECREASE = 1e-4
+SMALLEST_STEP = 1e-10
+ROUNDING = 1e-13
+LASSO_STEPS = 60
+
+
+def descend_together(
+    descents: list[Descent], evaluate: Callable[[dict[int, np.ndarray]], dict[int, Any]]
+) -> list[np.ndarray]:
+    """Run the rules in lock-step; ``evaluate`` answers the requests of all unfinished ones."""
+    solutions: dict[int, np.ndarray] = {}
+    answers: dict[int, Any] = dict.fromkeys(range(len(descents)))
+    while True:
+        requests = {}
+        for number, answer in answers.items():
+            try:
+                requests[number] = descents[number].send(answer)
+            except StopIteration as finished:
+                solutions[number] = finished.value
+        if not requests:
+            return [solutions[number] for number in range(len(descents))]
+        answers = evaluate(requests)
+
+
+def quasi_newton(
+    point: np.ndarray,
+    curvature: np.ndarray | float,
+    ridge: np.ndarray | float,
+    l1: float,
+    tolerance: float,
+    max_passes: int,
+) -> Descent:
+    """Limited-memory BFGS on ``loss + sum(ridge * x**2) / 2 + l1 * sum(abs(x))``.
+
+    It receives ``(loss, gradient)``. ``curvature`` estimates the Hessian's diagonal. It stops once
+    a step is expected to gain less than ``tolerance`` times the objective. With an L1 penalty a
+    step stays within one orthant (Andrew and Gao, 2007), which gives exact zeros.
+    """
+
+    def penalised(x: np.ndarray, loss: float, gradient: np.ndarray) -> tuple[float, np.ndarray]:
+        pull = ridge * x
+        return loss + inner(pull, x) / 2 + l1 * np.abs(x).sum(), gradient + pull
+
+    objective, gradient = penalised(point, *(yield point))
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=HISTORY)
+    step = 1.0
+    for _ in range(max_passes - 1):
+        if step == 1.0:
+            slope = _steepest_slope(point, gradient, l1)
+            free = np.flatnonzero((point != 0) | (slope != 0)) if l1 else slice(None)
+            direction = np.zeros_like(point)
+            pairs = [(moved[free], turned[free]) for moved, turned in history]
+            diagonal = np.broadcast_to(curvature, point.shape)[free]
+            direction[free] = -_inverse_hessian_times(slope[free], pairs, diagonal)
+            if -inner(slope, direction) <= tolerance * objective:
+                return point
+        trial = _within_orthant(point, step * direction, slope) if l1 else point + step * direction
+        trial_objective, trial_gradient = penalised(trial, *(yield trial))
+        if _is_enough(objective, trial_objective, inner(slope, trial - point)):
+            history.append((trial - point, trial_gradient - gradient))
+            point, gradient, objective, step = trial, trial_gradient, trial_objective, 1.0
+        elif (step := step * 0.3) < SMALLEST_STEP:
+            return point
+    log.warning("a model had not converged after %d passes", max_passes)
+    return point
+
+
+def newton(point: np.ndarray, tolerance: float, max_passes: int) -> Descent:
+    """Damped Newton steps. It receives ``(objective, direction, change expected from it)``."""
+    objective, direction, expected = yield point
+    step = 1.0
+    for _ in range(max_passes - 1):
+        if -expected <= tolerance * objective:
+            return point + direction
+        trial = point + step * direction
+        answer = yield trial
+        if _is_enough(objective, answer[0], step * expected):
+            point, (objective, direction, expected), step = trial, answer, 1.0
+        elif (step := step * 0.5) < SMALLEST_STEP:
+            return point
+    log.warning("a model had not converged after %d passes", max_passes)
+    return point
+
+
+def conjugate_gradient(
+    size: int, complete: Callable[[np.ndarray], np.ndarray], tolerance: float, max_passes: int
+) -> Descent:
+    """Minimise a quadratic loss; of all its minima this finds the one nearest to zero.
+
+    It receives ``(loss, gradient)``. ``complete`` appends to ``size`` free parameters those that
+    follow from them. It stops when the gradient has shrunk to ``tolerance`` of its first length.
+    """
+    point = np.zeros(size)
+    _, gradient_at_zero = yield complete(point)
+    residual = direction = -gradient_at_zero[:size]
+    first_squares = squares = inner(residual, residual)
+    for _ in range(max_passes - 1):
+        if squares <= max(tolerance**2 * first_squares, ROUNDING**2):
+            return complete(point)
+        _, gradient = yield complete(direction)
+        bent = (gradient - gradient_at_zero)[:size]
+        step = squares / inner(direction, bent)
+        point, residual = point + step * direction, residual - step * bent
+        squares, previous = inner(residual, residual), squares
+        direction = residual + squares / previous * direction
+    log.warning("a model had not converged after %d passes", max_passes)
+    return complete(point)
+
+
+def newton_direction(
+    point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: float
+) -> tuple[np.ndarray, float]:
+    """The move that minimises the quadratic model plus the L1 penalty, and its linear change."""
+    # A trace of damping keeps the system solvable when there are fewer rows than features.
+    hessian = hessian + np.eye(len(point)) * (1e-9 * hessian.diagonal().mean() + 1e-12)
+    if not l1:
+        direction = -np.linalg.solve(hessian, gradient)
+        return direction, inner(gradient, direction)
+    target = _lasso(point, gradient - hessian @ point, hessian, l1)
+    penalty_change = l1 * (np.abs(target).sum() - np.abs(point).sum())
+    return target - point, inner(gradient, target - point) + penalty_change
+
+
+def _steepest_slope(point: np.ndarray, gradient: np.ndarray, l1: float) -> np.ndarray:
+    """The shortest subgradient of the loss plus the L1 penalty."""
+    if not l1:
+        return gradient
+    return gradient + np.where(point != 0, l1 * np.sign(point), -np.clip(gradient, -l1, l1))
+
+
+def _within_orthant(point: np.ndarray, move: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """``point + move``, with coordinates that would change sign or climb held at zero."""
+    trial = point + move
+    return np.where(trial * np.where(point != 0, point, -slope) > 0, trial, 0.0)
+
+
+def inner(left: np.ndarray, right: np.ndarray) -> float:
+    """A dot product that does not wake BLAS threads, which would compete with Spark's."""
+    return float(np.einsum("i,i", left, right))
+
+
+def _is_enough(before: float, after: float, expected: float) -> bool:
+    return after <= before * (1 + ROUNDING) + SUFFICIENT_DECREASE * min(expected, 0.0)
+
+
+def _inverse_hessian_times(
+    vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], diagonal: np.ndarray
+) -> np.ndarray:
+    pairs = [(moved, turned, inner(moved, turned)) for moved, turned in history]
+    pairs = [pair for pair in pairs if pair[2] > 0]
+    result = vector.copy()
+    shares = []
+    for moved, turned, bend in reversed(pairs):
+        shares.append(inner(moved, result) / bend)
+        result -= shares[-1] * turned
+    result /= diagonal
+    if pairs:
+        _, turned, bend = pairs[-1]
+        result *= bend / inner(turned, turned / diagonal)
+    for (moved, turned, bend), share in zip(pairs, reversed(shares)):
+        result += (share - inner(turned, result) / bend) * moved
+    return result
+
+
+def _lasso(start: np.ndarray, linear: np.ndarray, hessian: np.ndarray, l1: float) -> np.ndarray:
+    """Minimise ``linear·x + x·H·x/2 + l1·|x|`` by a primal-dual interior-point method.
+
+    ``x`` is split into its positive and negative ``parts``, whose ``slacks`` are ``l1`` plus and
+    minus the gradient. The number of steps hardly depends on how ill-conditioned ``H`` is.
+    """
+    signs = np.array([[1.0], [-1.0]])
+    parts = np.maximum(signs * start, 0) + 1
+    slacks = np.full_like(parts, l1)
+    for _ in range(LASSO_STEPS):
+        point = parts[0] - parts[1]
+        gap = (parts * slacks).mean()
+        if gap < 1e-12 * l1:
+            break
+        residual = hessian @ point + linear - (slacks[0] - l1)
+        pull = 0.1 * gap / slacks - parts
+        stiffness = 1 / (parts / slacks).sum(axis=0)
+        wanted = pull[0] - pull[1]
+        move = np.linalg.solve(hessian + np.diag(stiffness), wanted * stiffness - residual)
+        slack_moves = signs * (wanted - move) * stiffness
+        part_moves = pull - parts / slacks * slack_moves
+        step = 1 / max(1.0, -1.01 * min((part_moves / parts).min(), (slack_moves / slacks).min()))
+        parts, slacks = parts + step * part_moves, slacks + step * slack_moves
+    return np.where((parts > slacks).any(axis=0), parts[0] - parts[1], 0.0)

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from reelmood.functions.batches import list_offsets
+from reelmood.functions.batches import list_offsets, offsets_of, to_rows
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,6 +25,10 @@ class DenseMatrix:
         """The feature of each entry, in a shape that broadcasts against ``values``."""
         return np.arange(self.values.shape[1])
 
+    @property
+    def lengths(self) -> int:
+        return self.values.shape[1]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return self.values @ weights
 
@@ -35,6 +39,10 @@ class DenseMatrix:
         """A dense table that holds ``features``, and the column of each in it."""
         return self.values, features
 
+    def slab(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Some rows as a dense table, and the feature of each of its columns."""
+        return self.values[rows], self.indices
+
 
 @dataclass(frozen=True, eq=False)
 class SparseMatrix:
@@ -61,7 +69,7 @@ class SparseMatrix:
     def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A dense table that holds ``features``, and the column of each in it."""
         wanted, columns = np.unique(features, return_inverse=True)
-        is_wanted = np.zeros(self.size + 1, dtype=bool)
+        is_wanted = np.zeros(max(self.size, wanted[-1] + 1), dtype=bool)
         is_wanted[wanted] = True
         entries = np.flatnonzero(is_wanted.take(self.indices))
         column_of = np.cumsum(is_wanted) - 1
@@ -69,6 +77,22 @@ class SparseMatrix:
         table[self._rows[entries], column_of[self.indices[entries]]] = self.values[entries]
         return table, columns
 
+    def slab(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Some rows as a dense table of the features they hold, and those features."""
+        lengths = self.lengths[rows]
+        entries = slice(self.offsets[rows.start], self.offsets[rows.start + len(lengths)])
+        is_held = np.zeros(self.size, dtype=bool)
+        is_held[self.indices[entries]] = True
+        columns = (np.cumsum(is_held) - 1)[self.indices[entries]]
+        table = np.zeros((len(lengths), np.count_nonzero(is_held)), dtype=np.float32)
+        table[np.arange(len(lengths)).repeat(lengths), columns] = self.values[entries]
+        return table, np.flatnonzero(is_held)
+
+    def without_zeros(self) -> SparseMatrix:
+        kept = self.values != 0
+        offsets = offsets_of(kept)[self.offsets]
+        return SparseMatrix(offsets, self.indices[kept], self.values[kept], self.size)
+
     def reweighted(self, column_weights: np.ndarray) -> SparseMatrix:
         """Columns multiplied by their weights, and rows then scaled to unit length."""
         values = self.values * column_weights.take(self.indices)
@@ -89,12 +113,13 @@ class SparseMatrix:
 Matrix = DenseMatrix | SparseMatrix
 
 
-def matrix_of(features: pa.Array, size: int) -> Matrix:
-    """The matrix of an Arrow feature column."""
+def matrix_of(features: pa.Array, size: int | None = None) -> Matrix:
+    """The matrix of an Arrow feature column. Only training needs the full ``size``."""
     if not pa.types.is_struct(features.type):
-        return DenseMatrix(features.flatten().to_numpy().reshape(len(features), size))
+        return DenseMatrix(to_rows(features))
     indices, values = features.flatten()
     flat_indices = indices.flatten().to_numpy().astype(np.intp)
+    size = int(flat_indices.max(initial=-1)) + 1 if size is None else size
     return SparseMatrix(list_offsets(indices), flat_indices, values.flatten().to_numpy(), size)
 
 

@@ -1,0 +1,28 @@
+"""Saving boosted trees as a Parquet table with one row per node."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from reelmood.learning.boosting import BoostedModel, Round
+from reelmood.learning.trees import NODE, trees_from_table
+from reelmood.sources.storage import Location
+
+
+def save_boosted(model: BoostedModel, folder: Location) -> None:
+    sizes = [len(tree) for tree in model.trees]
+    nodes = np.concatenate(model.trees)
+    positions = {
+        "tree": np.arange(len(sizes)).repeat(sizes),
+        "node": np.concatenate([np.arange(size) for size in sizes]),
+    }
+    table = pa.table(positions | {name: nodes[name].copy() for name in NODE.names})
+    (folder / "nodes").write_table(folder.spark.createDataFrame(table))
+    (folder / "boosting.json").write_json({"prior": model.prior, "rounds": model.rounds})
+
+
+def load_boosted(folder: Location) -> BoostedModel:
+    saved = (folder / "boosting.json").read_json()
+    trees = trees_from_table((folder / "nodes").read_table().toArrow())
+    return BoostedModel(saved["prior"], trees, [Round(*losses) for losses in saved["rounds"]])
