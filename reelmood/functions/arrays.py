@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,17 @@ def constant_vector(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def without_words(tokens: str, words: Iterable[str]) -> Column:
+    """The elements of the column ``tokens`` that are not among ``words``, repeats kept.
+
+    The list reaches the JVM as one SQL text, with every unusual character escaped; building it
+    from literals would take several calls per word.
+    """
+    escaped = (re.sub("[^a-z]", lambda odd: f"\\U{ord(odd[0]):08x}", word) for word in sorted(words))
+    listed = ", ".join(f"'{word}'" for word in escaped)
+    return F.expr(f"filter(`{tokens}`, _word -> _word NOT IN ({listed}))") if listed else F.col(tokens)
+
+
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value)
 

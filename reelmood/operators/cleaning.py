@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import text as T
+from reelmood.functions.arrays import without_words
 from reelmood.operators.lookup import lookup_tokens
 from reelmood.operators.word_forms import lemma_table, lemmatise_tokens, stem_tokens
 from reelmood.runtime import stage
@@ -141,8 +142,7 @@ class Cleaner:
     ) -> DataFrame:
         words = self._short_list(name)
         if words is not None:
-            dropped = sorted(words.difference(keep))
-            return frame.withColumn(tokens, F.filter(tokens, lambda token: ~token.isin(dropped)))
+            return frame.withColumn(tokens, without_words(tokens, words.difference(keep)))
         listed = self._stop_list(name).where(~F.col("word").isin(*keep)).distinct()
         flagged = lookup_tokens(frame, tokens, listed.withColumn("stop", F.lit(True)), "_stops")
         kept = F.zip_with(tokens, "_stops", lambda token, stop: F.when(stop.isNull(), token))

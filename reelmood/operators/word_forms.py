@@ -45,16 +45,17 @@ def lemma_table(noun_lexicon: DataFrame) -> DataFrame:
     irregular plural is never read as a regular one. Inflecting the lexicon, rather than analysing
     the corpus, keeps this table's size independent of the amount of text.
     """
-    itself = noun_lexicon.select(F.col("noun").alias("word"), "noun")
-    irregular = noun_lexicon.select(F.col("irregular_plural").alias("word"), "noun").dropna()
-    regular = noun_lexicon.select(F.explode(_regular_plurals(F.col("noun"))).alias("word"), "noun")
-    return (
-        itself.unionByName(irregular)
-        .unionByName(regular.join(irregular.select("word").distinct(), "word", "left_anti"))
-        .groupBy("word")
-        .agg(F.min_by("noun", F.struct(F.length("noun"), "noun")).alias("lemma"))
-        .where(F.col("word") != F.col("lemma"))
-    )
+    noun = F.col("noun")
+    forms = F.concat(F.array(noun, "irregular_plural"), _regular_plurals(noun))
+    readings = noun_lexicon.select(noun, F.posexplode(forms).alias("form", "word")).dropna()
+    is_irregular, is_regular = F.col("form") == 1, F.col("form") > 1
+
+    def shortest(among: Column) -> Column:
+        return F.min(F.when(among, F.struct(F.length(noun), noun)))["noun"]
+
+    lemma = F.when(F.bool_or(is_irregular), shortest(~is_regular)).otherwise(shortest(F.lit(True)))
+    lemmas = readings.groupBy("word").agg(lemma.alias("lemma"))
+    return lemmas.where(F.col("word") != F.col("lemma"))
 
 
 def lemmatise_tokens(frame: DataFrame, tokens: str, lemmas: DataFrame) -> DataFrame:
