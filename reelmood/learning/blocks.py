@@ -35,18 +35,24 @@ Sums = Any
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Some training rows. ``margins`` holds the running score of each boosted model."""
+    """Some training rows. ``state`` holds what :meth:`Blocks.remember` kept for each model."""
 
-    matrix: Matrix
+    matrix: Any
     labels: np.ndarray
     folds: np.ndarray
     keys: np.ndarray
-    margins: Mapping[int, np.ndarray] = field(default_factory=dict)
+    state: Mapping[int, np.ndarray] = field(default_factory=dict)
 
     def outside(self, fold: int | None) -> np.ndarray:
         """Which rows a model that leaves out ``fold`` learns from."""
         return np.ones(len(self.folds), dtype=bool) if fold is None else self.folds != fold
 
+    def uniform(self, *seed: int) -> np.ndarray:
+        """A pseudo-random number below 1 for each row, which depends on its id and ``seed`` only."""
+        first, second = np.random.SeedSequence(seed).generate_state(2, np.uint64) | np.uint64(1)
+        mixed = self.keys * first
+        return ((mixed ^ (mixed >> np.uint64(32))) * second >> np.uint64(11)) * 2.0**-53
+
 
 class Blocks:
     """The blocks of one training set. Use it as a context manager to release the cache."""
@@ -57,7 +63,8 @@ class Blocks:
         size: int,
         shards: int,
         lanes: int,
-        prepare: Callable[[Matrix], Matrix] | None = None,
+        prepare: Callable[[Matrix], Any] | None = None,
+        block_bytes: int = BLOCK_BYTES,
     ) -> None:
         """Pack ``id, sentiment, fold, features`` rows; ``prepare`` converts each matrix once."""
         ship_library(rows.sparkSession)
@@ -69,7 +76,7 @@ class Blocks:
             rows.select(F.xxhash64("id").alias("key"), "sentiment", "fold", "features")
             .repartition(shards, "key")
             .sortWithinPartitions("key")
-            .mapInArrow(lambda batches: _pack(batches, size, prepare), "block binary")
+            .mapInArrow(lambda batches: _pack(batches, size, prepare, block_bytes), "block binary")
         )
         self._cached = _persisted(packed.rdd.map(lambda row: pickle.loads(row.block)))
         self._cached.count()
@@ -120,21 +127,18 @@ class Blocks:
             shared.destroy()
         return answers
 
-    def add_to_margins(
-        self, requests: Mapping[int, Any], gain: Callable[[Matrix, Any], np.ndarray]
+    def remember(
+        self, requests: Mapping[int, Any], state_of: Callable[[Block, Any], np.ndarray]
     ) -> None:
-        """Add ``gain(matrix, request)`` to the margins that the blocks keep for each model."""
+        """Let every block keep ``state_of(block, request)`` for each model, such as its margins."""
         shards = self.shards
         shared = self._share(requests)
 
         def update(task: int, blocks: Iterator[Block]) -> Iterator[Block]:
             wanted = pickle.loads(shared.value[task // shards])
             for block in blocks:
-                margins = {
-                    number: block.margins.get(number, 0.0) + gain(block.matrix, request)
-                    for number, request in wanted.items()
-                }
-                yield replace(block, margins=margins)
+                state = {number: state_of(block, request) for number, request in wanted.items()}
+                yield replace(block, state=state)
 
         updated = _persisted(self._by_lane.mapPartitionsWithIndex(update))
         self._updates += 1
@@ -157,7 +161,10 @@ def _persisted(blocks: RDD) -> RDD:
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], size: int, prepare: Callable[[Matrix], Matrix] | None
+    batches: Iterator[pa.RecordBatch],
+    size: int,
+    prepare: Callable[[Matrix], Any] | None,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     def block_of(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(gathered)
@@ -173,7 +180,7 @@ def _pack(
     gathered: list[pa.RecordBatch] = []
     for batch in batches:
         gathered.append(batch)
-        if sum(part.nbytes for part in gathered) >= BLOCK_BYTES:
+        if sum(part.nbytes for part in gathered) >= block_bytes:
             yield block_of(gathered)
             gathered = []
     if gathered:

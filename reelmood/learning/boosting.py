@@ -168,7 +168,7 @@ def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
                     model.trees.append(cuts.in_raw_values(growth.recent[-1]))
             passes += 1
             if growing and passes % PASSES_PER_MARGIN_UPDATE == 0:
-                blocks.add_to_margins({n: g.recent for n, g in growing.items()}, sum_of_trees)
+                blocks.remember(growing, _margins)
                 for growth in growing.values():
                     growth.recent = []
     return models
@@ -197,13 +197,17 @@ def _is_finished(model: BoostedModel, learner: Boosted) -> bool:
     return done == learner.trees
 
 
+def _margins(block: Block, growth: _Growth) -> np.ndarray:
+    return block.state.get(growth.number, 0.0) + sum_of_trees(block.matrix, growth.recent)
+
+
 def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
     """The losses of the finished trees, and the sums that each sapling needs to grow."""
     learner, labels = growth.fit.learner, block.labels
     used = block.outside(growth.fit.without_fold)
     trees = growth.recent + [sapling.nodes for sapling in growth.saplings]
     leaves = find_leaves(block.matrix, trees)
-    margins = np.full(len(labels), growth.prior) + block.margins.get(growth.number, 0.0)
+    margins = np.full(len(labels), growth.prior) + block.state.get(growth.number, 0.0)
     for tree, reached in zip(growth.recent, leaves):
         margins += tree["value"][reached]
 
@@ -214,7 +218,9 @@ def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
     sums = []
     for sapling, reached in zip(growth.saplings, leaves[len(growth.recent) :]):
         chance = sigmoid(margins)
-        drawn = used & _drawn(block.keys, learner.row_share, learner.seed, sapling.serial)
+        drawn = used
+        if learner.row_share < 1:
+            drawn = used & (block.uniform(learner.seed, sapling.serial) < learner.row_share)
         derivatives = (chance - labels + 1j * chance * (1 - chance)).astype(np.complex64)
         statistics = [derivatives]
         if learner.min_leaf_rows > 1:
@@ -224,15 +230,6 @@ def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
     return progress, sums
 
 
-def _drawn(keys: np.ndarray, share_kept: float, seed: int, serial: int) -> np.ndarray | bool:
-    """The rows that a tree samples. They depend on the ids alone, not on the partitioning."""
-    if share_kept >= 1:
-        return True
-    golden = 0x9E3779B97F4A7C15
-    mixed = keys * np.uint64(golden * (2 * (seed * 1_000_003 + serial) + 1) % (1 << 64))
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(golden) < share_kept * 2.0**64
-
-
 def _histograms(
     matrix: Matrix,
     sapling: _Sapling,
@@ -243,16 +240,20 @@ def _histograms(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each per-row statistic: its sum by node, and its sum by open leaf and bin."""
     n_open = len(sapling.open_leaves)
-    slot_of = np.full(len(sapling.nodes), n_open)
-    slot_of[sapling.open_leaves] = np.arange(n_open)
-    slots = np.where(drawn, slot_of[reached], n_open)
-    if isinstance(matrix, SparseMatrix) and n_open:
+    starts = np.full(len(sapling.nodes), n_open * n_cuts, dtype=np.int32)
+    starts[sapling.open_leaves] = np.arange(n_open) * n_cuts
+    starts = np.where(drawn, starts[reached], n_open * n_cuts)
+    if not n_open:
+        rows, lengths, cells = slice(0), 0, starts[:0]
+    elif isinstance(matrix, SparseMatrix):
         # Picking sparse rows costs more than adding the unwanted ones to a spare histogram.
-        rows, lengths = slice(None), matrix.lengths
-        cells = (slots * n_cuts).repeat(lengths) + matrix.values
+        rows, lengths, cells = slice(None), matrix.lengths, starts.repeat(matrix.lengths)
+        cells += matrix.values
     else:
-        rows, lengths = np.flatnonzero(slots < n_open), matrix.values.shape[-1]
-        cells = (matrix.values[rows].T + slots[rows] * n_cuts).T.ravel()
+        rows, lengths = np.flatnonzero(starts < n_open * n_cuts), matrix.lengths
+        cells = matrix.values.take(rows, axis=0)
+        cells += starts[rows, None]
+    cells = cells.ravel().astype(np.intp)
     sums = []
     for per_row in statistics:
         by_node = np.zeros(len(sapling.nodes), dtype=per_row.dtype)

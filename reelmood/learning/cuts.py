@@ -16,6 +16,7 @@ from reelmood.learning.training import TrainingSet
 # Values are counted on a grid that is logarithmic above this size and linear below it.
 LINEAR_BELOW = 0.01
 LEVELS_PER_BIN = 4
+MIN_RESOLUTION = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,7 +82,7 @@ def _quantile_cuts(
     Exact counts on a fixed grid take the place of a quantile sketch: they are combined before the
     shuffle, leave a bounded number of rows per feature, and do not depend on the order of rows.
     """
-    resolution = LEVELS_PER_BIN * max_bins
+    resolution = max(MIN_RESOLUTION, LEVELS_PER_BIN * max_bins)
 
     def value_at(level: Column) -> Column:
         return F.sinh(level / resolution) * LINEAR_BELOW

@@ -6,7 +6,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -75,12 +75,7 @@ class TrainingSet:
         used = [fold for fold in self.folds if fold != without_fold]
         return np.array([sum(self._counts[fold, label] for fold in used) for label in (0, 1)])
 
-    def partitions(self) -> int:
-        """Enough partitions for a learner that holds every feature of a row, present or not."""
-        needed = math.ceil(len(self) * self.size / DEFAULT_SHARD_ENTRIES)
-        return max(self.spark.sparkContext.defaultParallelism, needed)
-
-    def blocks(self, models: int, prepare: Callable[[Matrix], Matrix] | None = None) -> Blocks:
+    def blocks(self, models: int, prepare: Callable[[Matrix], Any] | None = None) -> Blocks:
         """Lay the rows out for training ``models`` models together.
 
         Lanes cost no communication, so they fill the cores first. Shards fill the rest, as long

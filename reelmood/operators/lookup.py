@@ -53,38 +53,39 @@ def with_row_key(frame: DataFrame) -> DataFrame:
     return stage(frame.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
-def lookup_tokens(frame: DataFrame, tokens: str, table: DataFrame, output: str) -> DataFrame:
-    """Add ``output``: for each token its value in ``table``, or null if the table lacks it.
+def lookup_tokens(
+    frame: DataFrame, tokens: str, table: DataFrame, output: str, keep_unlisted: bool = False
+) -> DataFrame:
+    """Add ``output``: for each token its value in ``table``, a table of unique words and values.
 
-    ``table`` has two columns, a unique word and its value.
+    A token that the table lacks gives null, or with ``keep_unlisted`` itself.
     """
     table = table.toDF("word", "value")
     result_type = ArrayType(table.schema["value"].dataType)
     if not fits_broadcast(table):
-        return _lookup_by_join(frame, tokens, table, output, result_type)
+        keyed = with_row_key(frame)
+        joined = keyed.join(_values_by_row(keyed, tokens, table, keep_unlisted), ROW_KEY, "left")
+        values = F.coalesce("_values", F.array().cast(result_type))
+        return joined.withColumn(output, values).drop(ROW_KEY, "_values")
     entries = share(frame.sparkSession, table.toArrow())
 
     @F.arrow_udf(result_type)
     def look_up(lists: pa.Array) -> pa.Array:
         words, values = (column.combine_chunks() for column in entries.value.columns)
-        return regroup(values.take(pc.index_in(lists.flatten(), words)), lists)
+        found = values.take(pc.index_in(lists.flatten(), words))
+        return regroup(pc.coalesce(found, lists.flatten()) if keep_unlisted else found, lists)
 
     return frame.withColumn(output, look_up(tokens))
 
 
-def _lookup_by_join(
-    frame: DataFrame, tokens: str, table: DataFrame, output: str, result_type: ArrayType
+def _values_by_row(
+    keyed: DataFrame, tokens: str, table: DataFrame, keep_unlisted: bool
 ) -> DataFrame:
-    keyed = with_row_key(frame)
     words = explode_rows(keyed, F.col(tokens), "word", ROW_KEY)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    found = (
-        join_lookup(words, table, "word", spread_by=ROW_KEY, how="left")
-        .groupBy(ROW_KEY)
-        .agg(in_order.alias("_values"))
-    )
-    values = F.coalesce("_values", F.array().cast(result_type))
-    return keyed.join(found, ROW_KEY, "left").withColumn(output, values).drop(ROW_KEY, "_values")
+    value = F.coalesce("value", "word") if keep_unlisted else F.col("value")
+    in_order = F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))["value"]
+    found = join_lookup(words, table, "word", spread_by=ROW_KEY, how="left")
+    return found.groupBy(ROW_KEY).agg(in_order.alias("_values"))
 
 
 def _bytes_of(field: StructField) -> Column:

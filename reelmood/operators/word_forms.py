@@ -60,9 +60,7 @@ def lemma_table(noun_lexicon: DataFrame) -> DataFrame:
 
 def lemmatise_tokens(frame: DataFrame, tokens: str, lemmas: DataFrame) -> DataFrame:
     """Replace the tokens that ``lemmas``, a :func:`lemma_table`, lists."""
-    replaced = F.zip_with("_lemmas", tokens, lambda lemma, token: F.coalesce(lemma, token))
-    found = lookup_tokens(frame, tokens, lemmas, "_lemmas")
-    return found.withColumn(tokens, replaced).drop("_lemmas")
+    return lookup_tokens(frame, tokens, lemmas, tokens, keep_unlisted=True)
 
 
 def _regular_plurals(noun: Column) -> Column:

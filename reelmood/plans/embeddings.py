@@ -163,12 +163,12 @@ def best_clusters(embedding: DataFrame) -> tuple[DataFrame, list[float]]:
 def word_clusters(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Group the embedding's words into clusters of about five, and store the map."""
     run = Run(spark, "word_clusters", data, output)
-    return run.store("clusters", fine_clusters(run.tables.read("word_vectors"))[0])
+    return run.store("clusters", fine_clusters(run.tables.read_spread("word_vectors"))[0])
 
 
 def word_clusters_best_of_ten(spark: SparkSession, data: Data) -> DataFrame:
     """Cluster the embedding into 1,000 groups from ten starts, and keep the tightest result."""
-    clusters, costs = best_clusters(Tables.of(spark, data).read("word_vectors"))
+    clusters, costs = best_clusters(Tables.of(spark, data).read_spread("word_vectors"))
     return clusters.withColumn("run_costs", F.lit(costs))
 
 
@@ -176,7 +176,8 @@ def bag_of_centroids(spark: SparkSession, data: Data) -> DataFrame:
     """Each review as the number of its words in each word cluster."""
     tables = Tables.of(spark, data)
     tokens = Cleaner(tables.read).clean(tables.reviews("labeled", "test"), profiles.LETTERS)
-    return count_clusters(tokens, stage(fine_clusters(tables.read("word_vectors"))[0])).select(
+    clusters, _ = fine_clusters(tables.read_spread("word_vectors"))
+    return count_clusters(tokens, stage(clusters)).select(
         "split",
         "id",
         total(F.col("features.values")).cast("int").alias("n_known"),

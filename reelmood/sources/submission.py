@@ -9,11 +9,12 @@ from reelmood.sources.storage import Location, Versions
 
 HEADER = "id,sentiment"
 
-# Spark wraps any field that holds the separator, even with quoting off. Each line is therefore
-# written as one field, under a separator (the ASCII unit separator) that text does not contain.
+# Even with quoting off, Spark wraps a field that holds the separator or starts like a comment.
+# Each line is therefore written as one field, with control characters in those two roles.
 _VERBATIM = {
     "header": True,
     "sep": "\x1f",
+    "comment": "\x1e",
     "quote": "",
     "escapeQuotes": False,
     "ignoreLeadingWhiteSpace": False,

@@ -46,17 +46,17 @@ DIMENSIONS = 12
 ODD_REVIEWS = [
     None,
     "",
-    "  \u0085 ",
+    " \u00a0\u0085 ",
     "<br /><BR />",
     "the and a",
     "good<br />bad <hr> a < b <3 <i>x",
     "<!-- a > b --><SCRIPT>x('<b>')</script><style a>p{}</STYLE>kept <!-- open <a open",
     "x &amp;lt; y &zork; caf&eacute;&nbsp;&#39;&quot;",
     "I can't, won't and don't. DON'T, don’t!",
-    "Great!! Why? Well.... so-so great! -",
-    "see http://a.example/c?d=1 now www awwwful",
-    "sooooo goood 1000 Kelvin",
-    "Café naïve кино 映画 ﬁlm ２² _a 😍",
+    "Great!! Why? Well.... so-so\u2003great! -",
+    "see http://a.example/c?d=1\u00a0now www awwwful",
+    "sooooo goood 1000 \u212aelvin",
+    "Café nai\u0308ve кино 映画 ﬁlm ２² _a 😍",
     'She said \\"no\\". Dr. Who?  One.\u0085Two!\n',
     "children men wives heroes has doses ashes " * 300,
 ]
@@ -141,7 +141,7 @@ def _lines(labeled: list[tuple], test: list[tuple]) -> list[tuple]:
     files = {
         "labeled/000000.tsv": ["id\tsentiment\treview", *(f"{i}\t{s}\t{t}" for i, s, t in labeled)],
         "labeled/000001 a+b.tsv": [
-            "﻿id\tsentiment\treview\r",
+            "\ufeffid\tsentiment\treview\r",
             '"0_1"\t1\t"great \\"after\\" all"\r',
             "\r",
             '"a"\tpos\ttext',

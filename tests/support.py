@@ -89,3 +89,21 @@ def feature_frame(spark: SparkSession, x: np.ndarray, y: np.ndarray, sparse: boo
 
 def training_set_of(spark: SparkSession, x: np.ndarray, y: np.ndarray, sparse: bool) -> TrainingSet:
     return TrainingSet(feature_frame(spark, x, y, sparse), x.shape[1])
+
+
+def logistic_solution(x: np.ndarray, y: np.ndarray, c: float | np.ndarray) -> np.ndarray:
+    """L2 logistic regression by plain Newton steps; the last, penalised value is the intercept."""
+    x = np.column_stack([x, np.ones(len(x))])
+    point = np.zeros(x.shape[1])
+    for _ in range(25):
+        chance = sigmoid(x @ point)
+        hessian = np.eye(len(point)) + (x.T * (c * chance * (1 - chance))) @ x
+        point -= np.linalg.solve(hessian, point + (c * (chance - y)) @ x)
+    return point
+
+
+def logistic_scores(
+    x: np.ndarray, y: np.ndarray, unseen: np.ndarray, c: float | np.ndarray
+) -> np.ndarray:
+    point = logistic_solution(x, y, c)
+    return sigmoid(unseen @ point[:-1] + point[-1])

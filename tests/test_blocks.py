@@ -1,0 +1,58 @@
+"""The shared aggregation adds every row once, in any layout and after losses."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark import TaskContext
+
+from reelmood.learning import blocks
+from reelmood.learning.blocks import Block, Blocks
+from tests.support import feature_frame, random_problem, setting
+
+X, Y = random_problem()
+
+
+@pytest.mark.parametrize(("shards", "lanes"), [(1, 3), (3, 2), (11, 1)])
+def test_sums_cover_every_row_once(spark, shards, lanes):
+    factors = {number: number + 1.0 for number in range(5)}
+
+    def measure(block, factor):
+        return len(block.labels), [block.matrix.values.sum(axis=0) * factor], 1
+
+    frame = feature_frame(spark, X, Y, sparse=False)
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 5),
+        Blocks(frame, X.shape[1], shards, lanes, block_bytes=1_000) as packed,
+    ):
+        sums = packed.aggregate(factors, measure)
+        concluded = packed.aggregate(factors, measure, lambda factor, total: total[0] * factor)
+    for number, factor in factors.items():
+        rows, (columns,), n_blocks = sums[number]
+        assert rows == len(X) and np.allclose(columns, X.sum(axis=0) * factor)
+        assert n_blocks > shards and concluded[number] == len(X) * factor
+
+
+def test_state_survives_lost_caches_and_failed_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CHECKPOINT_EVERY", 2)
+
+    def measure(block, number):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+        return block.state[number].sum()
+
+    requests = {0: 0, 1: 1}
+    with Blocks(feature_frame(spark, X, Y, sparse=True), X.shape[1], shards=2, lanes=2) as packed:
+        for _ in range(3):
+            packed.remember(requests, lambda block, n: block.state.get(n, n) + 1.0 * block.labels)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert packed.aggregate(requests, measure) == {0: 3 * Y.sum(), 1: len(Y) + 3 * Y.sum()}
+
+
+def test_draws_are_uniform_and_independent():
+    keys = np.random.default_rng(0).integers(0, 2**64, 20_000, dtype=np.uint64)
+    block = Block(None, keys, keys, keys)
+    first, second = block.uniform(42, 0), block.uniform(42, 1)
+    assert np.allclose(np.quantile(first, [0.1, 0.5, 0.9]), [0.1, 0.5, 0.9], atol=0.02)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
