@@ -44,9 +44,13 @@ class Job:
     def purpose(self) -> str:
         return inspect.getdoc(self.function).splitlines()[0]
 
+    @property
+    def stores_results(self) -> bool:
+        return "output" in inspect.signature(self.function).parameters
+
     def run(self, tables: Tables, output: str) -> DataFrame:
         """Run the job. If it stores nothing itself, its rows go to ``<output>/<name>/result``."""
-        if "output" in inspect.signature(self.function).parameters:
+        if self.stores_results:
             return self.function(tables.spark, tables, output)
         run = Run(tables.spark, self.name, tables, output)
         return run.store("result", self.function(tables.spark, tables))

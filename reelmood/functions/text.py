@@ -8,8 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with Unicode's White_Space property, for use inside a character class.
-WHITE_SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Unlike \s, this includes U+0085, U+00A0 and the other spaces beyond ASCII.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # Character references that are decoded. The ampersand comes last, so nothing is decoded twice.
 ENTITIES = {
@@ -51,15 +51,15 @@ def strip_html(text: Column) -> Column:
     alternatives copy the text after such an opening in one step, instead of searching it again
     from every later opening.
     """
-    text = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!--.*)", "$1")
+    text = F.regexp_replace(text, r"(?s)<(?:!--.*?-->|(?<=(<))(!--.*))", "$1$2")
     text = F.regexp_replace(text, r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*>", "")
-    text = F.regexp_replace(text, r"<[A-Za-z/!][^>]*+>|(<[A-Za-z/!][^>]*+)", "$1")
+    text = F.regexp_replace(text, r"<(?=[A-Za-z/!])(?:[^>]*+>|(?<=(<))([^>]*+))", "$1$2")
     return replace_each(text, ENTITIES)
 
 
 def remove_links(text: Column) -> Column:
     """Remove ``http`` or ``www`` and what follows up to white space, even inside a word."""
-    return F.regexp_replace(text, f"(?:http|www)[^{WHITE_SPACE}]++", "")
+    return F.regexp_replace(text, f"(?:http|www)[^{WHITE_SPACE}]+", "")
 
 
 def phrase_text(text: Column, punctuation: str) -> Column:
@@ -86,17 +86,17 @@ def unicode_words(text: Column) -> Column:
 
 def words_and_symbols(text: Column) -> Column:
     """The runs of Unicode letters and numbers, and every other visible code point by itself."""
-    return F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\p{{N}}]++|[^{WHITE_SPACE}]"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\p{{N}}]+|[^{WHITE_SPACE}]"), 0)
 
 
 def split_at_spaces(text: Column) -> Column:
     """The non-empty pieces between white space; punctuation stays attached."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]++"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
 def split_sentences(text: Column) -> Column:
     """The non-blank pieces between runs of white space that follow ``.``, ``!`` or ``?``."""
-    pieces = F.split(text, f"(?<=[.!?])[{WHITE_SPACE}]++")
+    pieces = F.split(text, f"(?<=[.!?])[{WHITE_SPACE}]+")
     return F.filter(pieces, lambda piece: piece.rlike(f"[^{WHITE_SPACE}]"))
 
 
@@ -106,14 +106,12 @@ def squash_repeats(word: Column) -> Column:
 
 
 def phrases_of_length(words: Column, length: int) -> Column:
-    """Every ``length`` consecutive words, joined by spaces. ``words`` must be cheap to read."""
+    """Every ``length`` consecutive words, joined by spaces. No word may hold a space itself."""
     if length == 1:
         return words
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-    return F.transform(
-        first_words,
-        lambda word, at: F.concat_ws(" ", word, *(words[at + step] for step in range(1, length))),
-    )
+    # Looking ahead from each word stays in generated code, which a lambda over positions does not.
+    ahead = " ".join(["[^ ]+"] * length)
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(f"(?<![^ ])(?=({ahead}))[^ ]+ "), 1)
 
 
 def phrases(words: Column, max_length: int) -> Column:

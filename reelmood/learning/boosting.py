@@ -205,19 +205,14 @@ def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
     """The losses of the finished trees, and the sums that each sapling needs to grow."""
     learner, labels = growth.fit.learner, block.labels
     used = block.outside(growth.fit.without_fold)
-    trees = growth.recent + [sapling.nodes for sapling in growth.saplings]
-    leaves = find_leaves(block.matrix, trees)
-    margins = np.full(len(labels), growth.prior) + block.state.get(growth.number, 0.0)
-    for tree, reached in zip(growth.recent, leaves):
-        margins += tree["value"][reached]
-
+    margins = growth.prior + _margins(block, growth)
     losses = np.logaddexp(0, (1 - 2 * labels) * margins)
     measured = losses[used], losses[~used], ((margins > 0) == labels)[~used]
     progress = np.array([[part.sum() for part in measured], [len(part) for part in measured]])
 
     sums = []
-    for sapling, reached in zip(growth.saplings, leaves[len(growth.recent) :]):
-        chance = sigmoid(margins)
+    for sapling in growth.saplings:
+        reached, chance = find_leaves(block.matrix, sapling.nodes), sigmoid(margins)
         drawn = used
         if learner.row_share < 1:
             drawn = used & (block.uniform(learner.seed, sapling.serial) < learner.row_share)

@@ -35,9 +35,9 @@ class DenseMatrix:
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return per_row @ self.values
 
-    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A dense table that holds ``features``, and the column of each in it."""
-        return self.values, features
+    def exceeds(self, rows: np.ndarray, feature: int, threshold: float) -> np.ndarray:
+        """Which of ``rows`` have a value of ``feature`` above ``threshold``."""
+        return self.values[:, feature][rows] > threshold
 
     def slab(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
         """Some rows as a dense table, and the feature of each of its columns."""
@@ -66,16 +66,14 @@ class SparseMatrix:
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.indices, self.values * per_row.repeat(self.lengths), self.size)
 
-    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A dense table that holds ``features``, and the column of each in it."""
-        wanted, columns = np.unique(features, return_inverse=True)
-        is_wanted = np.zeros(max(self.size, wanted[-1] + 1), dtype=bool)
-        is_wanted[wanted] = True
-        entries = np.flatnonzero(is_wanted.take(self.indices))
-        column_of = np.cumsum(is_wanted) - 1
-        table = np.zeros((len(self), len(wanted)), dtype=self.values.dtype)
-        table[self._rows[entries], column_of[self.indices[entries]]] = self.values[entries]
-        return table, columns
+    def exceeds(self, rows: np.ndarray, feature: int, threshold: float) -> np.ndarray:
+        """Which of ``rows`` have a value of ``feature`` above ``threshold``."""
+        starts, holders, values = self._by_feature
+        is_above = np.full(len(self), threshold < 0)
+        if feature < self.size:
+            entries = slice(starts[feature], starts[feature + 1])
+            is_above[holders[entries]] = values[entries] > threshold
+        return is_above.take(rows)
 
     def slab(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
         """Some rows as a dense table of the features they hold, and those features."""
@@ -91,7 +89,7 @@ class SparseMatrix:
     def without_zeros(self) -> SparseMatrix:
         kept = self.values != 0
         offsets = offsets_of(kept)[self.offsets]
-        return SparseMatrix(offsets, self.indices[kept], self.values[kept], self.size)
+        return SparseMatrix(offsets, self.indices[kept].astype(np.int32), self.values[kept], self.size)
 
     def reweighted(self, column_weights: np.ndarray) -> SparseMatrix:
         """Columns multiplied by their weights, and rows then scaled to unit length."""
@@ -100,8 +98,12 @@ class SparseMatrix:
         return replace(self, values=values / np.where(norms > 0, norms, 1).repeat(self.lengths))
 
     @cached_property
-    def _rows(self) -> np.ndarray:
-        return np.arange(len(self)).repeat(self.lengths)
+    def _by_feature(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same entries as compressed columns: offsets, rows and values."""
+        order = self.indices.astype(np.min_scalar_type(self.size)).argsort(kind="stable")
+        rows = np.arange(len(self), dtype=np.int32).repeat(self.lengths)
+        starts = offsets_of(np.bincount(self.indices, minlength=self.size))
+        return starts, rows[order], self.values[order]
 
     def _row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self))

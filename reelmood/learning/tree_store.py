@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelmood.learning.boosting import BoostedModel, Round
-from reelmood.learning.trees import NODE, trees_from_table
+from reelmood.learning.trees import NODE
 from reelmood.sources.storage import Location
 
 
@@ -24,5 +24,7 @@ def save_boosted(model: BoostedModel, folder: Location) -> None:
 
 def load_boosted(folder: Location) -> BoostedModel:
     saved = (folder / "boosting.json").read_json()
-    trees = trees_from_table((folder / "nodes").read_table().toArrow())
+    table = (folder / "nodes").read_table().toPandas().sort_values(["tree", "node"])
+    nodes = np.array(table[list(NODE.names)].to_records(index=False), dtype=NODE)
+    trees = np.split(nodes, np.flatnonzero(table["node"] == 0)[1:])
     return BoostedModel(saved["prior"], trees, [Round(*losses) for losses in saved["rounds"]])

@@ -1,20 +1,17 @@
-"""Decision trees as arrays of nodes, and the routing of rows through many of them at once."""
+"""Decision trees as arrays of nodes, and the routing of rows through them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 
-from reelmood.functions.batches import offsets_of
 from reelmood.learning.matrices import Matrix
 
 # Node 0 is the root. Rows above the threshold go right. A leaf has itself as both children.
 NODE = np.dtype(
     [("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right", "i4"), ("value", "f8")]
 )
-NODES_PER_SWEEP = 1_000
 
 
 def new_leaves(values: Sequence[float], first: int = 0) -> np.ndarray:
@@ -41,42 +38,21 @@ def split_leaves(
     return grown
 
 
-def trees_from_table(table: pa.Table, node_type: np.dtype = NODE) -> list[np.ndarray]:
-    """The trees in a table of ``tree``, ``node`` and the fields of ``node_type``."""
-    table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
-    nodes = np.zeros(len(table), dtype=node_type)
-    for name in node_type.names:
-        nodes[name] = table[name].to_numpy()
-    return np.split(nodes, np.flatnonzero(table["node"].to_numpy() == 0)[1:])
-
-
-def find_leaves(matrix: Matrix, trees: Sequence[np.ndarray]) -> np.ndarray:
-    """The leaf that each row reaches, with one line per tree."""
-    if not trees:
-        return np.zeros((0, len(matrix)), dtype=np.intp)
-    sizes = [len(tree) for tree in trees]
-    roots = offsets_of(sizes)[:-1]
-    features, thresholds, left, right = (
-        np.concatenate([tree[name] for tree in trees]) for name in NODE.names[:4]
-    )
-    children = (np.stack([left, right], axis=1) + roots.repeat(sizes)[:, None]).ravel()
-    table, columns = matrix.columns(features)
-    row_starts = np.arange(len(matrix)) * table.shape[1]
-    at = roots[:, None].repeat(len(matrix), axis=1)
-    while True:
-        goes_right = table.take(row_starts + columns.take(at)) > thresholds.take(at)
-        following = children.take(2 * at + goes_right)
-        if np.array_equal(following, at):
-            return at - roots[:, None]
-        at = following
+def find_leaves(matrix: Matrix, tree: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches."""
+    leaves = np.zeros(len(matrix), dtype=np.intp)
+    waiting = [(0, np.arange(len(matrix)))]
+    while waiting:
+        node, rows = waiting.pop()
+        feature, threshold, left, right, _ = tree.item(node)
+        if left == node:
+            leaves[rows] = node
+        elif len(rows):
+            goes_right = matrix.exceeds(rows, feature, threshold)
+            waiting += [(left, rows.compress(~goes_right)), (right, rows.compress(goes_right))]
+    return leaves
 
 
 def sum_of_trees(matrix: Matrix, trees: Sequence[np.ndarray]) -> np.ndarray:
     """Each row's leaf values, added up over the trees."""
-    total = np.zeros(len(matrix))
-    per_sweep = max(1, NODES_PER_SWEEP // max([32, *map(len, trees)]))
-    for first in range(0, len(trees), per_sweep):
-        some = trees[first : first + per_sweep]
-        for tree, leaves in zip(some, find_leaves(matrix, some)):
-            total += tree["value"][leaves]
-    return total
+    return sum((tree["value"][find_leaves(matrix, tree)] for tree in trees), np.zeros(len(matrix)))

@@ -60,14 +60,14 @@ def test_reviews_pass_through_the_jvm_once_without_a_shuffle(spark, made_up, as_
     plan = physical_plan(JOBS[job].function(spark, made_up))
     assert "Python" not in plan and "Arrow" not in plan
     assert "partitioning(" not in plan and "RoundRobin" not in plan
-    assert plan.count("<!--.*?-->") <= plan.count("FileScan")
+    assert plan.count("script|style") <= plan.count("FileScan")
 
 
 @pytest.mark.parametrize("job", ["clean_stem", "review_vector_idf", "fuse_features"])
 def test_python_helpers_see_each_review_once_without_a_shuffle(spark, made_up, as_if_large, job):
     plan = physical_plan(JOBS[job].function(spark, made_up))
     assert "BatchEvalPython" not in plan and "Exchange" not in plan
-    assert plan.count("<!--.*?-->") <= plan.count("FileScan")
+    assert plan.count("script|style") <= plan.count("FileScan")
 
 
 @pytest.mark.parametrize("job", ["holdout_split", "stratified_folds"])
