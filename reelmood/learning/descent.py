@@ -51,12 +51,13 @@ def quasi_newton(
     l1: float,
     tolerance: float,
     max_passes: int,
+    least_gain: float = 0.0,
 ) -> Descent:
     """Limited-memory BFGS on ``loss + sum(ridge * x**2) / 2 + l1 * sum(abs(x))``.
 
     It receives ``(loss, gradient)``. ``curvature`` estimates the Hessian's diagonal. It stops once
-    a step is expected to gain less than ``tolerance`` times the objective. With an L1 penalty a
-    step stays within one orthant (Andrew and Gao, 2007), which gives exact zeros.
+    a step is expected to gain less than ``tolerance`` times the objective, or than ``least_gain``.
+    With an L1 penalty a step stays within one orthant (Andrew and Gao, 2007), for exact zeros.
     """
 
     def penalised(x: np.ndarray, loss: float, gradient: np.ndarray) -> tuple[float, np.ndarray]:
@@ -74,7 +75,7 @@ def quasi_newton(
             pairs = [(moved[free], turned[free]) for moved, turned in history]
             diagonal = np.broadcast_to(curvature, point.shape)[free]
             direction[free] = -_inverse_hessian_times(slope[free], pairs, diagonal)
-            if -inner(slope, direction) <= tolerance * objective:
+            if -inner(slope, direction) <= max(tolerance * objective, least_gain):
                 return point
         trial = _within_orthant(point, step * direction, slope) if l1 else point + step * direction
         trial_objective, trial_gradient = penalised(trial, *(yield trial))

@@ -18,7 +18,7 @@ from reelmood.learning.matrices import Matrix, sigmoid
 from reelmood.learning.training import Fit, TrainingSet
 
 TOLERANCE = 1e-11
-FOLD_TOLERANCE = 1e-8
+ROUGH_TOLERANCE = 1e-8
 LEAST_SQUARES_TOLERANCE = 1e-6
 MAX_PASSES = 3_000
 MAX_NEWTON_FEATURES = 1_024
@@ -185,7 +185,9 @@ class _Problem:
 
     def solve(self, size: int) -> descent.Descent:
         start = np.zeros(size + 1)
-        tolerance = TOLERANCE if self.without_fold is None else FOLD_TOLERANCE
+        # Fold models are only compared, and the plain hinge is itself approximated.
+        is_rough = self.without_fold is not None or self.learner.loss == HINGE
+        tolerance = ROUGH_TOLERANCE if is_rough else TOLERANCE
         if self.use_newton:
             return (yield from descent.newton(start, tolerance, MAX_PASSES))
         label_sum, sums, squares = yield None
