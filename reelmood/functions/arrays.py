@@ -39,9 +39,12 @@ def without_words(tokens: str, words: Iterable[str]) -> Column:
     The list reaches the JVM as one SQL text, with every unusual character escaped; building it
     from literals would take several calls per word.
     """
-    escaped = (re.sub("[^a-z]", lambda odd: f"\\U{ord(odd[0]):08x}", word) for word in sorted(words))
-    listed = ", ".join(f"'{word}'" for word in escaped)
-    return F.expr(f"filter(`{tokens}`, _word -> _word NOT IN ({listed}))") if listed else F.col(tokens)
+
+    def quoted(word: str) -> str:
+        return "'" + re.sub("[^a-z]", lambda odd: f"\\U{ord(odd[0]):08x}", word) + "'"
+
+    listed = ", ".join(map(quoted, sorted(words)))
+    return F.expr(f"filter(`{tokens}`, _w -> _w NOT IN ({listed}))") if listed else F.col(tokens)
 
 
 def total(values: Column) -> Column:
@@ -61,7 +64,7 @@ def norm(values: Column) -> Column:
 def unit_length(values: Column) -> Column:
     """The vector scaled to length 1; an all-zero vector stays all zero."""
     lengths = F.array_repeat(norm(values), F.size(values))
-    return F.zip_with(values, lengths, lambda x, length: F.when(length > 0, x / length).otherwise(x))
+    return F.zip_with(values, lengths, lambda x, by: F.when(by > 0, x / by).otherwise(x))
 
 
 def count_values(values: Column) -> Column:

@@ -39,7 +39,9 @@ def run_job_from_files(
     splits = {f"{split}_reviews": split for split in SPLITS if f"{split}_reviews" in chosen.reads}
 
     def is_present(name: str) -> bool:
-        return deliveries.has_split(splits[name]) if name in splits else tables.location(name).exists()
+        if name in splits:
+            return deliveries.has_split(splits[name])
+        return tables.location(name).exists()
 
     _require(name for name in chosen.reads if not is_present(name))
 

@@ -26,7 +26,8 @@ from reelmood.learning.matrices import Matrix, matrix_of
 from reelmood.runtime import enable_checkpoints, ship_library
 
 BLOCK_BYTES = 48 << 20
-FAN_IN = 8
+SUMS_PER_REDUCER = 64
+SUMS_FETCHED = 8
 CHECKPOINT_EVERY = 10
 
 # A number, an array, or a list or tuple of such, which is added element by element.
@@ -48,7 +49,7 @@ class Block:
         return np.ones(len(self.folds), dtype=bool) if fold is None else self.folds != fold
 
     def uniform(self, *seed: int) -> np.ndarray:
-        """A pseudo-random number below 1 for each row, which depends on its id and ``seed`` only."""
+        """A pseudo-random number below 1 for each row, decided by its id and ``seed`` alone."""
         first, second = np.random.SeedSequence(seed).generate_state(2, np.uint64) | np.uint64(1)
         mixed = self.keys * first
         return ((mixed ^ (mixed >> np.uint64(32))) * second >> np.uint64(11)) * 2.0**-53
@@ -116,12 +117,14 @@ class Blocks:
                 yield key, conclude(known[key[0]], sums)
 
         parts, groups = self._by_lane.mapPartitionsWithIndex(measure_shard), shards
-        while groups > (1 if conclude else FAN_IN):
-            groups = math.ceil(groups / FAN_IN**2)
+        while groups > (1 if conclude else SUMS_FETCHED):
+            groups = math.ceil(groups / SUMS_PER_REDUCER)
             parts = _merge_into(parts, groups, len(requests))
+        if conclude:
+            parts = parts.mapPartitions(conclude_all)
         answers: dict[int, Any] = {}
         try:
-            for (number, _), part in (parts.mapPartitions(conclude_all) if conclude else parts).collect():
+            for (number, _), part in parts.collect():
                 answers[number] = _add(answers.get(number), part)
         finally:
             shared.destroy()

@@ -26,10 +26,9 @@ from reelmood.learning.training import Fit, TrainingSet
 from reelmood.learning.trees import find_leaves, new_leaves, split_leaves, sum_of_trees
 from reelmood.runtime import share
 
-DENSE_BINS = 32
-SPARSE_BINS = 8
-DENSE_ROWS_PER_BIN = 3
-SPARSE_ROWS_PER_BIN = 32
+# What matters most about a term is that it occurs at all, so sparse features get few bins.
+DENSE_BINNING = {"max_bins": 32, "rows_per_bin": 3}
+SPARSE_BINNING = {"max_bins": 8, "rows_per_bin": 32}
 PASSES_PER_MARGIN_UPDATE = 12
 SMALLEST_GAIN = 1e-6
 GREATEST_ROW_HESSIAN = 0.25
@@ -141,8 +140,8 @@ class _Growth:
 
 
 def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
-    bins = (SPARSE_BINS, SPARSE_ROWS_PER_BIN) if training.is_sparse else (DENSE_BINS, DENSE_ROWS_PER_BIN)
-    cuts = Cuts.fit(training, *bins, min(fit.learner.smallest_leaf for fit in fits))
+    binning = SPARSE_BINNING if training.is_sparse else DENSE_BINNING
+    cuts = Cuts.fit(training, **binning, min_rows=min(fit.learner.smallest_leaf for fit in fits))
     shared, n_cuts = share(training.spark, cuts), len(cuts)
     models = [BoostedModel(_prior(training, fit), [], []) for fit in fits]
     growing = {n: _Growth(n, fit, models[n].prior) for n, fit in enumerate(fits)}
@@ -273,8 +272,8 @@ def _deepen(sapling: _Sapling, sums: list, learner: Boosted, cuts: Cuts) -> _Sap
         return sapling._replace(nodes=nodes)
     allowed = cuts.features >= 0
     if learner.feature_share < 1:
-        draws = np.random.default_rng([learner.seed, sapling.serial]).random(cuts.features.max() + 2)
-        allowed &= (draws < learner.feature_share)[cuts.features]
+        random = np.random.default_rng([learner.seed, sapling.serial])
+        allowed &= (random.random(cuts.features.max() + 2) < learner.feature_share)[cuts.features]
     totals = [by_node[sapling.open_leaves, None] for by_node, _ in sums]
     above = [cuts.sum_above(by_bin) for _, by_bin in sums]
     slots, best = _best_cuts(totals, above, allowed, learner)
@@ -283,13 +282,13 @@ def _deepen(sapling: _Sapling, sums: list, learner: Boosted, cuts: Cuts) -> _Sap
         right = above[statistic][slots, best]
         return np.stack([totals[statistic][slots, 0] - right, right], axis=1).ravel()
 
-    derivatives = children(0)
-    can_split = (derivatives.imag >= 2 * learner.min_leaf_hessian) & (sapling.depth + 1 < learner.depth)
+    derivatives, depth = children(0), sapling.depth + 1
+    can_split = (derivatives.imag >= 2 * learner.min_leaf_hessian) & (depth < learner.depth)
     if learner.min_leaf_rows > 1:
         can_split &= children(1) >= 2 * learner.min_leaf_rows
     values = learner.leaf_values(derivatives)
     grown = split_leaves(nodes, sapling.open_leaves[slots], cuts.features[best], best - 0.5, values)
-    return _Sapling(sapling.serial, grown, len(nodes) + np.flatnonzero(can_split), sapling.depth + 1)
+    return _Sapling(sapling.serial, grown, len(nodes) + np.flatnonzero(can_split), depth)
 
 
 def _best_cuts(

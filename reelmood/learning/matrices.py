@@ -88,8 +88,8 @@ class SparseMatrix:
 
     def without_zeros(self) -> SparseMatrix:
         kept = self.values != 0
-        offsets = offsets_of(kept)[self.offsets]
-        return SparseMatrix(offsets, self.indices[kept].astype(np.int32), self.values[kept], self.size)
+        offsets, indices = offsets_of(kept)[self.offsets], self.indices[kept].astype(np.int32)
+        return SparseMatrix(offsets, indices, self.values[kept], self.size)
 
     def reweighted(self, column_weights: np.ndarray) -> SparseMatrix:
         """Columns multiplied by their weights, and rows then scaled to unit length."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import Any
@@ -83,11 +83,16 @@ def held_out_accuracies(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit,
     return {fit: count / training.fold_size(fit.without_fold) for fit, count in hits.items()}
 
 
-def cross_validate(training: TrainingSet, base: Learner, **grid: Sequence) -> list[Trial]:
-    """One trial for each combination of the grid's values in the fields of ``base``."""
+def run_trials(
+    training: TrainingSet,
+    grid: Mapping[str, Sequence],
+    learner_for: Callable[[dict[str, Any], int], Learner],
+) -> list[Trial]:
+    """One trial per combination of the grid; ``learner_for`` gets it and the left-out fold."""
     candidates = combinations(grid)
     fits = [
-        [Fit(replace(base, **settings), fold) for fold in training.folds] for settings in candidates
+        [Fit(learner_for(settings, fold), fold) for fold in training.folds]
+        for settings in candidates
     ]
     accuracies = held_out_accuracies(training, itertools.chain.from_iterable(fits))
     return [
@@ -96,6 +101,11 @@ def cross_validate(training: TrainingSet, base: Learner, **grid: Sequence) -> li
     ]
 
 
+def cross_validate(training: TrainingSet, base: Learner, **grid: Sequence) -> list[Trial]:
+    """One trial for each combination of the grid's values in the fields of ``base``."""
+    return run_trials(training, grid, lambda settings, _: replace(base, **settings))
+
+
 def tune(training: TrainingSet, base: Learner, **grid: Sequence) -> tuple[Model, Trial]:
     """Cross-validate the grid, and refit the winner on all rows."""
     best = best_trial(cross_validate(training, base, **grid))

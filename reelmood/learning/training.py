@@ -21,6 +21,8 @@ SHARD_ENTRIES_SETTING = "spark.reelmood.shardEntries"
 DEFAULT_SHARD_ENTRIES = 64_000_000
 MIN_SHARD_ENTRIES = 1_500_000
 MAX_MODELS_PER_LANE = 32
+SHARDS_PER_CORE = 2
+MAX_SHARD_GROWTH = 16
 
 
 class Model(Protocol):
@@ -47,10 +49,10 @@ class Fit:
 
 
 class TrainingSet:
-    """Staged rows of ``id``, a 0/1 ``sentiment``, ``size`` ``features`` and optionally a ``fold``."""
+    """Staged rows of ``id``, a 0/1 ``sentiment``, ``features`` and optionally a ``fold``."""
 
     def __init__(self, frame: DataFrame, size: int | None = None) -> None:
-        """``size`` may be left out for dense features."""
+        """``size`` is the number of features; dense ones show it themselves."""
         fold = F.col("fold") if "fold" in frame.columns else F.lit(0)
         self.spark = frame.sparkSession
         self.rows = stage(frame.select("id", "sentiment", fold.alias("fold"), "features"))
@@ -78,13 +80,16 @@ class TrainingSet:
     def blocks(self, models: int, prepare: Callable[[Matrix], Any] | None = None) -> Blocks:
         """Lay the rows out for training ``models`` models together.
 
-        Lanes cost no communication, so they fill the cores first. Shards fill the rest, as long
-        as each has enough work, and more are added to keep a shard's size within its limit.
+        Lanes cost no communication, so they fill the cores first, and shards fill the rest as long
+        as each has enough work. More data adds shards until every core has a few. Since each
+        shard's sums are shuffled in every pass, shards then grow before they multiply further.
         """
         cores = self.spark.sparkContext.defaultParallelism
         limit = int(self.spark.conf.get(SHARD_ENTRIES_SETTING, str(DEFAULT_SHARD_ENTRIES)))
         to_fill_cores = min(cores // models, self._entries // MIN_SHARD_ENTRIES)
-        shards = max(1, to_fill_cores, math.ceil(self._entries / limit))
+        by_size = math.ceil(self._entries / limit)
+        by_size = max(min(by_size, SHARDS_PER_CORE * cores), math.ceil(by_size / MAX_SHARD_GROWTH))
+        shards = max(1, to_fill_cores, by_size)
         lanes = max(min(models, cores // shards), math.ceil(models / MAX_MODELS_PER_LANE))
         return Blocks(self.rows, self.size, shards, lanes, prepare)
 

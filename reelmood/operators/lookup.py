@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -25,11 +25,15 @@ MIN_SALTS = 64
 ROW_KEY = "_row"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it is within ``spark.reelmood.broadcastBytes``."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    """Measure ``table`` and tell whether it is within the limit."""
     row_bytes = sum(map(_bytes_of, table.schema.fields), F.lit(ROW_OVERHEAD_BYTES).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def join_lookup(

@@ -46,8 +46,8 @@ def weigh_embedding(
         listed = F.create_map(*(F.lit(part) for entry in factors.items() for part in entry))
         weight = weight * F.coalesce(F.try_element_at(listed, F.col("term")), F.lit(1.0))
     weighted = embedding.join(F.broadcast(vocabulary.table()), "term", "left")
-    weights = F.array_repeat(weight, F.size("vector"))
-    return weighted.select("term", F.zip_with("vector", weights, lambda x, w: x * w).alias("vector"))
+    scaled = F.zip_with("vector", F.array_repeat(weight, F.size("vector")), lambda x, by: x * by)
+    return weighted.select("term", scaled.alias("vector"))
 
 
 def mean_vectors(

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 SEED = 42
 RANGE_BITS = 15
 VALIDATION_FOLD = 0
+RANK = "_rank"
 
 
 def with_folds(frame: DataFrame, label: str = "sentiment", **folds: int) -> DataFrame:
     """Add a fold column per keyword; within a class, fold sizes differ by at most one."""
-    columns = {name: (F.col("_rank") % count).cast("int") for name, count in folds.items()}
-    return _ranked(frame, F.xxhash64("id", F.lit("folds")), label).withColumns(columns).drop("_rank")
+    columns = {name: (F.col(RANK) % count).cast("int") for name, count in folds.items()}
+    ranked = with_rank(frame, F.xxhash64("id", F.lit("folds")), label)
+    return ranked.withColumns(columns).drop(RANK)
 
 
 def with_holdout(frame: DataFrame, one_in: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``role``: 'validation' for one row in ``one_in``, rounded up, and 'fit' for the rest."""
-    role = F.when(F.col("_rank") % one_in == 0, "validation").otherwise("fit")
-    return _ranked(frame, F.xxhash64("id", F.lit(seed))).withColumn("role", role).drop("_rank")
+    role = F.when(F.col(RANK) % one_in == 0, "validation").otherwise("fit")
+    return with_rank(frame, F.xxhash64("id", F.lit(seed))).withColumn("role", role).drop(RANK)
 
 
 def holdout_as_fold(frame: DataFrame) -> DataFrame:
@@ -33,16 +35,16 @@ def holdout_as_fold(frame: DataFrame) -> DataFrame:
     return frame.withColumn("fold", fold)
 
 
-def _ranked(frame: DataFrame, order: Column, *strata: str) -> DataFrame:
-    """Add ``_rank``, from 0 and without gaps within each of a handful of strata."""
+def with_rank(frame: DataFrame, order: Column, *strata: str) -> DataFrame:
+    """Add ``RANK``: the place from 0 by a 64-bit hash, within each of a handful of strata."""
     hashed = frame.withColumns({"_hash": order, "_range": F.shiftright(order, 64 - RANGE_BITS)})
     keys = [*strata, "_range"]
     rows_so_far = F.sum("count").over(Window.partitionBy(*strata).orderBy("_range"))
     # At most 2 ** RANGE_BITS rows per stratum, whatever the size of the table.
-    offsets = hashed.groupBy(keys).count().select(*keys, (rows_so_far - F.col("count")).alias("_skip"))
+    offsets = hashed.groupBy(keys).count().withColumn("_skip", rows_so_far - F.col("count"))
     within = F.row_number().over(Window.partitionBy(keys).orderBy("_hash", "id")) - 1
     return (
         hashed.join(F.broadcast(offsets), keys)
-        .withColumn("_rank", F.col("_skip") + within)
-        .select(*frame.columns, "_rank")
+        .withColumn(RANK, F.col("_skip") + within)
+        .select(*frame.columns, RANK)
     )

@@ -20,9 +20,8 @@ def count_terms(frame: DataFrame, terms: Column, *by: str) -> DataFrame:
     aggregation that is combined before the shuffle, and rows need no key.
     """
     listed = frame.select(*by, terms.alias("every")).withColumn("once", F.array_distinct("every"))
-    exploded = explode_rows(
-        listed.withColumn("n_once", F.size("once")), F.concat("once", "every"), "term", "n_once", *by
-    )
+    sized = listed.withColumn("n_once", F.size("once"))
+    exploded = explode_rows(sized, F.concat("once", "every"), "term", "n_once", *by)
     is_first_listing = F.col("position") < F.col("n_once")
     return exploded.groupBy(*by, "term").agg(
         F.count_if(~is_first_listing).alias("occurrences"), F.count_if(is_first_listing).alias("df")
@@ -78,4 +77,5 @@ def _shrink(summaries: list[pa.Table], counters: int) -> pa.Table:
         merged = merged.sort_by([("estimate_sum", "descending")])
         floor = merged["estimate_sum"][counters].as_py()
         merged = merged.slice(0, counters)
-    return pa.table({"term": merged["term"], "estimate": pc.subtract(merged["estimate_sum"], floor)})
+    lowered = pc.subtract(merged["estimate_sum"], floor)
+    return pa.table({"term": merged["term"], "estimate": lowered})

@@ -67,7 +67,8 @@ def fold_accents(spark: SparkSession, data: Data) -> DataFrame:
 
 def ngram_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Counts of the one- to three-word phrases that at least three reviews hold."""
-    counts = count_terms(_phrase_tokens(spark, data), T.phrases(F.col("tokens"), max(PHRASE_LENGTHS)))
+    phrases = T.phrases(F.col("tokens"), max(PHRASE_LENGTHS))
+    counts = count_terms(_phrase_tokens(spark, data), phrases)
     return counts.where(F.col("df") >= PHRASE_MIN_DF).select(
         "term", T.phrase_length(F.col("term")).alias("n"), "occurrences", "df"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.arrays import norm, total, unit_length
 from reelmood.operators import cleaning as profiles
 from reelmood.operators import neighbours, probes
+from reelmood.operators.approximate_neighbours import approximate_neighbours
 from reelmood.operators.cleaning import Cleaner, Profile
 from reelmood.operators.clustering import cluster_words, count_clusters
 from reelmood.operators.review_vectors import vector_length
@@ -117,7 +118,7 @@ def nearest_words(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_nearest_words(spark: SparkSession, data: Data) -> DataFrame:
     """Nearly all of :func:`nearest_words`, for embeddings too large to compare every pair."""
-    return _as_pairs(neighbours.approximate_neighbours(_known_words(spark, data), NEIGHBOURS))
+    return _as_pairs(approximate_neighbours(_known_words(spark, data), NEIGHBOURS))
 
 
 def probe_similar_words(spark: SparkSession, data: Data) -> DataFrame:

@@ -154,7 +154,8 @@ def standardised(frame: DataFrame, column: str = "features") -> DataFrame:
 
 def cached_vectors(run: Run, recipe: VectorRecipe) -> DataFrame:
     """``split, id, n_known, features`` from the cache. A hit reads neither text nor embedding."""
-    inputs = ["labeled_reviews", "test_reviews", "word_vectors", *Cleaner.tables_for(recipe.profile)]
+    inputs = ["labeled_reviews", "test_reviews", "word_vectors"]
+    inputs += Cleaner.tables_for(recipe.profile)
 
     def compute() -> DataFrame:
         return FeatureBuilder(run.tables).vectors(recipe).drop("sentiment")

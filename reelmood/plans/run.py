@@ -38,7 +38,8 @@ class Run:
         for name, value in facts.items():
             log.info("%s: %s = %s", self.job, name, value)
         self._facts |= facts
-        self.versions("report").publish(lambda draft: (draft / "report.json").write_json(self._facts))
+        reports = self.versions("report")
+        reports.publish(lambda draft: (draft / "report.json").write_json(self._facts))
 
     def versions(self, name: str) -> Versions:
         return Versions(self.folder / name)

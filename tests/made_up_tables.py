@@ -51,6 +51,7 @@ ODD_REVIEWS = [
     "the and a",
     "good<br />bad <hr> a < b <3 <i>x",
     "<!-- a > b --><SCRIPT>x('<b>')</script><style a>p{}</STYLE>kept <!-- open <a open",
+    "<b>tags</b> < before <!-- a comment --> and <<!-- -->i>between",
     "x &amp;lt; y &zork; caf&eacute;&nbsp;&#39;&quot;",
     "I can't, won't and don't. DON'T, don’t!",
     "Great!! Why? Well.... so-so\u2003great! -",

@@ -82,8 +82,12 @@ def random_problem(rows: int = 150, size: int = 12) -> tuple[np.ndarray, np.ndar
 def feature_frame(spark: SparkSession, x: np.ndarray, y: np.ndarray, sparse: bool) -> DataFrame:
     """Rows of ``id, sentiment, fold, features``; row ``n`` has id ``n`` and fold ``n % 3``."""
     kind = "struct<indices: array<int>, values: array<double>>" if sparse else "array<double>"
-    features = [(np.flatnonzero(r).tolist(), r[r != 0].tolist()) if sparse else r.tolist() for r in x]
-    rows = [(n, int(label), n % 3, row) for n, (label, row) in enumerate(zip(y, features))]
+    rows = [
+        (n, int(y[n]), n % 3, (np.flatnonzero(row).tolist(), row[row != 0].tolist()))
+        if sparse
+        else (n, int(y[n]), n % 3, row.tolist())
+        for n, row in enumerate(x)
+    ]
     return spark.createDataFrame(rows, f"id int, sentiment int, fold int, features {kind}")
 
 

@@ -35,7 +35,7 @@ def test_small_summaries_keep_their_error_bound(spark):
     words = np.random.default_rng(0).zipf(1.3, (400, 50)).astype(str)
     true, counters = Counter(words.ravel().tolist()), 100
     allowed = words.size / counters
-    frame = spark.createDataFrame([(row,) for row in words.tolist()] + [([],)], "terms array<string>")
+    frame = spark.createDataFrame([(row,) for row in [*words.tolist(), []]], "terms array<string>")
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 10):
         found = dict(frequent_terms(frame, F.col("terms"), 30, counters).collect())
     assert len(found) == 30
@@ -56,7 +56,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, supplied):
 
 def test_reports_list_empty_review_sets(spark, tmp_path):
     folder = write_tables(tmp_path, test_reviews=[], unlabeled_reviews=[])
-    assert_same_rows(corpus.corpus_profile(spark, folder), run_sql(folder, corpus_sql.CORPUS_PROFILE))
+    expected = run_sql(folder, corpus_sql.CORPUS_PROFILE)
+    assert_same_rows(corpus.corpus_profile(spark, folder), expected)
     sizes = corpus.approx_vocabulary_size(spark, folder).collect()
     assert len(sizes) == 12 and all(row[2:] == (0, 0) for row in sizes if row.split == "test")
 
@@ -74,7 +75,8 @@ def test_thinning_is_binomial_even_for_copies_and_ignores_row_order(spark, tmp_p
     assert sorted(rows) == sorted(corpus.subsample_frequent_words(spark, backward).collect())
 
     stored = Location(spark, str(tmp_path / "out/subsample_frequent_words/thinned_sentences"))
-    written = Counter(w for row in Versions(stored).latest().read_table().collect() for w in row.words)
+    sentences = Versions(stored).latest().read_table().collect()
+    written = Counter(word for row in sentences for word in row.words)
     assert written == Counter({row.term: row.kept for row in rows})
 
 

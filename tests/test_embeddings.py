@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from reelmood.operators.clustering import cluster_words
+from reelmood.operators.lookup import BROADCAST_LIMIT_SETTING
 from reelmood.operators.skip_gram import SkipGram, learn_word_vectors
 from reelmood.plans import cleaning_sql, corpus_sql, embeddings
 from reelmood.runtime import stage
 from reelmood.sources.tables import Tables
 from tests.made_up_tables import table_rows
-from tests.support import run_sql
+from tests.support import run_sql, setting
 
 VECTORS = {term: np.float32(vector).astype(float) for term, vector in table_rows()["word_vectors"]}
 
@@ -37,14 +38,17 @@ def test_reviews_are_counted_by_the_clusters_that_word_clusters_returns(spark, m
         counts = Counter(cluster_of[token] for token in review["tokens"] if token in cluster_of)
         listed = sorted(counts), [counts[cluster] for cluster in sorted(counts)]
         expected.append((review["split"], review["id"], counts.total(), *listed))
-    assert sorted(map(tuple, embeddings.bag_of_centroids(spark, made_up).collect())) == sorted(expected)
+    bags = embeddings.bag_of_centroids(spark, made_up).collect()
+    assert sorted(map(tuple, bags)) == sorted(expected)
 
 
-def test_the_cheapest_start_wins(spark, made_up):
-    clusters, costs = cluster_words(Tables(spark, made_up).read("word_vectors"), k=6, starts=4)
+@pytest.mark.parametrize(("broadcast_bytes", "starts"), [(10**6, 4), (0, 2)])
+def test_the_cheapest_start_wins(spark, made_up, broadcast_bytes, starts):
+    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_bytes):
+        clusters, costs = cluster_words(Tables(spark, made_up).read("word_vectors"), 6, starts)
     rows = clusters.collect()
     assert_settled(rows)
-    assert len(set(costs)) == 4
+    assert len(set(costs)) == starts
     assert sum(row.squared_distance for row in rows) == pytest.approx(min(costs))
 
 
@@ -69,7 +73,9 @@ def test_chunks_learn_one_model_of_words_used_alike(spark):
     assert (closest // 8 == np.arange(32)[:, None] // 8).all()
 
 
-@pytest.mark.parametrize("job", [embeddings.train_word_vectors, embeddings.train_word_vectors_large])
+@pytest.mark.parametrize(
+    "job", [embeddings.train_word_vectors, embeddings.train_word_vectors_large]
+)
 def test_praise_and_blame_lie_close_to_their_kind(spark, supplied, job):
     folder = supplied / "sf0.01"
     learned = job(spark, str(folder)).toPandas().set_index("term")

@@ -7,7 +7,13 @@ import pytest
 
 from reelmood.learning.bayes import NaiveBayes
 from reelmood.learning.linear import HINGE, LeastSquares, Logistic, Svm
-from reelmood.learning.training import SHARD_ENTRIES_SETTING, Fit, TrainingSet, fit_model, fit_models
+from reelmood.learning.training import (
+    SHARD_ENTRIES_SETTING,
+    Fit,
+    TrainingSet,
+    fit_model,
+    fit_models,
+)
 from tests.support import feature_frame, random_problem, setting, sigmoid, training_set_of
 
 X, Y = random_problem()

@@ -31,12 +31,14 @@ def raw_tfidf_of(docs: str) -> str:
 
 
 @pytest.mark.parametrize(
-    ("job", "split"), [(term_jobs.predict_tfidf_logistic, "test"), (feed.score_with_saved_model, "feed")]
+    ("job", "split"),
+    [(term_jobs.predict_tfidf_logistic, "test"), (feed.score_with_saved_model, "feed")],
 )
 def test_the_tfidf_model_scores_alike_before_saving_and_after_loading(spark, made_up, job, split):
     docs = sql.reviews("labeled", "test", feed=sql.NEWEST_REVIEWS)
     features, scored = feature_table(made_up, raw_tfidf_of(docs)), job(spark, made_up).toPandas()
-    training, unseen = rows_of(features, "labeled", LABELS.index), rows_of(features, split, scored["id"])
+    training = rows_of(features, "labeled", LABELS.index)
+    unseen = rows_of(features, split, scored["id"])
     expected = logistic_scores(training, LABELS.to_numpy(), unseen, c=1.0)
     assert scored["id"].is_unique and np.allclose(scored["probability"], expected, atol=1e-5)
 
@@ -57,7 +59,8 @@ def test_the_strongest_terms_are_ranked_from_both_ends(spark, made_up):
     ascending = np.sort(solution[:-1])
     ranked = models.top_coefficient_terms(spark, made_up).toPandas().sort_values(["side", "rank"])
     assert np.allclose(ranked["coefficient"], [*ascending[:20], *ascending[:-21:-1]], atol=1e-4)
-    assert np.allclose(ranked["coefficient"], solution[features.columns.get_indexer(ranked["term"])], atol=1e-4)
+    of_named_terms = solution[features.columns.get_indexer(ranked["term"])]
+    assert np.allclose(ranked["coefficient"], of_named_terms, atol=1e-4)
 
 
 def test_class_weights_balance_a_rare_class(spark, made_up):
@@ -69,7 +72,8 @@ def test_class_weights_balance_a_rare_class(spark, made_up):
     labels = pd.Series({doc: label for doc, label in table_rows()["labels"] if label in (0, 1)})
     weights = (len(labels) / (2 * labels.map(labels.value_counts()))).to_numpy()
     scored = models.logistic_class_weighted(spark, made_up).toPandas().sort_values("doc_id")
-    training, unseen = (rows_of(features, "labeled", ids) for ids in (labels.index, scored["doc_id"]))
+    training = rows_of(features, "labeled", labels.index)
+    unseen = rows_of(features, "labeled", scored["doc_id"])
     assert np.allclose(scored["row_weight"].dropna(), weights)
     expected = logistic_scores(training, labels.to_numpy(), unseen, weights)
     assert np.allclose(scored["probability"], expected, atol=1e-4)
@@ -89,7 +93,8 @@ def test_svm_margins_minimise_the_squared_hinge(spark, made_up):
 
 
 def test_out_of_fold_scores_never_saw_their_label(spark, made_up):
-    scored = evaluation.out_of_fold_scores(spark, made_up).toPandas().set_index("id").loc[LABELS.index]
+    scored = evaluation.out_of_fold_scores(spark, made_up).toPandas()
+    scored = scored.set_index("id").loc[LABELS.index]
     folds = evaluation.stratified_folds(spark, made_up).toPandas().set_index("id")["fold_of_5"]
     assert scored["fold"].to_dict() == folds.to_dict()
     x = rows_of(feature_table(made_up, features_sql.TFIDF_PHRASE_WEIGHTS), "labeled", LABELS.index)
@@ -101,7 +106,8 @@ def test_out_of_fold_scores_never_saw_their_label(spark, made_up):
 
 def test_the_grid_marks_its_first_best_setting(spark, made_up):
     grid = evaluation.logistic_grid_scores(spark, made_up).toPandas()
-    assert len(grid) == 12 and np.allclose(grid["cv_accuracy"], grid["fold_accuracies"].map(np.mean))
+    assert len(grid) == 12
+    assert np.allclose(grid["cv_accuracy"], grid["fold_accuracies"].map(np.mean))
     assert grid.index[grid["is_best"]].tolist() == [grid["cv_accuracy"].round(9).idxmax()]
 
 
@@ -129,13 +135,16 @@ def test_learners_are_ranked_on_one_hold_out(spark, made_up):
     rows = evaluation.compare_learners(spark, made_up).collect()
     names = {"logistic", "svm", "bayes", "boosted_a", "boosted_b", "forest", "adaboost"}
     assert {row.model for row in rows} == names
-    assert [row.rank for row in sorted(rows, key=lambda r: (-r.n_correct, r.model))] == [*range(1, 8)]
+    rows.sort(key=lambda row: (-row.n_correct, row.model))
+    assert [row.rank for row in rows] == [*range(1, 8)]
     assert all(row.n_validation == 36 and row.accuracy > 0.75 for row in rows)
 
 
 def test_profiles_are_compared_without_seeing_the_validation_rows(spark, made_up):
-    compared = {row.profile: row for row in evaluation.compare_cleaning_profiles(spark, made_up).collect()}
-    held_out = [row.id for row in evaluation.holdout_split(spark, made_up).collect() if row.role != "fit"]
+    rows = evaluation.compare_cleaning_profiles(spark, made_up).collect()
+    compared = {row.profile: row for row in rows}
+    roles = evaluation.holdout_split(spark, made_up).collect()
+    held_out = [row.id for row in roles if row.role == "validation"]
     docs = sql.reviews(
         labeled=f"FROM labeled_reviews WHERE id NOT IN {held_out}",
         validation=f"FROM labeled_reviews WHERE id IN {held_out}",
@@ -156,7 +165,8 @@ def test_the_piece_model_sums_log_shares(spark, made_up):
         row[:2]: [row.input_ids[: sum(row.attention_mask)].count(piece) for piece in pieces]
         for row in encoded
     }
-    by_class = pd.DataFrame([counts["labeled", i] for i in LABELS.index]).groupby(LABELS.values).sum() + 1
+    training = pd.DataFrame([counts["labeled", review_id] for review_id in LABELS.index])
+    by_class = training.groupby(LABELS.to_numpy()).sum() + 1
     values = np.log(by_class.div(by_class.sum(axis=1), axis=0)).to_numpy()
     for row in encoded_jobs.score_encoded_batches(spark, made_up).collect():
         logits = values @ counts["test", row.id]

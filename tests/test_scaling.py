@@ -39,9 +39,12 @@ def test_the_size_of_a_table_is_measured(spark):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
-    rows = spark.range(9_000).withColumn("word", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(9_000).withColumn("word", F.col("id") * (F.col("id") % 2))
     table = spark.range(5_000).select(F.col("id").alias("word"), (-F.col("id")).alias("value"))
-    with setting(spark, BROADCAST_LIMIT_SETTING, 0), setting(spark, "spark.sql.adaptive.enabled", False):
+    with (
+        setting(spark, BROADCAST_LIMIT_SETTING, 0),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
         joined = join_lookup(rows, table, "word", spread_by="id", how="left")
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(found) == 9_000 and found["value"].count() == 7_000

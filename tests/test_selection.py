@@ -47,7 +47,8 @@ def test_a_term_search_fits_its_vocabulary_inside_each_fold(spark):
         counts = [Counter(w + [" ".join(p) for p in zip(w, w[1:]) if max_ngram > 1]) for w in words]
         seen = [row for row, is_scored in zip(counts, fold) if not is_scored]
         totals, df = sum(seen, Counter()), Counter(term for row in seen for term in row)
-        terms = sorted((t for t in df if df[t] >= min_df), key=lambda t: (-totals[t], t))[:max_terms]
+        eligible = [term for term in df if df[term] >= min_df]
+        terms = sorted(eligible, key=lambda term: (-totals[term], term))[:max_terms]
         idf = [np.log((1 + len(seen)) / (1 + df[term])) + 1 for term in terms]
         x = np.array([[row[term] for term in terms] for row in counts]) * idf
         x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -57,7 +58,8 @@ def test_a_term_search_fits_its_vocabulary_inside_each_fold(spark):
     trials = cross_validate_with_terms(rows, Logistic(), {"c": (1.5,)}, grid)
     assert len({trial.cv_accuracy for trial in trials}) > 3
     for trial in trials:
-        assert trial.fold_accuracies == pytest.approx([accuracy(f, **trial.settings) for f in FOLDS])
+        expected = [accuracy(fold, **trial.settings) for fold in FOLDS]
+        assert trial.fold_accuracies == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(("passthrough", "sparse"), [(False, True), (True, True), (True, False)])

@@ -12,7 +12,7 @@ from reelmood.plans import evaluation
 
 def test_a_fifth_of_the_training_rows_is_held_out(spark, made_up):
     roles = Counter(row.role for row in evaluation.holdout_split(spark, made_up).collect())
-    assert roles == {"validation": 36, "fit": 140}
+    assert roles == {"validation": 36, "fit": 141}
 
 
 def test_folds_differ_by_at_most_one_row_in_each_class(spark, made_up):
