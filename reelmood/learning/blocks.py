@@ -30,6 +30,13 @@ SUMS_PER_REDUCER = 64
 SUMS_FETCHED = 8
 CHECKPOINT_EVERY = 10
 
+MIN_SHARD_ENTRIES = 1_500_000
+MAX_MODELS_PER_LANE = 32
+SHARDS_PER_CORE = 2
+MAX_SHARD_GROWTH = 16
+# Sending and adding one sum costs about as much as reading this many feature values.
+SUM_COST = 4
+
 # A number, an array, or a list or tuple of such, which is added element by element.
 Sums = Any
 
@@ -55,6 +62,24 @@ class Block:
         return ((mixed ^ (mixed >> np.uint64(32))) * second >> np.uint64(11)) * 2.0**-53
 
 
+def choose_layout(
+    entries: int, models: int, sums_per_model: int, cores: int, shard_entries: int
+) -> tuple[int, int]:
+    """The numbers of shards and lanes for ``entries`` feature values.
+
+    In a pass, each lane reads all rows and each shard sends all sums; the cores are divided so as
+    to balance the two. Beyond ``shard_entries`` a shard is split regardless. Once every core has
+    a few, shards grow before they multiply further; a task holds only two blocks at a time.
+    """
+    balanced = math.sqrt(cores * entries / (SUM_COST * models * max(sums_per_model, 1)))
+    balanced = min(cores, 2 ** round(math.log2(max(balanced, 1))))
+    beyond_lanes = min(cores // models, entries // MIN_SHARD_ENTRIES)
+    by_size = math.ceil(entries / shard_entries)
+    by_size = max(min(by_size, SHARDS_PER_CORE * cores), math.ceil(by_size / MAX_SHARD_GROWTH))
+    shards = max(balanced if entries > MIN_SHARD_ENTRIES else 1, beyond_lanes, by_size)
+    return shards, max(min(models, cores // shards), math.ceil(models / MAX_MODELS_PER_LANE))
+
+
 class Blocks:
     """The blocks of one training set. Use it as a context manager to release the cache."""
 
@@ -128,6 +153,8 @@ class Blocks:
                 answers[number] = _add(answers.get(number), part)
         finally:
             shared.destroy()
+            if groups < shards:
+                parts.cleanShuffleDependencies()
         return answers
 
     def remember(

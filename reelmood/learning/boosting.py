@@ -146,7 +146,8 @@ def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
     models = [BoostedModel(_prior(training, fit), [], []) for fit in fits]
     growing = {n: _Growth(n, fit, models[n].prior) for n, fit in enumerate(fits)}
     passes = 0
-    with training.blocks(len(fits), lambda matrix: shared.value.bin(matrix)) as blocks:
+    n_sums = n_cuts * 2 ** max(fit.learner.depth for fit in fits)
+    with training.blocks(len(fits), n_sums, lambda matrix: shared.value.bin(matrix)) as blocks:
         while growing:
             for number, growth in growing.items():
                 _plant(growth, len(models[number].trees))

@@ -117,13 +117,14 @@ class Linear:
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[LinearModel]:
         problems = [_Problem.of(fit, training) for fit in fits]
-        with training.blocks(len(fits)) as blocks:
+        uses_newton = any(problem.use_newton for problem in problems)
+        with training.blocks(len(fits), training.size ** (2 if uses_newton else 1)) as blocks:
             solutions = descent.descend_together(
                 [problem.solve(training.size) for problem in problems],
                 lambda points: blocks.aggregate(
                     {number: (problems[number], point) for number, point in points.items()},
                     lambda block, request: request[0].measure(block, request[1]),
-                    _conclude if any(problem.use_newton for problem in problems) else None,
+                    _conclude if uses_newton else None,
                 ),
             )
         return [problem.model(point) for problem, point in zip(problems, solutions)]

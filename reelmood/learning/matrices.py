@@ -30,7 +30,8 @@ class DenseMatrix:
         return self.values.shape[1]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return self.values @ weights
+        # Row by row, so that equal rows round alike wherever they lie in a batch.
+        return np.vecdot(self.values, weights)
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return per_row @ self.values

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -13,16 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmood.learning.blocks import Blocks
+from reelmood.learning.blocks import Blocks, choose_layout
 from reelmood.learning.matrices import Matrix
 from reelmood.runtime import concurrently, stage
 
 SHARD_ENTRIES_SETTING = "spark.reelmood.shardEntries"
 DEFAULT_SHARD_ENTRIES = 64_000_000
-MIN_SHARD_ENTRIES = 1_500_000
-MAX_MODELS_PER_LANE = 32
-SHARDS_PER_CORE = 2
-MAX_SHARD_GROWTH = 16
 
 
 class Model(Protocol):
@@ -77,21 +72,14 @@ class TrainingSet:
         used = [fold for fold in self.folds if fold != without_fold]
         return np.array([sum(self._counts[fold, label] for fold in used) for label in (0, 1)])
 
-    def blocks(self, models: int, prepare: Callable[[Matrix], Any] | None = None) -> Blocks:
-        """Lay the rows out for training ``models`` models together.
-
-        Lanes cost no communication, so they fill the cores first, and shards fill the rest as long
-        as each has enough work. More data adds shards until every core has a few. Since each
-        shard's sums are shuffled in every pass, shards then grow before they multiply further.
-        """
+    def blocks(
+        self, models: int, sums_per_model: int, prepare: Callable[[Matrix], Any] | None = None
+    ) -> Blocks:
+        """Lay the rows out for training models that each need so many sums from a pass."""
         cores = self.spark.sparkContext.defaultParallelism
         limit = int(self.spark.conf.get(SHARD_ENTRIES_SETTING, str(DEFAULT_SHARD_ENTRIES)))
-        to_fill_cores = min(cores // models, self._entries // MIN_SHARD_ENTRIES)
-        by_size = math.ceil(self._entries / limit)
-        by_size = max(min(by_size, SHARDS_PER_CORE * cores), math.ceil(by_size / MAX_SHARD_GROWTH))
-        shards = max(1, to_fill_cores, by_size)
-        lanes = max(min(models, cores // shards), math.ceil(models / MAX_MODELS_PER_LANE))
-        return Blocks(self.rows, self.size, shards, lanes, prepare)
+        layout = choose_layout(self._entries, models, sums_per_model, cores, limit)
+        return Blocks(self.rows, self.size, *layout, prepare)
 
 
 def fit_models(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, Model]:

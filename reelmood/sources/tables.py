@@ -40,12 +40,14 @@ def is_training_row() -> Column:
     return F.col("sentiment").isin(0, 1)
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and modification times of the files below ``paths``.
-
-    The listing is summed by Spark and no file is opened.
-    """
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, length, modificationTime`` of the data files below ``paths``; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
+def fingerprint_of(files: DataFrame) -> str:
+    """A digest of a :func:`list_files` listing."""
     signature = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
     count, total = files.agg(F.count("*"), F.sum(signature)).first()
     return hashlib.sha256(f"{count}:{total}".encode()).hexdigest()[:20]
@@ -106,7 +108,7 @@ class Tables:
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of one of the named tables does."""
-        return files_fingerprint(self.spark, [self.location(name).path for name in names])
+        return fingerprint_of(list_files(self.spark, [self.location(name).path for name in names]))
 
     def _review_set(self, split: str) -> DataFrame:
         sentiment = F.col("sentiment") if split == "labeled" else F.lit(None).cast("int")

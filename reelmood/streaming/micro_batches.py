@@ -6,15 +6,19 @@ batch number that it has already stored. A job can therefore be stopped anywhere
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.sources.storage import Location
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def process_available(
     stream: DataFrame,
@@ -37,19 +41,25 @@ def process_available(
         finally:
             rows.unpersist()
 
-    settings = stream.sparkSession.conf
-    has_own_store = settings.get(STATE_STORE_SETTING, None) is not None
-    if not has_own_store:
-        settings.set(STATE_STORE_SETTING, ON_DISK_STATE)
-    try:
-        query = (
-            stream.writeStream.foreachBatch(store_once_computed if has_state else store_batch)
-            .option("checkpointLocation", (folder / "checkpoint").path)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        # A query copies the session's settings when it starts.
-        if not has_own_store:
-            settings.unset(STATE_STORE_SETTING)
+    writer = (
+        stream.writeStream.foreachBatch(store_once_computed if has_state else store_batch)
+        .option("checkpointLocation", (folder / "checkpoint").path)
+        .trigger(availableNow=True)
+    )
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store while a query starts, which is when it copies the settings."""
+    with _starting:
+        has_own_store = spark.conf.get(STATE_STORE_SETTING, None) is not None
+        if not has_own_store:
+            spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE)
+        try:
+            yield
+        finally:
+            if not has_own_store:
+                spark.conf.unset(STATE_STORE_SETTING)

@@ -141,7 +141,7 @@ def _feed(draw: random.Random) -> list[tuple]:
 def _lines(labeled: list[tuple], test: list[tuple]) -> list[tuple]:
     files = {
         "labeled/000000.tsv": ["id\tsentiment\treview", *(f"{i}\t{s}\t{t}" for i, s, t in labeled)],
-        "labeled/000001 a+b.tsv": [
+        "labeled/000001 [a+b].tsv": [
             "\ufeffid\tsentiment\treview\r",
             '"0_1"\t1\t"great \\"after\\" all"\r',
             "\r",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.learning.training import TrainingSet
@@ -63,6 +66,19 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def side_by_side(
+    request: pytest.FixtureRequest, run: Callable[[str], Any]
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``run`` for the ``job`` of every selected test that uses the fixture.
+
+    On small tables a job mostly waits for Spark's scheduler, so several can share the machine.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in (item.callspec.params["job"] for item in users)}
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
