@@ -10,11 +10,12 @@ an RDD hands them back without planning a query and converting rows each time.
 
 from __future__ import annotations
 
+import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,13 @@ class Block:
         return ((mixed ^ (mixed >> np.uint64(32))) * second >> np.uint64(11)) * 2.0**-53
 
 
+class Growing(Protocol):
+    """A model that is built in steps; its ``recent`` ones are not yet in the blocks' state."""
+
+    recent: list
+    is_done: bool
+
+
 def choose_layout(
     entries: int, models: int, sums_per_model: int, cores: int, shard_entries: int
 ) -> tuple[int, int]:
@@ -178,6 +186,29 @@ class Blocks:
         self._cached.unpersist()
         self._cached = self._by_lane = updated
 
+    def grow(
+        self,
+        models: Sequence[Growing],
+        measure: Callable[[Block, Any], Sums],
+        conclude: Callable[[Any, Sums], Any],
+        state_of: Callable[[Block, Any], np.ndarray],
+        remember_every: int,
+    ) -> Iterator[tuple[int, Any]]:
+        """Repeat :meth:`aggregate` until all models are done, yielding each number and answer.
+
+        The caller applies an answer to its model. Rewriting the blocks costs about a pass, so
+        tasks replay a model's ``recent`` steps, and only now and then are those remembered.
+        """
+        for passes in itertools.count():
+            unfinished = {number: model for number, model in enumerate(models) if not model.is_done}
+            if not unfinished:
+                return
+            if passes and passes % remember_every == 0:
+                self.remember(unfinished, state_of)
+                for model in unfinished.values():
+                    model.recent.clear()
+            yield from self.aggregate(unfinished, measure, conclude).items()
+
     def _share(self, requests: Mapping[int, Any]) -> Broadcast[list[bytes]]:
         """One broadcast, from which a task unpacks only its own lane's requests."""
         by_lane: list[dict[int, Any]] = [{} for _ in range(self.lanes)]

@@ -136,7 +136,8 @@ class _Growth:
     fit: Fit
     prior: float
     recent: list[np.ndarray] = field(default_factory=list)
-    saplings: list[_Sapling] = field(default_factory=list)
+    saplings: list[_Sapling] = field(default_factory=lambda: [_seedling(0)])
+    is_done: bool = False
 
 
 def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
@@ -144,45 +145,45 @@ def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
     cuts = Cuts.fit(training, **binning, min_rows=min(fit.learner.smallest_leaf for fit in fits))
     shared, n_cuts = share(training.spark, cuts), len(cuts)
     models = [BoostedModel(_prior(training, fit), [], []) for fit in fits]
-    growing = {n: _Growth(n, fit, models[n].prior) for n, fit in enumerate(fits)}
-    passes = 0
+    growths = [_Growth(number, fit, models[number].prior) for number, fit in enumerate(fits)]
     n_sums = n_cuts * 2 ** max(fit.learner.depth for fit in fits)
     with training.blocks(len(fits), n_sums, lambda matrix: shared.value.bin(matrix)) as blocks:
-        while growing:
-            for number, growth in growing.items():
-                _plant(growth, len(models[number].trees))
-            answers = blocks.aggregate(
-                growing,
-                lambda block, growth: _measure(block, growth, n_cuts),
-                lambda growth, sums: _deepen_all(growth, sums, shared.value),
-            )
-            for number, (losses, saplings) in answers.items():
-                growth, model = growing[number], models[number]
-                if len(model.rounds) < len(model.trees):
-                    model.rounds.append(_round_of(losses))
-                growth.saplings = saplings
-                if _is_finished(model, growth.fit.learner):
-                    del growing[number]
-                elif saplings and not len(saplings[0].open_leaves):
-                    growth.recent.append(saplings.pop(0).nodes)
-                    model.trees.append(cuts.in_raw_values(growth.recent[-1]))
-            passes += 1
-            if growing and passes % PASSES_PER_MARGIN_UPDATE == 0:
-                blocks.remember(growing, _margins)
-                for growth in growing.values():
-                    growth.recent = []
+        for number, (losses, saplings) in blocks.grow(
+            growths,
+            measure=lambda block, growth: _measure(block, growth, n_cuts),
+            conclude=lambda growth, sums: _deepen_all(growth, sums, shared.value),
+            state_of=_margins,
+            remember_every=PASSES_PER_MARGIN_UPDATE,
+        ):
+            _advance(growths[number], models[number], losses, saplings, cuts)
     return models
 
 
+def _advance(
+    growth: _Growth, model: BoostedModel, losses: np.ndarray, saplings: list[_Sapling], cuts: Cuts
+) -> None:
+    """Record the last tree's losses, finish the oldest sapling if it is grown, and plant one."""
+    if len(model.rounds) < len(model.trees):
+        model.rounds.append(_round_of(losses))
+    growth.is_done = _is_finished(model, growth.fit.learner)
+    if growth.is_done:
+        return
+    if not len(saplings[0].open_leaves):
+        growth.recent.append(saplings.pop(0).nodes)
+        model.trees.append(cuts.in_raw_values(growth.recent[-1]))
+    planted = len(model.trees) + len(saplings)
+    if planted < growth.fit.learner.trees:
+        saplings.append(_seedling(planted))
+    growth.saplings = saplings
+
+
 def _prior(training: TrainingSet, fit: Fit) -> float:
     negative, positive = np.maximum(training.class_sizes(fit.without_fold), 0.5)
     return math.log(positive / negative)
 
 
-def _plant(growth: _Growth, finished: int) -> None:
-    serial = finished + len(growth.saplings)
-    if serial < growth.fit.learner.trees:
-        growth.saplings.append(_Sapling(serial, new_leaves([0.0]), np.array([0]), 0))
+def _seedling(serial: int) -> _Sapling:
+    return _Sapling(serial, new_leaves([0.0]), open_leaves=np.array([0]), depth=0)
 
 
 def _round_of(losses: np.ndarray) -> Round:
@@ -219,7 +220,7 @@ def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
         derivatives = (chance - labels + 1j * chance * (1 - chance)).astype(np.complex64)
         statistics = [derivatives]
         if learner.min_leaf_rows > 1:
-            statistics.append(np.ones(len(labels), dtype=np.float32))
+            statistics.append(np.ones(len(labels), dtype=np.int64))
         sums.append(_histograms(block.matrix, sapling, reached, drawn, statistics, n_cuts))
         margins += sapling.nodes["value"][reached]
     return progress, sums

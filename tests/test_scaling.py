@@ -10,8 +10,8 @@ from reelmood.operators import cleaning
 from reelmood.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from reelmood.operators.versions import number_copies
 from reelmood.sources import tables
+from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, physical_plan, run_sql, setting
-from tests.test_reference_sql import STATEMENTS
 
 
 @pytest.fixture
