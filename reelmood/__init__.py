@@ -1,3 +1,4 @@
 """Sentiment analysis of film reviews on Apache Spark."""
 
+# Part of every cache key: raise it whenever cleaning or features change.
 __version__ = "0.1.0"

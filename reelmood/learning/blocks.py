@@ -85,7 +85,8 @@ def choose_layout(
     by_size = math.ceil(entries / shard_entries)
     by_size = max(min(by_size, SHARDS_PER_CORE * cores), math.ceil(by_size / MAX_SHARD_GROWTH))
     shards = max(balanced if entries > MIN_SHARD_ENTRIES else 1, beyond_lanes, by_size)
-    return shards, max(min(models, cores // shards), math.ceil(models / MAX_MODELS_PER_LANE))
+    per_lane = min(math.ceil(models / max(cores // shards, 1)), MAX_MODELS_PER_LANE)
+    return shards, math.ceil(models / per_lane)
 
 
 class Blocks:

@@ -45,6 +45,7 @@ def select_terms(counts: DataFrame, n_rows: int, settings: TermSettings) -> Data
         .orderBy(F.desc("occurrences"), "term")
         .limit(settings.max_terms)
     )
+    # The window sees only the chosen terms, whose number the settings bound.
     return chosen.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),

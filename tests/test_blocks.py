@@ -53,9 +53,9 @@ def test_state_survives_lost_caches_and_failed_tasks(spark, monkeypatch):
 @pytest.mark.parametrize(
     ("entries", "models", "sums", "cores", "expected"),
     [
-        (60_000, 12, 20_000, 8, (1, 8)),
+        (60_000, 12, 20_000, 8, (1, 6)),
         (6_000_000, 12, 20_000, 8, (8, 1)),
-        (6_000_000, 12, 3_000_000, 8, (1, 8)),
+        (6_000_000, 12, 3_000_000, 8, (1, 6)),
         (600_000_000, 12, 3_000_000, 8, (10, 1)),
         (10**13, 243, 1_000_000, 8_000, (16_000, 8)),
     ],

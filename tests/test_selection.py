@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from reelmood.learning.ensembles import blend, hard_vote, soft_vote, stack
 from reelmood.learning.linear import Logistic
-from reelmood.learning.selection import Trial, best_trial, cross_validate
+from reelmood.learning.scoring import score_rows
+from reelmood.learning.selection import Trial, best_trial, cross_validate, tune
 from reelmood.learning.term_search import cross_validate_with_terms
+from reelmood.learning.training import TrainingSet
+from reelmood.operators.cleaning import PHRASE, Cleaner
+from reelmood.operators.splits import with_folds
+from reelmood.operators.tfidf import TermSettings, Vocabulary
+from reelmood.sources.tables import Tables
 from tests.made_up_tables import table_rows
 from tests.support import logistic_scores, random_problem, training_set_of
 
@@ -28,6 +34,18 @@ def test_fold_accuracies_are_those_of_separate_fits(spark):
         assert trial.fold_accuracies == pytest.approx(expected)
 
 
+def test_the_parts_compose_on_plain_frames(spark, made_up):
+    tables = Tables(spark, made_up)
+    cleaner = Cleaner(tables.read)
+    tokens = cleaner.clean(tables.read("labeled_reviews").where("sentiment IN (0, 1)"), PHRASE)
+    vocabulary = Vocabulary.fit(tokens, TermSettings(max_terms=20_000, max_ngram=2, min_df=3))
+    training = TrainingSet(with_folds(vocabulary.weights(tokens), fold=5), len(vocabulary))
+    model, best = tune(training, Logistic(), c=(0.1, 1.0), penalty=("l1", "l2"))
+    unseen = vocabulary.weights(cleaner.clean(tables.read("test_reviews"), PHRASE))
+    scores = dict(score_rows(unseen, {"probability": model}).collect())
+    assert best.cv_accuracy > 0.85 and scores['"0_1"'] < 0.5 < scores['"1_1"']
+
+
 def test_a_tie_goes_to_the_earlier_setting():
     trials = [Trial({}, [0.1, 0.1]), Trial({}, [0.3, 0.0]), Trial({}, [0.1, 0.2])]
     assert best_trial(trials) is trials[1]
