@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -22,6 +23,21 @@ def regroup(values: pa.Array, like: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(list_offsets(like), pa.int32()), values)
 
 
+def index_of(words: pa.ChunkedArray) -> pd.Index:
+    """Unique words, ready for :func:`positions_in`."""
+    return pd.Index(words.to_numpy(), dtype=object)
+
+
+def positions_in(index: pd.Index, tokens: pa.Array) -> np.ndarray:
+    """Each token's position in ``index``, or -1.
+
+    The index keeps its hash table from batch to batch, where Arrow would build it again.
+    """
+    encoded = tokens.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return index.get_indexer(distinct)[encoded.indices.to_numpy()]
+
+
 def to_rows(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as the rows of a two-dimensional array."""
     if isinstance(lists, pa.ChunkedArray):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from reelmood.functions.arrays import explode_rows
-from reelmood.functions.batches import regroup
+from reelmood.functions.batches import index_of, positions_in, regroup
 from reelmood.runtime import share, stage
 
 BROADCAST_LIMIT_SETTING = "spark.reelmood.broadcastBytes"
@@ -71,12 +71,14 @@ def lookup_tokens(
         joined = keyed.join(_values_by_row(keyed, tokens, table, keep_unlisted), ROW_KEY, "left")
         values = F.coalesce("_values", F.array().cast(result_type))
         return joined.withColumn(output, values).drop(ROW_KEY, "_values")
-    entries = share(frame.sparkSession, table.toArrow())
+    words, values = table.toArrow().columns
+    entries = share(frame.sparkSession, (index_of(words), values.combine_chunks()))
 
     @F.arrow_udf(result_type)
     def look_up(lists: pa.Array) -> pa.Array:
-        words, values = (column.combine_chunks() for column in entries.value.columns)
-        found = values.take(pc.index_in(lists.flatten(), words))
+        index, listed = entries.value
+        positions = positions_in(index, lists.flatten())
+        found = listed.take(pa.array(positions, mask=positions < 0))
         return regroup(pc.coalesce(found, lists.flatten()) if keep_unlisted else found, lists)
 
     return frame.withColumn(output, look_up(tokens))

@@ -8,14 +8,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import constant_vector, explode_rows
-from reelmood.functions.batches import from_rows, list_offsets, offsets_of, to_rows
+from reelmood.functions.batches import (
+    from_rows,
+    index_of,
+    list_offsets,
+    offsets_of,
+    positions_in,
+    to_rows,
+)
 from reelmood.operators.lookup import ROW_KEY, fits_broadcast, join_lookup, with_row_key
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.runtime import share
@@ -69,12 +75,12 @@ def mean_vectors(
 
 def _mean_by_broadcast(frame: DataFrame, embedding: DataFrame, dimensions: int) -> DataFrame:
     table = embedding.toArrow()
-    shared = share(frame.sparkSession, (table["term"].combine_chunks(), to_rows(table["vector"])))
+    shared = share(frame.sparkSession, (index_of(table["term"]), to_rows(table["vector"])))
 
     @F.arrow_udf("n_known int, vector array<double>")
     def mean_vector(tokens: pa.Array) -> pa.Array:
         terms, vectors = shared.value
-        found = pc.index_in(tokens.flatten(), terms).fill_null(-1).to_numpy()
+        found = positions_in(terms, tokens.flatten())
         bounds = offsets_of(found >= 0)[list_offsets(tokens)]
         known = found[found >= 0]
         sums = np.zeros((len(tokens), dimensions))
