@@ -7,7 +7,16 @@ import pandas as pd
 import pytest
 
 from reelmood.learning.tree_store import load_boosted
-from reelmood.plans import cleaning, encoded_jobs, evaluation, features_sql, feed, models, term_jobs
+from reelmood.plans import (
+    cleaning,
+    encoded_jobs,
+    evaluation,
+    features_sql,
+    feed,
+    models,
+    term_jobs,
+    vector_jobs,
+)
 from reelmood.plans import sql_fragments as sql
 from reelmood.sources.storage import Location, Versions
 from tests.made_up_tables import table_rows
@@ -25,9 +34,13 @@ def rows_of(table: pd.DataFrame, split: str, ids) -> np.ndarray:
     return table.loc[split].reindex(ids, fill_value=0.0).to_numpy()
 
 
-def raw_tfidf_of(docs: str) -> str:
+def weights_sql(docs: str, steps: dict[str, str]) -> str:
     final = "SELECT split, id, term, weight FROM weights JOIN docs USING (k)"
-    return sql.statement(final, docs=docs, **sql.tfidf_steps(sql.RAW_WORDS, 2, 10_000, 5))
+    return sql.statement(final, docs=docs, **steps)
+
+
+def raw_tfidf_of(docs: str) -> str:
+    return weights_sql(docs, sql.tfidf_steps(sql.RAW_WORDS, 2, 10_000, 5))
 
 
 @pytest.mark.parametrize(
@@ -111,6 +124,47 @@ def test_the_grid_marks_its_first_best_setting(spark, made_up):
     assert grid.index[grid["is_best"]].tolist() == [grid["cv_accuracy"].round(9).idxmax()]
 
 
+def test_the_tuned_vector_model_is_the_exact_winner_on_supplied_tables(spark, supplied):
+    folder = str(supplied / "sf0.01")
+    scored = vector_jobs.predict_vector_logistic_cached(spark, folder).toPandas()
+    rows = evaluation.stratified_folds(spark, folder).toPandas()
+    vectors = run_sql(folder, features_sql.FEATURE_CACHE).to_pandas().set_index(["split", "id"])
+    x = np.stack(vectors["vector"]["labeled"][rows["id"]].tolist())
+    unseen = np.stack(vectors["vector"]["test"][scored["id"]].tolist())
+    x, unseen = [(part - x.mean(axis=0)) / x.std(axis=0) for part in (x, unseen)]
+    y, folds = rows["sentiment"].to_numpy(), [rows["fold_of_3"] == fold for fold in range(3)]
+
+    def accuracy(c: float) -> float:
+        hits = [(logistic_scores(x[~f], y[~f], x[f], c) > 0.5) == y[f] for f in folds]
+        return np.mean([is_right.mean() for is_right in hits])
+
+    best = max(vector_jobs.CACHED_VECTOR_CS, key=accuracy)
+    assert scored.loc[0, ["c", "cv_accuracy"]].tolist() == pytest.approx([best, accuracy(best)])
+    assert np.allclose(scored["probability"], logistic_scores(x, y, unseen, best), atol=1e-5)
+
+
+def test_least_squares_and_l1_fits_are_exact_on_supplied_tables(spark, supplied):
+    folder = str(supplied / "sf0.01")
+    rows = pd.read_parquet(f"{folder}/labeled_reviews.parquet").query("sentiment in (0, 1)")
+    y = rows["sentiment"].to_numpy()
+
+    phrases = sql.tfidf_steps(sql.PHRASE_WORDS, 3, 15_000, 5, "0.8")
+    features = feature_table(folder, weights_sql(sql.reviews("labeled", "test"), phrases))
+    scored = term_jobs.predict_phrase_linear_models(spark, folder).toPandas()
+    x, unseen = rows_of(features, "labeled", rows["id"]), rows_of(features, "test", scored["id"])
+    shortest = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-10)[0]
+    expected = (unseen - x.mean(axis=0)) @ shortest + y.mean()
+    assert np.allclose(scored["linear_score"], expected, atol=1e-3)
+
+    features = feature_table(folder, features_sql.TFIDF_WEIGHTS)
+    fitted = models.logistic_coefficients(spark, folder).where("penalty = 'l1'").toPandas()
+    point = fitted.set_index("term")["coefficient"][[*features.columns, "(intercept)"]].to_numpy()
+    x = np.column_stack([rows_of(features, "labeled", rows["id"]), np.ones(len(y))])
+    gradient = (sigmoid(x @ point) - y) @ x
+    assert np.abs(gradient).max() <= 1.001
+    assert np.allclose(gradient[point != 0], -np.sign(point[point != 0]), atol=1e-3)
+
+
 def test_adaboost_names_the_term_of_each_round(spark, made_up):
     rules = models.adaboost_rounds(spark, made_up).collect()
     features = feature_table(made_up, features_sql.TFIDF_PHRASE_WEIGHTS)
