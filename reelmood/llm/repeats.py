@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +39,7 @@ from reelmood.llm.units import (
 )
 from reelmood.runtime import ship_library
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 MAX_BUCKET_PASSAGES = 32_768
 WINDOWS_PER_STEP = 1 << 14
 
@@ -82,11 +81,15 @@ Matcher = Callable[[Bucketed, int], tuple[np.ndarray, np.ndarray]]
 
 
 class _Runs(NamedTuple):
-    """Runs of windows: their anchor, the unit where the first starts, and how many they are."""
+    """Runs of windows: their anchor, the unit where the first starts, and how many they are.
+
+    A ``periodic`` run may hold its anchor more than once, and so may repeat its own windows.
+    """
 
     anchors: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
+    periodic: np.ndarray
 
     def take(self, chosen: np.ndarray) -> _Runs:
         return _Runs(*(values[chosen] for values in self))
@@ -97,7 +100,7 @@ class _Runs(NamedTuple):
         run = np.repeat(np.arange(len(pieces)), pieces)
         skipped = ranges(np.zeros_like(pieces), pieces) * most[run]
         counts = np.minimum(self.counts[run] - skipped, most[run])
-        return _Runs(self.anchors[run], self.starts[run] + skipped, counts)
+        return _Runs(self.anchors[run], self.starts[run] + skipped, counts, self.periodic[run])
 
 
 @dataclass(frozen=True)
@@ -119,16 +122,19 @@ class RepeatSearch:
         ship_library(documents.sparkSession)
         blocks = DocumentBlocks(documents, self.block_bytes)
         texts = blocks.rows.groupBy("block")
-        # Spark would take a method's "self" for a request to be given the group's key.
-        count, send, cut_out = map(partial, (self._count_anchors, self._send, self._cut_out))
-        anchors = texts.applyInArrow(count, "block long, anchor long, load long")
+        # Lambdas, because Spark would take a method's "self" for the place of the group's key.
+        anchors = texts.applyInArrow(
+            lambda block: self._count_anchors(block), "block long, anchor long, load long"
+        )
         totals = anchors.withColumn("load", F.sum("load").over(Window.partitionBy("anchor")))
-        repeated = totals.where("load > 1").groupBy("block")
-        passages = texts.cogroup(repeated).applyInArrow(send, from_arrow_schema(_PASSAGES))
+        passages = texts.cogroup(totals.where("load > 1").groupBy("block")).applyInArrow(
+            lambda block, repeated: self._send(block, repeated), from_arrow_schema(_PASSAGES)
+        )
         by_bucket = passages.repartition("bucket").sortWithinPartitions("bucket")
         spans = by_bucket.mapInArrow(self._match_buckets, "doc_id long, start long, end long")
-        found = blocks.with_block(spans).groupBy("block")
-        return texts.cogroup(found).applyInArrow(cut_out, from_arrow_schema(_RESULT))
+        return texts.cogroup(blocks.with_block(spans).groupBy("block")).applyInArrow(
+            lambda block, found: self._cut_out(block, found), from_arrow_schema(_RESULT)
+        )
 
     def _runs(self, units: Units) -> _Runs:
         gram = -(-self.window // 3)
@@ -137,7 +143,7 @@ class RepeatSearch:
         for first in range(0, len(codes) - self.window + 1, WINDOWS_PER_STEP):
             grams = gram_hashes(codes[first : first + WINDOWS_PER_STEP + self.window - 1], gram)
             least = slide(grams, self.window - gram + 1, np.minimum)
-            changed = np.flatnonzero(is_run_start(least))
+            changed = np.flatnonzero(is_run_start(least) | (least == grams[-len(least) :]))
             anchors.append(least[changed])
             changes.append(changed + first)
         anchors, changes = np.concatenate(anchors).view(np.int64), np.concatenate(changes)
@@ -146,7 +152,8 @@ class RepeatSearch:
         cuts = sorted_distinct(np.concatenate([changes[is_run_start(anchors)], units.bounds, limits]))
         inside = cuts[:-1] < limits[_text_at(units, cuts[:-1])]
         starts, counts = cuts[:-1][inside], np.diff(cuts)[inside]
-        runs = _Runs(anchors[np.searchsorted(changes, starts, "right") - 1], starts, counts)
+        opening, closing = np.searchsorted(changes, [starts, starts + counts - 1], "right") - 1
+        runs = _Runs(anchors[opening], starts, counts, closing > opening)
         return runs.split(np.full(len(starts), self.window))
 
     def _ends(self, runs: _Runs) -> np.ndarray:
@@ -156,7 +163,8 @@ class RepeatSearch:
         """An anchor's load is its number of different passages, and at least 2 if it recurs."""
         units = self.units_of(block["text"])
         runs = self._runs(units)
-        anchors, group, occurrences = np.unique(runs.anchors, False, True, True)
+        anchors, group = np.unique(runs.anchors, return_inverse=True)
+        occurrences = np.bincount(np.concatenate([group, group[runs.periodic]]))
         recurring = occurrences[group] > 1
         again = runs.take(recurring)
         passage_ids = dense_ids(units.passages(again.starts, self._ends(again)))

@@ -81,6 +81,8 @@ class Encoder:
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks] = self._begins_word[data[blanks + 1]]
+        # The byte after a text's last one belongs to the next text.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 

@@ -76,5 +76,7 @@ def repetitive_rows() -> Corpus:
         (104, "la " * 400),
         (105, "ab" * 300),
         (106, original.replace(" ", "\t \n")),
+        (107, f"{'ho ' * 36}{prose(8, 40)} {'hi ha ' * 21}"),
+        (108, f"{'q' * 101} {prose(9, 40)} {'yz' * 55}"),
         *((110 + n, prose(110 + n, 20 + 5 * n)) for n in range(20)),
     ]
