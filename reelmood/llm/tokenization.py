@@ -24,6 +24,7 @@ MAX_CACHED_WORD_BYTES = 32
 
 # The bytes that can begin a white-space character in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Encoder]:
@@ -35,8 +36,9 @@ def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Enc
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the white space that precedes a word, so each
-    distinct word is encoded once and remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across the white space that precedes a word, nor a word
+    with the comma or full stop after it. So each distinct word is encoded once and remembered.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,7 +50,8 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(np.frombuffer(data, np.uint8), bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        known = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(self._ids_of(distinct), pa.large_binary())
         ids, offsets = flat_bytes(known.take(words.indices))
         return np.frombuffer(ids, np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
@@ -71,7 +74,7 @@ class Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["rstrip"] or {*token["content"]} & {" ", "\n"} for token in added)
+            and not any(token["rstrip"] or {*token["content"]} & {*" \n,."} for token in added)
         )
         begins = np.full(256, is_safe)
         begins[_WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
@@ -83,6 +86,8 @@ class Encoder:
         is_cut[blanks] = self._begins_word[data[blanks + 1]]
         # The byte after a text's last one belongs to the next text.
         is_cut[bounds - 1] = False
+        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]] & self._begins_word.any()
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
