@@ -52,22 +52,39 @@ def strip_html(text: Column) -> Column:
     from every later opening.
     """
     text = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!--.*)", "$1")
-    text = F.regexp_replace(text, r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*>", "")
+    text = _without_scripts_and_styles(text)
     text = F.regexp_replace(text, r"<[A-Za-z/!][^>]*+>|(<[A-Za-z/!][^>]*+)", "$1")
     return replace_each(text, ENTITIES)
 
 
+def _without_scripts_and_styles(text: Column) -> Column:
+    """Once an opening finds no end, no later one of its kind can, so only the other is sought."""
+
+    def element(tag: str) -> str:
+        return rf"<{tag}\b[^>]*+>.*?</{tag}\s*>"
+
+    head = F.regexp_replace(text, r"(?is)<(script|style)\b(?:[^>]*+>.*?</\1\s*>|.*)", "")
+    closed = rf"[^<]++|<(?!script\b|style\b)|{element('script')}|{element('style')}"
+    rest = F.regexp_extract(text, rf"(?is)\A(?:{closed})*+(.*)", 1)
+    script_is_open = F.lower(F.substring(rest, 1, 3)) == "<sc"
+    other = F.when(script_is_open, rf"(?is){element('style')}|(<style\b.*)")
+    other = other.otherwise(rf"(?is){element('script')}|(<script\b.*)")
+    return F.concat(head, F.regexp_replace(rest, other, "$1"))
+
+
 def remove_links(text: Column) -> Column:
     """Remove ``http`` or ``www`` and what follows up to white space, even inside a word."""
     return F.regexp_replace(text, f"(?:http|www)[^{WHITE_SPACE}]+", "")
 
 
 def phrase_text(text: Column, punctuation: str) -> Column:
-    """Lower-case text without markup or links, with negations spelled out.
-
-    ASCII letters, white space and ``punctuation`` stay; any other code point becomes a space.
-    """
+    """The :func:`letters_and_marks` of text without markup or links, with negations spelled out."""
     text = replace_each(remove_links(strip_html(text)), NEGATION_SUFFIX)
+    return letters_and_marks(text, punctuation)
+
+
+def letters_and_marks(text: Column, punctuation: str) -> Column:
+    """ASCII letters in lower case, white space and ``punctuation``; the rest becomes spaces."""
     return F.lower(F.regexp_replace(text, f"[^a-zA-Z{WHITE_SPACE}{re.escape(punctuation)}]", " "))
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import text as T
+from reelmood.functions.accents import fold_compatible
 from reelmood.functions.arrays import without_words
 from reelmood.operators.lookup import lookup_tokens
 from reelmood.operators.word_forms import lemma_table, lemmatise_tokens, stem_tokens
@@ -25,33 +27,44 @@ VERDICTS = ("good", "bad", "great", "terrible")
 # A stop list up to this length becomes a set inside the query; a longer one is looked up.
 INLINE_STOP_WORDS = 2_000
 
+Step = Callable[[Column], Column]
 
-def _spell_out(review: Column) -> Column:
-    return T.replace_each(T.strip_html(review), T.PUNCTUATION_WORDS | T.NEGATION_FORMS)
-
-
-TOKENISERS: dict[str, Callable[[Column], Column]] = {
-    "unicode": lambda review: T.unicode_words(F.lower(review)),
-    "line_breaks": lambda review: T.ascii_words(T.replace_each(review, {"<br />": " "})),
-    "letters": lambda review: T.ascii_words(T.strip_html(review)),
-    "negation": lambda review: T.ascii_words(
-        T.replace_each(T.remove_links(T.strip_html(review)), T.NEGATION_SUFFIX)
-    ),
-    "marks": lambda review: T.ascii_words(
-        T.replace_each(T.strip_html(review), T.MARK_WORDS), digits=True
-    ),
-    "spelled_out": lambda review: T.ascii_words(T.remove_links(_spell_out(review)), digits=True),
-    "spelled_out_with_links": lambda review: T.ascii_words(_spell_out(review), digits=True),
-    "dashes": lambda review: T.split_at_spaces(T.phrase_text(review, "!?-")),
-    "apostrophes": lambda review: T.split_at_spaces(T.phrase_text(review, "!?.'")),
+_BREAKS_TO_SPACES = partial(T.replace_each, replacements={"<br />": " "})
+_SPELL_OUT_NEGATION = partial(T.replace_each, replacements=T.NEGATION_SUFFIX)
+_SPELL_OUT_MARKS = partial(T.replace_each, replacements=T.MARK_WORDS)
+_SPELL_OUT_ALL = partial(T.replace_each, replacements=T.PUNCTUATION_WORDS | T.NEGATION_FORMS)
+_WITHOUT_LINKS = (T.strip_html, T.remove_links, _SPELL_OUT_NEGATION)
+_WORDS_AND_NUMBERS = partial(T.ascii_words, digits=True)
+
+
+def _words_with(punctuation: str) -> Step:
+    return lambda text: T.split_at_spaces(T.letters_and_marks(text, punctuation))
+
+
+# The steps that rewrite the text, and last the one that splits it.
+TOKENISERS: dict[str, tuple[Step, ...]] = {
+    "unicode": (F.lower, T.unicode_words),
+    "unicode_without_markup": (T.strip_html, F.lower, T.unicode_words),
+    "line_breaks": (_BREAKS_TO_SPACES, T.ascii_words),
+    "letters": (T.strip_html, T.ascii_words),
+    "negation": (*_WITHOUT_LINKS, T.ascii_words),
+    "marks": (T.strip_html, _SPELL_OUT_MARKS, _WORDS_AND_NUMBERS),
+    "spelled_out": (T.strip_html, _SPELL_OUT_ALL, T.remove_links, _WORDS_AND_NUMBERS),
+    "spelled_out_with_links": (T.strip_html, _SPELL_OUT_ALL, _WORDS_AND_NUMBERS),
+    "dashes": (*_WITHOUT_LINKS, _words_with("!?-")),
+    "apostrophes": (*_WITHOUT_LINKS, _words_with("!?.'")),
 }
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Cleaning steps, applied in the order of the fields."""
+    """Cleaning steps, applied in the order of the fields.
+
+    ``fold_accents`` takes effect just before the tokeniser splits the text.
+    """
 
     tokeniser: str
+    fold_accents: bool = False
     stem: bool = False
     lemmatise: bool = False
     stop_list: str | None = None
@@ -60,6 +73,11 @@ class Profile:
     min_length: int = 1
     final_stop_list: str | None = None
 
+    def text_steps(self) -> tuple[Step, ...]:
+        """The expressions that lead from a review to its first tokens."""
+        *rewriting, split = TOKENISERS[self.tokeniser]
+        return *rewriting, *([fold_compatible] if self.fold_accents else []), split
+
     def with_stop_words(self) -> Profile:
         """The same cleaning, except that no stop word is dropped."""
         return replace(self, stop_list=None, keep=(), final_stop_list=None)
@@ -70,6 +88,7 @@ BOW = Profile("line_breaks", stop_list="basic")
 LETTERS = Profile("letters", stop_list="basic")
 NEGATION = Profile("negation", stop_list="basic", keep=NEGATIONS)
 PHRASE = Profile("negation", stop_list="basic", keep=NEGATIONS + INTENSIFIERS, min_length=2)
+FOLDED = replace(PHRASE, tokeniser="unicode_without_markup", fold_accents=True)
 MARKS = Profile("marks", stop_list="basic", keep=NEGATIONS + MORE_NEGATIONS, squash_repeats=True)
 FULL = Profile(
     "spelled_out",
@@ -106,11 +125,29 @@ class Cleaner:
         self, frame: DataFrame, profile: Profile, source: str = "review", output: str = "tokens"
     ) -> DataFrame:
         """Add the tokens of ``source``, in order and with repeats. Null text has no tokens."""
-        frame = frame.withColumn(output, TOKENISERS[profile.tokeniser](T.or_empty(source)))
+        return self.clean_each(frame, {output: profile}, source)
+
+    def clean_each(
+        self, frame: DataFrame, profiles: Mapping[str, Profile], source: str = "review"
+    ) -> DataFrame:
+        """Add a column of tokens per profile. The first steps that they share are done once."""
+        steps = {output: profile.text_steps() for output, profile in profiles.items()}
+        alike = takewhile(lambda same_place: len(set(same_place)) == 1, zip(*steps.values()))
+        shared = [same_place[0] for same_place in alike]
+        frame = frame.withColumn("_text", _applied(shared, T.or_empty(source)))
+        tokens = {name: _applied(own[len(shared) :], F.col("_text")) for name, own in steps.items()}
+        frame = frame.withColumns(tokens).drop("_text")
+        for phase in (self._to_base_forms, self._filter):
+            for output, profile in profiles.items():
+                frame = phase(frame, output, profile)
+        return frame
+
+    def _to_base_forms(self, frame: DataFrame, output: str, profile: Profile) -> DataFrame:
         if profile.stem:
             frame = stem_tokens(frame, output)
-        if profile.lemmatise:
-            frame = lemmatise_tokens(frame, output, self._lemmas)
+        return lemmatise_tokens(frame, output, self._lemmas) if profile.lemmatise else frame
+
+    def _filter(self, frame: DataFrame, output: str, profile: Profile) -> DataFrame:
         if profile.stop_list:
             frame = self._drop_stop_words(frame, output, profile.stop_list, profile.keep)
         if profile.squash_repeats:
@@ -147,3 +184,7 @@ class Cleaner:
         flagged = lookup_tokens(frame, tokens, listed.withColumn("stop", F.lit(True)), "_stops")
         kept = F.zip_with(tokens, "_stops", lambda token, stop: F.when(stop.isNull(), token))
         return flagged.withColumn(tokens, F.array_compact(kept)).drop("_stops")
+
+
+def _applied(steps: Iterable[Step], text: Column) -> Column:
+    return reduce(lambda value, step: step(value), steps, text)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ from reelmood.operators.lookup import ROW_KEY, fits_broadcast, join_lookup, with
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.runtime import share
 
+TOKENS_PER_STEP = 256
+
 
 def vector_length(embedding: DataFrame) -> int:
     """The number of dimensions of a ``term, vector`` table."""
@@ -75,7 +76,8 @@ def mean_vectors(
 
 def _mean_by_broadcast(frame: DataFrame, embedding: DataFrame, dimensions: int) -> DataFrame:
     table = embedding.toArrow()
-    shared = share(frame.sparkSession, (index_of(table["term"]), to_rows(table["vector"])))
+    rows = to_rows(table["vector"]).reshape(-1, dimensions)
+    shared = share(frame.sparkSession, (index_of(table["term"]), rows))
 
     @F.arrow_udf("n_known int, vector array<double>")
     def mean_vector(tokens: pa.Array) -> pa.Array:
@@ -83,10 +85,7 @@ def _mean_by_broadcast(frame: DataFrame, embedding: DataFrame, dimensions: int)
         found = positions_in(terms, tokens.flatten())
         bounds = offsets_of(found >= 0)[list_offsets(tokens)]
         known = found[found >= 0]
-        sums = np.zeros((len(tokens), dimensions))
-        for row, (start, end) in enumerate(pairwise(bounds.tolist())):
-            if start < end:
-                vectors[known[start:end]].sum(axis=0, dtype=np.float64, out=sums[row])
+        sums = _sums_by_row(vectors, known, bounds)
         n_known = np.diff(bounds).astype(np.int32)
         means = from_rows(sums / np.maximum(n_known, 1)[:, None])
         return pa.StructArray.from_arrays([pa.array(n_known), means], ["n_known", "vector"])
@@ -94,6 +93,17 @@ def _mean_by_broadcast(frame: DataFrame, embedding: DataFrame, dimensions: int)
     return frame.withColumn("_mean", mean_vector("tokens"))
 
 
+def _sums_by_row(vectors: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum the vectors of each row's tokens, a cache-sized step of tokens at a time."""
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    sums = np.zeros((len(bounds) - 1, vectors.shape[1]))
+    for first in range(0, len(tokens), TOKENS_PER_STEP):
+        step = slice(first, first + TOKENS_PER_STEP)
+        rows, starts = np.unique(owners[step], return_index=True)
+        sums[rows] += np.add.reduceat(vectors[tokens[step]], starts, dtype=np.float64)
+    return sums
+
+
 def _mean_by_join(frame: DataFrame, embedding: DataFrame, dimensions: int) -> DataFrame:
     keyed = with_row_key(frame)
     counts = explode_rows(keyed, F.col("tokens"), "term", ROW_KEY).groupBy(ROW_KEY, "term").count()

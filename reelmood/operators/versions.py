@@ -29,6 +29,12 @@ def newest_reviews(reviews: DataFrame) -> DataFrame:
     return keep_greatest(reviews, ["id"], REVIEW_VERSION_ORDER)
 
 
+def review_version() -> Column:
+    """All that makes up a row of the feed, in a form that no time zone or rounding affects."""
+    times = (F.unix_micros(name) for name in ("posted_at", "received_at"))
+    return F.struct("id", "review", "film_id", *times)
+
+
 def add_up(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the sum of every other column."""
     sums = [F.sum(name).alias(name) for name in frame.columns if name not in keys]

@@ -66,7 +66,7 @@ def test_reviews_pass_through_the_jvm_once_without_a_shuffle(spark, made_up, as_
     assert plan.count("script|style") <= plan.count("FileScan")
 
 
-@pytest.mark.parametrize("job", ["clean_stem", "review_vector_idf", "fuse_features"])
+@pytest.mark.parametrize("job", ["clean_full", "clean_stem", "review_vector_idf", "fuse_features"])
 def test_python_helpers_see_each_review_once_without_a_shuffle(spark, made_up, as_if_large, job):
     plan = physical_plan(JOBS[job].function(spark, made_up))
     assert "BatchEvalPython" not in plan and "Exchange" not in plan

@@ -8,6 +8,7 @@ import re
 import time
 import unicodedata
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -90,14 +91,30 @@ def test_any_jumble_of_markup_is_stripped_by_the_plain_rules(spark):
         assert stripped == re.sub("&amp;|&lt;", lambda found: html.unescape(found[0]), review)
 
 
-def test_unclosed_markup_is_stripped_in_linear_time(spark):
-    review = "<!--<a" * 100_000
-    frame = spark.createDataFrame([(review,)], "review string")
+@pytest.mark.parametrize(
+    ("piece", "left"),
+    [
+        ("<!--<a", "<!--<a"),
+        ("<script>a <STYLE>", "a "),
+        ("<script>a<style>b</style>", "a"),
+        ("<style>a<script>b</script>", "a"),
+        ("<script <style ", "<script <style "),
+    ],
+)
+def test_unclosed_markup_is_stripped_in_linear_time(spark, piece, left):
+    frame = spark.createDataFrame([(piece * 100_000,)], "review string")
     started = time.monotonic()
-    assert frame.select(text.strip_html(F.col("review"))).first()[0] == review
+    assert frame.select(text.strip_html(F.col("review"))).first()[0] == left * 100_000
     assert time.monotonic() - started < 30
 
 
+def test_any_profile_can_fold_accents(spark, made_up):
+    frame = spark.range(1).select(F.lit("CAFÉ <b>caf&eacute;</b> cafe\u0301 ﬁlm").alias("review"))
+    cleaner = Cleaner(Tables(spark, made_up).read)
+    for profile in (profiles.FOLDED, replace(profiles.LEMMA, fold_accents=True)):
+        assert cleaner.clean(frame, profile).first().tokens == ["cafe", "cafe", "cafe", "film"]
+
+
 def test_values_are_counted_in_order(spark):
     frame = spark.createDataFrame([([3, 1, 3, 3, 0],), ([],)], "numbers array<int>")
     counted = [tuple(row[0]) for row in frame.select(count_values(F.col("numbers"))).collect()]
