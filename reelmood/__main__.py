@@ -1,47 +1,53 @@
-"""The command line: ``python -m reelmood JOB INPUT OUTPUT``."""
+"""The command line: run a job, write one submission file, or rank jobs."""
 
 from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from reelmood.catalog import JOBS
 from reelmood.launcher import run_job_from_files, run_job_from_tables
+from reelmood.plans.submissions import LEADERBOARD, grade_jobs_and_submit, submit_from_files
 from reelmood.session import build_session
 from reelmood.sources.tables import SCHEMAS, Tables
 
+SUBMITTING_JOBS = sorted(name for name, job in JOBS.items() if job.submits)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    arguments = list(sys.argv[1:] if arguments is None else arguments)
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options = parser.parse_args(["run", *arguments] if JOBS.keys() & arguments[:1] else arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmood").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    tables = Tables(spark, options.input, dict(options.table))
-    launch = run_job_from_tables if options.parquet else run_job_from_files
+    tables = Tables(build_session(options.master), options.input, dict(options.table))
     try:
-        launch(spark, tables, options.output, options.job)
-    except FileNotFoundError as missing:
-        parser.error(str(missing))
+        options.action(tables, options)
+    except (FileNotFoundError, FileExistsError) as refusal:
+        parser.error(str(refusal))
+
+
+def _run(tables: Tables, options: argparse.Namespace) -> None:
+    launch = run_job_from_tables if options.parquet else run_job_from_files
+    launch(tables.spark, tables, options.output, options.job)
+
+
+def _submit(tables: Tables, options: argparse.Namespace) -> None:
+    files = options.labeled, options.test, options.submission, options.unlabeled
+    submit_from_files(tables, options.job, *files)
+    print(options.submission)
+
+
+def _grade(tables: Tables, options: argparse.Namespace) -> None:
+    ranking = grade_jobs_and_submit(tables.spark, tables, options.output, options.jobs)
+    ranking.orderBy("rank").show(len(options.jobs), truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="reelmood",
-        description="Run a review sentiment job.",
-        epilog="jobs:\n" + "\n".join(f"  {n}\n      {JOBS[n].purpose}" for n in sorted(JOBS)),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of the jobs below")
-    parser.add_argument(
-        "input", help="folder with labeled/, test/ and unlabeled/ files and the word tables"
-    )
-    parser.add_argument("output", help="folder for results; give it again to resume")
-    parser.add_argument(
-        "--parquet", action="store_true", help="the input folder holds the reviews as tables"
-    )
-    parser.add_argument(
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument(
         "--table",
         action="append",
         default=[],
@@ -49,7 +55,39 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=PATH",
         help="read one table from elsewhere, such as word_vectors from a learned embedding",
     )
-    parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    common.add_argument("--master", help="Spark master, if spark-submit does not name one")
+
+    parser = argparse.ArgumentParser(
+        prog="reelmood",
+        description="Review sentiment jobs. Before a job's name, the word 'run' may be left out.",
+        epilog="jobs:\n" + "\n".join(f"  {n}\n      {JOBS[n].purpose}" for n in sorted(JOBS)),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", parents=[common], help="run a job on a folder")
+    run.set_defaults(action=_run)
+    run.add_argument("job", choices=sorted(JOBS), metavar="job")
+    run.add_argument("input", help="folder with labeled/, test/, unlabeled/ and the word tables")
+    run.add_argument("output", help="folder for results; give it again to resume")
+    run.add_argument("--parquet", action="store_true", help="the folder holds reviews as tables")
+
+    submit = commands.add_parser("submit", parents=[common], help="from two files to one CSV file")
+    submit.set_defaults(action=_submit)
+    submit.add_argument("job", choices=SUBMITTING_JOBS, metavar="job")
+    submit.add_argument("labeled", help="tab-separated id, sentiment, review")
+    submit.add_argument("test", help="tab-separated id, review")
+    submit.add_argument("submission", help="the file to write")
+    submit.add_argument("--unlabeled", help="more reviews, for jobs that learn an embedding")
+    submit.add_argument("--words", dest="input", default=".", help="folder of the word tables")
+
+    grade = commands.add_parser("grade", parents=[common], help="rank jobs and submit the best")
+    grade.set_defaults(action=_grade)
+    grade.add_argument("input", help="folder of the tables, with labelled deliveries as answers")
+    grade.add_argument("output", help="folder for results")
+    grade.add_argument(
+        "--jobs", nargs="+", choices=SUBMITTING_JOBS, default=LEADERBOARD, metavar="JOB"
+    )
     return parser
 
 

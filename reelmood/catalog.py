@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from reelmood.plans.run import Run
 from reelmood.sources.tables import Tables
 from reelmood.streaming import deliveries as delivery_stream
 from reelmood.streaming import feed as feed_stream
+from reelmood.streaming import retraining
 
 LABELED, TEST, UNLABELED = "labeled_reviews", "test_reviews", "unlabeled_reviews"
 STOPS, NOUNS, VECTORS = "stop_words", "noun_lexicon", "word_vectors"
@@ -48,6 +49,11 @@ class Job:
     def stores_results(self) -> bool:
         return "output" in inspect.signature(self.function).parameters
 
+    @property
+    def submits(self) -> bool:
+        """Whether it trains on the labelled reviews and writes submissions for the test reviews."""
+        return "predict" in self.name.split("_")
+
     def run(self, tables: Tables, output: str) -> DataFrame:
         """Run the job. If it stores nothing itself, its rows go to ``<output>/<name>/result``."""
         if self.stores_results:
@@ -64,6 +70,7 @@ _BY_INPUTS = {
         models.adaboost_rounds,
         evaluation.out_of_fold_scores,
         evaluation.compare_learners,
+        evaluation.roc_curve,
     ],
     (LABELED, STOPS, NOUNS): [
         models.top_coefficient_terms,
@@ -84,6 +91,8 @@ _BY_INPUTS = {
         features.bag_of_words,
         features.tfidf_weights,
         features.tfidf_phrase_weights,
+        features.tfidf_accent_folded,
+        models.explain_predictions,
         models.bayes_scores,
         models.svm_margins,
         term_jobs.predict_bow_forest,
@@ -163,6 +172,7 @@ _BY_INPUTS = {
     (VECTORS, "word_probes"): [embeddings.probe_similar_words, embeddings.probe_odd_one_out],
     ("documents",): [corpus.fold_accents],
     ("documents", "labels", STOPS): [models.logistic_class_weighted],
+    ("review_lines", TEST, STOPS): [retraining.stream_retrain_classifier],
     ("review_lines",): [delivery_stream.stream_ingest_review_files],
     # This job takes text files or a table of lines, and looks for them itself.
     (): [deliveries.ingest_review_files],
@@ -179,3 +189,9 @@ def find_job(name: str) -> Job:
     if name not in JOBS:
         raise ValueError(f"unknown job {name!r}; the jobs are: {', '.join(sorted(JOBS))}")
     return JOBS[name]
+
+
+def require_inputs(missing: Iterable[str]) -> None:
+    """Refuse to go on if there are any ``missing`` inputs."""
+    if names := ", ".join(missing):
+        raise FileNotFoundError(f"the job lacks its input: {names}")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.catalog import find_job
+from reelmood.catalog import find_job, require_inputs
 from reelmood.plans.deliveries import ingest_review_files
 from reelmood.plans.run import Run
 from reelmood.runtime import fresh_folder
@@ -19,7 +17,7 @@ from reelmood.sources.tables import SPLITS, Data, Tables
 def run_job_from_tables(spark: SparkSession, data: Data, output: str, job: str) -> DataFrame:
     """Run a job on Parquet tables. An unknown name or a missing table is refused at once."""
     chosen, tables = find_job(job), Tables.of(spark, data)
-    _require(name for name in chosen.reads if not tables.location(name).exists())
+    require_inputs(name for name in chosen.reads if not tables.location(name).exists())
     return chosen.run(tables, output)
 
 
@@ -43,7 +41,7 @@ def run_job_from_files(
             return deliveries.has_split(splits[name])
         return tables.location(name).exists()
 
-    _require(name for name in chosen.reads if not is_present(name))
+    require_inputs(name for name in chosen.reads if not is_present(name))
 
     output = output or fresh_folder(spark).path
     loaded = ingest_review_files(spark, tables, output)
@@ -58,8 +56,3 @@ def run_job_from_files(
         f"result of {job}", chosen.reads, lambda: chosen.run(tables, output)
     )
     return finished.read_table()
-
-
-def _require(missing: Iterable[str]) -> None:
-    if names := ", ".join(missing):
-        raise FileNotFoundError(f"the job lacks its input: {names}")

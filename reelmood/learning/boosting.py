@@ -1,41 +1,38 @@
-"""Gradient-boosted trees on log-loss, grown from histograms that Spark sums over all rows.
+"""Boosted trees with second-order steps and penalised leaves (Chen and Guestrin, KDD 2016).
 
-Spark ML's ``GBTClassifier`` densifies sparse rows, has no leaf penalties, and reads the data once
-per level of every tree of every model. Here all models share their passes, and growth is
-staggered: a pass starts one tree, deepens those in progress by a level, and finishes the oldest.
-A tree in progress is fitted to what the earlier trees, as they then stand, leave unexplained; its
-leaf values are final only once all of those are. A model thus takes about one pass per tree.
-
-Gains and leaf values are the regularised Newton steps of Chen and Guestrin (2016). A row's
-gradient and Hessian travel as the real and imaginary part of one number, so that one scatter
-fills both histograms.
+Spark ML has neither, and runs one job per level of every tree, which the hundreds of trees in each
+fold of a stack or search cannot afford. So a model is grown by one task, from a bounded sample of
+the labelled rows, and models are grown side by side. Scoring and measuring cover all rows.
+:mod:`reelmood.learning.gradient_boosting` is the alternative that learns from all of them.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field, replace
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmood.functions.batches import from_rows, to_rows
+from reelmood.learning.newton_trees import Tree, TreeSettings, grow_trees
+from reelmood.learning.scoring import above, log_loss, logistic
+from reelmood.learning.training import Fit, TrainingSet, fit_model
+from reelmood.learning.vectors import entries_of, stored_entries
+from reelmood.runtime import share, ship_library
 
-from reelmood.learning.blocks import Block
-from reelmood.learning.cuts import Cuts
-from reelmood.learning.matrices import Matrix, SparseMatrix, sigmoid
-from reelmood.learning.training import Fit, TrainingSet
-from reelmood.learning.trees import find_leaves, new_leaves, split_leaves, sum_of_trees
-from reelmood.runtime import share
+ROWS_PER_STEP = 256
+# Early stopping first tries this share of the trees.
+FIRST_TRY_SHARE = 0.25
 
-# What matters most about a term is that it occurs at all, so sparse features get few bins.
-DENSE_BINNING = {"max_bins": 32, "rows_per_bin": 3}
-SPARSE_BINNING = {"max_bins": 8, "rows_per_bin": 32}
-PASSES_PER_MARGIN_UPDATE = 12
-SMALLEST_GAIN = 1e-6
-GREATEST_ROW_HESSIAN = 0.25
+_TREES = "features array<long>, thresholds array<double>, leaves array<double>"
 
 
 class Round(NamedTuple):
-    """Mean log-losses and accuracy after a tree; validation rows are those of the left-out fold."""
+    """Mean log-losses and the accuracy with the trees so far."""
 
     fit_loss: float
     validation_loss: float
@@ -44,268 +41,120 @@ class Round(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Trees whose values add up to log-odds, with one :class:`Round` for each."""
+    """A :class:`Tree` in each row of the arrays. Their ``leaves`` add up to the log-odds."""
 
-    prior: float
-    trees: list[np.ndarray]
-    rounds: list[Round]
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+    size: int
     cut = 0.5
 
-    def score(self, matrix: Matrix) -> np.ndarray:
-        return sigmoid(self.prior + sum_of_trees(matrix, self.trees))
-
-    def first(self, trees: int) -> BoostedModel:
-        return BoostedModel(self.prior, self.trees[:trees], self.rounds[:trees])
-
-    def stopped_early(self, patience: int) -> BoostedModel:
-        """The model as of its :func:`best_round`."""
-        return self.first(best_round(self.rounds, patience))
+    def first(self, count: int) -> BoostedModel:
+        """The model as of round ``count``."""
+        parts = self.features, self.thresholds, self.leaves
+        return BoostedModel(*(part[:count] for part in parts), self.size)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``tree``, to be stored."""
+        parts = {name: from_rows(getattr(self, name)) for name in Tree._fields}
+        return spark.createDataFrame(pa.table({"tree": np.arange(len(self.leaves)), **parts}))
+
+    @classmethod
+    def from_table(cls, trees: DataFrame, size: int) -> BoostedModel:
+        return cls(*map(to_rows, trees.toArrow().sort_by("tree").columns[1:]), size)
+
+    def score(self, frame: DataFrame, output: str) -> DataFrame:
+        return self._with_log_odds(frame, output, last_only=True).withColumn(
+            output, logistic(F.col(output)[0])
+        )
+
+    def rounds(self, training: TrainingSet, validation_fold: int) -> list[Round]:
+        """The figures after every round."""
+        scored = self._with_log_odds(training.vectors(), "log_odds", last_only=False)
+        rows = scored.select("fold", "label", F.posexplode("log_odds").alias("round", "log_odds"))
+        loss = log_loss(F.col("log_odds"), F.col("label"))
+        is_right = (above("log_odds", 0) == F.col("label")).cast("double")
+        held_out = F.col("fold") == validation_fold
+        figures = rows.groupBy("round").agg(
+            F.avg(F.when(~held_out, loss)),
+            F.avg(F.when(held_out, loss)),
+            F.avg(F.when(held_out, is_right)),
+        )
+        return [Round(*values) for _, *values in sorted(figures.collect())]
+
+    def _with_log_odds(self, frame: DataFrame, output: str, last_only: bool) -> DataFrame:
+        """Add the array of a row's log-odds after each round, or after the last."""
+        shared = share(frame.sparkSession, self)
+
+        def add_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in pa.table(batch).to_batches(ROWS_PER_STEP):
+                    log_odds = shared.value._steps(rows[output]).cumsum(axis=1)
+                    wanted = from_rows(log_odds[:, -1:] if last_only else log_odds)
+                    yield rows.drop_columns(output).append_column(output, wanted)
+
+        schema = frame.withColumn(output, F.lit(None).cast("array<double>")).schema
+        return frame.withColumn(output, stored_entries()).mapInArrow(add_log_odds, schema)
+
+    def _steps(self, entries: pa.Array) -> np.ndarray:
+        row, feature, value = entries_of(entries)
+        values = np.full((len(entries), self.size + 1), -np.inf)
+        values[row, feature] = value
+        trees, width = np.arange(len(self.leaves)), self.leaves.shape[1]
+        nodes = np.ones((len(entries), len(trees)), np.intp)
+        for _ in range(width.bit_length() - 1):
+            tested = np.take_along_axis(values, self.features[trees, nodes], axis=1)
+            nodes = 2 * nodes + (tested > self.thresholds[trees, nodes])
+        return self.leaves[trees, nodes - width]
 
 
-def best_round(rounds: list[Round], patience: int) -> int:
-    """The round, from 1, of lowest validation loss before ``patience`` in a row bring no lower."""
-    best = 0
-    for index, latest in enumerate(rounds):
-        if latest.validation_loss < rounds[best].validation_loss:
-            best = index
-        elif index - best >= patience:
-            break
-    return best + 1
+@dataclass(frozen=True)
+class Boosted(TreeSettings):
+    """A model learns from a random sample of about ``max_rows`` rows, or from all if fewer."""
 
+    max_rows: int = 100_000
 
-@dataclass(frozen=True)
-class Boosted:
-    """Boosted trees. ``patience`` ends a fit that many rounds after its best validation loss."""
-
-    trees: int = 100
-    depth: int = 3
-    rate: float = 0.1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    l1: float = 0.0
-    l2: float = 0.0
-    min_gain: float = 0.0
-    min_leaf_rows: int = 1
-    min_leaf_hessian: float = 1e-3
-    patience: int | None = None
-    seed: int = 42
+    def family(self, without_fold: int | None) -> Hashable:
+        return replace(self, trees=1), without_fold
 
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
-        """Fits that differ only in their number of trees are cut from one longest run."""
-
-        def run_of(fit: Fit) -> Fit:
-            return replace(fit, learner=replace(fit.learner, trees=0))
-
-        longest = {run_of(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.trees)}
-        # Neighbours go to different lanes, so sorting by cost balances the lanes.
-        runs = sorted(longest, key=lambda run: (run.learner.depth, run.learner.rate))
-        models = dict(zip(runs, _boost(training, [longest[run] for run in runs])))
-        return [models[run_of(fit)].first(fit.learner.trees) for fit in fits]
-
-    @property
-    def smallest_leaf(self) -> int:
-        return max(self.min_leaf_rows, math.ceil(self.min_leaf_hessian / GREATEST_ROW_HESSIAN))
+        """Grow the most trees that are asked for; the other models are the first of them."""
+        ship_library(training.spark)
+        longest = max((fit.learner for fit in fits), key=lambda learner: learner.trees)
+        n_rows = int(training.class_sizes(fits[0].without_fold).sum())
+        is_drawn = F.pmod(F.xxhash64("id", F.lit(longest.seed)), F.lit(n_rows)) < longest.max_rows
+        sample = training.vectors(fits[0].without_fold).where(is_drawn)
+        rows = sample.select("id", "label", stored_entries().alias("entries"))
+        grown = rows.groupBy().applyInArrow(lambda some: grow_trees(some, longest), _TREES)
+        model = BoostedModel(*map(to_rows, grown.toArrow().columns), training.size)
+        return [model.first(fit.learner.trees) for fit in fits]
+
+
+def best_round(rounds: Sequence[Round], patience: int) -> int:
+    """The round, from 1, of the lowest validation loss before ``patience`` rounds bring none."""
+    best = 0
+    for number, figures in enumerate(rounds):
+        if number - best > patience:
+            break
+        if figures.validation_loss < rounds[best].validation_loss:
+            best = number
+    return best + 1
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        hessians = np.maximum(sums.imag, self.min_leaf_hessian)
-        return -self.rate * self._shrunk(sums.real) / (hessians + self.l2)
 
-    def merit(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Twice the loss that the best value for a leaf with these sums would save."""
-        return np.square(self._shrunk(gradients)) / (hessians + self.l2)
-
-    def _shrunk(self, gradients: np.ndarray) -> np.ndarray:
-        return gradients - gradients.clip(-self.l1, self.l1) if self.l1 else gradients
-
-
-class _Sapling(NamedTuple):
-    """A tree in progress, and the leaves that may still be split."""
-
-    serial: int
-    nodes: np.ndarray
-    open_leaves: np.ndarray
-    depth: int
-
-
-@dataclass
-class _Growth:
-    """What executors need to know of one model; ``recent`` trees are not yet in the margins."""
-
-    number: int
-    fit: Fit
-    prior: float
-    recent: list[np.ndarray] = field(default_factory=list)
-    saplings: list[_Sapling] = field(default_factory=lambda: [_seedling(0)])
-    is_done: bool = False
-
-
-def _boost(training: TrainingSet, fits: list[Fit]) -> list[BoostedModel]:
-    binning = SPARSE_BINNING if training.is_sparse else DENSE_BINNING
-    cuts = Cuts.fit(training, **binning, min_rows=min(fit.learner.smallest_leaf for fit in fits))
-    shared, n_cuts = share(training.spark, cuts), len(cuts)
-    models = [BoostedModel(_prior(training, fit), [], []) for fit in fits]
-    growths = [_Growth(number, fit, models[number].prior) for number, fit in enumerate(fits)]
-    n_sums = n_cuts * 2 ** max(fit.learner.depth for fit in fits)
-    with training.blocks(len(fits), n_sums, lambda matrix: shared.value.bin(matrix)) as blocks:
-        for number, (losses, saplings) in blocks.grow(
-            growths,
-            measure=lambda block, growth: _measure(block, growth, n_cuts),
-            conclude=lambda growth, sums: _deepen_all(growth, sums, shared.value),
-            state_of=_margins,
-            remember_every=PASSES_PER_MARGIN_UPDATE,
-        ):
-            _advance(growths[number], models[number], losses, saplings, cuts)
-    return models
-
-
-def _advance(
-    growth: _Growth, model: BoostedModel, losses: np.ndarray, saplings: list[_Sapling], cuts: Cuts
-) -> None:
-    """Record the last tree's losses, finish the oldest sapling if it is grown, and plant one."""
-    if len(model.rounds) < len(model.trees):
-        model.rounds.append(_round_of(losses))
-    growth.is_done = _is_finished(model, growth.fit.learner)
-    if growth.is_done:
-        return
-    if not len(saplings[0].open_leaves):
-        growth.recent.append(saplings.pop(0).nodes)
-        model.trees.append(cuts.in_raw_values(growth.recent[-1]))
-    planted = len(model.trees) + len(saplings)
-    if planted < growth.fit.learner.trees:
-        saplings.append(_seedling(planted))
-    growth.saplings = saplings
-
-
-def _prior(training: TrainingSet, fit: Fit) -> float:
-    negative, positive = np.maximum(training.class_sizes(fit.without_fold), 0.5)
-    return math.log(positive / negative)
-
-
-def _seedling(serial: int) -> _Sapling:
-    return _Sapling(serial, new_leaves([0.0]), open_leaves=np.array([0]), depth=0)
-
-
-def _round_of(losses: np.ndarray) -> Round:
-    sums, rows = losses.tolist()
-    return Round(*(total / count if count else math.nan for total, count in zip(sums, rows)))
-
-
-def _is_finished(model: BoostedModel, learner: Boosted) -> bool:
-    done, patience = len(model.rounds), learner.patience
-    if patience and done - best_round(model.rounds, patience) >= patience:
-        return True
-    return done == learner.trees
-
-
-def _margins(block: Block, growth: _Growth) -> np.ndarray:
-    return block.state.get(growth.number, 0.0) + sum_of_trees(block.matrix, growth.recent)
-
-
-def _measure(block: Block, growth: _Growth, n_cuts: int) -> tuple:
-    """The losses of the finished trees, and the sums that each sapling needs to grow."""
-    learner, labels = growth.fit.learner, block.labels
-    used = block.outside(growth.fit.without_fold)
-    margins = growth.prior + _margins(block, growth)
-    losses = np.logaddexp(0, (1 - 2 * labels) * margins)
-    measured = losses[used], losses[~used], ((margins > 0) == labels)[~used]
-    progress = np.array([[part.sum() for part in measured], [len(part) for part in measured]])
-
-    sums = []
-    for sapling in growth.saplings:
-        reached, chance = find_leaves(block.matrix, sapling.nodes), sigmoid(margins)
-        drawn = used
-        if learner.row_share < 1:
-            drawn = used & (block.uniform(learner.seed, sapling.serial) < learner.row_share)
-        derivatives = (chance - labels + 1j * chance * (1 - chance)).astype(np.complex64)
-        statistics = [derivatives]
-        if learner.min_leaf_rows > 1:
-            statistics.append(np.ones(len(labels), dtype=np.int64))
-        sums.append(_histograms(block.matrix, sapling, reached, drawn, statistics, n_cuts))
-        margins += sapling.nodes["value"][reached]
-    return progress, sums
-
-
-def _histograms(
-    matrix: Matrix,
-    sapling: _Sapling,
-    reached: np.ndarray,
-    drawn: np.ndarray,
-    statistics: list[np.ndarray],
-    n_cuts: int,
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each per-row statistic: its sum by node, and its sum by open leaf and bin."""
-    n_open = len(sapling.open_leaves)
-    starts = np.full(len(sapling.nodes), n_open * n_cuts, dtype=np.int32)
-    starts[sapling.open_leaves] = np.arange(n_open) * n_cuts
-    starts = np.where(drawn, starts[reached], n_open * n_cuts)
-    if not n_open:
-        rows, lengths, cells = slice(0), 0, starts[:0]
-    elif isinstance(matrix, SparseMatrix):
-        # Picking sparse rows costs more than adding the unwanted ones to a spare histogram.
-        rows, lengths, cells = slice(None), matrix.lengths, starts.repeat(matrix.lengths)
-        cells += matrix.values
-    else:
-        rows, lengths = np.flatnonzero(starts < n_open * n_cuts), matrix.lengths
-        cells = matrix.values.take(rows, axis=0)
-        cells += starts[rows, None]
-    cells = cells.ravel().astype(np.intp)
-    sums = []
-    for per_row in statistics:
-        by_node = np.zeros(len(sapling.nodes), dtype=per_row.dtype)
-        np.add.at(by_node, reached[drawn], per_row[drawn])
-        by_bin = np.zeros((n_open + 1) * n_cuts, dtype=per_row.dtype)
-        np.add.at(by_bin, cells, per_row[rows].repeat(lengths))
-        sums.append((by_node, by_bin.reshape(-1, n_cuts)[:n_open]))
-    return sums
-
-
-def _deepen_all(growth: _Growth, sums: tuple, cuts: Cuts) -> tuple[np.ndarray, list[_Sapling]]:
-    progress, by_sapling = sums
-    pairs = zip(growth.saplings, by_sapling)
-    return progress, [_deepen(*pair, growth.fit.learner, cuts) for pair in pairs]
-
-
-def _deepen(sapling: _Sapling, sums: list, learner: Boosted, cuts: Cuts) -> _Sapling:
-    """Refresh the leaf values, and split each open leaf at its best cut if that gains enough."""
-    nodes = sapling.nodes.copy()
-    nodes["value"] = learner.leaf_values(sums[0][0])
-    if not len(sapling.open_leaves):
-        return sapling._replace(nodes=nodes)
-    allowed = cuts.features >= 0
-    if learner.feature_share < 1:
-        random = np.random.default_rng([learner.seed, sapling.serial])
-        allowed &= (random.random(cuts.features.max() + 2) < learner.feature_share)[cuts.features]
-    totals = [by_node[sapling.open_leaves, None] for by_node, _ in sums]
-    above = [cuts.sum_above(by_bin) for _, by_bin in sums]
-    slots, best = _best_cuts(totals, above, allowed, learner)
-
-    def children(statistic: int) -> np.ndarray:
-        right = above[statistic][slots, best]
-        return np.stack([totals[statistic][slots, 0] - right, right], axis=1).ravel()
-
-    derivatives, depth = children(0), sapling.depth + 1
-    can_split = (derivatives.imag >= 2 * learner.min_leaf_hessian) & (depth < learner.depth)
-    if learner.min_leaf_rows > 1:
-        can_split &= children(1) >= 2 * learner.min_leaf_rows
-    values = learner.leaf_values(derivatives)
-    grown = split_leaves(nodes, sapling.open_leaves[slots], cuts.features[best], best - 0.5, values)
-    return _Sapling(sapling.serial, grown, len(nodes) + np.flatnonzero(can_split), depth)
-
-
-def _best_cuts(
-    totals: list[np.ndarray], above: list[np.ndarray], allowed: np.ndarray, learner: Boosted
-) -> tuple[np.ndarray, np.ndarray]:
-    """The open leaves that are worth splitting, and the cut of greatest gain for each."""
-    total = totals[0]
-    right = np.ascontiguousarray(above[0].real), np.ascontiguousarray(above[0].imag)
-    left = total.real - right[0], total.imag - right[1]
-    is_valid = allowed & (np.minimum(left[1], right[1]) >= learner.min_leaf_hessian)
-    if learner.min_leaf_rows > 1:
-        is_valid &= np.minimum(totals[1] - above[1], above[1]) >= learner.min_leaf_rows
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        merits = np.fmax((learner.merit(*left) + learner.merit(*right)) * is_valid, 0)
-        best = merits.argmax(axis=1)
-        gains = merits[np.arange(len(best)), best] - learner.merit(total.real, total.imag)[:, 0]
-    slots = np.flatnonzero(gains > max(learner.min_gain, SMALLEST_GAIN))
-    return slots, best[slots]
+def boost_until_no_gain(
+    training: TrainingSet, learner: Boosted, validation_fold: int, patience: int
+) -> tuple[BoostedModel, list[Round]]:
+    """The model as of its best round, and the rounds until ``patience`` of them brought no gain.
+
+    The growing task does not see the validation rows, so the fit is repeated with twice the trees
+    while their loss still falls. The same seed gives the same first trees.
+    """
+    trees = max(1, round(learner.trees * FIRST_TRY_SHARE))
+    while True:
+        model = fit_model(training, replace(learner, trees=trees), validation_fold)
+        rounds = model.rounds(training, validation_fold)
+        best = best_round(rounds, patience)
+        if best + patience <= trees or trees == learner.trees:
+            return model.first(best), rounds[: best + patience]
+        trees = min(2 * trees, learner.trees)

@@ -1,81 +1,37 @@
-"""Logistic regression, linear SVMs and least squares.
+"""Logistic regression and the plain-hinge SVM on Spark ML.
 
-A model minimises a penalty plus ``c`` times the summed loss. Spark ML is not used for these: it
-has no squared hinge and no penalised intercept, converges very slowly on unstandardised TF-IDF,
-and reads the data separately for every setting and fold of a search.
+A model minimises a penalty plus ``c`` times the summed loss. Spark ML minimises the mean loss and
+never penalises its own intercept, so the penalty is rescaled, and a penalised intercept is the
+coefficient of the 1 that ends every vector.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+import math
+import warnings
+from collections.abc import Hashable
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmood.learning import descent
-from reelmood.learning.blocks import Block
-from reelmood.learning.matrices import Matrix, sigmoid
-from reelmood.learning.training import Fit, TrainingSet
+from reelmood.learning.lasso import lasso
+from reelmood.learning.scoring import log_loss, logistic
+from reelmood.learning.training import ConvergenceWarning, Fit, TrainingSet, fit_until_converged
+from reelmood.learning.vectors import VECTOR, with_dot_product, zero_vector
 
-TOLERANCE = 1e-11
-ROUGH_TOLERANCE = 1e-8
-LEAST_SQUARES_TOLERANCE = 1e-6
-MAX_PASSES = 3_000
-MAX_NEWTON_FEATURES = 1_024
-HINGE_SMOOTHING = 0.005
+SOLVER_TOLERANCE = 1e-9
+HINGE_TOLERANCE = 1e-5
+MAX_ITERATIONS = 20_000
+# Reweighting ends once a step improves the objective by less than this share.
+STEP_TOLERANCE = 1e-8
+MAX_STEPS = 100
 
-# Per row: the loss, and its first and second derivative by the margin.
-Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
-    chance = sigmoid(margins)
-    return np.logaddexp(0, (1 - 2 * labels) * margins), chance - labels, chance * (1 - chance)
-
-
-def _squared_hinge(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
-    signs = 2 * labels - 1
-    shortfall = np.maximum(0, 1 - signs * margins)
-    return shortfall**2, -2 * signs * shortfall, 2.0 * (shortfall > 0)
-
-
-def _hinge(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
-    """The hinge, with its corner rounded over ``HINGE_SMOOTHING`` so that it has a gradient."""
-    signs = 2 * labels - 1
-    shortfall = 1 + HINGE_SMOOTHING / 2 - signs * margins
-    slope = np.clip(shortfall / HINGE_SMOOTHING, 0, 1)
-    in_corner = (slope > 0) & (slope < 1)
-    loss = slope * (shortfall - slope * HINGE_SMOOTHING / 2)
-    return loss, -signs * slope, in_corner / HINGE_SMOOTHING
-
-
-def _squared_error(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
-    errors = margins - labels
-    return errors**2 / 2, errors, np.ones_like(errors)
-
-
-@dataclass(frozen=True)
-class Loss:
-    """A loss, and a typical value of its second derivative near a solution."""
-
-    derivatives: Callable[[np.ndarray, np.ndarray], Derivatives]
-    typical_bend: float
-
-
-LOG_LOSS = Loss(_log_loss, 0.05)
-SQUARED_HINGE = Loss(_squared_hinge, 0.4)
-HINGE = Loss(_hinge, 2.0)
-SQUARED_ERROR = Loss(_squared_error, 1.0)
-
-
-@dataclass(frozen=True, eq=False)
-class TermWeights:
-    """Turns raw term counts into one model's own TF-IDF; weight 0 leaves a term out.
-
-    This lets models with different vocabularies train together on a single table of counts.
-    """
-
-    per_term: np.ndarray
+_UNSCALED = {"featuresCol": VECTOR, "weightCol": "weight", "standardization": False}
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,68 +42,126 @@ class LinearModel:
     intercept: float
     logistic: bool
     cut: float
-    term_weights: TermWeights | None = None
 
-    def score(self, matrix: Matrix) -> np.ndarray:
-        margins = _viewed(matrix, self.term_weights).times(self.coefficients) + self.intercept
-        return sigmoid(margins) if self.logistic else margins
+    @property
+    def size(self) -> int:
+        return len(self.coefficients)
+
+    def score(self, frame: DataFrame, output: str) -> DataFrame:
+        margins = with_dot_product(frame, np.append(self.coefficients, self.intercept), output)
+        return margins.withColumn(output, logistic(output)) if self.logistic else margins
 
 
 @dataclass(frozen=True)
-class Linear:
-    """Settings that all linear learners share.
+class Logistic:
+    """Logistic regression.
 
     ``penalty`` 'l2' is half the sum of squared coefficients, 'l1' the sum of their absolute
     values. ``balanced`` weighs rows so that both classes weigh the same in total.
     """
 
     c: float = 1.0
-    penalty: str | None = "l2"
+    penalty: str = "l2"
     intercept_penalised: bool = True
     balanced: bool = False
-    term_weights: TermWeights | None = field(default=None, repr=False)
-    loss: Loss = field(default=LOG_LOSS, repr=False)
 
     def __post_init__(self) -> None:
-        if self.penalty not in ("l1", "l2", None):
+        if self.penalty not in ("l1", "l2"):
             raise ValueError(f"unknown penalty {self.penalty!r}")
-        if self.penalty == "l1" and not self.intercept_penalised:
-            raise ValueError("the L1 penalty always includes the intercept")
+
+    def family(self, without_fold: int | None) -> Hashable:
+        return replace(self, c=1.0), without_fold
 
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[LinearModel]:
-        problems = [_Problem.of(fit, training) for fit in fits]
-        uses_newton = any(problem.use_newton for problem in problems)
-        with training.blocks(len(fits), training.size ** (2 if uses_newton else 1)) as blocks:
-            solutions = descent.descend_together(
-                [problem.solve(training.size) for problem in problems],
-                lambda points: blocks.aggregate(
-                    {number: (problems[number], point) for number, point in points.items()},
-                    lambda block, request: request[0].measure(block, request[1]),
-                    _conclude if uses_newton else None,
-                ),
-            )
-        return [problem.model(point) for problem, point in zip(problems, solutions)]
+        """Fit the values of ``c`` in ascending order.
+
+        Dense features are few, and so correlated that a gradient method needs a hundred times the
+        passes of reweighting, which can also start from the solution before it.
+        """
+        first = fits[0]
+        sizes = training.class_sizes(first.without_fold)
+        weights = balanced_weights(sizes).tolist() if first.learner.balanced else [1.0, 1.0]
+        weight = F.lit(weights)[F.col("label").cast("int")].alias("weight")
+        rows = training.vectors(first.without_fold).select(VECTOR, "label", weight)
+        total_weight = float(sizes @ weights)
+        if first.learner.intercept_penalised:
+            rows, total_weight = _with_ballast(rows, training.size, total_weight), 2 * total_weight
+        rows = training.staged(rows)
+
+        point, models = np.zeros(training.size + 1), {}
+        for learner in sorted((fit.learner for fit in fits), key=lambda learner: learner.c):
+            if training.is_sparse:
+                settings = learner._settings(1 / total_weight)
+                point = _solution(LogisticRegression(family="binomial", **settings), rows)
+            else:
+                point = learner._by_reweighting(rows, point)
+            models[learner] = LinearModel(point[:-1], float(point[-1]), logistic=True, cut=0.5)
+        return [models[fit.learner] for fit in fits]
+
+    def _settings(self, scale: float) -> dict:
+        return _UNSCALED | {
+            "regParam": scale / self.c,
+            "elasticNetParam": float(self.penalty == "l1"),
+            "fitIntercept": not self.intercept_penalised,
+            "tol": SOLVER_TOLERANCE,
+            "maxIter": MAX_ITERATIONS,
+        }
+
+    def _by_reweighting(self, rows: DataFrame, start: np.ndarray) -> np.ndarray:
+        """Newton's method, whose steps are weighted regressions. One that overshoots is halved."""
+        margin, label, weight = F.col("margin"), F.col("label"), F.col("weight")
+        miss = label - logistic(margin)
+        # The floors keep the targets finite for rows far from the boundary.
+        bend = F.greatest(logistic(margin) * logistic(-margin), F.abs(miss) / 1e3, F.lit(1e-12))
+        working = {
+            "loss": weight * log_loss(margin, label),
+            "weight": weight * bend,
+            "label": margin + miss / bend,
+        }
+        sums = F.array(*map(F.sum, ("loss", weight, weight * label, weight * label * label)))
+        is_penalised = np.append(np.ones(len(start) - 1), self.intercept_penalised)
+
+        point, trial, least = start, start, math.inf
+        for _ in range(MAX_STEPS):
+            step = with_dot_product(rows, trial, "margin").withColumns(working)
+            loss, total, first, second = step.agg(sums).collect()[0][0]
+            sizes = np.abs(trial) if self.penalty == "l1" else trial**2 / 2
+            objective = self.c * loss + sizes @ is_penalised
+            if abs(least - objective) <= STEP_TOLERANCE * objective:
+                return trial
+            if objective > least:
+                trial = (point + trial) / 2
+                continue
+            point, least = trial, objective
+            if self.penalty == "l1":
+                trial = lasso(step, is_penalised / self.c, point)
+            else:
+                # Spark ML divides an L2 penalty by the deviation of the targets.
+                deviation = math.sqrt(max(second / total - (first / total) ** 2, 0))
+                settings = self._settings(deviation / total)
+                trial = _solution(LinearRegression(solver="normal", **settings), step)
+        warnings.warn(f"{self} has not settled after {MAX_STEPS} steps", ConvergenceWarning)
+        return point
 
 
 @dataclass(frozen=True)
-class Logistic(Linear):
-    """Logistic regression."""
-
-
-@dataclass(frozen=True)
-class Svm(Linear):
-    """A linear support vector machine, with the squared hinge loss unless ``loss=HINGE``."""
-
-    loss: Loss = field(default=SQUARED_HINGE, repr=False)
+class HingeSvm:
+    """A linear support vector machine with the plain hinge loss and an unpenalised intercept."""
 
+    c: float = 1.0
 
-@dataclass(frozen=True)
-class LeastSquares(Linear):
-    """Unpenalised regression on the 0/1 label; of equally good fits, the one of least norm."""
+    def family(self, without_fold: int | None) -> Hashable:
+        return self, without_fold
 
-    penalty: str | None = None
-    loss: Loss = field(default=SQUARED_ERROR, repr=False)
+    @staticmethod
+    def fit_all(training: TrainingSet, fits: list[Fit]) -> list[LinearModel]:
+        (fit,) = fits
+        strength = 1 / (fit.learner.c * training.class_sizes(fit.without_fold).sum())
+        settings = {"regParam": strength, "tol": HINGE_TOLERANCE, "maxIter": MAX_ITERATIONS}
+        rows = training.vectors(fit.without_fold).withColumn("weight", F.lit(1.0))
+        point = _solution(LinearSVC(**_UNSCALED, **settings), rows)
+        return [LinearModel(point[:-1], float(point[-1]), logistic=False, cut=0.0)]
 
 
 def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:
@@ -155,102 +169,18 @@ def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:
     return class_sizes.sum() / (2 * np.maximum(class_sizes, 1))
 
 
-@dataclass(frozen=True, eq=False)
-class _Problem:
-    """One fit's objective. A point is the coefficients followed by the intercept."""
-
-    learner: Linear
-    without_fold: int | None
-    class_weights: np.ndarray
-    use_newton: bool
-
-    @classmethod
-    def of(cls, fit: Fit, training: TrainingSet) -> _Problem:
-        learner = fit.learner
-        sizes = training.class_sizes(fit.without_fold)
-        weights = learner.c * (balanced_weights(sizes) if learner.balanced else np.ones(2))
-        # Few dense features are strongly correlated, and their whole Hessian is cheap to sum.
-        is_narrow = not training.is_sparse and training.size <= MAX_NEWTON_FEATURES
-        use_newton = is_narrow and learner.loss in (LOG_LOSS, SQUARED_HINGE)
-        return cls(learner, fit.without_fold, weights, use_newton)
+def _with_ballast(rows: DataFrame, size: int, weight: float) -> DataFrame:
+    """Add a heavy row of zeros, so that Spark ML does not drop the column of ones as constant.
 
-    @property
-    def l1(self) -> float:
-        return float(self.learner.penalty == "l1")
-
-    def ridge(self, parameters: int) -> np.ndarray:
-        """The weight of each parameter in the L2 penalty."""
-        weights = np.full(parameters, float(self.learner.penalty == "l2"))
-        weights[-1] *= self.learner.intercept_penalised
-        return weights
-
-    def solve(self, size: int) -> descent.Descent:
-        start = np.zeros(size + 1)
-        # Fold models are only compared, and the plain hinge is itself approximated.
-        is_rough = self.without_fold is not None or self.learner.loss == HINGE
-        tolerance = ROUGH_TOLERANCE if is_rough else TOLERANCE
-        if self.use_newton:
-            return (yield from descent.newton(start, tolerance, MAX_PASSES))
-        label_sum, sums, squares = yield None
-        if self.learner.loss == SQUARED_ERROR and self.learner.penalty is None:
-
-            def with_intercept(coefficients: np.ndarray) -> np.ndarray:
-                unexplained = label_sum - descent.inner(sums[:-1], coefficients)
-                return np.append(coefficients, unexplained / sums[-1])
-
-            return (
-                yield from descent.conjugate_gradient(
-                    size, with_intercept, LEAST_SQUARES_TOLERANCE, MAX_PASSES
-                )
-            )
-        ridge = self.ridge(size + 1)
-        curvature = self.learner.loss.typical_bend * squares + np.maximum(ridge, 1e-9)
-        return (
-            yield from descent.quasi_newton(start, curvature, ridge, self.l1, tolerance, MAX_PASSES)
-        )
-
-    def measure(self, block: Block, point: np.ndarray | None) -> tuple:
-        """The loss and its derivatives at ``point``; without one, the moments of the columns."""
-        matrix = _viewed(block.matrix, self.learner.term_weights)
-        weights = self.class_weights[block.labels] * block.outside(self.without_fold)
-        if point is None:
-            squared = replace(matrix, values=matrix.values**2)
-            moments = _column_sums(matrix, weights), _column_sums(squared, weights)
-            return weights @ block.labels, *moments
-        margins = matrix.times(point[:-1]) + point[-1]
-        losses, slopes, bends = self.learner.loss.derivatives(margins, block.labels)
-        sums = weights @ losses, _column_sums(matrix, weights * slopes)
-        if not self.use_newton:
-            return sums
-        bent = np.flatnonzero(weights * bends)
-        rows = np.ones((len(bent), len(point)))
-        rows[:, :-1] = matrix.values[bent]
-        rows *= np.sqrt(weights * bends)[bent, None]
-        return *sums, rows.T @ rows
-
-    def newton_step(self, point: np.ndarray, sums: tuple) -> tuple:
-        loss, gradient, hessian = sums
-        ridge = self.ridge(len(point))
-        objective = loss + (ridge * point) @ point / 2 + self.l1 * np.abs(point).sum()
-        penalised = gradient + ridge * point, hessian + np.diag(ridge)
-        return objective, *descent.newton_direction(point, *penalised, self.l1)
-
-    def model(self, point: np.ndarray) -> LinearModel:
-        loss = self.learner.loss
-        cut = 0.0 if loss in (HINGE, SQUARED_HINGE) else 0.5
-        intercept = float(point[-1])
-        return LinearModel(point[:-1], intercept, loss == LOG_LOSS, cut, self.learner.term_weights)
-
-
-def _conclude(request: tuple[_Problem, np.ndarray], sums: tuple) -> tuple:
-    problem, point = request
-    return problem.newton_step(point, sums) if problem.use_newton else sums
-
-
-def _column_sums(matrix: Matrix, per_row: np.ndarray) -> np.ndarray:
-    """Weighted sums of the features and of the intercept's column of ones."""
-    return np.append(matrix.transposed_times(per_row), per_row.sum())
-
-
-def _viewed(matrix: Matrix, term_weights: TermWeights | None) -> Matrix:
-    return matrix if term_weights is None else matrix.reweighted(term_weights.per_term)
+    Its margin is 0 for any coefficients, so it does not move the optimum.
+    """
+    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+    return rows.union(one_row.select(zero_vector(size), F.lit(0.0), F.lit(weight)))
+
+
+def _solution(estimator: Estimator, rows: DataFrame) -> np.ndarray:
+    """The fitted coefficients, of which the last includes any intercept of Spark ML's own."""
+    model = fit_until_converged(estimator, rows)
+    point = model.coefficients.toArray().copy()
+    point[-1] += model.intercept
+    return point

@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from reelmood.learning.matrices import matrix_of
 from reelmood.learning.training import Model
-from reelmood.runtime import share
+from reelmood.learning.vectors import VECTOR, select_vectors
 
-# A model for every row, or one for each value of the ``fold`` column.
-Scorer = Model | Mapping[int, Model]
+
+@dataclass(frozen=True, eq=False)
+class SparkModel:
+    """A fitted Spark ML classifier that gives probabilities."""
+
+    classifier: Transformer
+    size: int
+    cut = 0.5
+
+    def score(self, frame: DataFrame, output: str) -> DataFrame:
+        # Set aside, the frame's own columns cannot clash with those that Spark ML adds.
+        scored = self.classifier.transform(frame.select(F.struct("*").alias("given"), VECTOR))
+        return scored.select("given.*", vector_to_array(F.col("probability"))[1].alias(output))
 
 
 def score_rows(
     frame: DataFrame,
-    models: Mapping[str, Scorer],
+    models: Mapping[str, Model],
     keep: Sequence[str] = ("id",),
     inputs: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The ``keep`` columns and a score for each named model, all from one visit to each batch.
+    """The ``keep`` columns and a score for each named model, all from one pass over the rows.
 
     A model reads the column ``features`` unless ``inputs`` names another for it.
     """
     sources = {name: (inputs or {}).get(name, "features") for name in models}
-    by_fold = ["fold"] if any(isinstance(model, Mapping) for model in models.values()) else []
-    shared = share(frame.sparkSession, dict(models))
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = {name: _score(m, batch, sources[name]) for name, m in shared.value.items()}
-            yield pa.record_batch({name: batch[name] for name in keep} | scores)
-
-    fields = [frame.schema[name] for name in keep]
-    fields += [StructField(name, DoubleType()) for name in models]
-    needed = dict.fromkeys([*keep, *sources.values(), *by_fold])
-    return frame.select(*needed).mapInArrow(score_batches, StructType(fields))
+    vectors = {f"_{column}_vector": (column, models[name].size) for name, column in sources.items()}
+    frame = select_vectors(frame, keep, vectors)
+    for name, model in models.items():
+        frame = model.score(frame.withColumn(VECTOR, F.col(f"_{sources[name]}_vector")), name)
+    return frame.select(*keep, *models)
 
 
 def above(value: str | Column, cut: float = 0.5) -> Column:
@@ -53,11 +56,7 @@ def logistic(margin: str | Column) -> Column:
     return 1 / (1 + F.exp(F.negative(margin)))
 
 
-def _score(scorer: Scorer, batch: pa.RecordBatch, column: str) -> np.ndarray:
-    if not isinstance(scorer, Mapping):
-        return scorer.score(matrix_of(batch[column]))
-    folds = batch["fold"].to_numpy()
-    scores = np.zeros(len(batch))
-    for fold in np.unique(folds).tolist():
-        scores[folds == fold] = scorer[fold].score(matrix_of(batch[column].filter(folds == fold)))
-    return scores
+def log_loss(log_odds: Column, label: Column) -> Column:
+    """The loss in nats for a 0/1 label, in a form that does not overflow."""
+    against = (1 - 2 * label) * log_odds
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))

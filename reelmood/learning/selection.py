@@ -1,21 +1,26 @@
-"""Cross-validation and grid search. All settings and folds are fitted in shared passes."""
+"""Cross-validation and grid search. Settings and folds are fitted side by side."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from reelmood.learning.boosting import BoostedModel
-from reelmood.learning.matrices import matrix_of
-from reelmood.learning.training import Fit, Learner, Model, TrainingSet, fit_model, fit_models
-from reelmood.runtime import share
+from reelmood.learning.scoring import above
+from reelmood.learning.training import (
+    Fit,
+    Learner,
+    Model,
+    TrainingSet,
+    families,
+    fit_family,
+    fit_model,
+)
+from reelmood.runtime import concurrently
 
 # Means of different fold accuracies can differ by rounding alone.
 TIE = 1e-12
@@ -47,53 +52,33 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return next(trial for trial in trials if trial.cv_accuracy >= greatest - TIE)
 
 
-def held_out_hits(training: TrainingSet, models: Mapping[Fit, Model]) -> dict[Fit, int]:
-    """How many rows of its left-out fold each model predicts right."""
-    # Boosting has measured this as it went, which spares sending all its trees to the executors.
-    hits = {
-        fit: round(model.rounds[-1].validation_accuracy * training.fold_size(fit.without_fold))
-        for fit, model in models.items()
-        if isinstance(model, BoostedModel)
-    }
-    others = [fit for fit in models if fit not in hits]
-    if not others:
-        return hits
-    shared = share(training.spark, [(models[fit], fit.without_fold) for fit in others])
-
-    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold in batch["fold"].unique():
-                rows = batch.filter(pc.equal(batch["fold"], fold))
-                matrix, labels = matrix_of(rows["features"]), rows["sentiment"].to_numpy()
-                counts = {
-                    number: int(((model.score(matrix) > model.cut) == labels).sum())
-                    for number, (model, left_out) in enumerate(shared.value)
-                    if left_out == fold.as_py()
-                }
-                yield pa.record_batch({"number": list(counts), "hits": list(counts.values())})
-
-    left_out = training.rows.where(F.col("fold").isin({fit.without_fold for fit in others}))
-    counted = left_out.mapInArrow(count_hits, "number bigint, hits bigint").groupBy("number")
-    return hits | {others[number]: count for number, count in counted.sum("hits").collect()}
+def count_hits(training: TrainingSet, model: Model, fold: int) -> int:
+    """How many rows of the fold the model predicts right."""
+    scored = model.score(training.vectors().where(F.col("fold") == fold), "score")
+    return scored.where(above("score", model.cut) == F.col("label")).count()
+
+
+def held_out_hits(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, int]:
+    """Fit each model and count its hits in the fold that it left out. No model is kept."""
+
+    def measure(family: list[Fit]) -> dict[Fit, int]:
+        models = fit_family(training, family)
+        return {fit: count_hits(training, models[fit], fit.without_fold) for fit in family}
+
+    measured = concurrently(training.spark, measure, families(fits))
+    return {fit: count for hits in measured for fit, count in hits.items()}
 
 
 def held_out_accuracies(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, float]:
-    """Fit each model, and measure it on the fold that it left out."""
-    hits = held_out_hits(training, fit_models(training, fits))
+    """The same as a share of each fold."""
+    hits = held_out_hits(training, fits)
     return {fit: count / training.fold_size(fit.without_fold) for fit, count in hits.items()}
 
 
-def run_trials(
-    training: TrainingSet,
-    grid: Mapping[str, Sequence],
-    learner_for: Callable[[dict[str, Any], int], Learner],
-) -> list[Trial]:
-    """One trial per combination of the grid; ``learner_for`` gets it and the left-out fold."""
+def cross_validate(training: TrainingSet, base: Learner, **grid: Sequence) -> list[Trial]:
+    """One trial for each combination of the grid's values in the fields of ``base``."""
     candidates = combinations(grid)
-    fits = [
-        [Fit(learner_for(settings, fold), fold) for fold in training.folds]
-        for settings in candidates
-    ]
+    fits = [[Fit(replace(base, **each), fold) for fold in training.folds] for each in candidates]
     accuracies = held_out_accuracies(training, itertools.chain.from_iterable(fits))
     return [
         Trial(settings, [accuracies[fit] for fit in by_fold])
@@ -101,11 +86,6 @@ def run_trials(
     ]
 
 
-def cross_validate(training: TrainingSet, base: Learner, **grid: Sequence) -> list[Trial]:
-    """One trial for each combination of the grid's values in the fields of ``base``."""
-    return run_trials(training, grid, lambda settings, _: replace(base, **settings))
-
-
 def tune(training: TrainingSet, base: Learner, **grid: Sequence) -> tuple[Model, Trial]:
     """Cross-validate the grid, and refit the winner on all rows."""
     best = best_trial(cross_validate(training, base, **grid))

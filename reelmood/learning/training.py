@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
+import math
+import threading
+import warnings
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Hashable, Iterable
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Protocol
 
 import numpy as np
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelmood.learning.blocks import Blocks, choose_layout
-from reelmood.learning.matrices import Matrix
+from reelmood.learning.vectors import VECTOR, is_sparse, select_vectors
 from reelmood.runtime import concurrently, stage
 
-SHARD_ENTRIES_SETTING = "spark.reelmood.shardEntries"
-DEFAULT_SHARD_ENTRIES = 64_000_000
+ENTRIES_PER_PARTITION = 500_000
+MIN_PARTITIONS = 2
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used up its iterations, so its model is not the optimum that was asked for."""
 
 
 class Model(Protocol):
-    """A fitted classifier. It predicts class 1 where its score exceeds ``cut``."""
+    """A classifier of ``size`` features. It predicts class 1 where its score exceeds ``cut``."""
 
+    size: int
     cut: float
 
-    def score(self, matrix: Matrix) -> np.ndarray: ...
+    def score(self, frame: DataFrame, output: str) -> DataFrame:
+        """Add the score of the column ``VECTOR``."""
 
 
 class Learner(Protocol):
-    """Hashable settings of a classifier, and the function that fits many of its kind at once."""
+    """Hashable settings of a classifier."""
+
+    def family(self, without_fold: int | None) -> Hashable:
+        """Equal for the fits that can share work, which :meth:`fit_all` is then given together."""
 
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[Model]: ...
@@ -51,15 +62,18 @@ class TrainingSet:
         fold = F.col("fold") if "fold" in frame.columns else F.lit(0)
         self.spark = frame.sparkSession
         self.rows = stage(frame.select("id", "sentiment", fold.alias("fold"), "features"))
-        self.is_sparse = isinstance(self.rows.schema["features"].dataType, StructType)
+        self.is_sparse = is_sparse(self.rows, "features")
         entries = F.size("features.values" if self.is_sparse else "features")
         census = self.rows.groupBy("fold", "sentiment").agg(F.count("*"), F.sum(entries)).collect()
         if not census:
             raise ValueError("there are no training rows")
         self._counts = Counter({(fold, label): rows for fold, label, rows, _ in census})
-        self._entries = sum(entries for *_, entries in census)
-        self.size = size if self.is_sparse else self._entries // self._counts.total()
+        n_entries = sum(entries for *_, entries in census)
+        self.size = size if self.is_sparse else n_entries // self._counts.total()
+        self._partitions = max(MIN_PARTITIONS, math.ceil(n_entries / ENTRIES_PER_PARTITION))
         self.folds = sorted({fold for fold, _ in self._counts})
+        self._vectors: DataFrame | None = None
+        self._staging = threading.Lock()
 
     def __len__(self) -> int:
         return self._counts.total()
@@ -72,27 +86,52 @@ class TrainingSet:
         used = [fold for fold in self.folds if fold != without_fold]
         return np.array([sum(self._counts[fold, label] for fold in used) for label in (0, 1)])
 
-    def blocks(
-        self, models: int, sums_per_model: int, prepare: Callable[[Matrix], Any] | None = None
-    ) -> Blocks:
-        """Lay the rows out for training models that each need so many sums from a pass."""
-        cores = self.spark.sparkContext.defaultParallelism
-        limit = int(self.spark.conf.get(SHARD_ENTRIES_SETTING, str(DEFAULT_SHARD_ENTRIES)))
-        layout = choose_layout(self._entries, models, sums_per_model, cores, limit)
-        return Blocks(self.rows, self.size, *layout, prepare)
+    def vectors(self, without_fold: int | None = None) -> DataFrame:
+        """``id, fold, label`` and ``VECTOR`` for Spark ML, staged once for all fits.
+
+        The rows alone decide their partitions and order, so that seeded fits give the same model
+        on any cluster.
+        """
+        with self._staging:
+            if self._vectors is None:
+                label = F.col("sentiment").cast("double").alias("label")
+                vector = {VECTOR: ("features", self.size)}
+                rows = select_vectors(self.rows, ["id", "fold", label], vector)
+                dealt = rows.repartition(self._partitions, "id")
+                self._vectors = stage(dealt.sortWithinPartitions("id"))
+        return self._vectors.where(~F.col("fold").eqNullSafe(without_fold))
+
+    def staged(self, derived: DataFrame) -> DataFrame:
+        """Stage rows made from :meth:`vectors`; Spark ML would ship their plan with every pass."""
+        return stage(derived.coalesce(self._partitions))
+
+
+def fit_until_converged(estimator: Estimator, rows: DataFrame) -> Transformer:
+    """Fit an iterative Spark ML estimator, with a warning if it runs out of iterations."""
+    model = estimator.fit(rows)
+    summary = model.summary() if callable(model.summary) else model.summary
+    if summary.totalIterations >= estimator.getMaxIter():
+        message = f"{type(estimator).__name__} stopped after {estimator.getMaxIter()} iterations"
+        warnings.warn(message, ConvergenceWarning)
+    return model
+
+
+def families(fits: Iterable[Fit]) -> list[list[Fit]]:
+    """The distinct fits, grouped by the work that they share."""
+    grouped: dict[Hashable, list[Fit]] = defaultdict(list)
+    for fit in dict.fromkeys(fits):
+        grouped[fit.learner.family(fit.without_fold)].append(fit)
+    return list(grouped.values())
+
+
+def fit_family(training: TrainingSet, family: list[Fit]) -> dict[Fit, Model]:
+    return dict(zip(family, family[0].learner.fit_all(training, family), strict=True))
 
 
 def fit_models(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, Model]:
-    """Fit everything that is asked for: one kind shares its passes, kinds run side by side."""
-    by_kind: dict[Callable, list[Fit]] = defaultdict(list)
-    for fit in dict.fromkeys(fits):
-        by_kind[fit.learner.fit_all].append(fit)
-    fitted = concurrently(training.spark, lambda kind: kind(training, by_kind[kind]), by_kind)
-    return {
-        fit: model
-        for same_kind, models in zip(by_kind.values(), fitted)
-        for fit, model in zip(same_kind, models, strict=True)
-    }
+    """Fit everything that is asked for, the families side by side."""
+    fitted = concurrently(training.spark, lambda some: fit_family(training, some), families(fits))
+    return {fit: model for models in fitted for fit, model in models.items()}
 
 
 def fit_model(training: TrainingSet, learner: Learner, without_fold: int | None = None) -> Model:

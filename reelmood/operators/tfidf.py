@@ -113,6 +113,15 @@ class Vocabulary:
         summed = frame.withColumn(output, F.coalesce(product, F.lit(0.0)))
         return summed.drop("_counts", "_weights", "_products")
 
+    def contributions(self, frame: DataFrame, coefficients: np.ndarray) -> DataFrame:
+        """Replace ``tokens`` by sparse ``features``: each term's share of :meth:`weighted_sum`."""
+        frame = self._weigh(self._count(frame), self.idf, "_weights")
+        frame = self._weigh(frame, self.idf * coefficients, "_products")
+        lengths = F.array_repeat(A.norm(F.col("_weights")), F.size("_products"))
+        shares = F.zip_with("_products", lengths, lambda product, length: product / length)
+        features = _sparse(F.unwrap_udt(F.col("_counts"))["indices"], shares)
+        return frame.withColumn("features", features).drop("_counts", "_weights", "_products")
+
     def by_term(self, frame: DataFrame, value: str, *keep: str) -> DataFrame:
         """Sparse ``features`` in long form: ``keep``, ``term``, ``term_index`` and ``value``."""
         entries = F.arrays_zip(F.col("features.indices"), F.col("features.values"))

@@ -20,3 +20,7 @@ SELECT split, fields[1] AS id, if(split = 'labeled', try_cast(fields[2] AS INT),
 FROM ({JUDGED_LINES}) WHERE verdict = 'good'
 QUALIFY row_number() OVER (PARTITION BY split, id ORDER BY file_name DESC, line_no DESC) = 1
 """
+
+DELIVERED_LABELED_REVIEWS = f"""
+SELECT id, sentiment, review FROM ({INGEST_REVIEW_FILES}) WHERE split = 'labeled'
+"""

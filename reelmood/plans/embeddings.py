@@ -60,7 +60,7 @@ WORD_EMBEDDING = EmbeddingRecipe(
 )
 STEM_EMBEDDING = EmbeddingRecipe(
     profiles.STEM,
-    SkipGram(dimensions=500, window=20, min_count=20, sample=0.0001, negatives=10, epochs=15),
+    SkipGram(dimensions=500, window=20, min_count=20, sample=0.0001, epochs=15, thinnings=5),
     unit_length=False,
 )
 

@@ -48,6 +48,9 @@ SUBLINEAR_TFIDF = TermRecipe(
     replace(profiles.FULL, final_stop_list="broad"),
     TermSettings(25_000, max_ngram=3, min_df=2, max_df_share=0.7, sublinear=True),
 )
+FOLDED_TFIDF = TermRecipe(
+    profiles.FOLDED, TermSettings(25_000, max_ngram=3, min_df=2, max_df_share=0.6)
+)
 WIDE_SUBLINEAR_TFIDF = SUBLINEAR_TFIDF.but(max_terms=30_000, min_df=1, max_df_share=0.8)
 
 # How much more than other words the words of praise, blame and negation weigh.

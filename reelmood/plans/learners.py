@@ -13,9 +13,10 @@ from reelmood.learning.adaboost import AdaBoost
 from reelmood.learning.bayes import NaiveBayes
 from reelmood.learning.boosting import Boosted
 from reelmood.learning.forest import Forest
-from reelmood.learning.linear import Logistic, Svm
+from reelmood.learning.least_squares import Svm
+from reelmood.learning.linear import Logistic
 from reelmood.learning.scoring import above, score_rows
-from reelmood.learning.selection import best_trial, cross_validate, held_out_hits
+from reelmood.learning.selection import best_trial, count_hits, cross_validate
 from reelmood.learning.training import Fit, Learner, Model, TrainingSet, fit_models
 from reelmood.operators.splits import VALIDATION_FOLD, holdout_as_fold, with_folds, with_holdout
 from reelmood.plans.feature_sets import rows_to_score, training_rows
@@ -75,7 +76,7 @@ def tune_with_holdout(
     winner = replace(base, **best.settings)
     checked, final = Fit(winner, VALIDATION_FOLD), Fit(winner)
     models = fit_models(training, [checked, final])
-    hits = held_out_hits(training, {checked: models[checked]})[checked]
+    hits = count_hits(training, models[checked], VALIDATION_FOLD)
     facts = best.summary() | {"validation_accuracy": hits / training.fold_size(VALIDATION_FOLD)}
     run.report(**facts)
     return models[final], facts

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmood.learning.boosting import best_round
+from reelmood.learning.boosting import boost_until_no_gain
 from reelmood.learning.linear import Logistic, balanced_weights
 from reelmood.learning.scoring import above, logistic, score_rows
 from reelmood.learning.text_classifier import TextClassifier
 from reelmood.learning.training import Fit, Learner, fit_model, fit_models
-from reelmood.learning.tree_store import save_boosted
 from reelmood.operators.splits import VALIDATION_FOLD
 from reelmood.plans import feature_sets as sets
 from reelmood.plans import learners
@@ -25,6 +23,7 @@ from reelmood.sources.tables import Data, Tables
 
 INTERCEPT = "(intercept)"
 STRONGEST_TERMS = 20
+EXPLAINING_TERMS = 5
 
 
 def fit_text_classifier(tables: Tables, recipe: TermRecipe, learner: Learner) -> TextClassifier:
@@ -89,6 +88,13 @@ def top_coefficient_terms(spark: SparkSession, data: Data) -> DataFrame:
     return strongest_terms(vocabulary.table(coefficient=model.coefficients))
 
 
+def explain_predictions(spark: SparkSession, data: Data) -> DataFrame:
+    """For every test review, the five terms that moved the TF-IDF logistic model most."""
+    tables = Tables.of(spark, data)
+    classifier = fit_text_classifier(tables, sets.RAW_TFIDF, Logistic(c=1.0))
+    return classifier.explain(tables.reviews("test"), EXPLAINING_TERMS)
+
+
 def logistic_class_weighted(spark: SparkSession, data: Data) -> DataFrame:
     """Predict document quality with balanced class weights, because one class is rare."""
     tables = Tables.of(spark, data)
@@ -131,16 +137,18 @@ def boosting_early_stop(spark: SparkSession, data: Data, output: str | None = No
     """Boost until the validation loss stops falling; save the best model and show every round."""
     run = Run(spark, "boosting_early_stop", data, output)
     features, vocabulary = FeatureBuilder(run.tables).training_terms(sets.WIDE_SUBLINEAR_TFIDF)
-    learner = replace(learners.DEEP_SAMPLED, patience=learners.PATIENCE)
-    model = fit_model(holdout_set(features, len(vocabulary)), learner, VALIDATION_FOLD)
-    best = best_round(model.rounds, learners.PATIENCE)
+    training = holdout_set(features, len(vocabulary))
+    model, rounds = boost_until_no_gain(
+        training, learners.DEEP_SAMPLED, VALIDATION_FOLD, learners.PATIENCE
+    )
+    best = len(model.leaves)
 
     def write(draft: Location) -> None:
-        save_boosted(model.first(best), draft)
+        (draft / "trees").write_table(model.table(spark))
         (draft / "terms").write_table(vocabulary.table())
 
     run.versions("model").publish(write)
-    rows = [(n, *losses, n == best) for n, losses in enumerate(model.rounds, start=1)]
+    rows = [(n, *losses, n == best) for n, losses in enumerate(rounds, start=1)]
     return spark.createDataFrame(
         rows,
         "round int, fit_loss double, validation_loss double, validation_accuracy double, "

@@ -1,7 +1,7 @@
 """Paths on any Hadoop file system, and all-or-nothing publishing of results.
 
-Nothing here deletes or overwrites. A result is replaced by publishing a newer version next to
-it, so a reader never meets a half-written result and a mistyped path destroys nothing.
+Nothing here deletes. A result is replaced by publishing a newer version next to it, so a reader
+never meets a half-written result and a mistyped path destroys nothing.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -64,25 +65,26 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create the file; it is an error if it exists."""
+    def write_bytes(
+        self, content: bytes, followed_by: Iterable[Location] = (), overwrite: bool = False
+    ) -> None:
+        """Write the content and then that of other files. By default the file must be new."""
         file_system, path = self._resolve()
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, overwrite)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+            for other in followed_by:
+                with other._open() as source:
+                    source.transferTo(stream)
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        with self._open() as stream:
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
     def write_json(self, content: Any) -> None:
         self.write_bytes(json.dumps(content, indent=2).encode())
 
     def read_json(self) -> Any:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes())
 
     def write_table(self, frame: DataFrame) -> None:
         frame.write.parquet(self.path)
@@ -95,6 +97,10 @@ class Location:
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _open(self) -> closing:
+        file_system, path = self._resolve()
+        return closing(file_system.open(path))
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

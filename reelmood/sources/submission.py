@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.runtime import fresh_folder
 from reelmood.sources.storage import Location, Versions
 
 HEADER = "id,sentiment"
+CURRENT = "CURRENT"
 
 # Even with quoting off, Spark wraps a field that holds the separator or starts like a comment.
 # Each line is therefore written as one field, with control characters in those two roles.
@@ -23,15 +25,44 @@ _VERBATIM = {
 
 
 def write_submission(predictions: DataFrame, folder: Location) -> Location:
-    """Publish ``id, sentiment`` rows as the folder's newest submission, one file per partition."""
-    lines = predictions.select(F.concat_ws(",", "id", "sentiment").alias(HEADER))
-    return Versions(folder).publish(lambda draft: lines.write.options(**_VERBATIM).csv(draft.path))
+    """Publish ``id, sentiment`` rows as the folder's newest submission, one file per partition.
+
+    The folder's file ``CURRENT`` then holds the path of that version.
+    """
+    writer = _lines(predictions).write.options(**_VERBATIM)
+    version = Versions(folder).publish(lambda draft: writer.csv(draft.path))
+    (folder / CURRENT).write_bytes(f"{version.path}\n".encode(), overwrite=True)
+    return version
+
+
+def check_submission_path(file: Location) -> None:
+    """Refuse a path that holds anything but an earlier submission, so that a typo costs nothing."""
+    header = f"{HEADER}\n".encode()
+    if file.exists() and not (file.is_file() and header.startswith(file.read_bytes(len(header)))):
+        raise FileExistsError(f"{file.path} exists and is not a submission file")
+
+
+def write_submission_file(predictions: DataFrame, file: Location) -> None:
+    """Write ``id, sentiment`` rows, in their order, as one file that takes an earlier one's place.
+
+    The lines are written in parallel, and the parts are then streamed into the file.
+    """
+    check_submission_path(file)
+    parts = fresh_folder(file.spark)
+    _lines(predictions).write.text(parts.path, compression="none")
+    in_order = [part for part in parts.children() if part.name.startswith("part-")]
+    in_order.sort(key=lambda part: int(part.name.split("-")[1]))
+    file.write_bytes(f"{HEADER}\n".encode(), in_order, overwrite=True)
 
 
 def read_submission(folder: Location) -> DataFrame:
-    """``id, sentiment`` of the folder's newest submission."""
-    lines = folder.spark.read.text(Versions(folder).latest().path).where(F.col("value") != HEADER)
-    return lines.select(
-        F.regexp_replace("value", ",[^,]*$", "").alias("id"),
-        F.substring_index("value", ",", -1).cast("int").alias("sentiment"),
+    """``id, sentiment`` of the folder's newest submission; a sentiment not 0 or 1 is null."""
+    text = folder.spark.read.text(Versions(folder).latest().path, lineSep="\n")
+    return text.where(F.col("value") != HEADER).select(
+        F.regexp_replace("value", r",[^,]*\z", "").alias("id"),
+        F.regexp_extract("value", r",([01])\z", 1).try_cast("int").alias("sentiment"),
     )
+
+
+def _lines(predictions: DataFrame) -> DataFrame:
+    return predictions.select(F.concat_ws(",", "id", "sentiment").alias(HEADER))

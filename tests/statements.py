@@ -14,6 +14,7 @@ from reelmood.plans import (
 )
 from reelmood.streaming import deliveries_sql as delivery_stream_sql
 from reelmood.streaming import feed_sql as feed_stream_sql
+from reelmood.streaming import retraining_sql
 
 MODULES = [
     cleaning_sql,
@@ -25,6 +26,7 @@ MODULES = [
     deliveries_sql,
     delivery_stream_sql,
     feed_stream_sql,
+    retraining_sql,
 ]
 STATEMENTS = {
     name.lower(): statement

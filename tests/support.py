@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.learning.training import TrainingSet
+from reelmood.learning.adaboost import AdaBoost
+from reelmood.learning.boosting import Boosted
+from reelmood.learning.forest import Forest
+from reelmood.learning.training import Fit, Learner, TrainingSet
+from reelmood.plans import sql_fragments as sql
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
@@ -27,6 +33,20 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def feature_table(folder: str, statement: str) -> pd.DataFrame:
+    cells = run_sql(folder, statement).to_pandas()
+    return cells.pivot_table("weight", ["split", "id"], "term", fill_value=0.0)
+
+
+def rows_of(table: pd.DataFrame, split: str, ids) -> np.ndarray:
+    return table.loc[split].reindex(ids, fill_value=0.0).to_numpy()
+
+
+def weights_sql(docs: str, steps: dict[str, str]) -> str:
+    final = "SELECT split, id, term, weight FROM weights JOIN docs USING (k)"
+    return sql.statement(final, docs=docs, **steps)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any order, with numbers equal up to rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -66,6 +86,28 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def shortened_ensembles() -> Iterator[set[Learner]]:
+    """Grow a 25th of the trees and rules that jobs ask for, and yield what they asked for."""
+    asked = set()
+
+    def shortened(fit_all: Callable, count: str) -> staticmethod:
+        def shorter(fit: Fit) -> Fit:
+            fewer = {count: getattr(fit.learner, count) // 25}
+            return Fit(replace(fit.learner, **fewer), fit.without_fold)
+
+        def fit_fewer(training: TrainingSet, fits: list[Fit]) -> list:
+            asked.update(fit.learner for fit in fits)
+            return fit_all(training, [shorter(fit) for fit in fits])
+
+        return staticmethod(fit_fewer)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, count in [(Boosted, "trees"), (Forest, "trees"), (AdaBoost, "rounds")]:
+            patch.setattr(kind, "fit_all", shortened(kind.fit_all, count))
+        yield asked
+
+
 def side_by_side(
     request: pytest.FixtureRequest, run: Callable[[str], Any]
 ) -> Iterator[dict[str, Future]]:
@@ -75,7 +117,8 @@ def side_by_side(
     """
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job) for job in (item.callspec.params["job"] for item in users)}
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in users)
+    yield {job: pool.submit(run, job) for job in jobs}
     pool.shutdown(cancel_futures=True)
 
 
@@ -87,6 +130,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margins))
 
 
+def with_ones(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(x))])
+
+
 def random_problem(rows: int = 150, size: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Mostly zero features and uneven labels, with an empty row, a copy and an unused feature."""
     draw = np.random.default_rng(rows + size)
@@ -111,19 +158,27 @@ def training_set_of(spark: SparkSession, x: np.ndarray, y: np.ndarray, sparse: b
     return TrainingSet(feature_frame(spark, x, y, sparse), x.shape[1])
 
 
-def logistic_solution(x: np.ndarray, y: np.ndarray, c: float | np.ndarray) -> np.ndarray:
-    """L2 logistic regression by plain Newton steps; the last, penalised value is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    point = np.zeros(x.shape[1])
+def logistic_solution(
+    x: np.ndarray, y: np.ndarray, c: float | np.ndarray, intercept_penalised: bool = True
+) -> np.ndarray:
+    """L2 logistic regression by plain Newton steps; the last value is the intercept."""
+    x = with_ones(x)
+    point, penalised = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), intercept_penalised)
     for _ in range(25):
         chance = sigmoid(x @ point)
-        hessian = np.eye(len(point)) + (x.T * (c * chance * (1 - chance))) @ x
-        point -= np.linalg.solve(hessian, point + (c * (chance - y)) @ x)
+        hessian = np.diag(penalised) + (x.T * (c * chance * (1 - chance))) @ x
+        point -= np.linalg.solve(hessian, penalised * point + (c * (chance - y)) @ x)
     return point
 
 
-def logistic_scores(
-    x: np.ndarray, y: np.ndarray, unseen: np.ndarray, c: float | np.ndarray
-) -> np.ndarray:
-    point = logistic_solution(x, y, c)
-    return sigmoid(unseen @ point[:-1] + point[-1])
+def logistic_scores(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, c, **settings) -> np.ndarray:
+    return sigmoid(with_ones(unseen) @ logistic_solution(x, y, c, **settings))
+
+
+def squared_hinge_margins(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, c: float) -> np.ndarray:
+    x, signs, point = with_ones(x), 2 * y - 1, np.zeros(x.shape[1] + 1)
+    for _ in range(20):
+        close = signs * (x @ point) < 1
+        system = np.eye(len(point)) + 2 * c * x[close].T @ x[close]
+        point = np.linalg.solve(system, 2 * c * signs[close] @ x[close])
+    return with_ones(unseen) @ point

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelmood.learning.tree_store import load_boosted
 from reelmood.plans import (
     cleaning,
     encoded_jobs,
@@ -20,25 +19,20 @@ from reelmood.plans import (
 from reelmood.plans import sql_fragments as sql
 from reelmood.sources.storage import Location, Versions
 from tests.made_up_tables import table_rows
-from tests.support import logistic_scores, logistic_solution, run_sql, sigmoid
+from tests.support import (
+    feature_table,
+    logistic_scores,
+    logistic_solution,
+    rows_of,
+    run_sql,
+    sigmoid,
+    squared_hinge_margins,
+    weights_sql,
+)
 
 LABELS = pd.Series({row[0]: row[1] for row in table_rows()["labeled_reviews"] if row[1] in (0, 1)})
 
 
-def feature_table(folder: str, statement: str) -> pd.DataFrame:
-    cells = run_sql(folder, statement).to_pandas()
-    return cells.pivot_table("weight", ["split", "id"], "term", fill_value=0.0)
-
-
-def rows_of(table: pd.DataFrame, split: str, ids) -> np.ndarray:
-    return table.loc[split].reindex(ids, fill_value=0.0).to_numpy()
-
-
-def weights_sql(docs: str, steps: dict[str, str]) -> str:
-    final = "SELECT split, id, term, weight FROM weights JOIN docs USING (k)"
-    return sql.statement(final, docs=docs, **steps)
-
-
 def raw_tfidf_of(docs: str) -> str:
     return weights_sql(docs, sql.tfidf_steps(sql.RAW_WORDS, 2, 10_000, 5))
 
@@ -66,6 +60,19 @@ def test_coefficients_are_published_for_every_term(spark, made_up):
     assert 0 < np.count_nonzero(found["l1"]) < len(found) / 2
 
 
+def test_explanations_are_the_five_largest_products_of_weight_and_coefficient(spark, made_up):
+    features = feature_table(made_up, features_sql.TFIDF_WEIGHTS)
+    solution = logistic_solution(rows_of(features, "labeled", LABELS.index), LABELS.to_numpy(), 1.0)
+    explained = models.explain_predictions(spark, made_up).toPandas().sort_values("rank")
+    assert set(explained["id"]) == set(features.loc["test"].index)
+    for review, rows in explained.groupby("id"):
+        weights = features.loc["test", review]
+        shares = (weights * solution[:-1])[weights > 0]
+        assert rows["rank"].tolist() == list(range(1, min(len(shares), 5) + 1))
+        assert np.allclose(rows["contribution"], shares[rows["term"]], atol=1e-4)
+        assert np.allclose(rows["contribution"].abs(), shares.abs().nlargest(5), atol=1e-4)
+
+
 def test_the_strongest_terms_are_ranked_from_both_ends(spark, made_up):
     features = feature_table(made_up, features_sql.TFIDF_SUBLINEAR_WEIGHTS)
     solution = logistic_solution(rows_of(features, "labeled", LABELS.index), LABELS.to_numpy(), 1.0)
@@ -95,13 +102,8 @@ def test_class_weights_balance_a_rare_class(spark, made_up):
 def test_svm_margins_minimise_the_squared_hinge(spark, made_up):
     features = feature_table(made_up, features_sql.TFIDF_PHRASE_WEIGHTS)
     scored = models.svm_margins(spark, made_up).toPandas()
-    x = np.column_stack([rows_of(features, "labeled", LABELS.index), np.ones(len(LABELS))])
-    signs, point = 2 * LABELS.to_numpy() - 1, np.zeros(x.shape[1])
-    for _ in range(20):
-        close = signs * (x @ point) < 1
-        system = np.eye(len(point)) + 2 * x[close].T @ x[close]
-        point = np.linalg.solve(system, 2 * signs[close] @ x[close])
-    margins = rows_of(features, "test", scored["id"]) @ point[:-1] + point[-1]
+    x, unseen = rows_of(features, "labeled", LABELS.index), rows_of(features, "test", scored["id"])
+    margins = squared_hinge_margins(x, LABELS.to_numpy(), unseen, c=1.0)
     assert np.allclose(scored[["margin", "probability"]].T, [margins, sigmoid(margins)], atol=1e-4)
 
 
@@ -182,10 +184,10 @@ def test_early_stopping_keeps_the_model_of_the_best_round(spark, made_up, tmp_pa
     (best,) = rounds.index[rounds["is_best"]]
     assert best == rounds["validation_loss"].idxmin() and len(rounds) == min(best + 20, 500)
     saved = Versions(Location(spark, str(tmp_path / "boosting_early_stop/model"))).latest()
-    assert len(load_boosted(saved).trees) == best
+    assert (saved / "trees").read_table().count() == best
 
 
-def test_learners_are_ranked_on_one_hold_out(spark, made_up):
+def test_learners_are_ranked_on_one_hold_out(spark, made_up, short_ensembles):
     rows = evaluation.compare_learners(spark, made_up).collect()
     names = {"logistic", "svm", "bayes", "boosted_a", "boosted_b", "forest", "adaboost"}
     assert {row.model for row in rows} == names
