@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.shuffles import save_table
+from reelmood.llm.shuffles import Saver, save_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Saver = save_table) -> DataFrame:
     """``node, component`` for a table of two node columns; a component is named by its least node.
 
     That node itself gets no row, nor do nodes without an edge to another.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         lower = F.sort_array(F.collect_set("parent"))
-        forest = save_table(
+        forest = save(
             links.groupBy("node").agg(
                 lower[0].alias("parent"),
                 F.slice(lower, 2, F.size(lower)).alias("others"),

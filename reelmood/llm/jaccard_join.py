@@ -23,7 +23,7 @@ from reelmood.llm.shuffles import (
     identified_texts,
     precedence,
     salted_join,
-    save_table,
+    saver_for,
     text_or_empty,
     with_group_totals,
 )
@@ -75,19 +75,21 @@ def _classify(
 ) -> DataFrame:
     """If links need not be counted, a link to the cluster's first text is enough for the core."""
     ship_library(documents.sparkSession)
+    save = saver_for(documents)
     texts = identified_texts(documents).withColumn("version", precedence(F.col("text")))
     totals = {"original": (F.min("doc_id"), F.min), "copies": (F.count("*"), F.sum)}
-    sketches = save_table(with_group_totals(_sketch(texts, forest), "digest", "doc_id", **totals))
+    sketches = save(with_group_totals(save(_sketch(texts, forest)), "digest", "doc_id", **totals))
     originals = sketches.where("doc_id = original")
 
-    attached = connected_components(forest.candidate_edges(originals)).toDF("doc_id", "cluster")
+    candidates = forest.candidate_edges(originals, save)
+    attached = connected_components(candidates, save).toDF("doc_id", "cluster")
     clusters = attached.union(attached.select("cluster", "cluster").distinct())
     chosen = originals.select("doc_id", "version", "copies").join(clusters, "doc_id")
     members = chosen.join(texts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-    members = _with_core(save_table(members), forest, count_links)
-    links = save_table(_links(members, forest, part_texts))
+    members = save(_with_core(save(members), forest, count_links))
+    links = save(_links(members, forest, part_texts))
 
-    classes = connected_components(links.select("doc_id", "partner")).toDF("original", "class_id")
+    classes = connected_components(links.drop("links"), save).toDF("original", "class_id")
     counts = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links"))
     linked = counts.join(classes, "original", "left")
     everyone = sketches.select("doc_id", "original", "copies")
@@ -119,7 +121,7 @@ def _sketch(texts: DataFrame, forest: LshForest) -> DataFrame:
 
     rows = texts.select("doc_id", "version", sketch("text").alias("sketch"))
     latest = F.max("version").alias("version"), F.max_by("sketch", "version").alias("sketch")
-    return save_table(rows.groupBy("doc_id").agg(*latest).select("doc_id", "version", "sketch.*"))
+    return rows.groupBy("doc_id").agg(*latest).select("doc_id", "version", "sketch.*")
 
 
 def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> DataFrame:
@@ -149,7 +151,7 @@ def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> Data
 
     pivots = members.where("doc_id = cluster").select("cluster", F.col("text").alias("pivot"))
     paired = salted_join(members, pivots, "cluster", "doc_id")
-    return save_table(paired.withColumn("in_core", in_core("text", "pivot")).drop("pivot"))
+    return paired.withColumn("in_core", in_core("text", "pivot")).drop("pivot")
 
 
 def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:

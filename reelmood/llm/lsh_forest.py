@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.llm.shuffles import save_table
+from reelmood.llm.shuffles import Saver, save_table
 from reelmood.llm.units import (
     Words,
     gram_hashes,
@@ -82,7 +82,7 @@ class LshForest:
                 return depth
         return 1
 
-    def candidate_edges(self, texts: DataFrame) -> DataFrame:
+    def candidate_edges(self, texts: DataFrame, save: Saver = save_table) -> DataFrame:
         """Edges that connect all texts (``doc_id, paths, probe_depth``) that share a prefix.
 
         There is at most one edge per text and tree, however many texts lie below a node.
@@ -106,7 +106,7 @@ class LshForest:
         leaves = texts.select("doc_id", F.posexplode("paths").alias("tree", "path"))
         tries = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
         schema = "tree int, prefix long, doc_id long, least long"
-        links = save_table(tries.mapInArrow(link_neighbours, schema))
+        links = save(tries.mapInArrow(link_neighbours, schema))
         across = F.min("least").over(Window.partitionBy("tree", "prefix"))
         stitches = links.where("doc_id = least").select("doc_id", across)
         return links.select("doc_id", "least").union(stitches)

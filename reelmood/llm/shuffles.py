@@ -13,8 +13,10 @@ from reelmood.sources.storage import Location
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIN_SALTS = 64
+MIN_DOCUMENTS_PER_FILE = 10_000
 ROW_OVERHEAD_BYTES = 64
 
+Saver = Callable[[DataFrame], DataFrame]
 # An aggregate of one salt's rows, and the function that merges the salts' results.
 Total = tuple[Column, Callable[[str], Column]]
 
@@ -35,6 +37,13 @@ def save_table(frame: DataFrame, folder: Location | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def saver_for(documents: DataFrame) -> Saver:
+    """A :func:`save_table` for tables of about a row per document, which writes no tiny files."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, documents.count() // MIN_DOCUMENTS_PER_FILE)
+    return lambda frame: save_table(frame.repartition(files))
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
     """Add totals of its ``key`` to every row; a key may hold any share of the rows.
 
