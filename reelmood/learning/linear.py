@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from reelmood.learning.lasso import lasso
 from reelmood.learning.scoring import log_loss, logistic
 from reelmood.learning.training import ConvergenceWarning, Fit, TrainingSet, fit_until_converged
-from reelmood.learning.vectors import VECTOR, with_dot_product, zero_vector
+from reelmood.learning.vectors import VECTOR, with_dot_product
 
 SOLVER_TOLERANCE = 1e-9
 HINGE_TOLERANCE = 1e-5
@@ -30,6 +31,9 @@ MAX_ITERATIONS = 20_000
 # Reweighting ends once a step improves the objective by less than this share.
 STEP_TOLERANCE = 1e-8
 MAX_STEPS = 100
+# The second derivative of a row's loss near a solution; only the speed of a fit depends on it.
+TYPICAL_CURVATURE = 0.05
+HUGE = 1e10
 
 _UNSCALED = {"featuresCol": VECTOR, "weightCol": "weight", "standardization": False}
 
@@ -85,15 +89,17 @@ class Logistic:
         weight = F.lit(weights)[F.col("label").cast("int")].alias("weight")
         rows = training.vectors(first.without_fold).select(VECTOR, "label", weight)
         total_weight = float(sizes @ weights)
-        if first.learner.intercept_penalised:
-            rows, total_weight = _with_ballast(rows, training.size, total_weight), 2 * total_weight
-        rows = training.staged(rows)
+        if first.learner.intercept_penalised and not training.is_sparse:
+            # A row of zeros keeps Spark ML from dropping the column of ones as constant. Its margin
+            # is 0 for any coefficients, so it does not move the optimum.
+            rows = training.staged(_with_row(rows, training.size, 0.0, 0.0, total_weight))
 
         point, models = np.zeros(training.size + 1), {}
         for learner in sorted((fit.learner for fit in fits), key=lambda learner: learner.c):
             if training.is_sparse:
                 settings = learner._settings(1 / total_weight)
-                point = _solution(LogisticRegression(family="binomial", **settings), rows)
+                evened = _with_even_scales(training, rows, learner.c, total_weight)
+                point = _solution(LogisticRegression(family="binomial", **settings), evened)
             else:
                 point = learner._by_reweighting(rows, point)
             models[learner] = LinearModel(point[:-1], float(point[-1]), logistic=True, cut=0.5)
@@ -157,10 +163,11 @@ class HingeSvm:
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[LinearModel]:
         (fit,) = fits
-        strength = 1 / (fit.learner.c * training.class_sizes(fit.without_fold).sum())
-        settings = {"regParam": strength, "tol": HINGE_TOLERANCE, "maxIter": MAX_ITERATIONS}
-        rows = training.vectors(fit.without_fold).withColumn("weight", F.lit(1.0))
-        point = _solution(LinearSVC(**_UNSCALED, **settings), rows)
+        c, n_rows = fit.learner.c, int(training.class_sizes(fit.without_fold).sum())
+        settings = {"regParam": 1 / (c * n_rows), "tol": HINGE_TOLERANCE, "maxIter": MAX_ITERATIONS}
+        rows = training.vectors(fit.without_fold).select(VECTOR, "label", F.lit(1).alias("weight"))
+        evened = _with_even_scales(training, rows, c, n_rows)
+        point = _solution(LinearSVC(**_UNSCALED, **settings), evened)
         return [LinearModel(point[:-1], float(point[-1]), logistic=False, cut=0.0)]
 
 
@@ -169,13 +176,26 @@ def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:
     return class_sizes.sum() / (2 * np.maximum(class_sizes, 1))
 
 
-def _with_ballast(rows: DataFrame, size: int, weight: float) -> DataFrame:
-    """Add a heavy row of zeros, so that Spark ML does not drop the column of ones as constant.
+def _with_even_scales(
+    training: TrainingSet, rows: DataFrame, c: float, total_weight: float
+) -> DataFrame:
+    """Stage the rows with one more, which speeds up Spark ML's solver.
 
-    Its margin is 0 for any coefficients, so it does not move the optimum.
+    The solver divides every feature by its deviation. That drops the column of ones, and magnifies
+    the penalty of rare terms so much that it needs many times the passes. A row of huge values and
+    next to no weight adds to every variance, which grows with their square, but not noticeably to
+    the loss, which grows in proportion.
     """
+    added_variance = 1 / (TYPICAL_CURVATURE * c * total_weight)
+    value = HUGE * math.sqrt(added_variance)
+    return training.staged(_with_row(rows, training.size, value, HUGE, total_weight / HUGE**2))
+
+
+def _with_row(rows: DataFrame, size: int, value: float, last: float, weight: float) -> DataFrame:
+    """Add a row of class 0 that has ``value`` for every feature, and ``last`` in place of the 1."""
+    vector = array_to_vector(F.array_append(F.array_repeat(F.lit(value), size), last))
     one_row = rows.sparkSession.range(0, 1, numPartitions=1)
-    return rows.union(one_row.select(zero_vector(size), F.lit(0.0), F.lit(weight)))
+    return rows.union(one_row.select(vector, F.lit(0.0), F.lit(weight)))
 
 
 def _solution(estimator: Estimator, rows: DataFrame) -> np.ndarray:

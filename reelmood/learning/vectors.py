@@ -50,12 +50,6 @@ def select_vectors(
     return rows.mapInArrow(lambda batches: batches, StructType(fields))
 
 
-def zero_vector(size: int) -> Column:
-    """A vector for ``size`` features that lacks even the final 1."""
-    text = f'{{"vector": {{"type": 0, "size": {size + 1}, "indices": [], "values": []}}}}'
-    return F.from_json(F.lit(text), StructType([StructField("vector", VectorUDT())]))["vector"]
-
-
 def stored_entries(vector: str = VECTOR) -> Column:
     """``struct<indices, values>`` of a vector; those of a dense one are all its positions."""
     parts = F.unwrap_udt(F.col(vector))
