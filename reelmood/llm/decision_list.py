@@ -95,7 +95,8 @@ def _grow(rows: DataFrame, measures: Sequence[str], target: Column) -> Rule:
 
 def _candidates(rows: DataFrame, measures: Sequence[str], target: Column) -> DataFrame:
     """The conditions that pay, best first. Each cuts a measure between ``low`` and ``high``."""
-    values = rows.select(target.alias("hit"), F.posexplode(F.array(*measures)).alias("measure", "value"))
+    listed = F.posexplode(F.array(*measures)).alias("measure", "value")
+    values = rows.select(target.alias("hit"), listed)
     bins = values.groupBy("measure", F.floor(F.log2("value") * BINS_PER_DOUBLING)).agg(
         F.min("value").alias("least"),
         F.max("value").alias("low"),
@@ -108,7 +109,8 @@ def _candidates(rows: DataFrame, measures: Sequence[str], target: Column) -> Dat
     all_hits, all_rows = F.sum("hits").over(whole), F.sum("covered").over(whole)
 
     def side(is_above: bool, hits: Column, covered: Column) -> Column:
-        return F.struct(F.lit(is_above).alias("is_above"), hits.alias("hits"), covered.alias("covered"))
+        counts = hits.alias("hits"), covered.alias("covered")
+        return F.struct(F.lit(is_above).alias("is_above"), *counts)
 
     sides = F.array(side(False, hits, covered), side(True, all_hits - hits, all_rows - covered))
     cuts = bins.select(
@@ -118,7 +120,7 @@ def _candidates(rows: DataFrame, measures: Sequence[str], target: Column) -> Dat
         (all_hits / all_rows).alias("prior"),
         sides.alias("sides"),
     )
-    conditions = cuts.dropna(subset="high").select("measure", "low", "high", "prior", F.inline("sides"))
+    conditions = cuts.dropna(subset="high").select("*", F.inline("sides"))
     gain = F.col("hits") * (F.log2(F.try_divide("hits", "covered")) - F.log2("prior"))
     margin = (F.col("high") - F.col("low")) / F.col("high")
     return conditions.where(gain >= MIN_GAIN).orderBy(

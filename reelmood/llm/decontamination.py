@@ -60,7 +60,8 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
     shards = math.ceil(size / shard_bytes)
 
-    rows = documents.select(F.struct("*").alias("document"), F.array().cast(_MATCHES).alias("found"))
+    nothing = F.array().cast(_MATCHES)
+    rows = documents.select(F.struct("*").alias("document"), nothing.alias("found"))
     for number in range(shards):
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number)
         index = share(documents.sparkSession, PieceIndex(shard.toArrow(), error_rate, min_words))
@@ -120,7 +121,8 @@ class PieceIndex:
         self._items: list[_Item] = []
         self._pieces: dict[int, list[_Piece]] = {}
         self._seed_widths: set[int] = set()
-        for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds.tolist())):
+        extents = pairwise(words.bounds.tolist())
+        for item_id, (first, end) in zip(items["item_id"].to_pylist(), extents):
             length = end - first
             if length < min_words:
                 continue

@@ -155,7 +155,7 @@ def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> Data
 
 
 def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:
-    """Rows ``doc_id, partner, links``: edges that span the classes, and link counts to be summed."""
+    """``doc_id, partner, links``: edges that span the classes, and link counts to be summed."""
     in_core = F.col("in_core")
     load = F.greatest(F.col("version.bytes"), F.lit(SHORT_TEXT_BYTES))
 
@@ -170,17 +170,18 @@ def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:
         core_load=total(in_core, load),
         rim_load=total(~in_core, load),
     )
-    proven = sized.where(in_core).select("doc_id", "cluster", F.col("core_copies") - F.col("copies"))
+    proven = sized.where(in_core).selectExpr("doc_id", "cluster", "core_copies - copies")
 
     # The parts of the rim come first. Parts of the core meet only those, not each other.
-    rim, core = (F.ceil(F.col(n) / (part_texts * SHORT_TEXT_BYTES)) for n in ("rim_load", "core_load"))
+    part_bytes = part_texts * SHORT_TEXT_BYTES
+    rim, core = (F.ceil(F.col(name) / part_bytes) for name in ("rim_load", "core_load"))
     dealt = F.xxhash64("doc_id")
     part = F.when(in_core, rim + F.pmod(dealt, core)).otherwise(F.pmod(dealt, rim))
     others = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
     copied = sized.where("rim_load > 0").select(
         "cluster", "doc_id", "copies", "text", part.alias("part"), F.explode(others).alias("other")
     )
-    tiles = copied.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    tiles = copied.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.sort_by("doc_id"), forest)
@@ -204,4 +205,5 @@ def _verify_tile(tile: pa.Table, forest: LshForest) -> pa.Table:
         np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"doc_id": doc_ids, "partner": doc_ids[roots], "links": links}).filter(links > 0)
+    summary = pa.table({"doc_id": doc_ids, "partner": doc_ids[roots], "links": links})
+    return summary.filter(links > 0)

@@ -60,7 +60,8 @@ def remove_common_lines(
 
 
 def _digest(line: Column) -> Column:
-    """128 bits for the line with A-Z in lower case. ``lower`` is faster, but right only for ASCII."""
+    """128 bits for the line with A-Z in lower case; the faster ``lower`` suits only ASCII."""
     is_ascii = F.octet_length(line) == F.length(line)
     translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    return F.substring(F.unhex(F.sha1(F.when(is_ascii, F.lower(line)).otherwise(translated))), 1, 16)
+    lowered = F.when(is_ascii, F.lower(line)).otherwise(translated)
+    return F.substring(F.unhex(F.sha1(lowered)), 1, 16)

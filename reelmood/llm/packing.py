@@ -115,10 +115,11 @@ def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> list[Packed]:
     longest = tiers[-1]
     sequences, waiting = [], []
     for document, length in enumerate(lengths):
-        whole, rest = divmod(length, longest)
-        sequences += [Packed(longest, [Piece(longest, document, n * longest)]) for n in range(whole)]
+        rest = length % longest
+        for start in range(0, length - rest, longest):
+            sequences.append(Packed(longest, [Piece(longest, document, start)]))
         if rest:
-            waiting.append(Piece(rest, document, whole * longest))
+            waiting.append(Piece(rest, document, length - rest))
     waiting.sort()
     for below, tier in reversed(list(pairwise([0, *tiers]))):
         while waiting and waiting[-1].length > below:

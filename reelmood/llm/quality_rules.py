@@ -27,8 +27,9 @@ def learn_quality_rules(
     """
     measured = _measured(labelled_examples(documents, labels, "quality", max_examples))
     is_junk = (F.col("document.label") == 0).alias("is_junk")
-    examples = save_table(measured.where(~F.col("base_failed")).select(is_junk, *quality_measures()))
-    return learn_decision_list(examples, list(quality_measures()), "is_junk", min_precision)
+    measures = list(quality_measures())
+    examples = save_table(measured.where(~F.col("base_failed")).select(is_junk, *measures))
+    return learn_decision_list(examples, measures, "is_junk", min_precision)
 
 
 def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each operator applied to a folder of tables, as a report that is small enough to compare.
 
 The folder holds ``documents`` (``doc_id, text``), ``labels`` (``doc_id, quality, toxic``),
-``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``), each as ``<name>.parquet``.
+``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``), as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every string of 100 bytes is kept only where it first occurs."""
+    """What each document loses when every string of 100 bytes stays only where it first occurs."""
     result = remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=100)
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return result.select("doc_id", "n_bytes", "n_removed", n_spans, _kept_sha256("kept"))

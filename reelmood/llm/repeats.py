@@ -149,7 +149,8 @@ class RepeatSearch:
         anchors, changes = np.concatenate(anchors).view(np.int64), np.concatenate(changes)
         # Windows that start from here to the end of a text would reach into the next one.
         limits = np.maximum(units.bounds[1:] - self.window + 1, units.bounds[:-1])
-        cuts = sorted_distinct(np.concatenate([changes[is_run_start(anchors)], units.bounds, limits]))
+        new_anchors = changes[is_run_start(anchors)]
+        cuts = sorted_distinct(np.concatenate([new_anchors, units.bounds, limits]))
         inside = cuts[:-1] < limits[_text_at(units, cuts[:-1])]
         starts, counts = cuts[:-1][inside], np.diff(cuts)[inside]
         opening, closing = np.searchsorted(changes, [starts, starts + counts - 1], "right") - 1

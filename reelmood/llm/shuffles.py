@@ -49,9 +49,10 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
 
     Rows are aggregated and joined per key and salt, so only one row per salt meets in a task.
     """
-    salted = _salted(rows, spread_by)
-    partial = salted.groupBy(key, "_salt").agg(*(of.alias(name) for name, (of, _) in totals.items()))
-    merged = {name: merge(name).over(Window.partitionBy(key)) for name, (_, merge) in totals.items()}
+    salted, group = _salted(rows, spread_by), Window.partitionBy(key)
+    aggregates = [aggregate.alias(name) for name, (aggregate, _) in totals.items()]
+    partial = salted.groupBy(key, "_salt").agg(*aggregates)
+    merged = {name: merge(name).over(group) for name, (_, merge) in totals.items()}
     return salted.join(partial.withColumns(merged), [key, "_salt"]).drop("_salt")
 
 

@@ -84,6 +84,6 @@ class ReferenceBlock:
         limits = np.minimum(self._remaining[left], self._remaining[right]) * (left != right)
         lengths = np.zeros_like(limits)
         for level, ranks in reversed(list(enumerate(self._ranks))):
-            equal = ranks.take(left + lengths, mode="clip") == ranks.take(right + lengths, mode="clip")
-            lengths += (equal & (lengths + (1 << level) <= limits)) * (1 << level)
+            one, other = ranks.take([left + lengths, right + lengths], mode="clip")
+            lengths += ((one == other) & (lengths + (1 << level) <= limits)) * (1 << level)
         return lengths

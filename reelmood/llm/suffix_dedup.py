@@ -29,7 +29,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, **layout:
 def later_occurrences(passages: Bucketed, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows that are not the first of their group of equal suffixes."""
     passage, suffixes = whole_grams(passages.units.bounds, depth)
-    suffixes, groups = equal_suffixes(passages.units.data, suffixes, passages.buckets[passage], depth)
+    buckets = passages.buckets[passage]
+    suffixes, groups = equal_suffixes(passages.units.data, suffixes, buckets, depth)
     first = np.full(groups.max(initial=0) + 1, len(passages.units.data))
     np.minimum.at(first, groups, suffixes)
     later = np.sort(suffixes[suffixes > first[groups]])

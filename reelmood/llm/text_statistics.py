@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmood.functions.arrays import bind
+from reelmood.functions.arrays import bind, total
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -97,7 +97,7 @@ def _repeat_words(words: Column) -> Column:
         def newly_covered(start: Column, place: Column) -> Column:
             return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(starts, newly_covered), F.lit(0).cast("long"), lambda a, b: a + b)
+        return total(F.transform(starts, newly_covered))
 
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     suspected = bind(F.sort_array(F.transform(starts, hashed)), suspects)

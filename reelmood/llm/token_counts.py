@@ -48,7 +48,7 @@ def length_histogram(documents: DataFrame, tokenizer: str | None = None) -> Data
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each context ``limit``: ``n_truncated`` documents, ``kept_tokens`` and ``lost_tokens``."""
+    """Per context ``limit``: ``n_truncated`` documents, ``kept_tokens`` and ``lost_tokens``."""
     limit = F.col("limit")
     asked = histogram.withColumn("limit", F.explode(F.lit(list(limits)).cast("array<long>")))
     is_longer = F.col("length") > limit

@@ -134,7 +134,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     partial = examples.mapInArrow(count_examples, "term binary, toxic long, found long")
-    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("found").alias("found"))
+    counts = partial.groupBy("term").sum("toxic", "found").toDF("term", "toxic", "found")
     toxic, clean = F.col("toxic"), F.col("found") - F.col("toxic")
     other_toxic, other_clean = n_toxic - toxic, n_examples - n_toxic - clean
     before = _entropy(F.lit(n_toxic), F.lit(n_examples - n_toxic))

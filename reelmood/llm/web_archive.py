@@ -25,6 +25,7 @@ from reelmood.sources.storage import Location
 
 LINE_END = "\r\n"
 BLANK_LINE = LINE_END * 2
+BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A payload that many records use is joined to them in shares of about this many.
 RECORDS_PER_SHARE = 1_024
@@ -46,8 +47,8 @@ def archive_pages(
     percent-encoded. Pages without an id are left out, and rows that repeat an id get a record
     each. Other columns are ignored, and an empty table gives an empty archive.
     """
-    payload = text_or_empty("html").cast("binary")
-    pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", payload.alias("payload"))
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", payload)
     described = pages.select(
         "page_id",
         "url",
@@ -237,4 +238,4 @@ def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in the alphabet of RFC 4648; ten of them make eight letters."""
     groups = (F.conv(F.substring(sha1, start, 10), 16, 32) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32_ALPHABET)

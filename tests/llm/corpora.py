@@ -68,7 +68,10 @@ def repetitive_rows() -> Corpus:
     return [
         *((doc_id, original) for doc_id in range(30)),
         *((30 + n, edited(original, n, 4)) for n in range(6)),
-        *((40 + n, f"{prose(40 + n, n * 3)}\n{passage}  {prose(80 + n, 40 - n)}") for n in range(40)),
+        *(
+            (40 + n, f"{prose(40 + n, n * 3)}\n{passage}  {prose(80 + n, 40 - n)}")
+            for n in range(40)
+        ),
         (100, f"{left} {middle}"),
         (101, f"{middle} {right}"),
         (102, f"{left} {middle} {right}"),

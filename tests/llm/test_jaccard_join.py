@@ -54,7 +54,8 @@ def links() -> list[tuple[int, int]]:
     split = {doc_id: tuple(words_of(text)) for doc_id, text in by_id(CORPUS).items()}
     sets = {i: {w[n : n + 5] for n in range(max(len(w) - 4, 1))} for i, w in split.items()}
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
-    return [(a, b) for (a, b), n in shared.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
+    either = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in shared.items()}
+    return [pair for pair in shared if 5 * shared[pair] >= 4 * either[pair]]
 
 
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, small_batches, links):

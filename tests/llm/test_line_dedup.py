@@ -40,7 +40,8 @@ def test_lines_of_ten_documents_go_and_the_others_keep_their_order(spark):
 
 
 def test_short_lines_can_be_spared(spark):
-    result = remove_common_lines(documents(spark, [(1, "éé\nabc"), (2, "abc\néé")]), 2, min_length=3)
+    both = documents(spark, [(1, "éé\nabc"), (2, "abc\néé")])
+    result = remove_common_lines(both, min_documents=2, min_length=3)
     assert [row.text for row in result.collect()] == ["éé", "éé"]
 
 

@@ -43,7 +43,7 @@ def removed_bytes(texts: list[str], width: int) -> list[list[bool]]:
 
 
 def spans_of(mask: list[bool]) -> list[tuple[int, int]]:
-    runs = (list(run) for is_removed, run in groupby(range(len(mask)), mask.__getitem__) if is_removed)
+    runs = (list(run) for gone, run in groupby(range(len(mask)), mask.__getitem__) if gone)
     return [(run[0], run[-1] + 1) for run in runs]
 
 

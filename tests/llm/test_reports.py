@@ -37,7 +37,8 @@ def test_each_stage_removes_its_own_kind_of_waste_and_nothing_else(spark, tmp_pa
     tables["benchmark"] = [(1, item)], "item_id long, text string"
     for name, table in tables.items():
         spark.createDataFrame(*table).write.parquet(f"{tmp_path}/{name}.parquet")
-    docs = documents(spark, clean + junk + waste + odd_rows()).withColumn("n_chars", F.length("text"))
+    docs = documents(spark, clean + junk + waste + odd_rows())
+    docs = docs.withColumn("n_chars", F.length("text"))
 
     columns, kept, lost = docs.dtypes, [row.doc_id for row in docs.collect()], {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -43,7 +43,7 @@ RECORDS = [
 
 def archived(spark, pages, folder, **settings):
     schema = "page_id long, url string, html string"
-    frame = spark.createDataFrame(pages, schema).withColumns({"payload": F.lit(1), "first": F.lit(2)})
+    frame = spark.createDataFrame(pages, schema).selectExpr("*", "1 AS payload", "2 AS first")
     web_archive.archive_pages(frame, str(folder), FETCHED_AT, **settings)
     return web_archive.read_archive(spark, str(folder))
 
