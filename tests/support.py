@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.learning.adaboost import AdaBoost
 from reelmood.learning.boosting import Boosted
 from reelmood.learning.forest import Forest
+from reelmood.learning.gradient_boosting import GradientBoosted
 from reelmood.learning.training import Fit, Learner, TrainingSet
 from reelmood.plans import sql_fragments as sql
 
@@ -103,7 +104,8 @@ def shortened_ensembles() -> Iterator[set[Learner]]:
         return staticmethod(fit_fewer)
 
     with pytest.MonkeyPatch.context() as patch:
-        for kind, count in [(Boosted, "trees"), (Forest, "trees"), (AdaBoost, "rounds")]:
+        for kind in (Boosted, GradientBoosted, Forest, AdaBoost):
+            count = "rounds" if kind is AdaBoost else "trees"
             patch.setattr(kind, "fit_all", shortened(kind.fit_all, count))
         yield asked
 

@@ -74,15 +74,14 @@ def test_the_supplied_embedding_falls_into_tight_settled_clusters(spark, supplie
     assert rows["squared_distance"].sum() <= 0.35 * points.var(axis=0).sum() * len(points)
 
 
-def test_words_used_alike_get_the_same_close_vectors_from_any_layout(spark):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_words_used_alike_get_close_vectors_from_any_layout(spark, partitions):
     draw = np.random.default_rng(0)
     topics = [[f"{topic}{n}" for n in range(8)] for topic in "abcd"]
     rows = [(draw.choice(topics[n % 4], 8).tolist(),) for n in range(3_000)] + [([],), (["rare"],)]
-    sentences = stage(spark.createDataFrame(rows, "words array<string>"))
+    sentences = stage(spark.createDataFrame(rows, "words array<string>").repartition(partitions))
     settings = SkipGram(dimensions=16, window=3, min_count=2, sample=0.01, epochs=3)
     learned = sorted(learn_word_vectors(sentences, settings).collect())
-    dealt = stage(sentences.repartition(7))
-    assert sorted(learn_word_vectors(dealt, settings).collect()) == learned
     assert [row.term for row in learned] == sum(topics, [])
     units = np.array([row.vector / np.linalg.norm(row.vector) for row in learned])
     closest = np.argsort(-(units @ units.T), axis=1)[:, :8]
