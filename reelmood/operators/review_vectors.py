@@ -99,8 +99,8 @@ def _sums_by_row(vectors: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) ->
     sums = np.zeros((len(bounds) - 1, vectors.shape[1]))
     for first in range(0, len(tokens), TOKENS_PER_STEP):
         step = slice(first, first + TOKENS_PER_STEP)
-        rows, starts = np.unique(owners[step], return_index=True)
-        sums[rows] += np.add.reduceat(vectors[tokens[step]], starts, dtype=np.float64)
+        rows = np.unique(owners[step])
+        sums[rows] += (rows[:, None] == owners[step]) @ vectors[tokens[step]].astype(np.float64)
     return sums
 
 
