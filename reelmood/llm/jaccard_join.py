@@ -4,7 +4,9 @@
 2. An LSH forest proposes candidates, and texts that candidates connect form a cluster.
 3. Every member is compared with its cluster's first text. Those close enough to it are the
    cluster's core: set arithmetic proves that any two of them are similar.
-4. The other members are compared exactly with the whole cluster, in tiles of bounded size.
+4. Shingles that no other member has prove the opposite: texts with many of them, such as the pages
+   of one template, are not similar to each other.
+5. What neither proof settles is compared exactly, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from reelmood.functions.batches import from_rows
 from reelmood.llm.components import connected_components
 from reelmood.llm.lsh_forest import LshForest
+from reelmood.llm.private_shingles import count_private_shingles
 from reelmood.llm.shingle_sets import ShingleSets
 from reelmood.llm.shuffles import (
+    Saver,
     identified_texts,
     precedence,
     salted_join,
@@ -87,6 +91,7 @@ def _classify(
     chosen = originals.select("doc_id", "version", "copies").join(clusters, "doc_id")
     members = chosen.join(texts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
     members = save(_with_core(save(members), forest, count_links))
+    members = _with_private_shingles(members, forest, part_texts, save)
     links = save(_links(members, forest, part_texts))
 
     classes = connected_components(links.drop("links"), save).toDF("original", "class_id")
@@ -125,14 +130,14 @@ def _sketch(texts: DataFrame, forest: LshForest) -> DataFrame:
 
 
 def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> DataFrame:
-    """Add ``in_core``.
+    """Add ``in_core`` and the number of different ``shingles``.
 
     If two texts lack m and m' shingles of a pivot of n, and add e and e', their similarity is at
     least (n - m - m') / (n + e + e'). It reaches t if m + t e <= (1 - t) n / 2 holds for both.
     """
     threshold = forest.threshold
 
-    def compare_slice(texts: pa.Array, pivots: pa.Array) -> np.ndarray:
+    def compare_slice(texts: pa.Array, pivots: pa.Array) -> pa.StructArray:
         pivots = pivots.dictionary_encode()
         sets = ShingleSets(pa.concat_arrays([pivots.dictionary, texts]), forest.shingle_words)
         partners = np.concatenate([np.arange(len(pivots.dictionary)), pivots.indices.to_numpy()])
@@ -142,52 +147,91 @@ def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> Data
             least_similarity = (size - 2 * lacking) / (size + 2 * added)
         else:
             least_similarity = shared / (size + added)
-        return least_similarity[len(pivots.dictionary) :] >= threshold
+        own = slice(len(pivots.dictionary), None)
+        columns = [least_similarity[own] >= threshold, sets.sizes[own]]
+        return pa.StructArray.from_arrays(columns, ["in_core", "shingles"])
 
-    @F.arrow_udf("boolean")
-    def in_core(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        verdicts = [compare_slice(texts[rows], pivots[rows]) for rows in bounded_slices(texts)]
-        return pa.array(np.concatenate(verdicts))
+    @F.arrow_udf("in_core boolean, shingles long")
+    def compare(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        slices = bounded_slices(texts)
+        return pa.concat_arrays([compare_slice(texts[rows], pivots[rows]) for rows in slices])
 
     pivots = members.where("doc_id = cluster").select("cluster", F.col("text").alias("pivot"))
     paired = salted_join(members, pivots, "cluster", "doc_id")
-    return paired.withColumn("in_core", in_core("text", "pivot")).drop("pivot")
+    compared = paired.withColumn("compared", compare("text", "pivot"))
+    return compared.select(*members.columns, "compared.*")
+
+
+def _with_private_shingles(
+    members: DataFrame, forest: LshForest, part_texts: int, save: Saver
+) -> DataFrame:
+    """Add ``private``, a lower bound on the shingles that no other text of the cluster has.
+
+    It stays 0 where the texts outside the core fill one part at most, as their tiles are cheaper.
+    """
+    loads = members.where("NOT in_core").groupBy("cluster").agg(F.sum(_load()).alias("load"))
+    crowded = loads.where(F.col("load") > part_texts * SHORT_TEXT_BYTES).select("cluster")
+    if crowded.isEmpty():
+        return members.withColumn("private", F.lit(0))
+    texts = salted_join(members, crowded, "cluster", "doc_id")
+    counts = save(count_private_shingles(texts, forest.shingle_words))
+    return members.join(counts, "doc_id", "left").fillna({"private": 0})
+
+
+def _load() -> Column:
+    return F.greatest(F.col("version.bytes"), F.lit(SHORT_TEXT_BYTES))
 
 
 def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:
-    """``doc_id, partner, links``: edges that span the classes, and link counts to be summed."""
-    in_core = F.col("in_core")
-    load = F.greatest(F.col("version.bytes"), F.lit(SHORT_TEXT_BYTES))
+    """``doc_id, partner, links``: edges that span the classes, and link counts to be summed.
+
+    A text of n shingles, p of them private, has a similarity of at most (n - p) / n to any other,
+    and (n - p) / (n + p) to one with as many private ones. Below the threshold, the first rules it
+    out, and the second makes it aloof: no two aloof texts are similar. The rest is the rim.
+    """
+    in_core, shingles, private = F.col("in_core"), F.col("shingles"), F.col("private")
+    may_link = in_core | ((shingles - private) / shingles >= forest.threshold)
+    is_aloof = ~in_core & ((shingles - private) / (shingles + private) < forest.threshold)
 
     def total(condition: Column, value: Column) -> tuple:
         return F.sum(F.when(condition, value).otherwise(0)), F.sum
 
     sized = with_group_totals(
-        members,
+        members.where(may_link),
         "cluster",
         "doc_id",
         core_copies=total(in_core, F.col("copies")),
-        core_load=total(in_core, load),
-        rim_load=total(~in_core, load),
+        core_load=total(in_core, _load()),
+        rim_load=total(~in_core & ~is_aloof, _load()),
+        aloof_load=total(is_aloof, _load()),
     )
     proven = sized.where(in_core).selectExpr("doc_id", "cluster", "core_copies - copies")
 
-    # The parts of the rim come first. Parts of the core meet only those, not each other.
+    # Parts are numbered aloof, rim, core. Only those of the rim meet their own kind.
     part_bytes = part_texts * SHORT_TEXT_BYTES
-    rim, core = (F.ceil(F.col(name) / part_bytes) for name in ("rim_load", "core_load"))
+    loads = "aloof_load", "rim_load", "core_load"
+    aloof, rim, core = (F.ceil(F.col(name) / part_bytes) for name in loads)
     dealt = F.xxhash64("doc_id")
-    part = F.when(in_core, rim + F.pmod(dealt, core)).otherwise(F.pmod(dealt, rim))
-    others = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
-    copied = sized.where("rim_load > 0").select(
+    part = (
+        F.when(is_aloof, F.pmod(dealt, aloof))
+        .when(in_core, aloof + rim + F.pmod(dealt, core))
+        .otherwise(aloof + F.pmod(dealt, rim))
+    )
+    end = aloof + rim + F.when(in_core, 0).otherwise(core)
+    others = F.sequence(F.when(is_aloof, aloof).otherwise(0), end - 1)
+    copied = sized.where("aloof_load + rim_load > 0").select(
         "cluster", "doc_id", "copies", "text", part.alias("part"), F.explode(others).alias("other")
     )
     tiles = copied.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+    return _verify_tiles(tiles, forest).union(proven)
+
 
+def _verify_tiles(tiles: DataFrame, forest: LshForest) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.sort_by("doc_id"), forest)
 
     schema = "doc_id long, partner long, links long"
-    return tiles.groupBy("cluster", "low", "high").applyInArrow(verify, schema).union(proven)
+    return tiles.groupBy("cluster", "low", "high").applyInArrow(verify, schema)
 
 
 def _verify_tile(tile: pa.Table, forest: LshForest) -> pa.Table:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmood.llm import jaccard_join as join_module
 from reelmood.llm.components import connected_components
 from reelmood.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from reelmood.llm.lsh_forest import LshForest
+from reelmood.llm.private_shingles import count_private_shingles
 from reelmood.llm.units import Words
 from tests.llm.corpora import (
     CLASHING,
@@ -51,7 +54,11 @@ def least_connected(nodes, edges) -> dict[int, int]:
 
 @pytest.fixture(scope="module")
 def links() -> list[tuple[int, int]]:
-    split = {doc_id: tuple(words_of(text)) for doc_id, text in by_id(CORPUS).items()}
+    return similar_pairs(CORPUS)
+
+
+def similar_pairs(corpus) -> list[tuple[int, int]]:
+    split = {doc_id: tuple(words_of(text)) for doc_id, text in by_id(corpus).items()}
     sets = {i: {w[n : n + 5] for n in range(max(len(w) - 4, 1))} for i, w in split.items()}
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     either = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in shared.items()}
@@ -73,6 +80,27 @@ def test_one_document_of_each_class_stays_with_its_columns(spark, links):
     assert Counter(map(tuple, rows)) == Counter((*row, *CLASHING) for row in kept)
 
 
+def test_pages_of_one_template_keep_their_links_without_all_meeting(spark, small_batches):
+    template = prose(30, 204)
+    pages = [(1 + n, f"{template} {prose(1_000 + n, 30 + n % 30)}") for n in range(300)]
+    pages += [(0, template), (400, f"{pages[29][1]} more"), (401, f"{template} {prose(31, 25)}")]
+    links = similar_pairs(pages)
+    assert {(0, 21), (30, 400)} <= set(links) and not {(0, 22), (1, 2)} & set(links)
+    classes, counts = least_connected(by_id(pages), links), Counter(np.ravel(links))
+
+    with patch.object(join_module, "_verify_tiles", wraps=join_module._verify_tiles) as verify:
+        rows = jaccard_join(documents(spark, pages), part_texts=8).collect()
+    assert sorted(rows) == [(doc_id, first, counts[doc_id]) for doc_id, first in classes.items()]
+    assert verify.call_args.args[0].count() < 2 * len(pages)
+
+
+def test_private_shingles_are_counted_within_clusters_and_across_partitions(spark):
+    rows = [(1, 1, "a b c a b"), (1, 2, "b c d"), (1, 3, "c d"), (-2, 4, "a b c"), (-2, 5, None)]
+    members = spark.createDataFrame(rows, "cluster long, doc_id long, text string")
+    for dealt in (members.coalesce(1), members.repartitionByRange(5, "doc_id")):
+        assert dict(count_private_shingles(dealt, 2).collect()) == {1: 2, 4: 2}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
