@@ -2,7 +2,7 @@
 
 If an item occurs with at most k edits and is split into k + 1 pieces, one piece occurs unchanged.
 So the exact hits of the pieces name all the places where the edit distance needs to be computed.
-The items go to the executors, and the documents are not shuffled.
+The items go to the executors in shards; with a single one, the documents are not shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -51,25 +52,36 @@ def find_contamination(
     ``item_id``, with the least ``distance`` and the first ``end_word`` (excluded) that reaches it.
 
     Every input row gives one row, whatever its id, and a null or empty text is clean. Repeated
-    items count once. Items are indexed about ``shard_bytes`` at a time, one pass for each shard.
+    items count once. Items are indexed about ``shard_bytes`` at a time, one pass for each shard;
+    between the passes only the matches are stored.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("the error rate must lie in [0, 1), and an item needs a word")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    shards = math.ceil(size / shard_bytes)
+    shards = max(1, math.ceil(size / shard_bytes))
 
-    nothing = F.array().cast(_MATCHES)
-    rows = documents.select(F.struct("*").alias("document"), nothing.alias("found"))
-    for number in range(shards):
+    def indexed(number: int) -> Broadcast[PieceIndex]:
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number)
-        index = share(documents.sparkSession, PieceIndex(shard.toArrow(), error_rate, min_words))
-        rows = rows.withColumn("found", F.concat("found", _matches(index, F.col("document.text"))))
-        if number < shards - 1:
-            rows = save_table(rows)
-            index.destroy()
-    contaminated, matches = F.size("found") > 0, F.sort_array("found")
+        return share(documents.sparkSession, PieceIndex(shard.toArrow(), error_rate, min_words))
+
+    def stored_matches(number: int) -> DataFrame:
+        index = indexed(number)
+        stored = save_table(rows.select("version", F.explode(_matches(index, text)).alias("match")))
+        index.destroy()
+        return stored
+
+    version = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("version")
+    rows, text = documents.select(F.struct("*").alias("document"), version), F.col("document.text")
+    found = _matches(indexed(0), text)
+    if shards > 1:
+        stored = reduce(DataFrame.union, map(stored_matches, range(1, shards)))
+        others = stored.groupBy("version").agg(F.collect_set("match").alias("others"))
+        rows = rows.join(others, "version", "left")
+        found = F.concat(found, F.coalesce("others", F.array().cast(_MATCHES)))
+    rows = rows.withColumn("found", found)
+    contaminated, matches = F.size("found") > 0, F.sort_array(F.array_distinct("found"))
     return rows.select(
         "document.doc_id", contaminated.alias("contaminated"), matches.alias("matches"), "document"
     )
