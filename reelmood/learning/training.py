@@ -129,8 +129,9 @@ def fit_family(training: TrainingSet, family: list[Fit]) -> dict[Fit, Model]:
 
 
 def fit_models(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, Model]:
-    """Fit everything that is asked for, the families side by side."""
-    fitted = concurrently(training.spark, lambda some: fit_family(training, some), families(fits))
+    """Fit everything that is asked for, the families side by side and the largest first."""
+    ordered = sorted(families(fits), key=len, reverse=True)
+    fitted = concurrently(training.spark, lambda some: fit_family(training, some), ordered)
     return {fit: model for models in fitted for fit, model in models.items()}
 
 
