@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.shuffles import Saver, save_table
+from reelmood.llm.shuffles import Saver, salted_join, save_table
 
 
 def connected_components(edges: DataFrame, save: Saver = save_table) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame, save: Saver = save_table) -> DataFram
 
     Every node points only to lower neighbours, so the many members of a large component are never
     gathered under its root. In each round a node and its lower neighbours are attached to the
-    parent of the lowest of them, which about halves every path. Rounds are stored, so that a lost
-    executor costs one of them at most.
+    parent of the lowest of them, which about halves every path; that lookup is salted, as most
+    nodes may have one parent. Rounds are stored, so that a lost executor costs one of them at most.
     """
     ends = edges.toDF("one", "other").where("one != other")
     links = ends.select(
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, save: Saver = save_table) -> DataFram
         if forest.where("moved").isEmpty():
             return forest.select("node", F.col("parent").alias("component"))
         above = forest.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        links = forest.join(above, "parent", "left").select(
+        links = salted_join(forest, above, "parent", "node", "left").select(
             F.explode(F.array_prepend("others", F.col("node"))).alias("node"),
             F.coalesce("grandparent", "parent").alias("parent"),
             (F.col("grandparent").isNotNull() | (F.size("others") > 0)).alias("moved"),
