@@ -6,7 +6,8 @@
    cluster's core: set arithmetic proves that any two of them are similar.
 4. Shingles that no other member has prove the opposite: texts with many of them, such as the pages
    of one template, are not similar to each other.
-5. What neither proof settles is compared exactly, in tiles of bounded size.
+5. What neither proof settles is compared exactly, in tiles of bounded size. In a wide cluster, such
+   as a long chain of revisions, a text goes only to the tiles that can hold a partner of it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.batches import from_rows
 from reelmood.llm.components import connected_components
 from reelmood.llm.lsh_forest import LshForest
+from reelmood.llm.part_filter import promising_parts
 from reelmood.llm.private_shingles import count_private_shingles
 from reelmood.llm.shingle_sets import ShingleSets
 from reelmood.llm.shuffles import (
@@ -27,6 +29,7 @@ from reelmood.llm.shuffles import (
     identified_texts,
     precedence,
     salted_join,
+    save_table,
     saver_for,
     text_or_empty,
     with_group_totals,
@@ -38,6 +41,8 @@ SKETCH_SLICE_BYTES = 256 << 10
 # A tile compares two parts of a cluster, each of about this many texts, or fewer long ones.
 PART_TEXTS = 1_024
 SHORT_TEXT_BYTES = 2_048
+# Up to so many tiles a text, copying it to all is cheaper than choosing. The links are the same.
+UNFILTERED_TILES = 32
 
 
 def jaccard_join(
@@ -219,11 +224,26 @@ def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:
     )
     end = aloof + rim + F.when(in_core, 0).otherwise(core)
     others = F.sequence(F.when(is_aloof, aloof).otherwise(0), end - 1)
-    copied = sized.where("aloof_load + rim_load > 0").select(
-        "cluster", "doc_id", "copies", "text", part.alias("part"), F.explode(others).alias("other")
+    kind = F.when(is_aloof, "aloof").when(in_core, "core").otherwise("rim")
+    meets = F.array_append(F.array_remove(F.lit(["aloof", "core"]), kind), "rim")
+    parts = aloof + rim + core
+    is_wide = parts**2 - aloof**2 - core**2 > UNFILTERED_TILES * parts
+    placed = sized.where("aloof_load + rim_load > 0").withColumns(
+        {"part": part, "others": others, "kind": kind, "meets": meets, "is_wide": is_wide}
     )
-    tiles = copied.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
-    return _verify_tiles(tiles, forest).union(proven)
+    return _verify_tiles(_tiles(placed, forest), forest).union(proven)
+
+
+def _tiles(placed: DataFrame, forest: LshForest) -> DataFrame:
+    """A copy of each text for every part that it meets; ``low`` and ``high`` name the tile."""
+    carried = "cluster", "doc_id", "copies", "text", "part"
+    copied = placed.where("NOT is_wide").select(*carried, F.explode("others").alias("other"))
+    wide = placed.where("is_wide")
+    if not wide.isEmpty():
+        wide = save_table(wide.drop("others"))
+        chosen = promising_parts(wide, forest.shingle_words, forest.threshold)
+        copied = copied.union(wide.join(chosen, "doc_id").select(*carried, "other"))
+    return copied.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
 
 
 def _verify_tiles(tiles: DataFrame, forest: LshForest) -> DataFrame:

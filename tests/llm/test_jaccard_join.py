@@ -15,6 +15,7 @@ from reelmood.llm import jaccard_join as join_module
 from reelmood.llm.components import connected_components
 from reelmood.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from reelmood.llm.lsh_forest import LshForest
+from reelmood.llm.part_filter import promising_parts
 from reelmood.llm.private_shingles import count_private_shingles
 from reelmood.llm.units import Words
 from tests.llm.corpora import (
@@ -94,6 +95,39 @@ def test_pages_of_one_template_keep_their_links_without_all_meeting(spark, small
     assert verify.call_args.args[0].count() < 2 * len(pages)
 
 
+def test_a_chain_of_revisions_keeps_its_links_without_all_meeting(spark):
+    words, footer = prose(40, 2_000).split(), prose(41, 12)
+    chain = [(n * 7 % 300, f"{' '.join(words[6 * n : 6 * n + 90])} {footer}") for n in range(300)]
+    chain += [(400 + n, f"{chain[0][1]} more{n}") for n in range(10)]
+    links = similar_pairs(chain)
+    classes, counts = least_connected(by_id(chain), links), Counter(np.ravel(links))
+    assert set(classes.values()) == {0}
+
+    with patch.object(join_module, "_verify_tiles", wraps=join_module._verify_tiles) as verify:
+        rows = jaccard_join(documents(spark, chain), part_texts=2).collect()
+    assert sorted(rows) == [(doc_id, 0, counts[doc_id]) for doc_id in classes]
+    parts = len(chain) / 2
+    assert verify.call_args.args[0].count() < len(chain) * parts / 5
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_no_part_with_a_partner_is_missed(spark, threshold):
+    draw, vocabulary = random.Random(5), [f"w{n}" for n in range(60)]
+    sets = [vocabulary[:size] for size in range(61)] + [vocabulary[-size:] for size in range(1, 61)]
+    sets += [draw.sample(vocabulary[:8], draw.randint(1, 8)) for _ in range(60)]
+    rows = [(1, n, n, "rim", ["rim"], " ".join(words) or None) for n, words in enumerate(sets)]
+    schema = "cluster long, doc_id long, part long, kind string, meets array<string>, text string"
+    found = promising_parts(spark.createDataFrame(rows, schema), 1, threshold).collect()
+    similar = {
+        (a, b)
+        for a, one in enumerate(map(set, sets))
+        for b, other in enumerate(map(set, sets))
+        if one and len(one & other) / len(one | other) >= threshold
+    }
+    assert similar <= set(found)
+    assert all(set(sets[a]) & set(sets[b]) for a, b in found)
+
+
 def test_private_shingles_are_counted_within_clusters_and_across_partitions(spark):
     rows = [(1, 1, "a b c a b"), (1, 2, "b c d"), (1, 3, "c d"), (-2, 4, "a b c"), (-2, 5, None)]
     members = spark.createDataFrame(rows, "cluster long, doc_id long, text string")
