@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame, save: Saver = save_table) -> DataFram
     Every node points only to lower neighbours, so the many members of a large component are never
     gathered under its root. In each round a node and its lower neighbours are attached to the
     parent of the lowest of them, which about halves every path; that lookup is salted, as most
-    nodes may have one parent. Rounds are stored, so that a lost executor costs one of them at most.
+    nodes may have one parent. Rounds are stored, so a lost executor costs one of them at most.
     """
     ends = edges.toDF("one", "other").where("one != other")
     links = ends.select(

@@ -49,3 +49,38 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+BASE_QUALITY_COUNTS = rf"""
+WITH split AS ({_WORDS}),
+numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 5 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM numbered
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+),
+marked AS (
+    SELECT *, count(passage) OVER (PARTITION BY doc_id, passage) > 1 AS recurs FROM windows
+),
+covered AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS repeated
+    FROM marked
+),
+by_words AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
+           count(*) FILTER (repeated) AS n_repeat_words
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id
+),
+by_lines AS (
+    SELECT doc_id, length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+           [line FOR line IN string_split(text, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM split
+)
+SELECT doc_id, n_words, word_chars, n_symbols,
+       len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+       n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM by_words JOIN by_lines USING (doc_id)
+"""

@@ -27,6 +27,15 @@ def test_a_report_equals_its_sql(spark, supplied, report, statement):
     assert sorted(report(spark, f"{supplied}/sf0.001").collect()) == sorted(expected)
 
 
+def test_the_base_counts_of_the_quality_report_equal_their_sql(spark, supplied):
+    database = duckdb.connect()
+    database.read_parquet(f"{supplied}/sf0.01/documents.parquet").create_view("documents")
+    expected = database.sql(queries_sql.BASE_QUALITY_COUNTS)
+    verdicts = queries.quality_verdicts(spark, f"{supplied}/sf0.01")
+    assert sorted(verdicts.select(expected.columns).collect()) == sorted(expected.fetchall())
+    assert verdicts.where("base_failed AND kept").isEmpty()
+
+
 def test_each_stage_removes_its_own_kind_of_waste_and_nothing_else(spark, tmp_path):
     item = prose(500, 25)
     clean = [(n, f"{prose(n, 80 + n)}\nAll rights reserved") for n in range(40)]
