@@ -6,7 +6,7 @@ import math
 import threading
 import warnings
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -23,7 +23,7 @@ MIN_PARTITIONS = 2
 
 
 class ConvergenceWarning(UserWarning):
-    """A fit used up its iterations, so its model is not the optimum that was asked for."""
+    """A fit ended early, so its model may not be the optimum that was asked for."""
 
 
 class Model(Protocol):
@@ -107,15 +107,31 @@ class TrainingSet:
 
 
 def fit_until_converged(estimator: Estimator, rows: DataFrame) -> Transformer:
-    """Fit an iterative Spark ML estimator, with a warning if it runs out of iterations."""
+    """Fit an iterative Spark ML estimator, with a warning if it ends before it has settled."""
     model = estimator.fit(rows)
     summary = model.summary() if callable(model.summary) else model.summary
     if summary.totalIterations >= estimator.getMaxIter():
         message = f"{type(estimator).__name__} stopped after {estimator.getMaxIter()} iterations"
         warnings.warn(message, ConvergenceWarning)
+    elif has_stalled(summary.objectiveHistory, estimator.getTol()):
+        message = f"{type(estimator).__name__} found no step while its objective was still falling"
+        warnings.warn(message, ConvergenceWarning)
     return model
 
 
+def has_stalled(objectives: Sequence[float], tolerance: float) -> bool:
+    """Whether a solver gave up although its last step gained more than the relative ``tolerance``.
+
+    Spark ML reports a failed line search only by repeating the objective before it. That is
+    harmless once the gains have shrunk to rounding errors.
+    """
+    if len(objectives) < 3 or len(set(objectives[-3:])) > 1:
+        return False
+    last = objectives[-1]
+    before = next((value for value in reversed(objectives) if value != last), math.inf)
+    return before - last > tolerance * abs(objectives[0])
+
+
 def families(fits: Iterable[Fit]) -> list[list[Fit]]:
     """The distinct fits, grouped by the work that they share."""
     grouped: dict[Hashable, list[Fit]] = defaultdict(list)

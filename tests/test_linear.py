@@ -103,6 +103,20 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch, learner,
         fit_model(training_set_of(spark, X, Y, sparse), learner)
 
 
+@pytest.mark.parametrize(
+    ("objectives", "stalled"),
+    [
+        ([0.7, 0.5, 0.4, 0.4, 0.4], True),
+        ([0.7, 0.7, 0.7], True),
+        ([0.7, 0.4 + 1e-13, 0.4, 0.4, 0.4], False),
+        ([0.7, 0.5, 0.5, 0.4], False),
+        ([0.0], False),
+    ],
+)
+def test_a_failed_line_search_counts_only_while_the_objective_falls(objectives, stalled):
+    assert training.has_stalled(objectives, 1e-9) == stalled
+
+
 def test_no_rows_and_unknown_settings_are_refused(spark):
     with pytest.raises(ValueError, match="no training rows"):
         TrainingSet(feature_frame(spark, X[:0], Y[:0], sparse=False))
