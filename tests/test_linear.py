@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from reelmood.learning import least_squares, linear, training
 from reelmood.learning.bayes import NaiveBayes
 from reelmood.learning.least_squares import LeastSquares, Svm
 from reelmood.learning.linear import HingeSvm, Logistic
 from reelmood.learning.training import ConvergenceWarning, Fit, TrainingSet, fit_model, fit_models
+from reelmood.runtime import stage
 from tests.support import feature_frame, random_problem, sigmoid, training_set_of, with_ones
 
 X, Y = random_problem()
@@ -117,6 +120,13 @@ def test_a_failed_line_search_counts_only_while_the_objective_falls(objectives,
     assert training.has_stalled(objectives, 1e-9) == stalled
 
 
+def test_a_fit_whose_line_search_fails_says_so(spark):
+    examples = [(Vectors.dense(n % 5, n % 3), float(n % 7 < 3)) for n in range(30)]
+    rows = stage(spark.createDataFrame(examples, ["features", "label"]).coalesce(1))
+    with pytest.warns(ConvergenceWarning, match="found no step"):
+        training.fit_until_converged(LogisticRegression(regParam=1e30, tol=0.0), rows)
+
+
 def test_no_rows_and_unknown_settings_are_refused(spark):
     with pytest.raises(ValueError, match="no training rows"):
         TrainingSet(feature_frame(spark, X[:0], Y[:0], sparse=False))
