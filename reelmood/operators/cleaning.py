@@ -78,6 +78,10 @@ class Profile:
         *rewriting, split = TOKENISERS[self.tokeniser]
         return *rewriting, *([fold_compatible] if self.fold_accents else []), split
 
+    def split(self, text: Column) -> Column:
+        """The first tokens of a text: before base forms are found and words are dropped."""
+        return _applied(self.text_steps(), text)
+
     def with_stop_words(self) -> Profile:
         """The same cleaning, except that no stop word is dropped."""
         return replace(self, stop_list=None, keep=(), final_stop_list=None)

@@ -9,7 +9,7 @@ from reelmood.functions import text as T
 from reelmood.functions.accents import fold_compatible
 from reelmood.functions.arrays import explode_rows
 from reelmood.operators import sentences as S
-from reelmood.operators.cleaning import LETTERS, PHRASE, TOKENISERS, Cleaner
+from reelmood.operators.cleaning import LETTERS, PHRASE, Cleaner
 from reelmood.operators.terms import count_occurrences, count_terms, frequent_terms
 from reelmood.operators.versions import number_copies
 from reelmood.operators.word_forms import lemma_table, stem_tokens
@@ -30,8 +30,7 @@ CONTEXT_WINDOW = 10
 def corpus_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, ids, labels, sentences and words of each review set, to check the input of a run."""
     words_per_sentence = F.transform(
-        T.split_sentences(T.or_empty("review")),
-        lambda sentence: F.size(TOKENISERS[LETTERS.tokeniser](sentence)),
+        T.split_sentences(T.or_empty("review")), lambda sentence: F.size(LETTERS.split(sentence))
     )
     reviews = Tables.of(spark, data).reviews(*SPLITS).withColumn("sizes", words_per_sentence)
     counts = reviews.groupBy("split").agg(
