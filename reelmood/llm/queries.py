@@ -1,7 +1,8 @@
 """Each operator applied to a folder of tables, as a report that is small enough to compare.
 
 The folder holds ``documents`` (``doc_id, text``), ``labels`` (``doc_id, quality, toxic``),
-``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``), as ``<name>.parquet``.
+``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``) and ``embeddings``
+(``vec_id, embedding``), as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from reelmood.llm.decontamination import find_contamination
 from reelmood.llm.jaccard_join import jaccard_join
 from reelmood.llm.line_dedup import remove_common_lines
 from reelmood.llm.packing import pack_documents
+from reelmood.llm.pii import find_personal_data, fit_tagger, invented_examples, spans_of_kinds
+from reelmood.llm.pii_patterns import PATTERNS
+from reelmood.llm.prefix_trie import PrefixTrie
 from reelmood.llm.quality_rules import judge_quality, learn_quality_rules
 from reelmood.llm.substring_dedup import remove_repeated_passages
 from reelmood.llm.suffix_dedup import remove_repeated_bytes
 from reelmood.llm.token_counts import length_histogram
 from reelmood.llm.toxicity import fit_toxicity, score_toxicity
+from reelmood.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from reelmood.runtime import fresh_folder
 from reelmood.sources.storage import Location
 
@@ -109,5 +114,46 @@ def describe_pieces(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 32 whitened components, on a grid of 64 steps to the unit."""
+    embeddings = read_table(spark, folder, "embeddings")
+    model = fit_whitening(embeddings, components=32, grid=Grid(scale=64, offset=1_000_000))
+    rows = whiten(embeddings, model)
+    error = identity_error(rows) if model.n else 0.0
+    entries = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes with a checksum of the conversations that end in each; a byte is a token."""
+    names, sizes = ("conv_id", "depth", "parent_conv_id"), ("n_convs", "n_children", "n_leaves")
+    saved = F.col("saved_bytes").alias("saved_tokens")
+    return trie.with_ending_digests().select(*names, *sizes, saved, "ends_sha256")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of the patterns' own."""
+    documents = read_table(spark, folder, "documents")
+    found = find_personal_data(documents, fit_tagger(invented_examples(documents)))
+    counts = {f"n_{kind}": F.size(spans_of_kinds("spans", kind)).cast("long") for kind in PATTERNS}
+    checksum = F.sha2(_as_text(spans_of_kinds("spans", *PATTERNS)), 256).alias("base_sha256")
+    listed = _as_text(F.col("spans")).alias("spans")
+    return found.withColumns(counts).select("doc_id", *counts, checksum, listed)
+
+
+def _as_text(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
+
+
 def _kept_sha256(column: str) -> Column:
     return F.sha2(column, 256).alias("kept_sha256")
