@@ -9,37 +9,22 @@ from __future__ import annotations
 import warnings
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmood.functions.batches import to_rows
 from reelmood.learning.training import ConvergenceWarning
-from reelmood.learning.vectors import VECTOR, sum_over_batches
 
 TOLERANCE = 1e-7
 MAX_CHANGES_PER_FEATURE = 20
 
 
-def lasso(rows: DataFrame, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise half the weighted squared error of ``label`` plus ``penalties`` times the sizes."""
-
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        both = np.column_stack([to_rows(batch["x"]), batch["label"]])
-        return (both.T * batch["weight"].to_numpy()) @ both
-
-    plain = rows.select(vector_to_array(F.col(VECTOR)).alias("x"), "label", "weight")
-    products = sum_over_batches(plain, cross_products).reshape(len(start) + 1, -1)
-    return _by_active_set(products[:-1, :-1], products[:-1, -1], penalties, start.copy())
-
-
-def _by_active_set(
-    gram: np.ndarray, target: np.ndarray, penalties: np.ndarray, point: np.ndarray
+def lasso(
+    gram: np.ndarray, target: np.ndarray, penalties: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Solve for the features in use; drop one whose sign would flip, else add the most wanted."""
+    """The solution of the normal equations, where ``penalties`` times the sizes add to the cost.
+
+    Solves for the features in use; drops one whose sign would flip, else adds the most wanted.
+    """
     gram = gram + np.eye(len(gram)) * TOLERANCE**2 * gram.trace()
-    signs = np.sign(point)
+    point, signs = start.copy(), np.sign(start)
     for _ in range(MAX_CHANGES_PER_FEATURE * len(point)):
         used, goal = signs != 0, np.zeros(len(point))
         goal[used] = np.linalg.solve(gram[np.ix_(used, used)], (target - penalties * signs)[used])

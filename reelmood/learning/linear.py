@@ -1,4 +1,4 @@
-"""Logistic regression and the plain-hinge SVM on Spark ML.
+"""Logistic regression and the plain-hinge SVM.
 
 A model minimises a penalty plus ``c`` times the summed loss. Spark ML minimises the mean loss and
 never penalises its own intercept, so the penalty is rescaled, and a penalised intercept is the
@@ -9,43 +9,50 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml import Estimator
+import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.batches import to_rows
 from reelmood.learning.lasso import lasso
-from reelmood.learning.scoring import log_loss, logistic
+from reelmood.learning.scoring import logistic
 from reelmood.learning.training import ConvergenceWarning, Fit, TrainingSet, fit_until_converged
 from reelmood.learning.vectors import VECTOR, with_dot_product
+from reelmood.runtime import concurrently
 
 SOLVER_TOLERANCE = 1e-9
 HINGE_TOLERANCE = 1e-5
 MAX_ITERATIONS = 20_000
-# Reweighting ends once a step improves the objective by less than this share.
+# Newton's method ends once a step improves the objective by less than this share.
 STEP_TOLERANCE = 1e-8
 MAX_STEPS = 100
 # The second derivative of a row's loss near a solution; only the speed of a fit depends on it.
 TYPICAL_CURVATURE = 0.05
 HUGE = 1e10
+LEAST_CURVATURE = 1e-12
 
 _UNSCALED = {"featuresCol": VECTOR, "weightCol": "weight", "standardization": False}
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """Scores are margins, or class-1 probabilities if ``logistic``."""
+    """Scores are margins, or class-1 probabilities if ``logistic``.
+
+    A logistic regression lists its ``objectives``: at its start, and after every iteration.
+    """
 
     coefficients: np.ndarray
     intercept: float
     logistic: bool
     cut: float
+    objectives: Sequence[float] = ()
 
     @property
     def size(self) -> int:
@@ -74,81 +81,33 @@ class Logistic:
             raise ValueError(f"unknown penalty {self.penalty!r}")
 
     def family(self, without_fold: int | None) -> Hashable:
-        return replace(self, c=1.0), without_fold
+        return replace(self, c=1.0)
 
     @staticmethod
     def fit_all(training: TrainingSet, fits: list[Fit]) -> list[LinearModel]:
-        """Fit the values of ``c`` in ascending order.
+        """Sparse features go to Spark ML, and dense ones to Newton's method.
 
         Dense features are few, and so correlated that a gradient method needs a hundred times the
-        passes of reweighting, which can also start from the solution before it.
+        passes. All folds share each pass, and every ``c`` starts from the solution for the last.
         """
-        first = fits[0]
-        sizes = training.class_sizes(first.without_fold)
-        weights = balanced_weights(sizes).tolist() if first.learner.balanced else [1.0, 1.0]
-        weight = F.lit(weights)[F.col("label").cast("int")].alias("weight")
-        rows = training.vectors(first.without_fold).select(VECTOR, "label", weight)
-        total_weight = float(sizes @ weights)
-        if first.learner.intercept_penalised and not training.is_sparse:
-            # A row of zeros keeps Spark ML from dropping the column of ones as constant. Its margin
-            # is 0 for any coefficients, so it does not move the optimum.
-            rows = training.staged(_with_row(rows, training.size, 0.0, 0.0, total_weight))
-
-        point, models = np.zeros(training.size + 1), {}
-        for learner in sorted((fit.learner for fit in fits), key=lambda learner: learner.c):
-            if training.is_sparse:
-                settings = learner._settings(1 / total_weight)
-                evened = _with_even_scales(training, rows, learner.c, total_weight)
-                point = _solution(LogisticRegression(family="binomial", **settings), evened)
-            else:
-                point = learner._by_reweighting(rows, point)
-            models[learner] = LinearModel(point[:-1], float(point[-1]), logistic=True, cut=0.5)
-        return [models[fit.learner] for fit in fits]
-
-    def _settings(self, scale: float) -> dict:
-        return _UNSCALED | {
-            "regParam": scale / self.c,
-            "elasticNetParam": float(self.penalty == "l1"),
-            "fitIntercept": not self.intercept_penalised,
-            "tol": SOLVER_TOLERANCE,
-            "maxIter": MAX_ITERATIONS,
-        }
-
-    def _by_reweighting(self, rows: DataFrame, start: np.ndarray) -> np.ndarray:
-        """Newton's method, whose steps are weighted regressions. One that overshoots is halved."""
-        margin, label, weight = F.col("margin"), F.col("label"), F.col("weight")
-        miss = label - logistic(margin)
-        # The floors keep the targets finite for rows far from the boundary.
-        bend = F.greatest(logistic(margin) * logistic(-margin), F.abs(miss) / 1e3, F.lit(1e-12))
-        working = {
-            "loss": weight * log_loss(margin, label),
-            "weight": weight * bend,
-            "label": margin + miss / bend,
-        }
-        sums = F.array(*map(F.sum, ("loss", weight, weight * label, weight * label * label)))
-        is_penalised = np.append(np.ones(len(start) - 1), self.intercept_penalised)
-
-        point, trial, least = start, start, math.inf
-        for _ in range(MAX_STEPS):
-            step = with_dot_product(rows, trial, "margin").withColumns(working)
-            loss, total, first, second = step.agg(sums).collect()[0][0]
-            sizes = np.abs(trial) if self.penalty == "l1" else trial**2 / 2
-            objective = self.c * loss + sizes @ is_penalised
-            if abs(least - objective) <= STEP_TOLERANCE * objective:
-                return trial
-            if objective > least:
-                trial = (point + trial) / 2
-                continue
-            point, least = trial, objective
-            if self.penalty == "l1":
-                trial = lasso(step, is_penalised / self.c, point)
-            else:
-                # Spark ML divides an L2 penalty by the deviation of the targets.
-                deviation = math.sqrt(max(second / total - (first / total) ** 2, 0))
-                settings = self._settings(deviation / total)
-                trial = _solution(LinearRegression(solver="normal", **settings), step)
-        warnings.warn(f"{self} has not settled after {MAX_STEPS} steps", ConvergenceWarning)
-        return point
+        if training.is_sparse:
+            return concurrently(training.spark, lambda fit: _by_gradients(training, fit), fits)
+        points, models = {fit.without_fold: np.zeros(training.size + 1) for fit in fits}, {}
+        for c in sorted({fit.learner.c for fit in fits}):
+            paths = [_NewtonPath(f, points[f.without_fold]) for f in fits if f.learner.c == c]
+            _follow(training, paths)
+            for path in paths:
+                points[path.fit.without_fold] = path.point
+                models[path.fit] = _logistic_model(path.point, path.objectives)
+        return [models[fit] for fit in fits]
+
+    def class_weights(self, class_sizes: np.ndarray) -> np.ndarray:
+        return balanced_weights(class_sizes) if self.balanced else np.ones(2)
+
+    def penalty_of(self, point: np.ndarray) -> float:
+        """The penalty of coefficients that are followed by the intercept."""
+        penalised = point if self.intercept_penalised else point[:-1]
+        return float(np.abs(penalised).sum() if self.penalty == "l1" else penalised @ penalised / 2)
 
 
 @dataclass(frozen=True)
@@ -167,7 +126,7 @@ class HingeSvm:
         settings = {"regParam": 1 / (c * n_rows), "tol": HINGE_TOLERANCE, "maxIter": MAX_ITERATIONS}
         rows = training.vectors(fit.without_fold).select(VECTOR, "label", F.lit(1).alias("weight"))
         evened = _with_even_scales(training, rows, c, n_rows)
-        point = _solution(LinearSVC(**_UNSCALED, **settings), evened)
+        point = _point_of(fit_until_converged(LinearSVC(**_UNSCALED, **settings), evened))
         return [LinearModel(point[:-1], float(point[-1]), logistic=False, cut=0.0)]
 
 
@@ -176,6 +135,92 @@ def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:
     return class_sizes.sum() / (2 * np.maximum(class_sizes, 1))
 
 
+def _logistic_model(point: np.ndarray, objectives: Sequence[float]) -> LinearModel:
+    return LinearModel(point[:-1], float(point[-1]), logistic=True, cut=0.5, objectives=objectives)
+
+
+def _by_gradients(training: TrainingSet, fit: Fit) -> LinearModel:
+    learner, sizes = fit.learner, training.class_sizes(fit.without_fold)
+    weights = learner.class_weights(sizes)
+    weight = F.lit(weights.tolist())[F.col("label").cast("int")].alias("weight")
+    rows = training.vectors(fit.without_fold).select(VECTOR, "label", weight)
+    total_weight = float(sizes @ weights)
+    estimator = LogisticRegression(
+        family="binomial",
+        regParam=1 / (learner.c * total_weight),
+        elasticNetParam=float(learner.penalty == "l1"),
+        fitIntercept=not learner.intercept_penalised,
+        tol=SOLVER_TOLERANCE,
+        maxIter=MAX_ITERATIONS,
+        **_UNSCALED,
+    )
+    evened = _with_even_scales(training, rows, learner.c, total_weight)
+    solved = fit_until_converged(estimator, evened)
+    objectives = [learner.c * total_weight * mean for mean in solved.summary.objectiveHistory]
+    return _logistic_model(_point_of(solved), objectives)
+
+
+class _NewtonPath:
+    """A fit on its way: the best ``point`` so far, and the ``trial`` that is to be measured."""
+
+    def __init__(self, fit: Fit, start: np.ndarray) -> None:
+        self.fit, self.point, self.trial = fit, start, start
+        self.objectives: list[float] = []
+        self.is_settled = False
+
+    def advance(self, loss: float, pull: np.ndarray, curvature: np.ndarray) -> None:
+        """Take the trial and plan the next step from its figures, or halve a step that overshot."""
+        learner, least = self.fit.learner, min(self.objectives, default=math.inf)
+        objective = learner.c * loss + learner.penalty_of(self.trial)
+        self.is_settled = abs(least - objective) <= STEP_TOLERANCE * objective
+        if objective > least and not self.is_settled:
+            self.trial = (self.point + self.trial) / 2
+            return
+        point = self.point = self.trial
+        self.objectives.append(min(objective, least))
+        if self.is_settled:
+            return
+        penalties = np.append(np.ones(len(point) - 1), learner.intercept_penalised) / learner.c
+        target = curvature @ point + pull
+        if learner.penalty == "l1":
+            self.trial = lasso(curvature, target, penalties, point)
+        else:
+            self.trial = np.linalg.solve(curvature + np.diag(penalties), target)
+
+
+def _follow(training: TrainingSet, paths: list[_NewtonPath]) -> None:
+    """Advance the paths until all are settled, with one pass over the rows for each step."""
+    for _ in range(MAX_STEPS):
+        for path, sums in zip(paths, _newton_sums(training, paths)):
+            path.advance(float(sums[0, 0]), sums[1], sums[2:])
+        if not (paths := [path for path in paths if not path.is_settled]):
+            return
+    warnings.warn(f"{paths[0].fit} has not settled after {MAX_STEPS} steps", ConvergenceWarning)
+
+
+def _newton_sums(training: TrainingSet, paths: list[_NewtonPath]) -> np.ndarray:
+    """For each trial: a row of its loss, one of its negative gradient, and then its curvature."""
+    folds, trials = [path.fit.without_fold for path in paths], [path.trial for path in paths]
+    weights = [paths[0].fit.learner.class_weights(training.class_sizes(fold)) for fold in folds]
+
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
+        x, label = to_rows(batch["x"]), batch["label"].to_numpy()
+
+        def at(trial: np.ndarray, left_out: int | None, class_weights: np.ndarray) -> np.ndarray:
+            weight = (batch["fold"].to_numpy() != left_out) * class_weights[label.astype(int)]
+            margin = x @ trial
+            loss = weight @ np.logaddexp(0, (1 - 2 * label) * margin)
+            chance = (1 + np.tanh(margin / 2)) / 2
+            bent = x.T * np.sqrt(weight * np.maximum(chance * (1 - chance), LEAST_CURVATURE))
+            pull = (weight * (label - chance)) @ x
+            return np.vstack([np.full(len(trial), loss), pull, bent @ bent.T])
+
+        return np.array(list(map(at, trials, folds, weights)))
+
+    rows = training.vectors().select("fold", "label", vector_to_array(F.col(VECTOR)).alias("x"))
+    return training.sum_over(rows, sums_of).reshape(len(paths), -1, training.size + 1)
+
+
 def _with_even_scales(
     training: TrainingSet, rows: DataFrame, c: float, total_weight: float
 ) -> DataFrame:
@@ -188,19 +233,14 @@ def _with_even_scales(
     """
     added_variance = 1 / (TYPICAL_CURVATURE * c * total_weight)
     value = HUGE * math.sqrt(added_variance)
-    return training.staged(_with_row(rows, training.size, value, HUGE, total_weight / HUGE**2))
-
-
-def _with_row(rows: DataFrame, size: int, value: float, last: float, weight: float) -> DataFrame:
-    """Add a row of class 0 that has ``value`` for every feature, and ``last`` in place of the 1."""
-    vector = array_to_vector(F.array_append(F.array_repeat(F.lit(value), size), last))
+    vector = array_to_vector(F.array_append(F.array_repeat(F.lit(value), training.size), HUGE))
     one_row = rows.sparkSession.range(0, 1, numPartitions=1)
-    return rows.union(one_row.select(vector, F.lit(0.0), F.lit(weight)))
+    extra = one_row.select(vector, F.lit(0.0), F.lit(total_weight / HUGE**2))
+    return training.staged(rows.union(extra))
 
 
-def _solution(estimator: Estimator, rows: DataFrame) -> np.ndarray:
+def _point_of(solved: Transformer) -> np.ndarray:
     """The fitted coefficients, of which the last includes any intercept of Spark ML's own."""
-    model = fit_until_converged(estimator, rows)
-    point = model.coefficients.toArray().copy()
-    point[-1] += model.intercept
+    point = solved.coefficients.toArray().copy()
+    point[-1] += solved.intercept
     return point

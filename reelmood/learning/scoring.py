@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.learning.training import Model
-from reelmood.learning.vectors import VECTOR, select_vectors
+from reelmood.learning.vectors import VECTOR, with_vector
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,8 +39,10 @@ def score_rows(
     A model reads the column ``features`` unless ``inputs`` names another for it.
     """
     sources = {name: (inputs or {}).get(name, "features") for name in models}
-    vectors = {f"_{column}_vector": (column, models[name].size) for name, column in sources.items()}
-    frame = select_vectors(frame, keep, vectors)
+    sizes = {column: models[name].size for name, column in sources.items()}
+    for column, size in sizes.items():
+        frame = with_vector(frame, column, size, f"_{column}_vector")
+    frame = frame.select(*keep, *(f"_{column}_vector" for column in sizes))
     for name, model in models.items():
         frame = model.score(frame.withColumn(VECTOR, F.col(f"_{sources[name]}_vector")), name)
     return frame.select(*keep, *models)

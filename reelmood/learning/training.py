@@ -6,16 +6,18 @@ import math
 import threading
 import warnings
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.learning.vectors import VECTOR, is_sparse, select_vectors
+from reelmood.functions.vectors import as_vector, vector_size
+from reelmood.learning.vectors import VECTOR, sum_over_batches, with_vector
 from reelmood.runtime import concurrently, stage
 
 ENTRIES_PER_PARTITION = 500_000
@@ -58,18 +60,22 @@ class TrainingSet:
     """Staged rows of ``id``, a 0/1 ``sentiment``, ``features`` and optionally a ``fold``."""
 
     def __init__(self, frame: DataFrame, size: int | None = None) -> None:
-        """``size`` is the number of features; dense ones show it themselves."""
+        """``size`` is needed for features that are ``struct<indices, values>``."""
         fold = F.col("fold") if "fold" in frame.columns else F.lit(0)
+        features = as_vector(frame, "features", size).alias("features")
         self.spark = frame.sparkSession
-        self.rows = stage(frame.select("id", "sentiment", fold.alias("fold"), "features"))
-        self.is_sparse = is_sparse(self.rows, "features")
-        entries = F.size("features.values" if self.is_sparse else "features")
-        census = self.rows.groupBy("fold", "sentiment").agg(F.count("*"), F.sum(entries)).collect()
-        if not census:
+        self.rows = stage(frame.select("id", "sentiment", fold.alias("fold"), features))
+        counted = self.rows.groupBy("fold", "sentiment").agg(
+            F.count("*").alias("rows"),
+            F.sum(F.size(F.unwrap_udt("features")["values"])).alias("entries"),
+            F.max(vector_size("features")).alias("size"),
+        )
+        if not (census := counted.collect()):
             raise ValueError("there are no training rows")
-        self._counts = Counter({(fold, label): rows for fold, label, rows, _ in census})
-        n_entries = sum(entries for *_, entries in census)
-        self.size = size if self.is_sparse else n_entries // self._counts.total()
+        self._counts = Counter({(group.fold, group.sentiment): group.rows for group in census})
+        n_entries = sum(group.entries for group in census)
+        self.size = max(group.size for group in census)
+        self.is_sparse = n_entries < len(self) * self.size
         self._partitions = max(MIN_PARTITIONS, math.ceil(n_entries / ENTRIES_PER_PARTITION))
         self.folds = sorted({fold for fold, _ in self._counts})
         self._vectors: DataFrame | None = None
@@ -95,16 +101,26 @@ class TrainingSet:
         with self._staging:
             if self._vectors is None:
                 label = F.col("sentiment").cast("double").alias("label")
-                vector = {VECTOR: ("features", self.size)}
-                rows = select_vectors(self.rows, ["id", "fold", label], vector)
-                dealt = rows.repartition(self._partitions, "id")
-                self._vectors = stage(dealt.sortWithinPartitions("id"))
+                rows = with_vector(self.rows, "features", self.size)
+                rows = rows.select("id", "fold", label, VECTOR)
+                self._vectors = dealt_by_id(rows, self._partitions)
         return self._vectors.where(~F.col("fold").eqNullSafe(without_fold))
 
     def staged(self, derived: DataFrame) -> DataFrame:
         """Stage rows made from :meth:`vectors`; Spark ML would ship their plan with every pass."""
         return stage(derived.coalesce(self._partitions))
 
+    def sum_over(
+        self, derived: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
+    ) -> np.ndarray:
+        """The flat sum of what ``measure`` gives for batches of rows made from :meth:`vectors`."""
+        return sum_over_batches(derived, measure, self._partitions)
+
+
+def dealt_by_id(rows: DataFrame, partitions: int) -> DataFrame:
+    """Stage rows in so many partitions, in an order that only their ids decide."""
+    return stage(rows.repartition(partitions, "id").sortWithinPartitions("id"))
+
 
 def fit_until_converged(estimator: Estimator, rows: DataFrame) -> Transformer:
     """Fit an iterative Spark ML estimator, with a warning if it ends before it has settled."""

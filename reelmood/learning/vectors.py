@@ -1,85 +1,68 @@
-"""Feature columns as the vectors that Spark ML works on.
+"""Feature columns as the vectors that learners work on, and sums over them.
 
 Every vector ends with a 1, whose coefficient is a linear model's intercept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from reelmood.functions.arrays import total
-from reelmood.operators.tfidf import append_dense
+from reelmood.functions.vectors import as_vector, assemble
 from reelmood.runtime import ship_library
 
 VECTOR = "_vector"
 SUMS_PER_KEY = 4_096
+# The sums of so few partitions are added on the driver, which saves a shuffle.
+FEW_PARTITIONS = 8
 
 
-def is_sparse(frame: DataFrame, column: str) -> bool:
-    return isinstance(frame.schema[column].dataType, StructType)
-
-
-def select_vectors(
-    frame: DataFrame, keep: Sequence[str | Column], vectors: Mapping[str, tuple[str, int]]
-) -> DataFrame:
-    """The ``keep`` columns, and a vector for each named feature column and number of features."""
-
-    def converted(column: str, size: int) -> Column:
-        if not is_sparse(frame, column):
-            return array_to_vector(F.array_append(column, 1.0))
-        entries = append_dense(F.col(column), size, F.array(F.lit(1.0)))
-        parts = F.lit(0).cast("byte"), F.lit(size + 1), entries["indices"], entries["values"]
-        return F.struct(*(part.alias(name) for part, name in zip(parts, VectorUDT.sqlType().names)))
-
-    columns = [converted(*source).alias(name) for name, source in vectors.items()]
-    rows = frame.select(*keep, *columns)
-    if not any(is_sparse(frame, column) for column, _ in vectors.values()):
-        return rows
-    # No Spark function builds a sparse vector, but Arrow carries one as a plain struct.
-    fields = [StructField(f.name, VectorUDT()) if f.name in vectors else f for f in rows.schema]
-    return rows.mapInArrow(lambda batches: batches, StructType(fields))
-
-
-def stored_entries(vector: str = VECTOR) -> Column:
-    """``struct<indices, values>`` of a vector; those of a dense one are all its positions."""
-    parts = F.unwrap_udt(F.col(vector))
-    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-    return F.struct(indices.alias("indices"), parts["values"].alias("values"))
+def with_vector(frame: DataFrame, features: str, size: int, output: str = VECTOR) -> DataFrame:
+    """Add the ``size`` values of the column ``features``, followed by a 1."""
+    return assemble(frame, output, (as_vector(frame, features, size), size), (F.lit(1.0), 1))
 
 
 def entries_of(stored: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of every entry in a batch of :func:`stored_entries`."""
+    """The row, feature and value of every entry in a batch of ``stored_entries``."""
     indices, values = stored.flatten()
     rows = np.repeat(np.arange(len(stored)), values.value_lengths().to_numpy())
     return rows, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
 
 
 def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], partitions: int | None = None
 ) -> np.ndarray:
-    """The flat sum of the equally shaped arrays that ``measure`` gives for the batches of rows."""
+    """The flat sum of the equally shaped arrays that ``measure`` gives for the batches of rows.
+
+    ``partitions`` is the number that the rows have, where that is known.
+    """
     ship_library(rows.sparkSession)
 
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = measure(batch).ravel()
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = map(measure, batches)
+        if (first := next(measured, None)) is not None:
+            flat = sum(measured, first).ravel()
             offsets = np.append(np.arange(0, len(flat), SUMS_PER_KEY), len(flat))
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
             yield pa.record_batch({"piece": offsets[:-1], "sums": pieces})
 
-    pieces = rows.mapInArrow(measure_all, "piece long, sums array<double>").groupBy("piece")
-    summed = pieces.agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))))
-    return np.concatenate([sums for _, sums in sorted(summed.collect())])
+    pieces = rows.mapInArrow(sum_partition, "piece long, sums array<double>")
+    if partitions is None or partitions > FEW_PARTITIONS:
+        merged = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+        pieces = pieces.groupBy("piece").agg(merged)
+    sums: dict[int, np.ndarray] = {}
+    for piece, part in zip(*pieces.toArrow().columns):
+        sums[piece.as_py()] = sums.get(piece.as_py(), 0) + part.values.to_numpy()
+    return np.concatenate([sums[piece] for piece in sorted(sums)])
 
 
 def with_dot_product(frame: DataFrame, factors: np.ndarray, output: str) -> DataFrame:

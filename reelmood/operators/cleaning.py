@@ -73,6 +73,18 @@ class Profile:
     min_length: int = 1
     final_stop_list: str | None = None
 
+    @classmethod
+    def of(cls, given: Profile | str | Mapping) -> Profile:
+        """A profile itself, one of ``PROFILES`` by its name, or one from its saved fields."""
+        match given:
+            case str() if given not in PROFILES:
+                raise ValueError(f"unknown cleaning {given!r}; there are: {', '.join(PROFILES)}")
+            case str():
+                return PROFILES[given]
+            case Mapping():
+                return cls(**{**given, "keep": tuple(given["keep"])})
+        return given
+
     def text_steps(self) -> tuple[Step, ...]:
         """The expressions that lead from a review to its first tokens."""
         *rewriting, split = TOKENISERS[self.tokeniser]
@@ -108,6 +120,19 @@ LEMMA = Profile(
 )
 STEM = Profile("apostrophes", stem=True, lemmatise=True, stop_list="basic", keep=NEGATIONS)
 
+PROFILES = {
+    "raw": RAW,
+    "bow": BOW,
+    "letters": LETTERS,
+    "negation": NEGATION,
+    "phrase": PHRASE,
+    "folded": FOLDED,
+    "marks": MARKS,
+    "full": FULL,
+    "lemma": LEMMA,
+    "stem": STEM,
+}
+
 
 class Cleaner:
     """Applies profiles. ``read`` supplies ``stop_words`` and ``noun_lexicon`` when first needed."""

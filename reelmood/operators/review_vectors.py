@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from reelmood.operators.lookup import ROW_KEY, fits_broadcast, join_lookup, with
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.runtime import share
 
-TOKENS_PER_STEP = 256
+TOKENS_PER_STEP = 1_024
 
 
 def vector_length(embedding: DataFrame) -> int:
@@ -94,13 +95,12 @@ def _mean_by_broadcast(frame: DataFrame, embedding: DataFrame, dimensions: int)
 
 
 def _sums_by_row(vectors: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum the vectors of each row's tokens, a cache-sized step of tokens at a time."""
-    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    """Sum the vectors of each row's tokens; those of a long row a step at a time."""
     sums = np.zeros((len(bounds) - 1, vectors.shape[1]))
-    for first in range(0, len(tokens), TOKENS_PER_STEP):
-        step = slice(first, first + TOKENS_PER_STEP)
-        rows, starts = np.unique(owners[step], return_index=True)
-        sums[rows] += np.add.reduceat(vectors[tokens[step]], starts, dtype=np.float64)
+    for total, (first, end) in zip(sums, pairwise(bounds.tolist())):
+        for start in range(first, end, TOKENS_PER_STEP):
+            step = tokens[start : min(start + TOKENS_PER_STEP, end)]
+            total += vectors.take(step, axis=0).sum(axis=0, dtype=np.float64)
     return sums
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.operators.ranking import with_place
+
 SEED = 42
 RANGE_BITS = 15
 VALIDATION_FOLD = 0
@@ -23,6 +25,12 @@ def with_folds(frame: DataFrame, label: str = "sentiment", **folds: int) -> Data
     return ranked.withColumns(columns).drop(RANK)
 
 
+def with_folds_by_id(frame: DataFrame, count: int, label: str = "sentiment") -> DataFrame:
+    """Add a ``fold`` that other tools can reproduce: each class is dealt out in order of id."""
+    placed = with_place(frame, "fold", ["id"], within=[label])
+    return placed.withColumn("fold", (F.col("fold") % count).cast("int"))
+
+
 def with_holdout(frame: DataFrame, one_in: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``role``: 'validation' for one row in ``one_in``, rounded up, and 'fit' for the rest."""
     role = F.when(F.col(RANK) % one_in == 0, "validation").otherwise("fit")

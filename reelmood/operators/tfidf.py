@@ -1,10 +1,7 @@
 """Bag-of-words and TF-IDF features.
 
 Fitting is one aggregation and a top-k. The vocabulary is bounded by its settings, so applying it
-is a projection in the JVM that never shuffles the reviews.
-
-A sparse feature column is ``struct<indices: array<int>, values: array<double>>`` with ascending
-indices; a dense one is ``array<double>``.
+is a projection in the JVM that never shuffles the reviews. Features are Spark ML's sparse vectors.
 """
 
 from __future__ import annotations
@@ -15,13 +12,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions import arrays as A
 from reelmood.functions.text import phrases
+from reelmood.functions.vectors import sparse_vector, stored_entries
 from reelmood.operators.terms import count_terms, smoothed_idf
 
 
@@ -93,39 +92,41 @@ class Vocabulary:
         return self.spark.createDataFrame(pa.table(columns | per_term))
 
     def counts(self, frame: DataFrame, output: str = "features") -> DataFrame:
-        """Replace ``tokens`` by the sparse counts of the vocabulary's terms."""
-        counts = F.unwrap_udt(F.col("_counts"))
-        features = _sparse(counts["indices"], counts["values"])
-        return self._count(frame).withColumn(output, features).drop("_counts")
+        """Replace ``tokens`` by the vector of the counts of the vocabulary's terms."""
+        if not self.terms:
+            return frame.withColumn(output, sparse_vector(0, F.array(), F.array())).drop("tokens")
+        terms = frame.withColumn("tokens", phrases(F.col("tokens"), self.settings.max_ngram))
+        counted = self._counter.transform(terms).withMetadata("_counts", {})
+        return counted.withColumn(output, F.col("_counts")).drop("tokens", "_counts")
 
     def weights(self, frame: DataFrame, output: str = "features") -> DataFrame:
-        """Replace ``tokens`` by sparse TF-IDF weights of unit length."""
-        weighted = self._weigh(self._count(frame), self.idf, "_weights")
-        indices = F.unwrap_udt(F.col("_counts"))["indices"]
-        features = _sparse(indices, A.unit_length(F.col("_weights")))
-        return weighted.withColumn(output, features).drop("_counts", "_weights")
+        """Replace ``tokens`` by the vector of TF-IDF weights, of unit length."""
+        frame = self.counts(frame, output)
+        if self.settings.sublinear:
+            counts = stored_entries(output)
+            damped = F.transform(counts["values"], lambda count: 1 + F.log(count))
+            frame = frame.withColumn(output, sparse_vector(len(self), counts["indices"], damped))
+        frame = _in_place(ElementwiseProduct(scalingVec=Vectors.dense(self.idf)), frame, output)
+        return _in_place(Normalizer(), frame, output)
+
+    def contributions(
+        self, frame: DataFrame, coefficients: np.ndarray, output: str = "features"
+    ) -> DataFrame:
+        """Replace ``tokens`` by ``struct<indices, values>``: each weight times its coefficient."""
+        scaler = ElementwiseProduct(scalingVec=Vectors.dense(coefficients))
+        products = _in_place(scaler, self.weights(frame, output), output)
+        return products.withColumn(output, stored_entries(output))
 
     def weighted_sum(self, frame: DataFrame, coefficients: np.ndarray, output: str) -> DataFrame:
         """Replace ``tokens`` by the dot product of :meth:`weights` with ``coefficients``."""
-        frame = self._weigh(self._count(frame), self.idf, "_weights")
-        frame = self._weigh(frame, self.idf * coefficients, "_products")
-        product = F.try_divide(A.total(F.col("_products")), A.norm(F.col("_weights")))
-        summed = frame.withColumn(output, F.coalesce(product, F.lit(0.0)))
-        return summed.drop("_counts", "_weights", "_products")
-
-    def contributions(self, frame: DataFrame, coefficients: np.ndarray) -> DataFrame:
-        """Replace ``tokens`` by sparse ``features``: each term's share of :meth:`weighted_sum`."""
-        frame = self._weigh(self._count(frame), self.idf, "_weights")
-        frame = self._weigh(frame, self.idf * coefficients, "_products")
-        lengths = F.array_repeat(A.norm(F.col("_weights")), F.size("_products"))
-        shares = F.zip_with("_products", lengths, lambda product, length: product / length)
-        features = _sparse(F.unwrap_udt(F.col("_counts"))["indices"], shares)
-        return frame.withColumn("features", features).drop("_counts", "_weights", "_products")
+        shares = self.contributions(frame, coefficients, output)
+        return shares.withColumn(output, A.total(F.col(output)["values"]))
 
     def by_term(self, frame: DataFrame, value: str, *keep: str) -> DataFrame:
         """Sparse ``features`` in long form: ``keep``, ``term``, ``term_index`` and ``value``."""
+        stored = frame.withColumn("features", stored_entries("features"))
         entries = F.arrays_zip(F.col("features.indices"), F.col("features.values"))
-        cells = A.explode_rows(frame, entries, "entry", *keep).select(
+        cells = A.explode_rows(stored, entries, "entry", *keep).select(
             *keep, F.col("entry.indices").alias("term_index"), F.col("entry.values").alias(value)
         )
         named = cells.join(F.broadcast(self.table()), "term_index")
@@ -139,27 +140,7 @@ class Vocabulary:
         model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return model.setInputCol("tokens").setOutputCol("_counts")
 
-    def _count(self, frame: DataFrame) -> DataFrame:
-        terms = frame.withColumn("tokens", phrases(F.col("tokens"), self.settings.max_ngram))
-        return self._counter.transform(terms).withMetadata("_counts", {}).drop("tokens")
-
-    def _weigh(self, counted: DataFrame, factors: np.ndarray, output: str) -> DataFrame:
-        """Add the array of each counted term's frequency times its factor."""
-        # An empty vocabulary reaches the JVM as the single term "", which matches nothing.
-        scaling = Vectors.dense(factors if len(factors) else [0.0])
-        scaler = ElementwiseProduct(scalingVec=scaling, inputCol="_counts", outputCol=output)
-        values = F.unwrap_udt(F.col(output))["values"]
-        if self.settings.sublinear:
-            counts = F.unwrap_udt(F.col("_counts"))["values"]
-            values = F.zip_with(values, counts, lambda value, n: value / n * (1 + F.log(n)))
-        return scaler.transform(counted).withColumn(output, values)
-
-
-def append_dense(sparse: Column, sparse_size: int, dense: Column) -> Column:
-    """A sparse feature column followed by all positions of a dense one."""
-    positions = F.sequence(F.lit(sparse_size), F.size(dense) + (sparse_size - 1))
-    return _sparse(F.concat(sparse["indices"], positions), F.concat(sparse["values"], dense))
-
 
-def _sparse(indices: Column, values: Column) -> Column:
-    return F.struct(indices.alias("indices"), values.alias("values"))
+def _in_place(transformer: Transformer, frame: DataFrame, column: str) -> DataFrame:
+    added = transformer.setInputCol(column).setOutputCol("_new").transform(frame)
+    return added.withColumn(column, F.col("_new")).drop("_new")

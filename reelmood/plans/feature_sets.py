@@ -8,10 +8,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.vectors import as_vector, assemble
 from reelmood.operators import cleaning as profiles
 from reelmood.operators.cleaning import Cleaner, Profile
-from reelmood.operators.review_vectors import Standardiser, mean_vectors, weigh_embedding
-from reelmood.operators.tfidf import TermSettings, Vocabulary, append_dense
+from reelmood.operators.review_vectors import (
+    Standardiser,
+    mean_vectors,
+    vector_length,
+    weigh_embedding,
+)
+from reelmood.operators.tfidf import TermSettings, Vocabulary
 from reelmood.plans.run import Run
 from reelmood.runtime import stage
 from reelmood.sources.tables import Tables, is_training_row
@@ -138,8 +144,9 @@ class FeatureBuilder:
         """
         dense = standardised(self.add_vectors(self.reviews(), vectors, "vector"), "vector")
         both, vocabulary = self.terms(terms, dense, "tfidf")
-        fused = append_dense(F.col("tfidf"), len(vocabulary), F.col("vector"))
-        return both.withColumn("fused", fused), vocabulary
+        dimensions = vector_length(self.tables.read("word_vectors"))
+        blocks = (F.col("tfidf"), len(vocabulary)), (as_vector(both, "vector"), dimensions)
+        return assemble(both, "fused", *blocks), vocabulary
 
     def _idf_map(self, recipe: TermRecipe) -> Vocabulary:
         if recipe not in self._idf_maps:

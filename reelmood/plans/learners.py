@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelmood.learning.adaboost import AdaBoost
 from reelmood.learning.bayes import NaiveBayes
-from reelmood.learning.boosting import Boosted
-from reelmood.learning.forest import Forest
+from reelmood.learning.ensembles import Stack
+from reelmood.learning.forest import Forest, ForestModel
+from reelmood.learning.gradient_boosting import GradientBoosted
 from reelmood.learning.least_squares import Svm
 from reelmood.learning.linear import Logistic
 from reelmood.learning.scoring import above, score_rows
@@ -30,14 +31,16 @@ PHRASE_SVM = Svm(c=1.0)
 PHRASE_BAYES = NaiveBayes(alpha=0.1)
 PHRASE_ADABOOST = AdaBoost(rounds=200, rate=0.1)
 PHRASE_FOREST = Forest(trees=200, depth=20)
+WORD_COUNT_FOREST = Forest(trees=100)
+VECTOR_BOOSTING = GradientBoosted(trees=200, depth=3, rate=0.1)
 
-# Two ways to keep leaves from fitting noise: a least number of rows, or a penalty on their values.
-LARGE_LEAVES = Boosted(trees=500, depth=5, rate=0.1, min_leaf_rows=20)
-PENALISED_LEAVES = Boosted(trees=500, depth=5, rate=0.1, l2=1.0, min_leaf_hessian=1.0)
+LARGE_LEAVES = GradientBoosted(trees=500, depth=5, rate=0.1, min_leaf_rows=20)
+# In place of an L2 leaf penalty of 1, which would more than halve a leaf of fewer than four rows.
+SMALL_LEAVES = replace(LARGE_LEAVES, min_leaf_rows=4)
 
-_SAMPLED = {"rate": 0.05, "row_share": 0.8, "feature_share": 0.8, "l1": 0.1, "l2": 1.0}
+_SAMPLED = {"rate": 0.05, "row_share": 0.8, "feature_share": 0.8}
 DEEP_SAMPLED = replace(LARGE_LEAVES, depth=8, **_SAMPLED)
-PRUNED_SAMPLED = replace(PENALISED_LEAVES, depth=6, min_gain=0.1, **_SAMPLED)
+PRUNED_SAMPLED = replace(SMALL_LEAVES, depth=6, min_gain=0.1, **_SAMPLED)
 
 LINEAR_BASES: dict[str, Learner] = {
     "logistic_probability": PHRASE_LOGISTIC,
@@ -46,10 +49,19 @@ LINEAR_BASES: dict[str, Learner] = {
 }
 ALL_BASES: dict[str, Learner] = LINEAR_BASES | {
     "boosted_a_probability": LARGE_LEAVES,
-    "boosted_b_probability": PENALISED_LEAVES,
+    "boosted_b_probability": SMALL_LEAVES,
     "forest_probability": PHRASE_FOREST,
     "adaboost_probability": PHRASE_ADABOOST,
 }
+FLAGSHIP = Stack(
+    bases=(
+        ("logistic_probability", PHRASE_LOGISTIC),
+        ("svm_margin", PHRASE_SVM),
+        ("boosted_a_probability", replace(LARGE_LEAVES, trees=300)),
+        ("boosted_b_probability", replace(SMALL_LEAVES, trees=300)),
+    ),
+    final=Logistic(c=100.0),
+)
 
 
 def training_set(
@@ -90,5 +102,11 @@ def predictions(
     return with_facts(scored.withColumn("sentiment", above("probability")), facts or {})
 
 
+def report_forests(run: Run, models: Mapping[str, Model]) -> None:
+    """Report the settings that the forests among the named models were really grown with."""
+    forests = {name: model for name, model in models.items() if isinstance(model, ForestModel)}
+    run.report(forests={name: forest.summary() for name, forest in forests.items()})
+
+
 def with_facts(frame: DataFrame, facts: Mapping[str, Any]) -> DataFrame:
     return frame.select("*", *(F.lit(value).alias(name) for name, value in facts.items()))

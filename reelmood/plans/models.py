@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmood.learning.boosting import boost_until_no_gain
+from reelmood.learning.gradient_boosting import boost_until_no_gain
+from reelmood.learning.history import LossHistory, boosting_history, history_table, logistic_history
 from reelmood.learning.linear import Logistic, balanced_weights
+from reelmood.learning.saving import save_model
 from reelmood.learning.scoring import above, logistic, score_rows
 from reelmood.learning.text_classifier import TextClassifier
 from reelmood.learning.training import Fit, Learner, fit_model, fit_models
@@ -18,6 +20,7 @@ from reelmood.plans import learners
 from reelmood.plans.feature_sets import FeatureBuilder, TermRecipe
 from reelmood.plans.learners import holdout_set, training_set
 from reelmood.plans.run import Run
+from reelmood.runtime import concurrently
 from reelmood.sources.storage import Location
 from reelmood.sources.tables import Data, Tables
 
@@ -141,10 +144,10 @@ def boosting_early_stop(spark: SparkSession, data: Data, output: str | None = No
     model, rounds = boost_until_no_gain(
         training, learners.DEEP_SAMPLED, VALIDATION_FOLD, learners.PATIENCE
     )
-    best = len(model.leaves)
+    best = model.trees.getNumTrees
 
     def write(draft: Location) -> None:
-        (draft / "trees").write_table(model.table(spark))
+        save_model(model, draft / "trees")
         (draft / "terms").write_table(vocabulary.table())
 
     run.versions("model").publish(write)
@@ -154,3 +157,25 @@ def boosting_early_stop(spark: SparkSession, data: Data, output: str | None = No
         "round int, fit_loss double, validation_loss double, validation_accuracy double, "
         "is_best boolean",
     )
+
+
+def training_loss_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """The training loss after every iteration of a logistic regression and of boosted trees.
+
+    The former is fitted on TF-IDF of the raw reviews, the latter on standardised review vectors.
+    """
+    run = Run(spark, "training_loss_history", data, output)
+    builder = FeatureBuilder(run.tables)
+
+    def of_logistic() -> LossHistory:
+        features, _ = builder.training_terms(sets.RAW_TFIDF)
+        return logistic_history(training_set(features), Logistic(c=1.0))
+
+    def of_boosted() -> LossHistory:
+        means = builder.add_vectors(run.tables.training_reviews(), sets.MEAN_VECTORS, "features")
+        features = sets.standardised(means.drop("review"))
+        return boosting_history(training_set(features), learners.VECTOR_BOOSTING)
+
+    fits = {"logistic": of_logistic, "boosted": of_boosted}
+    histories = concurrently(spark, lambda fit: fit(), fits.values())
+    return run.store("history", history_table(spark, dict(zip(fits, histories))))

@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import Broadcast, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmood.sources.storage import Location, unique_name
 
@@ -54,6 +54,18 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, observation: Observation, *metrics: Column) -> DataFrame:
+    """``frame``, which hands the ``metrics`` to the observation when it is first computed.
+
+    A session of Spark 4.1 cannot be serialised once it has had an observation, and fitted models
+    with a summary then fail to score. The frame therefore moves to a copy of its session.
+    """
+    spark = frame.sparkSession
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    moved = datasets.ofRows(spark._jsparkSession.cloneSession(), frame._jdf.logicalPlan())
+    return DataFrame(moved, spark).observe(observation, *metrics)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
     package = Path(__file__).parent

@@ -18,9 +18,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.learning.adaboost import AdaBoost
-from reelmood.learning.boosting import Boosted
 from reelmood.learning.forest import Forest
 from reelmood.learning.gradient_boosting import GradientBoosted
+from reelmood.learning.sampled_boosting import SampledBoosted
 from reelmood.learning.training import Fit, Learner, TrainingSet
 from reelmood.plans import sql_fragments as sql
 
@@ -104,7 +104,7 @@ def shortened_ensembles() -> Iterator[set[Learner]]:
         return staticmethod(fit_fewer)
 
     with pytest.MonkeyPatch.context() as patch:
-        for kind in (Boosted, GradientBoosted, Forest, AdaBoost):
+        for kind in (SampledBoosted, GradientBoosted, Forest, AdaBoost):
             count = "rounds" if kind is AdaBoost else "trees"
             patch.setattr(kind, "fit_all", shortened(kind.fit_all, count))
         yield asked
@@ -128,6 +128,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def share_nearer_than(vectors: pd.Series, word: str, other: str) -> float:
+    """The share of the words whose cosine with ``word`` exceeds that of ``other``."""
+    rows = np.stack(vectors.tolist())
+    cosines = rows @ vectors[word] / np.maximum(np.linalg.norm(rows, axis=1), 1e-30)
+    return (cosines > cosines[vectors.index.get_loc(other)]).mean()
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margins))
 

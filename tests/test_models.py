@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelmood.learning.saving import load_model
 from reelmood.plans import (
     cleaning,
     encoded_jobs,
@@ -184,7 +185,7 @@ def test_early_stopping_keeps_the_model_of_the_best_round(spark, made_up, tmp_pa
     (best,) = rounds.index[rounds["is_best"]]
     assert best == rounds["validation_loss"].idxmin() and len(rounds) == min(best + 20, 500)
     saved = Versions(Location(spark, str(tmp_path / "boosting_early_stop/model"))).latest()
-    assert (saved / "trees").read_table().count() == best
+    assert load_model(saved / "trees").trees.getNumTrees == best
 
 
 def test_learners_are_ranked_on_one_hold_out(spark, made_up, short_ensembles):
