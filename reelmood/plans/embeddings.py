@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import norm, total, unit_length
@@ -13,12 +13,13 @@ from reelmood.operators import neighbours, probes
 from reelmood.operators.approximate_neighbours import approximate_neighbours
 from reelmood.operators.cleaning import Cleaner, Profile
 from reelmood.operators.clustering import cluster_words, count_clusters
+from reelmood.operators.cooccurrence import Factorisation, learn_cooccurrence_vectors
 from reelmood.operators.review_vectors import vector_length
 from reelmood.operators.sentences import sentence_words
 from reelmood.operators.skip_gram import SkipGram, learn_word_vectors
 from reelmood.plans import corpus
 from reelmood.plans.run import Run
-from reelmood.runtime import stage
+from reelmood.runtime import observed, stage
 from reelmood.sources.tables import Data, Tables
 
 NEIGHBOURS = 5
@@ -52,6 +53,9 @@ class EmbeddingRecipe:
         word_tables = Cleaner.tables_for(self.profile.with_stop_words())
         return ["labeled_reviews", "unlabeled_reviews", *word_tables]
 
+    def shared_by(self, workers: int | None) -> EmbeddingRecipe:
+        return replace(self, training=replace(self.training, workers=workers))
+
 
 WORD_EMBEDDING = EmbeddingRecipe(
     profiles.LETTERS,
@@ -63,32 +67,55 @@ STEM_EMBEDDING = EmbeddingRecipe(
     SkipGram(dimensions=500, window=20, min_count=20, sample=0.0001, epochs=15, thinnings=5),
     unit_length=False,
 )
+WORD_FACTORISATION = Factorisation(300, corpus.CONTEXT_WINDOW, corpus.MIN_WORD_COUNT)
+
+
+def staged_sentences(run: Run, profile: Profile) -> DataFrame:
+    """The ``words`` of every sentence. Reviews and sentences are counted on the way."""
+    read, cut = Observation(), Observation()
+    reviews = observed(corpus.embedding_reviews(run.tables), read, F.count("*").alias("reviews"))
+    words = sentence_words(reviews, Cleaner(run.tables.read), profile).select("words")
+    sentences = stage(words.observe(cut, F.count("*").alias("sentences")))
+    run.report(**read.get, **cut.get)
+    return sentences
 
 
 def learn_embedding(run: Run, recipe: EmbeddingRecipe) -> DataFrame:
     """``term, occurrences, vector`` learned from the labelled and unlabelled reviews."""
-    reviews = corpus.embedding_reviews(run.tables)
-    cut = sentence_words(reviews, Cleaner(run.tables.read), recipe.profile)
-    sentences = stage(cut.select("words"))
-    run.report(reviews=reviews.count(), sentences=sentences.count())
-    vectors = learn_word_vectors(sentences, recipe.training)
+    vectors = learn_word_vectors(staged_sentences(run, recipe.profile), recipe.training)
     if recipe.unit_length:
         return vectors.withColumn("vector", unit_length(F.col("vector")).cast("array<float>"))
     return vectors
 
 
-def train_word_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def train_word_vectors(
+    spark: SparkSession, data: Data, output: str | None = None, workers: int | None = None
+) -> DataFrame:
     """Learn and save 300-dimensional unit word vectors, which can stand in for ``word_vectors``."""
     run = Run(spark, "train_word_vectors", data, output)
-    return run.store("embedding", learn_embedding(run, WORD_EMBEDDING))
+    return run.store("embedding", learn_embedding(run, WORD_EMBEDDING.shared_by(workers)))
 
 
 def train_word_vectors_large(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, workers: int | None = None
 ) -> DataFrame:
     """Learn and save a 500-dimensional embedding of stemmed tokens."""
     run = Run(spark, "train_word_vectors_large", data, output)
-    return run.store("embedding", learn_embedding(run, STEM_EMBEDDING))
+    return run.store("embedding", learn_embedding(run, STEM_EMBEDDING.shared_by(workers)))
+
+
+def train_cooccurrence_vectors(
+    spark: SparkSession, data: Data, output: str | None = None, workers: int | None = None
+) -> DataFrame:
+    """Learn and save unit word vectors by factorising co-occurrence, on any number of workers.
+
+    The saved table can stand in for ``word_vectors``. ``n_contexts`` and ``association_sum`` count
+    and add a word's positive associations, which is all that its vector is learned from.
+    """
+    run = Run(spark, "train_cooccurrence_vectors", data, output)
+    sentences = staged_sentences(run, profiles.LETTERS)
+    settings = replace(WORD_FACTORISATION, workers=workers)
+    return run.store("embedding", learn_cooccurrence_vectors(sentences, settings))
 
 
 def store_unit_vectors(

@@ -7,7 +7,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import Word2Vec
 
+from reelmood.__main__ import main
+from reelmood.operators import skip_gram
 from reelmood.operators.clustering import cluster_words
 from reelmood.operators.lookup import BROADCAST_LIMIT_SETTING
 from reelmood.operators.skip_gram import SkipGram, learn_word_vectors
@@ -15,7 +18,7 @@ from reelmood.plans import cleaning_sql, corpus_sql, embeddings
 from reelmood.runtime import stage
 from reelmood.sources.tables import Tables
 from tests.made_up_tables import table_rows
-from tests.support import assert_same_rows, run_sql, setting
+from tests.support import assert_same_rows, run_sql, setting, share_nearer_than
 
 VECTORS = {term: np.float32(vector).astype(float) for term, vector in table_rows()["word_vectors"]}
 
@@ -88,6 +91,21 @@ def test_words_used_alike_get_close_vectors_from_any_layout(spark, partitions):
     assert (closest // 8 == np.arange(32)[:, None] // 8).all()
 
 
+def test_workers_grow_with_the_text_unless_the_caller_sets_them(
+    spark, made_up, tmp_path, monkeypatch
+):
+    def stop(estimator, sentences):
+        raise InterruptedError(estimator.getNumPartitions(), sentences.rdd.getNumPartitions())
+
+    monkeypatch.setattr(Word2Vec, "fit", stop)
+    monkeypatch.setattr(skip_gram, "WORDS_PER_WORKER", 100)
+    command = ["train_word_vectors", made_up, str(tmp_path), "--parquet"]
+    for options, workers in [([], spark.sparkContext.defaultParallelism), (["--workers", "7"], 7)]:
+        with pytest.raises(InterruptedError) as stopped:
+            main(command + options)
+        assert stopped.value.args == (workers, workers)
+
+
 @pytest.mark.parametrize(
     "job", [embeddings.train_word_vectors, embeddings.train_word_vectors_large]
 )
@@ -97,9 +115,8 @@ def test_praise_and_blame_lie_close_to_their_kind(spark, supplied, job, scale):
     learned = job(spark, str(folder)).toPandas().set_index("term")
     vectors = np.stack(learned["vector"].tolist())
     lengths = np.linalg.norm(vectors, axis=1)
-    for word, alike in [("good", "great"), ("bad", "poor")]:
-        cosines = vectors @ learned["vector"][word] / lengths
-        assert (cosines > cosines[learned.index.get_loc(alike)]).mean() < 0.1
+    assert share_nearer_than(learned["vector"], "good", "great") < 0.1
+    assert share_nearer_than(learned["vector"], "bad", "poor") < 0.1
     if job is embeddings.train_word_vectors:
         sentences = run_sql(folder, corpus_sql.SENTENCE_CORPUS)["words"].to_pylist()
         counts = Counter(word for words in sentences for word in words)
