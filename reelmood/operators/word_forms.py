@@ -58,6 +58,24 @@ def lemma_table(noun_lexicon: DataFrame) -> DataFrame:
     return lemmas.where(F.col("word") != F.col("lemma"))
 
 
+def induce_lexicon(counts: DataFrame, min_df: int, min_letters: int) -> DataFrame:
+    """A stand-in for a dictionary: the ``term`` of every row of ``counts`` with enough ``df``.
+
+    If enough texts use a word, it is taken to exist, and so to be the base of its plurals. Short
+    words are left out, because they would make 'i' the base of 'is'. No irregular plural is known.
+    """
+    is_established = (F.col("df") >= min_df) & (F.length("term") >= min_letters)
+    return counts.where(is_established).select(
+        F.col("term").alias("noun"), F.lit(None).cast("string").alias("irregular_plural")
+    )
+
+
+def with_lemmas(words: DataFrame, noun_lexicon: DataFrame, output: str = "lemma") -> DataFrame:
+    """Add the lemma of each different ``word``, which is the word itself if there is no other."""
+    joined = words.join(lemma_table(noun_lexicon).toDF("word", output), "word", "left")
+    return joined.withColumn(output, F.coalesce(output, "word"))
+
+
 def lemmatise_tokens(frame: DataFrame, tokens: str, lemmas: DataFrame) -> DataFrame:
     """Replace the tokens that ``lemmas``, a :func:`lemma_table`, lists."""
     return lookup_tokens(frame, tokens, lemmas, tokens, keep_unlisted=True)

@@ -9,10 +9,13 @@ from reelmood.functions import text as T
 from reelmood.functions.accents import fold_compatible
 from reelmood.functions.arrays import explode_rows
 from reelmood.operators import sentences as S
-from reelmood.operators.cleaning import LETTERS, PHRASE, Cleaner
+from reelmood.operators.abbreviations import cut_sentences, learn_abbreviations
+from reelmood.operators.cleaning import LETTERS, PHRASE, PROFILES, RAW, Cleaner
+from reelmood.operators.coverage import word_coverage
 from reelmood.operators.terms import count_occurrences, count_terms, frequent_terms
 from reelmood.operators.versions import number_copies
-from reelmood.operators.word_forms import lemma_table, stem_tokens
+from reelmood.operators.word_forms import induce_lexicon, stem_tokens, with_lemmas
+from reelmood.operators.word_ids import encode_words, number_words
 from reelmood.plans.run import Run
 from reelmood.runtime import stage
 from reelmood.sources.tables import SPLITS, Data, Tables
@@ -26,6 +29,13 @@ MIN_WORD_COUNT = 40
 THINNING_SAMPLE = 0.001
 CONTEXT_WINDOW = 10
 
+LEXICON_MIN_DF = 5
+LEXICON_MIN_LETTERS = 3
+
+# The cleanings whose tokens are looked up in the supplied embedding.
+EMBEDDED_PROFILES = ("letters", "negation", "marks", "full", "lemma")
+TOP_UNKNOWN = 20
+
 
 def corpus_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, ids, labels, sentences and words of each review set, to check the input of a run."""
@@ -48,8 +58,25 @@ def corpus_profile(spark: SparkSession, data: Data) -> DataFrame:
 def lemma_map(spark: SparkSession, data: Data) -> DataFrame:
     """Every word of the corpus with its dictionary noun and its count."""
     tables = Tables.of(spark, data)
-    words = _word_counts(tables).join(lemma_table(tables.read("noun_lexicon")), "word", "left")
-    return words.select("word", F.coalesce("lemma", "word").alias("lemma"), "occurrences")
+    words = with_lemmas(_word_counts(tables), tables.read("noun_lexicon"))
+    return words.select("word", "lemma", "occurrences")
+
+
+def induce_lemma_map(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Every word's base form by a lexicon induced from the corpus, beside the dictionary's.
+
+    The lexicon is saved, and can stand in for ``noun_lexicon``. ``agreement`` is the share of the
+    words that get the same lemma from both.
+    """
+    run = Run(spark, "induce_lemma_map", data, output)
+    counts = stage(count_terms(_letter_words(run.tables), F.col("tokens")))
+    induced = run.store("noun_lexicon", induce_lexicon(counts, LEXICON_MIN_DF, LEXICON_MIN_LETTERS))
+    words = with_lemmas(counts.select(F.col("term").alias("word"), "df"), induced)
+    both = stage(with_lemmas(words, run.tables.read("noun_lexicon"), "dictionary_lemma"))
+    agrees = (F.col("lemma") == F.col("dictionary_lemma")).cast("double")
+    agreement = both.agg(F.avg(agrees)).first()[0]
+    run.report(agreement=agreement)
+    return both.withColumn("agreement", F.lit(agreement).cast("double"))
 
 
 def stem_map(spark: SparkSession, data: Data) -> DataFrame:
@@ -108,6 +135,49 @@ def sentence_corpus(spark: SparkSession, data: Data) -> DataFrame:
     return S.sentence_words(embedding_reviews(tables), Cleaner(tables.read), LETTERS)
 
 
+def split_sentences_learned(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
+    """The sentences and their words, never cut after an abbreviation that the reviews reveal.
+
+    The abbreviations are saved, so that :func:`cut_sentences` can cut other reviews alike.
+    """
+    run = Run(spark, "split_sentences_learned", data, output)
+    reviews = embedding_reviews(run.tables)
+    sentences = cut_sentences(reviews, run.store("abbreviations", learn_abbreviations(reviews)))
+    return Cleaner(run.tables.read).clean(sentences, LETTERS.with_stop_words(), "sentence", "words")
+
+
+def encode_corpus_vocabulary(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
+    """256 word ids and an attention mask per review, by a vocabulary learned from the corpus.
+
+    The vocabulary holds every word of the labelled and unlabelled reviews. It is saved, so that
+    :func:`encode_words` can encode later reviews alike.
+    """
+    run = Run(spark, "encode_corpus_vocabulary", data, output)
+
+    def words_of(reviews: DataFrame) -> DataFrame:
+        cleaned = Cleaner(run.tables.read).clean(reviews, RAW.with_stop_words())
+        return cleaned.select("split", "id", "tokens")
+
+    vocabulary = run.store("vocabulary", number_words(words_of(embedding_reviews(run.tables))))
+    return encode_words(words_of(run.tables.reviews("labeled", "test")), vocabulary)
+
+
+def embedding_coverage(spark: SparkSession, data: Data) -> DataFrame:
+    """How much of each cleaning's output the embedding lacks, and which words it misses most."""
+    tables, splits = Tables.of(spark, data), ("labeled", "test")
+    profiles = {name: PROFILES[name] for name in EMBEDDED_PROFILES}
+    cleaned = Cleaner(tables.read).clean_each(tables.reviews(*splits), profiles)
+    tokens = cleaned.unpivot("split", list(profiles), "profile", "tokens")
+    wanted = _values(spark, profile=EMBEDDED_PROFILES, split=splits)
+    counted = word_coverage(tokens, tables.read("word_vectors"), wanted.columns, TOP_UNKNOWN)
+    lists = {name: F.coalesce(name, F.array()) for name in ("top_unknown", "top_counts")}
+    return wanted.join(counted, wanted.columns, "left").fillna(0).withColumns(lists)
+
+
 def subsample_frequent_words(
     spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
@@ -140,9 +210,13 @@ def embedding_reviews(tables: Tables) -> DataFrame:
     return tables.reviews("labeled", "unlabeled").drop("sentiment")
 
 
+def _letter_words(tables: Tables) -> DataFrame:
+    return Cleaner(tables.read).clean(tables.reviews(*SPLITS), LETTERS.with_stop_words())
+
+
 def _word_counts(tables: Tables) -> DataFrame:
-    words = Cleaner(tables.read).clean(tables.reviews(*SPLITS), LETTERS.with_stop_words())
-    return count_occurrences(words, F.col("tokens")).withColumnRenamed("term", "word")
+    counts = count_occurrences(_letter_words(tables), F.col("tokens"))
+    return counts.withColumnRenamed("term", "word")
 
 
 def _phrase_tokens(spark: SparkSession, data: Data) -> DataFrame:

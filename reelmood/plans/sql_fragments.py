@@ -71,7 +71,7 @@ def without_stop_words(words: str, list_name: str, keep: str = "") -> str:
            OR word NOT IN (SELECT word FROM stop_words WHERE list_name = '{list_name}')"""
 
 
-def lemmas_of(words: str) -> str:
+def lemmas_of(words: str, lexicon: str = "noun_lexicon") -> str:
     """``word, lemma`` for the distinct words of a word set."""
     return f"""
     WITH distinct_words AS (SELECT DISTINCT word FROM ({words})),
@@ -81,13 +81,13 @@ def lemmas_of(words: str) -> str:
     candidates AS (
         SELECT word, word AS candidate FROM distinct_words
         UNION ALL
-        SELECT word, noun FROM distinct_words JOIN noun_lexicon ON word = irregular_plural
+        SELECT word, noun FROM distinct_words JOIN {lexicon} ON word = irregular_plural
         UNION ALL
         SELECT word, left(word, length(word) - length(plural)) || singular
         FROM distinct_words JOIN endings ON ends_with(word, plural)
-        WHERE NOT EXISTS (SELECT 1 FROM noun_lexicon WHERE irregular_plural = word))
+        WHERE NOT EXISTS (SELECT 1 FROM {lexicon} WHERE irregular_plural = word))
     SELECT word, coalesce(first(noun ORDER BY length(noun) NULLS LAST, noun), word) AS lemma
-    FROM candidates LEFT JOIN noun_lexicon ON candidate = noun GROUP BY word"""
+    FROM candidates LEFT JOIN {lexicon} ON candidate = noun GROUP BY word"""
 
 
 def lemmatised(words: str) -> str:

@@ -21,7 +21,15 @@ def as_if_large(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job", ["clean_lemma", "review_vector_mean", "context_pairs", "probe_odd_one_out"]
+    "job",
+    [
+        "clean_lemma",
+        "review_vector_mean",
+        "context_pairs",
+        "probe_odd_one_out",
+        "encode_corpus_vocabulary",
+        "split_sentences_learned",
+    ],
 )
 def test_word_tables_beyond_the_broadcast_limit_are_joined(spark, made_up, monkeypatch, job):
     monkeypatch.setattr(cleaning, "INLINE_STOP_WORDS", 3)
@@ -58,7 +66,9 @@ def test_copies_are_numbered_in_chunks(spark):
         assert sorted(row["copy"] for row in numbered if row.text == text) == list(range(copies))
 
 
-@pytest.mark.parametrize("job", ["clean_negation", "tfidf_phrase_weights", "bayes_scores"])
+@pytest.mark.parametrize(
+    "job", ["clean_negation", "tfidf_phrase_weights", "bayes_scores", "svm_margins"]
+)
 def test_reviews_pass_through_the_jvm_once_without_a_shuffle(spark, made_up, as_if_large, job):
     plan = physical_plan(JOBS[job].function(spark, made_up))
     assert "Python" not in plan and "Arrow" not in plan
