@@ -1,4 +1,4 @@
-"""The command line: run a job, write one submission file, or rank jobs."""
+"""The command line: run a job, write one submission file, rank jobs, or save and apply models."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from reelmood.catalog import JOBS
 from reelmood.launcher import run_job_from_files, run_job_from_tables
+from reelmood.plans.staged_jobs import SAVED_MODELS, submit_from_saved, train_and_save
 from reelmood.plans.submissions import LEADERBOARD, grade_jobs_and_submit, submit_from_files
 from reelmood.session import build_session
 from reelmood.sources.tables import SCHEMAS, Tables
@@ -20,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     arguments = list(sys.argv[1:] if arguments is None else arguments)
     parser = _parser()
     options = parser.parse_args(["run", *arguments] if JOBS.keys() & arguments[:1] else arguments)
+    if options.action is _run and options.workers and not JOBS[options.job].accepts("workers"):
+        parser.error(f"{options.job} learns no embedding, so it takes no --workers")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmood").setLevel(logging.INFO)
     tables = Tables(build_session(options.master), options.input, dict(options.table))
@@ -31,7 +34,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(tables: Tables, options: argparse.Namespace) -> None:
     launch = run_job_from_tables if options.parquet else run_job_from_files
-    launch(tables.spark, tables, options.output, options.job)
+    given = {"workers": options.workers} if options.workers else {}
+    launch(tables.spark, tables, options.output, options.job, **given)
+
+
+def _train(tables: Tables, options: argparse.Namespace) -> None:
+    print(train_and_save(tables.spark, tables, options.output, options.models).folder.path)
+
+
+def _score(tables: Tables, options: argparse.Namespace) -> None:
+    submit_from_saved(tables.spark, tables, options.output, options.models)
 
 
 def _submit(tables: Tables, options: argparse.Namespace) -> None:
@@ -71,6 +83,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="folder with labeled/, test/, unlabeled/ and the word tables")
     run.add_argument("output", help="folder for results; give it again to resume")
     run.add_argument("--parquet", action="store_true", help="the folder holds reviews as tables")
+    run.add_argument("--workers", type=int, help="how many tasks share an embedding's training")
+
+    for name, action, purpose in [
+        ("train", _train, "fit models on the labelled reviews and save them"),
+        ("score", _score, "write submissions for the test reviews from saved models"),
+    ]:
+        saved = commands.add_parser(name, parents=[common], help=purpose)
+        saved.set_defaults(action=action)
+        saved.add_argument("input", help="folder of the tables")
+        saved.add_argument("output", help="folder for the models and their submissions")
+        saved.add_argument("--models", nargs="+", choices=SAVED_MODELS, default=list(SAVED_MODELS))
 
     submit = commands.add_parser("submit", parents=[common], help="from two files to one CSV file")
     submit.set_defaults(action=_submit)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from reelmood.plans import (
     feed,
     mixed_jobs,
     models,
+    staged_jobs,
     term_jobs,
     vector_jobs,
 )
@@ -47,19 +49,22 @@ class Job:
 
     @property
     def stores_results(self) -> bool:
-        return "output" in inspect.signature(self.function).parameters
+        return self.accepts("output")
 
     @property
     def submits(self) -> bool:
         """Whether it trains on the labelled reviews and writes submissions for the test reviews."""
         return "predict" in self.name.split("_")
 
-    def run(self, tables: Tables, output: str) -> DataFrame:
+    def accepts(self, option: str) -> bool:
+        return option in inspect.signature(self.function).parameters
+
+    def run(self, tables: Tables, output: str, **options: Any) -> DataFrame:
         """Run the job. If it stores nothing itself, its rows go to ``<output>/<name>/result``."""
         if self.stores_results:
-            return self.function(tables.spark, tables, output)
+            return self.function(tables.spark, tables, output, **options)
         run = Run(tables.spark, self.name, tables, output)
-        return run.store("result", self.function(tables.spark, tables))
+        return run.store("result", self.function(tables.spark, tables, **options))
 
 
 _BY_INPUTS = {
@@ -78,6 +83,7 @@ _BY_INPUTS = {
         evaluation.logistic_grid_scores,
         evaluation.compare_cleaning_profiles,
     ],
+    (LABELED, STOPS, VECTORS): [models.training_loss_history],
     (LABELED, TEST): [cleaning.strip_html, cleaning.clean_phrase, cleaning.tokenize_words],
     (LABELED, TEST, "word_pieces"): [
         cleaning.encode_fixed_length,
@@ -104,6 +110,7 @@ _BY_INPUTS = {
         term_jobs.predict_stack_with_bayes,
         term_jobs.predict_stack_final,
         term_jobs.predict_stack_passthrough,
+        staged_jobs.search_model_stages,
     ],
     (LABELED, TEST, STOPS, NOUNS): [
         cleaning.clean_full,
@@ -130,8 +137,10 @@ _BY_INPUTS = {
         mixed_jobs.predict_logistic_and_forest,
         mixed_jobs.predict_four_models,
         mixed_jobs.predict_tuned_blend,
+        staged_jobs.predict_from_saved_models,
     ],
     (LABELED, TEST, STOPS, VECTORS, NOUNS): [
+        corpus.embedding_coverage,
         features.review_vector_lexicon,
         vector_jobs.predict_vector_logistic_lemmas,
         vector_jobs.predict_vector_logistic_lexicon,
@@ -139,9 +148,11 @@ _BY_INPUTS = {
     ],
     (LABELED, UNLABELED): [
         corpus.sentence_corpus,
+        corpus.split_sentences_learned,
         corpus.subsample_frequent_words,
         corpus.context_pairs,
         embeddings.train_word_vectors,
+        embeddings.train_cooccurrence_vectors,
     ],
     (LABELED, UNLABELED, NOUNS): [embeddings.train_word_vectors_large],
     (LABELED, UNLABELED, STOPS): [
@@ -150,8 +161,12 @@ _BY_INPUTS = {
         feed_stream.stream_score_reviews,
         feed_stream.stream_film_daily_sentiment,
     ],
-    (LABELED, TEST, UNLABELED): [corpus.corpus_profile, corpus.stem_map],
-    (LABELED, TEST, UNLABELED, NOUNS): [corpus.lemma_map],
+    (LABELED, TEST, UNLABELED): [
+        corpus.corpus_profile,
+        corpus.stem_map,
+        corpus.encode_corpus_vocabulary,
+    ],
+    (LABELED, TEST, UNLABELED, NOUNS): [corpus.lemma_map, corpus.induce_lemma_map],
     (LABELED, TEST, UNLABELED, STOPS): [
         corpus.ngram_counts,
         corpus.approx_top_phrases,
@@ -174,8 +189,8 @@ _BY_INPUTS = {
     ("documents", "labels", STOPS): [models.logistic_class_weighted],
     ("review_lines", TEST, STOPS): [retraining.stream_retrain_classifier],
     ("review_lines",): [delivery_stream.stream_ingest_review_files],
-    # This job takes text files or a table of lines, and looks for them itself.
-    (): [deliveries.ingest_review_files],
+    # These jobs take text files or a table of lines, and look for them themselves.
+    (): [deliveries.ingest_review_files, deliveries.preview_review_files],
 }
 
 JOBS = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from reelmood.sources.review_files import Deliveries
 from reelmood.sources.tables import SPLITS, Data, Tables
 
 
-def run_job_from_tables(spark: SparkSession, data: Data, output: str, job: str) -> DataFrame:
+def run_job_from_tables(
+    spark: SparkSession, data: Data, output: str, job: str, **options: Any
+) -> DataFrame:
     """Run a job on Parquet tables. An unknown name or a missing table is refused at once."""
     chosen, tables = find_job(job), Tables.of(spark, data)
     require_inputs(name for name in chosen.reads if not tables.location(name).exists())
-    return chosen.run(tables, output)
+    return chosen.run(tables, output, **options)
 
 
 def run_job_from_files(
@@ -26,6 +30,7 @@ def run_job_from_files(
     data: Data,
     output: str | None = None,
     job: str = "predict_tfidf_logistic",
+    **options: Any,
 ) -> DataFrame:
     """Load raw review files and run a job on them, with its results in ``<output>/<job>``.
 
@@ -53,6 +58,6 @@ def run_job_from_files(
 
     tables = tables.replacing(**{name: table_of(split) for name, split in splits.items()})
     finished = Run(spark, job, tables, output).cached(
-        f"result of {job}", chosen.reads, lambda: chosen.run(tables, output)
+        (job, options), chosen.reads, lambda: chosen.run(tables, output, **options)
     )
     return finished.read_table()
