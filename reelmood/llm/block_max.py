@@ -1,23 +1,30 @@
 """Exact nearest neighbours of sparse vectors with a block-max inverted index.
 
-Examples are cut into blocks, and each term knows its greatest weight in each block. That bounds a
-query's similarity to anything in a block, so blocks are read best first until none is left that
-could hold a nearer example (Ding and Suel, SIGIR 2011).
+Nearly all postings that a query meets lie in the few long lists of common terms. The short lists
+are therefore read whole. The long ones are cut into blocks of examples, and know their greatest
+weight in each. That bounds a query's similarity to anything in a block, and a block is read only if
+it could hold a nearer example than those found so far (Ding and Suel, SIGIR 2011).
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from reelmood.functions.batches import offsets_of
-from reelmood.llm.units import cut_points, owners, ranges
-
-BLOCK_EXAMPLES = 64
-QUERY_TERMS_PER_STEP = 4_096
+from reelmood.llm.units import owners, ranges
+
+BLOCK_EXAMPLES = 256
+# A list is long if it holds one example in so many. Its blocks are stored without gaps.
+LONG_LIST_DENSITY = 24
+MAX_LONG_LISTS = 256
+QUERIES_PER_STEP = 96
+LISTS_PER_STEP = 512
 # Similarities are rounded, so that ties do not depend on the order of a sum.
 DECIMALS = 12
+ROUNDING = 10.0**-DECIMALS
 
 
 class SparseRows(NamedTuple):
@@ -45,53 +52,89 @@ class BlockMaxIndex:
     """An index of vectors of positive values. It prunes best if similar ones are adjacent."""
 
     def __init__(self, examples: SparseRows, n_terms: int) -> None:
-        example = owners(examples.offsets)
-        self.n_blocks = -(-(len(examples.offsets) - 1) // BLOCK_EXAMPLES)
-        lists = examples.terms * self.n_blocks + example // BLOCK_EXAMPLES
-        order = np.argsort(lists, kind="stable")
-        self._slots, self._weights = example[order] % BLOCK_EXAMPLES, examples.values[order]
-        self._starts = offsets_of(np.bincount(lists, minlength=n_terms * self.n_blocks))
-        maxima = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(maxima, lists, examples.values)
-        self._maxima = maxima.reshape(n_terms, self.n_blocks)
+        n_examples, example = len(examples.offsets) - 1, owners(examples.offsets).astype(np.int32)
+        self.n_blocks = max(1, -(-n_examples // BLOCK_EXAMPLES))
+        lengths = np.bincount(examples.terms, minlength=n_terms)
+        longest = np.argsort(-lengths, kind="stable")[:MAX_LONG_LISTS]
+        long_terms = longest[lengths[longest] * LONG_LIST_DENSITY >= n_examples]
+        self._long_lists = np.full(n_terms, -1, np.int16)
+        self._long_lists[long_terms] = np.arange(len(long_terms))
+
+        lists = self._long_lists[examples.terms]
+        is_long = lists >= 0
+        block, slot = np.divmod(example[is_long], BLOCK_EXAMPLES)
+        self._blocks = np.zeros((self.n_blocks, len(long_terms), BLOCK_EXAMPLES))
+        self._blocks[block, lists[is_long], slot] = examples.values[is_long]
+        self._maxima = self._blocks.max(axis=2).T
+        self._norms = np.sqrt(np.einsum("bts,bts->bs", self._blocks, self._blocks).max(axis=1))
+
+        lengths[long_terms] = 0
+        by_term = np.argsort(examples.terms[~is_long], kind="stable")
+        postings = example[~is_long][by_term], examples.values[~is_long][by_term]
+        self._short_lists = SparseRows(offsets_of(lengths), *postings)
 
     def search(self, queries: SparseRows, k: int) -> Neighbours:
         """The ``k`` greatest dot products of each query; of equal ones, the earlier example's."""
-        lengths = np.diff(queries.offsets)
-        examples, similarities = np.zeros((len(lengths), k), np.int64), np.zeros((len(lengths), k))
+        n_queries = len(queries.offsets) - 1
+        examples, similarities = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
         blocks_read = 0
-        for first, end in cut_points(queries.offsets, QUERY_TERMS_PER_STEP):
-            if len(rows := first + np.flatnonzero(lengths[first:end])):
-                examples[rows], similarities[rows], read = self._search(queries.take(rows), k)
-                blocks_read += read
-        return Neighbours(examples, similarities, blocks_read)
-
-    def _search(self, queries: SparseRows, k: int) -> Neighbours:
-        ceilings = queries.values[:, None] * self._maxima[queries.terms]
-        bounds = np.add.reduceat(ceilings, queries.offsets[:-1])
-        examples, similarities = np.zeros((len(bounds), k), np.int64), np.zeros((len(bounds), k))
-        live, blocks_read = np.arange(len(bounds)), 0
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[live, blocks[live]]
-            live = live[(bound > 0) & (bound + 10.0**-DECIMALS >= similarities[live, -1])]
-            if not len(live):
-                break
-            in_block = blocks[live, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)
-            numbers = np.hstack([examples[live], in_block])
-            scores = np.hstack([similarities[live], self._score(queries.take(live), blocks[live])])
-            best = np.lexsort((numbers, -scores))[:, :k]
-            examples[live] = np.take_along_axis(numbers, best, 1)
-            similarities[live] = np.take_along_axis(scores, best, 1)
-            blocks_read += len(live)
+        for first in range(0, n_queries, QUERIES_PER_STEP):
+            rows = np.arange(first, min(first + QUERIES_PER_STEP, n_queries))
+            scores, read = self._scores(queries.take(rows), k)
+            query, example = np.divmod(np.flatnonzero(scores >= _floors(scores, k)), len(scores[0]))
+            found = scores[query, example].round(DECIMALS)
+            order = np.lexsort((-found, query))
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            cells, best = (rows[query][place < k], place[place < k]), order[place < k]
+            examples[cells], similarities[cells] = example[best], found[best]
+            blocks_read += read
         return Neighbours(examples, similarities, blocks_read)
 
-    def _score(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Each query's dot products with the examples of its block, from the postings."""
-        query = owners(queries.offsets)
-        lists = queries.terms * self.n_blocks + blocks[query]
-        lengths = self._starts[lists + 1] - self._starts[lists]
-        postings = ranges(self._starts[lists], lengths)
-        cells = np.repeat(query, lengths) * BLOCK_EXAMPLES + self._slots[postings]
-        products = np.repeat(queries.values, lengths) * self._weights[postings]
-        sums = np.bincount(cells, products, len(blocks) * BLOCK_EXAMPLES)
-        return sums.reshape(len(blocks), BLOCK_EXAMPLES).round(DECIMALS)
+    def _scores(self, queries: SparseRows, k: int) -> tuple[np.ndarray, int]:
+        """Products by query and example, which are whole wherever they can be among the best."""
+        scores = self._short_scores(queries)
+        by_block = scores.reshape(len(scores), self.n_blocks, BLOCK_EXAMPLES)
+        # The terms with short lists land in a last column, which is cut off.
+        weights = np.zeros((len(scores), len(self._maxima) + 1))
+        weights[owners(queries.offsets), self._long_lists[queries.terms]] = queries.values
+        weights = weights[:, :-1]
+        by_length = np.outer(np.linalg.norm(weights, axis=1), self._norms)
+        gains = np.minimum(weights @ self._maxima, by_length)
+        ceilings = np.where(gains > 0, by_block.max(axis=2) + gains, 0)
+
+        def read(wanted: np.ndarray) -> int:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                readers = np.flatnonzero(wanted[:, block])
+                by_block[readers, block] += weights[readers] @ self._blocks[block]
+            ceilings[wanted] = 0
+            return int(wanted.sum())
+
+        most_promising = read((ceilings > 0) & (ceilings == ceilings.max(axis=1, keepdims=True)))
+        return scores, most_promising + read(ceilings >= _floors(scores, k))
+
+    def _short_scores(self, queries: SparseRows) -> np.ndarray:
+        offsets, examples, weights = self._short_lists
+        starts, ends = offsets[queries.terms], offsets[queries.terms + 1]
+        is_short = ends > starts
+        lists = list(map(slice, starts[is_short].tolist(), ends[is_short].tolist()))
+        factors, lengths = queries.values[is_short], (ends - starts)[is_short]
+        scores = np.zeros((len(queries.offsets) - 1, self.n_blocks * BLOCK_EXAMPLES))
+        for own, (first, end) in zip(scores, pairwise(offsets_of(is_short)[queries.offsets])):
+            for start in range(first, end, LISTS_PER_STEP):
+                some = slice(start, min(start + LISTS_PER_STEP, end))
+                products = np.concatenate([weights[postings] for postings in lists[some]])
+                products *= factors[some].repeat(lengths[some])
+                holders = [examples[postings] for postings in lists[some]]
+                np.add.at(own, np.concatenate(holders).astype(np.intp), products)
+        return scores
+
+
+def _floors(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each query, a positive score below which no example is among its ``k`` best.
+
+    The best scores of ``k`` different slots of the blocks are those of as many examples.
+    """
+    if k <= BLOCK_EXAMPLES:
+        scores = scores.reshape(len(scores), -1, BLOCK_EXAMPLES).max(axis=1)
+    reached = np.sort(scores, axis=1)[:, -k:][:, :1]
+    return np.maximum(reached - 2 * ROUNDING, ROUNDING)

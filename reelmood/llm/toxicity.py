@@ -1,8 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors. A few insults make a long text toxic, and
-over all words the nearest texts would merely share its topic, so the vectors hold only the words
-that the labels tie to toxicity.
+Texts are compared by the exact cosine of their TF-IDF vectors over every word of the examples. A
+few insults make a long text toxic, and by IDF alone the nearest texts would merely share its topic.
+So a word's IDF is multiplied by a power of one plus its chi-squared statistic against the labels.
 """
 
 from __future__ import annotations
@@ -13,20 +13,17 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import list_offsets, offsets_of
 from reelmood.llm.block_max import BlockMaxIndex, SparseRows
 from reelmood.llm.examples import MAX_EXAMPLES, labelled_examples
 from reelmood.llm.shuffles import save_table
-from reelmood.llm.units import Texts, Words, bounded_slices, owners, sorted_distinct
+from reelmood.llm.units import Texts, Words, bounded_slices, is_run_start, owners, sorted_distinct
 from reelmood.runtime import share, ship_library
 
-# A word is used if its G statistic is beyond chance at p = 0.0001, and it multiplies the odds of
-# toxicity by so much.
-MIN_G_STATISTIC = 15.1
-MIN_ODDS_RATIO = 4.0
+MAX_POSTINGS = 5_000_000
 # Every vote includes a clean example of this weight, so that distant neighbours decide little.
 PRIOR_WEIGHT = 1.0
 CALIBRATION_STEPS = 100
@@ -36,10 +33,13 @@ _SCORED = "score double, evidence array<struct<doc_id long, toxic int, similarit
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Indexed examples, and the logistic curve that turns their vote into a probability."""
+    """Indexed examples, and the logistic curve that turns their vote into a probability.
 
-    terms: pa.Array
-    idf: np.ndarray
+    ``terms`` are the sorted 64-bit hashes of the examples' words, and ``weights`` their factors.
+    """
+
+    terms: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -48,7 +48,7 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def vectors(self, texts: Texts) -> SparseRows:
-        return _unit_tfidf(_count_terms(texts, self.terms), self.idf)
+        return _unit_vectors(_count_terms(texts, self.terms), self.weights)
 
     def vote(self, examples: np.ndarray, similarities: np.ndarray) -> np.ndarray:
         """The toxic share of the neighbours, each weighted by (1 - cosine distance) squared."""
@@ -73,44 +73,41 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
+    emphasis: float = 2.0,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = 2_048,
+    max_postings: int = MAX_POSTINGS,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` documents that ``labels`` (``doc_id, toxic``) covers.
+    """Index a bounded sample of the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    Words are runs of letters and digits, in lower case. The ``max_terms`` most telling ones are
-    used, ties in alphabetical order, and their document frequencies are counted over all
-    ``documents``. Copies of a text with the same label are one example. The scores are calibrated
-    on the vote that each example gets from the others. Without examples every score is one half.
+    Examples are taken whole, in the order of a hash of their ids: at most ``max_examples``, and no
+    more than have ``max_postings`` different words, counted per text. That keeps the model, which
+    is broadcast, below 350 MB. Copies of a text with the same label are one example.
+
+    Words are runs of letters and digits, in lower case. Every word of an example is a term, and its
+    document frequency is counted over all ``documents``. ``emphasis`` is the power of the labels'
+    factor; 0 gives plain TF-IDF. The scores are calibrated on the vote that each example gets from
+    the others. Without examples every score is one half.
     """
     ship_library(documents.sparkSession)
     sample = labelled_examples(documents, labels, "toxic", max_examples)
-    examples = save_table(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
-    terms = _telling_terms(examples, max_terms)
-    idf = _inverse_frequencies(documents, terms)
-
-    @F.arrow_udf("array<struct<term long, count long>>")
-    def count_terms(texts: pa.Array) -> pa.Array:
-        slices = (_count_terms(texts[rows], terms) for rows in bounded_slices(texts))
-        return pa.concat_arrays([_as_lists(counts) for counts in slices])
-
-    table = examples.select("doc_id", "label", count_terms("text").alias("counts")).toArrow()
-    doc_ids, is_toxic, lists = (c.combine_chunks() for c in table.sort_by("doc_id").columns)
-    counts = SparseRows(list_offsets(lists), *(f.to_numpy() for f in lists.flatten().flatten()))
-    vectors = _unit_tfidf(counts, idf)
+    doc_ids, is_toxic, terms, vectors = _counted_examples(sample, max_postings)
+    factors = (1 + _chi_squared(vectors, is_toxic, len(terms))) ** emphasis
+    weights = _inverse_frequencies(documents, terms) * factors
+    vectors = _unit_vectors(vectors, weights)
     order = _by_leading_term(vectors)
     vectors = vectors.take(order)
-    index = BlockMaxIndex(vectors.take(np.flatnonzero(np.diff(vectors.offsets))), len(terms))
-    labelled = doc_ids.to_numpy()[order], is_toxic.to_numpy()[order]
-    return _calibrated(ToxicityModel(terms, idf, index, *labelled, neighbours), vectors)
+    index = BlockMaxIndex(vectors, len(terms))
+    model = ToxicityModel(terms, weights, index, doc_ids[order], is_toxic[order], neighbours)
+    return _calibrated(model, vectors)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and the nearest examples as ``evidence``; no shuffle.
 
-    The score depends on the whole text and on nothing else. A text without a telling word, such as
-    a null or empty one, has no evidence and gets the score of such examples. Equally near examples
-    are taken in a fixed order. Every input row gives one row, and other columns are ignored.
+    The score depends on the whole text, however long, and on nothing else. A text that shares no
+    word with an example, such as a null or empty one, has no evidence and gets the score of a clean
+    vote. Equally near examples are taken in a fixed order. Every input row gives one row, so an
+    empty table gives none, and other columns are ignored.
     """
     shared = share(documents.sparkSession, model)
 
@@ -121,84 +118,106 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", score("text").alias("scored")).select("doc_id", "scored.*")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
-            words = Words.folded(rows["text"])
-            encoded = words.spellings().dictionary_encode()
-            pairs = sorted_distinct(owners(words.bounds) << 32 | encoded.indices.to_numpy())
-            text, term = np.divmod(pairs, 1 << 32)
-            toxic = np.bincount(term, rows["label"].to_numpy()[text]).astype(np.int64)
-            spelling = encoded.dictionary.cast(pa.binary())
-            yield pa.record_batch({"term": spelling, "toxic": toxic, "found": np.bincount(term)})
+def _counted_examples(
+    sample: DataFrame, max_postings: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
+    """The examples' ids and labels, their terms, and how often each has each term."""
 
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    partial = examples.mapInArrow(count_examples, "term binary, toxic long, found long")
-    counts = partial.groupBy("term").sum("toxic", "found").toDF("term", "toxic", "found")
-    toxic, clean = F.col("toxic"), F.col("found") - F.col("toxic")
-    other_toxic, other_clean = n_toxic - toxic, n_examples - n_toxic - clean
-    before = _entropy(F.lit(n_toxic), F.lit(n_examples - n_toxic))
-    g_statistic = 2 * (before - _entropy(toxic, clean) - _entropy(other_toxic, other_clean))
-    raises_odds = toxic * other_clean > MIN_ODDS_RATIO * clean * other_toxic
-    telling = counts.where(raises_odds & (g_statistic >= MIN_G_STATISTIC))
-    best = telling.orderBy(g_statistic.desc(), "term").limit(max_terms).collect()
-    return pa.array([row.term for row in best], pa.large_binary())
+    @F.arrow_udf("array<struct<word long, count int>>")
+    def count_words(texts: pa.Array) -> pa.Array:
+        slices = (_count_words(texts[rows]) for rows in bounded_slices(texts))
+        return pa.concat_arrays([_as_lists(*counted) for counted in slices])
 
+    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    examples = save_table(distinct.select("doc_id", "label", count_words("text").alias("words")))
+    # The window sees only the ids and sizes of the sample.
+    so_far = F.sum(F.size("words")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = examples.select("doc_id", (so_far <= max_postings).alias("fits")).where("fits")
+    table = examples.join(F.broadcast(fitting), "doc_id", "left_semi").orderBy("doc_id").toArrow()
+    doc_ids, labels, lists = (column.combine_chunks() for column in table.columns)
+    words, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    terms = sorted_distinct(words)
+    numbers = np.searchsorted(terms, words).astype(np.int32)
+    counted = SparseRows(list_offsets(lists), numbers, counts)
+    return doc_ids.to_numpy(), labels.to_numpy(), terms, counted
 
-def _entropy(toxic: Column, clean: Column) -> Column:
-    """The information in the labels of so many examples, in nats."""
 
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+def _chi_squared(counts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """How far each term is from being independent of the labels, with Yates' correction.
 
-    return weighted_log(toxic + clean) - weighted_log(toxic) - weighted_log(clean)
+    The correction keeps a word that is found in a single toxic example from counting for much.
+    """
+    n_examples, n_toxic = len(labels), int(labels.sum())
+    found = np.bincount(counts.terms, minlength=n_terms).astype(float)
+    in_toxic = (labels == 1).repeat(np.diff(counts.offsets))
+    toxic = np.bincount(counts.terms[in_toxic], minlength=n_terms)
+    excess = np.maximum(np.abs(n_examples * toxic - n_toxic * found) - n_examples / 2, 0)
+    spread = found * (n_examples - found) * n_toxic * (n_examples - n_toxic)
+    return n_examples * excess**2 / np.maximum(spread, 1)
 
 
-def _inverse_frequencies(documents: DataFrame, terms: pa.Array) -> np.ndarray:
+def _inverse_frequencies(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
+    shared = share(documents.sparkSession, terms)
+
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last term counts all documents.
-        found = np.zeros(len(terms) + 1, np.int64)
+        found = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             found[-1] += len(batch)
             for rows in bounded_slices(batch["text"]):
-                np.add.at(found, _count_terms(batch["text"][rows], terms).terms, 1)
-        yield pa.record_batch({"term": np.arange(len(found)), "found": found})
+                np.add.at(found, _count_terms(batch["text"][rows], shared.value).terms, 1)
+        yield pa.record_batch({"term": np.flatnonzero(found), "found": found[found > 0]})
 
     partial = documents.select("text").mapInArrow(count_documents, "term long, found long")
-    found = np.zeros(len(terms) + 1)
-    for term, count in partial.groupBy("term").sum("found").collect():
-        found[term] = count
+    numbers, counts = partial.groupBy("term").sum("found").toArrow().columns
+    shared.destroy()
+    found = np.bincount(numbers.to_numpy(), counts.to_numpy(), len(terms) + 1)
     return np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
 
-def _count_terms(texts: Texts, terms: pa.Array) -> SparseRows:
+def _count_words(texts: Texts) -> tuple[np.ndarray, SparseRows]:
+    """The hashes of the different words, and how often each text has the word at each place."""
     words = Words.folded(texts)
-    term = pc.index_in(words.spellings(), terms).fill_null(-1).to_numpy()
-    known = np.flatnonzero(term >= 0)
-    text = np.searchsorted(words.bounds, known, "right") - 1
-    pairs, counts = np.unique(text << 32 | term[known], return_counts=True)
+    encoded = pc.dictionary_encode(words.codes().view(np.int64))
+    uses = owners(words.bounds) << 32 | encoded.indices.to_numpy()
+    pairs, counts = np.unique(uses, return_counts=True)
     offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
-    return SparseRows(offsets, pairs % (1 << 32), counts)
+    return encoded.dictionary.to_numpy(), SparseRows(offsets, pairs.astype(np.int32), counts)
+
+
+def _count_terms(texts: Texts, terms: np.ndarray) -> SparseRows:
+    hashes, counts = _count_words(texts)
+    places = np.searchsorted(terms, hashes)
+    is_term = places < len(terms)
+    is_term[is_term] = terms[places[is_term]] == hashes[is_term]
+    kept = is_term[counts.terms]
+    offsets = offsets_of(kept)[counts.offsets]
+    return SparseRows(offsets, places[counts.terms[kept]], counts.values[kept])
 
 
-def _as_lists(counts: SparseRows) -> pa.ListArray:
-    entries = pa.StructArray.from_arrays([counts.terms, counts.values], ["term", "count"])
+def _as_lists(hashes: np.ndarray, counts: SparseRows) -> pa.ListArray:
+    fields = hashes[counts.terms], counts.values.astype(np.int32)
+    entries = pa.StructArray.from_arrays(fields, ["word", "count"])
     return pa.ListArray.from_arrays(pa.array(counts.offsets, pa.int32()), entries)
 
 
-def _unit_tfidf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    weights, row = (1 + np.log(counts.values)) * idf[counts.terms], owners(counts.offsets)
-    return counts._replace(values=weights / np.sqrt(np.bincount(row, weights**2))[row])
+def _unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
+    values, row = (1 + np.log(counts.values)) * weights[counts.terms], owners(counts.offsets)
+    values /= np.sqrt(np.bincount(row, values**2))[row]
+    return counts._replace(values=values)
 
 
 def _by_leading_term(vectors: SparseRows) -> np.ndarray:
-    """An order that puts similar vectors into the same blocks, and empty ones last."""
-    heaviest_first = np.lexsort((-vectors.values, owners(vectors.offsets)))
-    is_filled = np.diff(vectors.offsets) > 0
-    filled = np.flatnonzero(is_filled)
-    leading = heaviest_first[vectors.offsets[filled]]
-    order = np.lexsort((-vectors.values[leading], vectors.terms[leading]))
-    return np.concatenate([filled[order], np.flatnonzero(~is_filled)])
+    """An order that puts vectors into the same blocks if the same term ties them most to others."""
+    n_vectors, row = len(vectors.offsets) - 1, owners(vectors.offsets)
+    ties = vectors.values * np.bincount(vectors.terms, vectors.values)[vectors.terms]
+    strongest = np.zeros(n_vectors)
+    np.maximum.at(strongest, row, ties)
+    leading = np.flatnonzero(ties == strongest[row])
+    leading = leading[is_run_start(row[leading])]
+    terms = np.full(n_vectors, -1)
+    terms[row[leading]] = vectors.terms[leading]
+    return np.lexsort((-strongest, terms))
 
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
