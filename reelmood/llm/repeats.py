@@ -10,6 +10,10 @@ same anchor. The search takes three passes over one shuffle of the texts:
 
 Hashes only route, so the result is exact. Equal passages are merged before they are sent, and an
 anchor with too many different passages is split into one bucket per window.
+
+An anchor that very many blocks hold, like that of a footer, would bring a row from each of them to
+one task. A sample of the blocks reveals these widespread anchors beforehand. They need no count,
+and their passages are merged within groups of blocks before the rest of them meet.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -37,15 +42,21 @@ from reelmood.llm.units import (
     slide,
     sorted_distinct,
 )
-from reelmood.runtime import ship_library
+from reelmood.runtime import share, ship_library
 
 BLOCK_BYTES = 1 << 20
 MAX_BUCKET_PASSAGES = 32_768
 WINDOWS_PER_STEP = 1 << 14
+# An anchor is widespread if its blocks alone would fill this share of a bucket. So many of them are
+# then expected in the sample, and only the most widespread anchors are broadcast.
+WIDESPREAD_SHARE = 0.25
+SAMPLED_BLOCKS = 8
+MAX_WIDESPREAD = 1 << 20
 
 _PASSAGES = pa.schema(
     {
         "bucket": pa.int64(),
+        "salt": pa.int64(),
         "doc_id": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
@@ -103,6 +114,17 @@ class _Runs(NamedTuple):
         return _Runs(self.anchors[run], self.starts[run] + skipped, counts, self.periodic[run])
 
 
+class _Widespread(NamedTuple):
+    """Sorted anchors, each with the estimated number of its different passages as its load."""
+
+    anchors: np.ndarray
+    loads: np.ndarray
+
+    def among(self, anchors: np.ndarray) -> _Widespread:
+        first, end = (np.searchsorted(self.anchors, anchors, side) for side in ("left", "right"))
+        return _Widespread(*(values[first[first < end]] for values in self))
+
+
 @dataclass(frozen=True)
 class RepeatSearch:
     """Removes what ``matcher`` finds among the windows of ``window`` units that may be repeats."""
@@ -121,21 +143,54 @@ class RepeatSearch:
         """``doc_id, n_units, n_removed, spans, kept`` for every document."""
         ship_library(documents.sparkSession)
         blocks = DocumentBlocks(documents, self.block_bytes)
-        texts = blocks.rows.groupBy("block")
+        widespread = share(documents.sparkSession, self._find_widespread(blocks))
+        found = self._matched(self._passages(blocks, widespread))
+        if len(widespread.value.anchors):
+            found = self._matched(found)
+        spans = blocks.with_block(found.select(_SPAN_COLUMNS)).groupBy("block")
         # Lambdas, because Spark would take a method's "self" for the place of the group's key.
+        return blocks.rows.groupBy("block").cogroup(spans).applyInArrow(
+            lambda block, own: self._cut_out(block, own), from_arrow_schema(_RESULT)
+        )
+
+    @property
+    def _many_blocks(self) -> int:
+        return max(2, int(self.max_bucket_passages * WIDESPREAD_SHARE))
+
+    def _find_widespread(self, blocks: DocumentBlocks) -> _Widespread:
+        if blocks.count < self._many_blocks:
+            return _Widespread(*np.zeros((2, 0), np.int64))
+        thinning = max(1, self._many_blocks // SAMPLED_BLOCKS)
+        sample = blocks.rows.where(F.col("block") < blocks.count / thinning).groupBy("block")
+        listed = sample.applyInArrow(
+            lambda block: self._list_passages(block), "anchor long, passage long, is_first boolean"
+        )
+        # A passage that the sample holds once stands for as many others as were thinned out.
+        by_passage = listed.groupBy("anchor", "passage").agg(
+            (F.count_if("is_first") * thinning).alias("blocks"),
+            F.when(F.count("*") == 1, thinning).otherwise(1).alias("load"),
+        )
+        totals = by_passage.groupBy("anchor").sum("load", "blocks").toDF("anchor", "load", "blocks")
+        widest = totals.where(F.col("blocks") >= self._many_blocks).orderBy(F.desc("blocks"))
+        table = widest.limit(MAX_WIDESPREAD).toArrow().sort_by("anchor")
+        return _Widespread(table["anchor"].to_numpy(), table["load"].to_numpy())
+
+    def _passages(self, blocks: DocumentBlocks, widespread: Broadcast[_Widespread]) -> DataFrame:
+        texts = blocks.rows.groupBy("block")
         anchors = texts.applyInArrow(
-            lambda block: self._count_anchors(block), "block long, anchor long, load long"
+            lambda block: self._count_anchors(block, widespread.value),
+            "block long, anchor long, load long",
         )
         totals = anchors.withColumn("load", F.sum("load").over(Window.partitionBy("anchor")))
-        passages = texts.cogroup(totals.where("load > 1").groupBy("block")).applyInArrow(
-            lambda block, repeated: self._send(block, repeated), from_arrow_schema(_PASSAGES)
-        )
-        by_bucket = passages.repartition("bucket").sortWithinPartitions("bucket")
-        spans = by_bucket.mapInArrow(self._match_buckets, "doc_id long, start long, end long")
-        return texts.cogroup(blocks.with_block(spans).groupBy("block")).applyInArrow(
-            lambda block, found: self._cut_out(block, found), from_arrow_schema(_RESULT)
+        return texts.cogroup(totals.where("load > 1").groupBy("block")).applyInArrow(
+            lambda block, repeated: self._send(block, repeated, widespread.value),
+            from_arrow_schema(_PASSAGES),
         )
 
+    def _matched(self, passages: DataFrame) -> DataFrame:
+        by_bucket = passages.repartition("bucket", "salt").sortWithinPartitions("bucket")
+        return by_bucket.mapInArrow(self._match_buckets, from_arrow_schema(_PASSAGES))
+
     def _runs(self, units: Units) -> _Runs:
         gram = -(-self.window // 3)
         codes = units.codes()
@@ -160,7 +215,15 @@ class RepeatSearch:
     def _ends(self, runs: _Runs) -> np.ndarray:
         return runs.starts + runs.counts + self.window - 1
 
-    def _count_anchors(self, block: pa.Table) -> pa.Table:
+    def _list_passages(self, block: pa.Table) -> pa.Table:
+        """The anchor and hash of each different passage; one passage per anchor ``is_first``."""
+        units = self.units_of(block["text"])
+        runs = self._runs(units)
+        hashes = _hashes(units.passages(runs.starts, self._ends(runs)))
+        anchors, hashes = np.unique([runs.anchors, hashes], axis=1)
+        return pa.table({"anchor": anchors, "passage": hashes, "is_first": is_run_start(anchors)})
+
+    def _count_anchors(self, block: pa.Table, widespread: _Widespread) -> pa.Table:
         """An anchor's load is its number of different passages, and at least 2 if it recurs."""
         units = self.units_of(block["text"])
         runs = self._runs(units)
@@ -173,49 +236,57 @@ class RepeatSearch:
         different = np.bincount(group[recurring][firsts], minlength=len(anchors))
         load = np.maximum(different, np.minimum(occurrences, 2))
         number = np.full(len(anchors), block["block"][0].as_py())
-        return pa.table({"block": number, "anchor": anchors, "load": load})
+        counted = pa.table({"block": number, "anchor": anchors, "load": load})
+        return counted.filter(~np.isin(anchors, widespread.among(anchors).anchors))
 
-    def _send(self, block: pa.Table, repeated: pa.Table) -> pa.Table:
+    def _send(self, block: pa.Table, repeated: pa.Table, widespread: _Widespread) -> pa.Table:
         """The block's passages with a repeated anchor; later copies travel as bare spans."""
         units = self.units_of(block["text"])
-        anchors = repeated["anchor"].to_numpy()
-        crowded = anchors[repeated["load"].to_numpy() > self.max_bucket_passages]
         runs = self._runs(units)
+        widespread = widespread.among(runs.anchors)
+        anchors = np.append(repeated["anchor"], widespread.anchors)
+        crowded = anchors[np.append(repeated["load"], widespread.loads) > self.max_bucket_passages]
         runs = runs.take(np.isin(runs.anchors, anchors))
         runs = runs.split(np.where(np.isin(runs.anchors, crowded), 1, self.window))
         passages = units.passages(runs.starts, self._ends(runs))
         buckets, alone = runs.anchors.copy(), np.isin(runs.anchors, crowded)
-        buckets[alone] = [xxhash.xxh3_64_intdigest(w) >> 1 for w in passages.filter(alone).tolist()]
+        buckets[alone] = _hashes(passages.filter(alone))
+        group = 1 + block["block"][0].as_py() // self._many_blocks
+        route = buckets, group * np.isin(runs.anchors, widespread.anchors)
         text = _text_at(units, runs.starts)
         origin = units.bounds[text]
         place = block["doc_id"].take(text), runs.starts - origin, self._ends(runs) - origin
-        table = pa.table([buckets, *place, passages, np.zeros(len(text), bool)], schema=_PASSAGES)
+        table = pa.table([*route, *place, passages, np.zeros(len(text), bool)], schema=_PASSAGES)
         earliest, copies = _merge_equal(table)
-        bare = [copies["doc_id"], *copies.columns, *[pa.nulls(len(copies))] * 2]
-        return pa.concat_tables([earliest, pa.table(bare, schema=_PASSAGES)])
+        return pa.concat_tables([earliest, _bare(copies)])
 
     def _match_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Match bucket after bucket; only the different passages of the open one are held."""
         held = _PASSAGES.empty_table()
         for batch in batches:
             rows = pa.table(batch).cast(_PASSAGES)
-            yield from rows.filter(rows["passage"].is_null()).select(_SPAN_COLUMNS).to_batches()
+            yield from rows.filter(rows["passage"].is_null()).to_batches()
             held, copies = _merge_equal(pa.concat_tables([held, rows.drop_null()]))
-            yield from copies.to_batches()
+            yield from _bare(copies).to_batches()
             is_open = held["bucket"].to_numpy() == rows["bucket"][-1].as_py()
             yield from self._match(held.filter(~is_open))
             held = held.filter(is_open)
         yield from self._match(held)
 
-    def _match(self, rows: pa.Table) -> list[pa.RecordBatch]:
-        if not len(rows):
-            return []
+    def _match(self, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The spans in whole buckets. Salted passages are only a part of theirs, and travel on."""
+        is_whole = rows["salt"].to_numpy() == 0
+        unsalted = rows.set_column(1, "salt", [np.zeros(len(rows), np.int64)])
+        yield from unsalted.filter(~is_whole).to_batches()
+        if not len(rows := rows.filter(is_whole)):
+            return
         units = self.units_of(rows["passage"])
         passages = Bucketed(units, dense_ids(rows["bucket"].to_numpy()), rows["recurs"].to_numpy())
         starts, ends = self.matcher(passages, self.window)
         row = _text_at(units, starts)
         shift = rows["start"].to_numpy()[row] - units.bounds[row]
-        return _merged(rows["doc_id"].to_numpy()[row], starts + shift, ends + shift).to_batches()
+        spans = _merged(rows["doc_id"].to_numpy()[row], starts + shift, ends + shift)
+        yield from _bare(spans).to_batches()
 
     def _cut_out(self, block: pa.Table, found: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
@@ -237,6 +308,16 @@ def _text_at(units: Units, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(units.bounds, positions, "right") - 1
 
 
+def _hashes(passages: pa.Array) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(each) >> 1 for each in passages.tolist()], np.int64)
+
+
+def _bare(spans: pa.Table) -> pa.Table:
+    """Spans that are known to go, as rows without a passage in their document's bucket."""
+    route, nothing = (spans["doc_id"], np.zeros(len(spans), np.int64)), pa.nulls(len(spans))
+    return pa.table([*route, *spans.columns, nothing, nothing], schema=_PASSAGES)
+
+
 def _merge_equal(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The earliest of each set of equal passages, in corpus order, and the spans of the others."""
     rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
