@@ -2,6 +2,8 @@
 
 If an item occurs with at most k edits and is split into k + 1 pieces, one piece occurs unchanged.
 So the exact hits of the pieces name all the places where the edit distance needs to be computed.
+Any cuts will do, so they are put where each piece gets an equal share of the item's rare words; a
+phrase that many items open with is then no piece of its own.
 The items go to the executors in shards; with a single one, the documents are not shuffled.
 """
 
@@ -11,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.batches import offsets_of
 from reelmood.llm.shuffles import ROW_OVERHEAD_BYTES, save_table
-from reelmood.llm.units import Texts, Words, bounded_slices, gram_hashes
+from reelmood.llm.units import (
+    Texts,
+    Words,
+    bounded_slices,
+    cut_points,
+    dense_ids,
+    gram_hashes,
+    owners,
+    ranges,
+    sorted_distinct,
+)
 from reelmood.runtime import share
 
-SHARD_BYTES = 4 << 20
-# Pieces are looked up by so many of their first words.
+SHARD_BYTES = 32 << 20
+# A piece is looked up by its rarest run of so many words.
 SEED_WORDS = 4
 FILTER_BITS = 22
+HITS_PER_STEP = 1 << 16
 
 _MATCHES = "array<struct<item_id long, distance long, end_word long>>"
 _ARROW_MATCHES = pa.list_(
@@ -51,9 +65,10 @@ def find_contamination(
     Returns ``doc_id, contaminated``, the input row as the struct ``document``, and ``matches`` by
     ``item_id``, with the least ``distance`` and the first ``end_word`` (excluded) that reaches it.
 
-    Every input row gives one row, whatever its id, and a null or empty text is clean. Repeated
-    items count once. Items are indexed about ``shard_bytes`` at a time, one pass for each shard;
-    between the passes only the matches are stored.
+    Every input row gives one row, whatever its id, so an empty table gives none. A null or empty
+    text is clean, as is every text if there are no items; a long one is searched whole. Repeated
+    items count once. Items are indexed about ``shard_bytes`` at a time, in four times as many bytes
+    and with one pass for each shard; between the passes only the matches are stored.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("the error rate must lie in [0, 1), and an item needs a word")
@@ -117,36 +132,38 @@ class _Item(NamedTuple):
     budget: int
 
 
-class _Piece(NamedTuple):
-    item: int
-    start: int
-    end: int
+class _Pieces(NamedTuple):
+    """Pieces in the order of their ``seeds``, which start ``leads`` words into them."""
+
+    seeds: np.ndarray
+    leads: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
 class PieceIndex:
-    """The pieces of test items, by the hash of their first words."""
+    """The words of test items, end to end, and their pieces by the width and hash of a seed."""
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
+        items = items.filter(np.diff(Words.folded(items["text"]).bounds) >= min_words)
         words = Words.folded(items["text"])
-        codes = words.codes()
-        seeds = {width: gram_hashes(codes, width) for width in range(1, SEED_WORDS + 1)}
-        self._items: list[_Item] = []
-        self._pieces: dict[int, list[_Piece]] = {}
-        self._seed_widths: set[int] = set()
-        extents = pairwise(words.bounds.tolist())
-        for item_id, (first, end) in zip(items["item_id"].to_pylist(), extents):
-            length = end - first
-            if length < min_words:
-                continue
-            budget = min(math.floor(round(error_rate * length, 9)), length - 1)
-            for start, stop in pairwise(n * length // (budget + 1) for n in range(budget + 2)):
-                width = min(stop - start, SEED_WORDS)
-                self._seed_widths.add(width)
-                piece = _Piece(len(self._items), start, stop)
-                self._pieces.setdefault(int(seeds[width][first + start]), []).append(piece)
-            self._items.append(_Item(item_id, codes[first:end].tolist(), budget))
+        self._item_ids = items["item_id"].combine_chunks()
+        self._codes, self._bounds, n_words = words.codes(), words.bounds, np.diff(words.bounds)
+        self._budgets = np.minimum(np.round(error_rate * n_words, 9).astype(int), n_words - 1)
+
+        rarity = _running_rarity(self._codes, self._bounds)
+        starts = _piece_starts(rarity, self._bounds, self._budgets + 1)
+        lengths = np.diff(starts, append=len(self._codes))
+        widths = np.minimum(lengths, SEED_WORDS)
+        self._pieces: dict[int, _Pieces] = {}
         self._filter = np.zeros(1 << FILTER_BITS, bool)
-        self._filter[_filter_slots(np.fromiter(self._pieces, np.uint64))] = True
+        for width in np.unique(widths).tolist():
+            extents = starts[widths == width], lengths[widths == width]
+            places = _rarest_runs(rarity, *extents, width)
+            seeds = gram_hashes(self._codes, width)[places]
+            parts, order = (seeds, places - extents[0], *extents), np.argsort(seeds)
+            self._pieces[width] = _Pieces(*(part[order] for part in parts))
+            self._filter[_filter_slots(seeds)] = True
 
     def matches(self, texts: Texts) -> list[list[tuple[int | None, int, int]]]:
         """For each text, ``item_id, distance, end_word`` of the items that it holds."""
@@ -154,29 +171,74 @@ class PieceIndex:
         codes, bounds = words.codes(), words.bounds.tolist()
         found = [[] for _ in range(len(texts))]
         for (text, number), origins in self._hits(codes, words.bounds).items():
-            item = self._items[number]
-            distances = []
+            item = self._item(number)
+            own_words, distances = set(item.words), []
             for start, end in _regions(sorted(origins), item, bounds[text], bounds[text + 1]):
-                distance, reach = least_edit_distance(item.words, codes[start:end].tolist())
-                distances.append((distance, start + reach - bounds[text]))
-            if min(distances)[0] <= item.budget:
+                region = codes[start:end].tolist()
+                # All words of the item but the edited ones must be there, in whatever order.
+                if sum(map(own_words.__contains__, region)) >= len(item.words) - item.budget:
+                    distance, reach = least_edit_distance(item.words, region)
+                    distances.append((distance, start + reach - bounds[text]))
+            if distances and min(distances)[0] <= item.budget:
                 found[text].append((item.item_id, *min(distances)))
         return found
 
+    def _item(self, number: int) -> _Item:
+        words = self._codes[self._bounds[number] : self._bounds[number + 1]].tolist()
+        return _Item(self._item_ids[number].as_py(), words, int(self._budgets[number]))
+
     def _hits(self, codes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By text and item, where the item would start according to each exact hit of a piece."""
         origins = defaultdict(set)
-        for width in self._seed_widths:
-            seeds = gram_hashes(codes, width)
-            places = np.flatnonzero(self._filter[_filter_slots(seeds)])
+        for places, starts, lengths in self._seed_hits(codes):
             texts = np.searchsorted(bounds, places, "right") - 1
-            for place, text, seed in zip(places.tolist(), texts.tolist(), seeds[places].tolist()):
-                for item, start, end in self._pieces.get(seed, ()):
-                    here = codes[place : min(place + end - start, bounds[text + 1])]
-                    if here.tolist() == self._items[item].words[start:end]:
-                        origins[text, item].add(place - start)
+            fits = (places >= 0) & (places + lengths <= bounds[texts + 1])
+            texts, places, starts, lengths = np.array([texts, places, starts, lengths])[:, fits]
+            differs = codes[ranges(places, lengths)] != self._codes[ranges(starts, lengths)]
+            is_exact = np.diff(offsets_of(differs)[offsets_of(lengths)]) == 0
+            items = np.searchsorted(self._bounds, starts, "right") - 1
+            hits = np.column_stack([texts, items, places - starts + self._bounds[items]])
+            for text, item, origin in hits[is_exact].tolist():
+                origins[text, item].add(origin)
         return origins
 
+    def _seed_hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In steps: where a piece would start among ``codes``, and its own start and length."""
+        for width, pieces in self._pieces.items():
+            seeds = gram_hashes(codes, width)
+            places = np.flatnonzero(self._filter[_filter_slots(seeds)])
+            firsts = np.searchsorted(pieces.seeds, seeds[places])
+            counts = np.searchsorted(pieces.seeds, seeds[places], "right") - firsts
+            for some in starmap(slice, cut_points(offsets_of(counts), HITS_PER_STEP)):
+                hit = ranges(firsts[some], counts[some])
+                at = places[some].repeat(counts[some]) - pieces.leads[hit]
+                yield at, pieces.starts[hit], pieces.lengths[hit]
+
+
+def _running_rarity(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """From 0, the running sum of the words' inverse frequencies among the items."""
+    words = dense_ids(codes)
+    n_items = np.bincount(sorted_distinct(words << 32 | owners(bounds)) >> 32)
+    return np.append(0, np.cumsum(np.log(len(bounds) / n_items)[words]))
+
+
+def _piece_starts(rarity: np.ndarray, bounds: np.ndarray, n_pieces: np.ndarray) -> np.ndarray:
+    """Cut each item into pieces of about equal rarity, and of at least one word."""
+    item, number = owners(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
+    first, end, n_pieces = bounds[item], bounds[item + 1], n_pieces[item]
+    wanted = rarity[first] + (rarity[end] - rarity[first]) * number / n_pieces
+    nearest = np.where(number, np.searchsorted((rarity[1:] + rarity[:-1]) / 2, wanted), first)
+    return np.maximum.accumulate(np.clip(nearest - number, first, end - n_pieces)) + number
+
+
+def _rarest_runs(
+    rarity: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """Where the rarest run of ``width`` words starts in each piece."""
+    places, offsets = ranges(starts, lengths - width + 1), offsets_of(lengths - width + 1)
+    order = np.lexsort((rarity[places] - rarity[places + width], owners(offsets)))
+    return places[order[offsets[:-1]]]
+
 
 def _regions(origins: list[int], item: _Item, first: int, end: int) -> Iterator[tuple[int, int]]:
     """The stretches of a text that an occurrence near one of the origins can cover."""

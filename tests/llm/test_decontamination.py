@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmood.llm.decontamination import PieceIndex, find_contamination, least_edit_distance
+from reelmood.llm.units import Words
 from tests.llm.corpora import CLASHING, documents, edited, odd_rows, prose
 
 
@@ -40,6 +41,16 @@ def test_the_pieces_miss_no_match_within_the_budget(items, texts, error_rate):
         assert sorted(found) == [m for m in measured if m[1] <= error_rate * len(items[m[0]])]
 
 
+@pytest.mark.parametrize("n_items", [500, 8_000])
+def test_a_stem_that_all_items_share_makes_none_of_them_a_candidate(n_items):
+    items = [f"which of the following is true {prose(n, 9 + n % 9)}" for n in range(n_items)]
+    index = PieceIndex(pa.table({"item_id": range(n_items), "text": items}), 0.2, 5)
+    texts = pa.array(["so which of the following is true of this", f"and {edited(items[7], 1, 3)}"])
+    stem_only = Words.folded(texts[:1])
+    assert not index._hits(stem_only.codes(), stem_only.bounds)
+    assert [[match[:2] for match in found] for found in index.matches(texts)] == [[], [(7, 3)]]
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
 def test_items_are_found_through_case_punctuation_and_edits(spark, shard_bytes):
     first, second = prose(1, 30), prose(2, 20)
