@@ -58,7 +58,7 @@ def jaccard_join(
     Words are the runs between ASCII white space, unchanged. Texts with the same words are always
     linked, and a text shorter than a shingle is linked to no others; a null text has no words. Rows
     without an id are left out; of rows that share one, the longest text stands for it. Other
-    columns are ignored.
+    columns are ignored. A long text is compared by all its shingles. An empty table gives no rows.
     """
     return _classify(documents, forest, part_texts, count_links=True)
 

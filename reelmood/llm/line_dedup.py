@@ -25,7 +25,8 @@ def remove_common_lines(
     input row as the struct ``document``, so that no column of it can clash with these.
 
     A null or empty text is one empty line. Every input row gives one row; rows that share an id,
-    or lack one, count as one document, and so does a line that a document repeats.
+    or lack one, count as one document, and so does a line that a document repeats. A long text is
+    judged in all its lines, and an empty table gives no rows.
     """
     rows = documents.select(
         F.struct("*").alias("document"),

@@ -71,7 +71,7 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one spans several sequences. Equal lengths
     are ordered by id. Rows without an id are left out; of rows that share one, the longest text
-    stands for it. Other columns are ignored.
+    stands for it. Other columns are ignored, and an empty table gives no pieces.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or any(b % a for a, b in pairwise([*tiers, step_tokens])):

@@ -41,7 +41,8 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
     Besides these, the result holds ``doc_id``, the counts and measures of
     :mod:`reelmood.llm.text_statistics`, and the input row as the struct ``document``. Every input
-    row gives one row, whatever its id. A null text is empty, and so fails the base checks.
+    row gives one row, whatever its id. A null text is empty, and so fails the base checks. A long
+    text is measured whole, and an empty table gives no rows.
     """
     judged = _measured(documents).withColumn("rule", rules.first_match())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

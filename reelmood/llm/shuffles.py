@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.runtime import fresh_folder
@@ -20,6 +22,10 @@ Saver = Callable[[DataFrame], DataFrame]
 # An aggregate of one salt's rows, and the function that merges the salts' results.
 Total = tuple[Column, Callable[[str], Column]]
 
+_cleanup_lock = threading.Lock()
+# By session, the setting as each running write found it. The first of these is the caller's own.
+_found_settings: dict[SparkSession, list[str]] = {}
+
 
 def save_table(frame: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet that outlives any executor, and free its shuffle files.
@@ -28,12 +34,8 @@ def save_table(frame: DataFrame, folder: Location | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = (folder or fresh_folder(spark)).path
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _shuffle_cleanup(spark):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -101,6 +103,19 @@ class DocumentBlocks:
         return frame.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the cleanup on. Of writes that overlap, the last to end puts the setting back."""
+    with _cleanup_lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _found_settings[spark].pop())
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))

@@ -26,6 +26,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 35, **layout
 
     A null text has no words, and texts shorter than ``min_words`` lose none. Rows without an id
     are left out; of rows that share one, the longest text stands for it. Other columns are ignored.
+    An empty table gives no rows. A long text is searched whole, and is held by one task.
     ``layout`` overrides the sizes of :class:`RepeatSearch`, which do not affect the result.
     """
     result = RepeatSearch(Words, min_words, long_factors, **layout).apply(documents)

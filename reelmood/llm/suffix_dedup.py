@@ -20,6 +20,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, **layout:
 
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. Rows without an id are
     left out; of rows that share one, the longest text stands for it. Other columns are ignored.
+    An empty table gives no rows. A long text is searched whole, and is held by one task.
     ``layout`` overrides the sizes of :class:`RepeatSearch`, which do not affect the result.
     """
     search = RepeatSearch(Bytes, min_bytes, later_occurrences, **layout)

@@ -45,7 +45,8 @@ def archive_pages(
 
     Null HTML is an empty payload and a null URL is ``about:blank``; white space in a URL is
     percent-encoded. Pages without an id are left out, and rows that repeat an id get a record
-    each. Other columns are ignored, and an empty table gives an empty archive.
+    each. Other columns are ignored, and an empty table gives an empty archive. A page of any length
+    is stored whole, as one value.
     """
     payload = text_or_empty("html").cast("binary").alias("payload")
     pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", payload)

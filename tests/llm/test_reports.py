@@ -1,15 +1,93 @@
-"""Reports equal their SQL, and the pipeline's stages each take effect."""
+"""Reports equal their SQL or a brute-force version, and the pipeline's stages each take effect."""
 
 from __future__ import annotations
 
+import base64
+import hashlib
+import os
+import zlib
+from collections import Counter
+from pathlib import Path
+
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelmood.llm import queries, queries_sql
 from reelmood.llm.shuffles import save_table
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from reelmood.llm.tokenization import DEFAULT_TOKENIZER
+from tests.llm.corpora import by_id, documents, edited, odd_rows, prose, repetitive_rows
+from tests.llm.test_decontamination import distance_by_table
+from tests.llm.test_jaccard_join import least_connected, similar_pairs
+from tests.llm.test_repeats import removed_bytes, spans_of
+
+TEXTS = by_id(repetitive_rows()[25:] + odd_rows())
+ITEMS = [edited(prose(2, 20), 1, 4), edited(prose(2, 20), 2, 5), prose(1, 15)]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("tables")
+    texts = documents(spark, list(TEXTS.items()))
+    tables = {
+        "documents": texts,
+        "pages": texts.selectExpr("doc_id page_id", "'http://a.example/' url", "text html"),
+        "benchmark": spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_the_first_of_equal_pages_is_the_response(spark, folder):
+    first_of, expected = {}, []
+    for page_id, html in TEXTS.items():
+        first = first_of.setdefault(html, page_id)
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html.encode()), digest, *record))
+    assert sorted(queries.archived_pages(spark, folder).collect()) == expected
+
+
+def test_the_report_of_similar_documents_equals_all_pairs(spark, folder):
+    links = similar_pairs(TEXTS.items())
+    classes, counts = least_connected(TEXTS, links), Counter(np.ravel(links))
+    expected = [(doc_id, first, counts[doc_id]) for doc_id, first in classes.items()]
+    assert sorted(queries.similar_documents(spark, folder).collect()) == expected
+
+
+def test_the_report_of_contamination_equals_full_distance_tables(spark, folder):
+    rows = sorted(queries.benchmark_contamination(spark, folder).collect())
+    for row, (doc_id, text) in zip(rows, TEXTS.items(), strict=True):
+        found = [(n, *distance_by_table(it.split(), text.split())) for n, it in enumerate(ITEMS)]
+        within = [match for match in found if 5 * match[1] <= len(ITEMS[match[0]].split())]
+        assert row == (doc_id, bool(within), within)
+    assert {match.item_id for row in rows for match in row.matches} == {0, 2}
+
+
+def test_the_report_of_repeated_bytes_equals_a_search_of_every_window(spark, folder):
+    rows = sorted(queries.without_repeated_bytes(spark, folder).collect())
+    masks = removed_bytes(list(TEXTS.values()), 100)
+    for row, (doc_id, text), mask in zip(rows, TEXTS.items(), masks, strict=True):
+        kept = hashlib.sha256(bytes(byte for byte, gone in zip(text.encode(), mask) if not gone))
+        assert row == (doc_id, len(mask), sum(mask), len(spans_of(mask)), kept.hexdigest())
+
+
+def test_the_token_reports_equal_the_tokenizer_s_ids(spark, folder):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    ids = {n: tokenizer.encode(text, add_special_tokens=False).ids for n, text in TEXTS.items()}
+    lengths = queries.token_lengths(spark, folder).select("length", "n_documents")
+    assert dict(lengths.collect()) == Counter(map(len, ids.values()))
+    packed = Counter()
+    for piece in sorted(queries.packed_sequences(spark, folder).collect()):
+        own = np.array([*ids[piece.doc_id], 1], "<u4")
+        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(own))
+        packed[piece.doc_id] += piece.length
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : packed[piece.doc_id]])
+    assert packed == {doc_id: len(own) + 1 for doc_id, own in ids.items()}
 
 
 @pytest.mark.parametrize(
