@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given. The operators in ``reelmood.llm``
-state what becomes of nulls, repeated rows and empty tables.
+tables. All but the last return the columns that they were given. Every stage takes long texts
+whole, and makes no rows of an empty table. The operators in ``reelmood.llm`` state what becomes of
+nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
