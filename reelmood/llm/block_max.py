@@ -1,30 +1,34 @@
 """Exact nearest neighbours of sparse vectors with a block-max inverted index.
 
-Nearly all postings that a query meets lie in the few long lists of common terms. The short lists
-are therefore read whole. The long ones are cut into blocks of examples, and know their greatest
-weight in each. That bounds a query's similarity to anything in a block, and a block is read only if
-it could hold a nearer example than those found so far (Ding and Suel, SIGIR 2011).
+The lists of the few terms that tie most examples together are cut into blocks, and know their
+greatest weight in each. That bounds a query's similarity to anything in a block, and a block is
+read only if it could hold a nearer example than those found so far (Ding and Suel, SIGIR 2011). Of
+the other lists, a query skips those that are long and weigh little in it, and bounds what they
+could add. Every example that the bounds leave near the best is then compared with it exactly.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from reelmood.functions.batches import offsets_of
-from reelmood.llm.units import owners, ranges
+from reelmood.llm.units import binary_array, cut_points, owners, ranges
 
 BLOCK_EXAMPLES = 256
-# A list is long if it holds one example in so many. Its blocks are stored without gaps.
-LONG_LIST_DENSITY = 24
-MAX_LONG_LISTS = 256
+BLOCKED_LISTS = 384
+# The lists that a query skips can add at most this share to the similarity that is to be beaten.
+SKIPPED_SHARE = 0.125
 QUERIES_PER_STEP = 96
-LISTS_PER_STEP = 512
+POSTINGS_PER_STEP = 1 << 16
+# Bounds are summed in single precision, and are off by less than this share for each term.
+SLACK = 2.0**-21
 # Similarities are rounded, so that ties do not depend on the order of a sum.
 DECIMALS = 12
-ROUNDING = 10.0**-DECIMALS
+
+_POSTING = np.dtype([("example", np.int32), ("weight", np.float32)])
 
 
 class SparseRows(NamedTuple):
@@ -52,89 +56,110 @@ class BlockMaxIndex:
     """An index of vectors of positive values. It prunes best if similar ones are adjacent."""
 
     def __init__(self, examples: SparseRows, n_terms: int) -> None:
-        n_examples, example = len(examples.offsets) - 1, owners(examples.offsets).astype(np.int32)
-        self.n_blocks = max(1, -(-n_examples // BLOCK_EXAMPLES))
+        self.n_blocks = max(1, -(-(len(examples.offsets) - 1) // BLOCK_EXAMPLES))
+        self._examples, slots = examples, self.n_blocks * BLOCK_EXAMPLES
         lengths = np.bincount(examples.terms, minlength=n_terms)
-        longest = np.argsort(-lengths, kind="stable")[:MAX_LONG_LISTS]
-        long_terms = longest[lengths[longest] * LONG_LIST_DENSITY >= n_examples]
-        self._long_lists = np.full(n_terms, -1, np.int16)
-        self._long_lists[long_terms] = np.arange(len(long_terms))
-
-        lists = self._long_lists[examples.terms]
-        is_long = lists >= 0
-        block, slot = np.divmod(example[is_long], BLOCK_EXAMPLES)
-        self._blocks = np.zeros((self.n_blocks, len(long_terms), BLOCK_EXAMPLES))
-        self._blocks[block, lists[is_long], slot] = examples.values[is_long]
-        self._maxima = self._blocks.max(axis=2).T
-        self._norms = np.sqrt(np.einsum("bts,bts->bs", self._blocks, self._blocks).max(axis=1))
-
-        lengths[long_terms] = 0
-        by_term = np.argsort(examples.terms[~is_long], kind="stable")
-        postings = example[~is_long][by_term], examples.values[~is_long][by_term]
-        self._short_lists = SparseRows(offsets_of(lengths), *postings)
+        ties = lengths * np.bincount(examples.terms, examples.values**2, n_terms)
+        blocked = np.argsort(-ties, kind="stable")[:BLOCKED_LISTS]
+        self._columns = np.full(n_terms, -1, np.int16)
+        self._columns[blocked] = np.arange(len(blocked))
+
+        weights = np.zeros((slots, len(blocked)), np.float32)
+        self._rest = np.zeros(slots, np.float32)
+        self._split(examples, weights, self._rest)
+        blocks = weights.reshape(self.n_blocks, BLOCK_EXAMPLES, len(blocked))
+        self._blocks, self._maxima = np.ascontiguousarray(blocks.mT), blocks.max(axis=1).T
+        self._longest = np.linalg.norm(blocks, axis=2).max(axis=1)
+
+        lengths[blocked] = 0
+        others = np.flatnonzero(self._columns[examples.terms] < 0).astype(np.int32)
+        others = others[np.argsort(examples.terms[others], kind="stable")]
+        postings = np.empty(len(others), _POSTING)
+        postings["example"] = owners(examples.offsets)[others]
+        postings["weight"] = examples.values[others]
+        # Arrow gathers strings of bytes far faster than NumPy gathers slices.
+        self._lists = binary_array(postings.view(np.uint8), offsets_of(lengths) * _POSTING.itemsize)
+        self._lengths = lengths.astype(np.int32)
 
     def search(self, queries: SparseRows, k: int) -> Neighbours:
         """The ``k`` greatest dot products of each query; of equal ones, the earlier example's."""
-        n_queries = len(queries.offsets) - 1
+        n_queries, blocks_read = len(queries.offsets) - 1, 0
         examples, similarities = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
-        blocks_read = 0
+        by_term = np.zeros(len(self._lengths))
         for first in range(0, n_queries, QUERIES_PER_STEP):
             rows = np.arange(first, min(first + QUERIES_PER_STEP, n_queries))
-            scores, read = self._scores(queries.take(rows), k)
-            query, example = np.divmod(np.flatnonzero(scores >= _floors(scores, k)), len(scores[0]))
-            found = scores[query, example].round(DECIMALS)
-            order = np.lexsort((-found, query))
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            cells, best = (rows[query][place < k], place[place < k]), order[place < k]
-            examples[cells], similarities[cells] = example[best], found[best]
+            some = queries.take(rows)
+            scores, read = self._read_blocks(some, k)
             blocks_read += read
+            skipped = self._read_lists(some, scores, k)
+            for row, own, unread, floor in zip(rows, scores, skipped, _floors(some, scores, k)):
+                near = np.flatnonzero(own + unread * self._rest >= floor)
+                entries = slice(*queries.offsets[row : row + 2])
+                by_term[queries.terms[entries]] = queries.values[entries]
+                exact = self._products(near, by_term).round(DECIMALS)
+                by_term[queries.terms[entries]] = 0
+                best = np.argsort(-exact, kind="stable")[:k]
+                examples[row, : len(best)], similarities[row, : len(best)] = near[best], exact[best]
         return Neighbours(examples, similarities, blocks_read)
 
-    def _scores(self, queries: SparseRows, k: int) -> tuple[np.ndarray, int]:
-        """Products by query and example, which are whole wherever they can be among the best."""
-        scores = self._short_scores(queries)
-        by_block = scores.reshape(len(scores), self.n_blocks, BLOCK_EXAMPLES)
-        # The terms with short lists land in a last column, which is cut off.
-        weights = np.zeros((len(scores), len(self._maxima) + 1))
-        weights[owners(queries.offsets), self._long_lists[queries.terms]] = queries.values
-        weights = weights[:, :-1]
-        by_length = np.outer(np.linalg.norm(weights, axis=1), self._norms)
+    def _split(self, vectors: SparseRows, weights: np.ndarray, rest: np.ndarray) -> None:
+        """Fill in the vectors' ``weights`` of blocked terms, and the length of the ``rest``."""
+        row, column = owners(vectors.offsets), self._columns[vectors.terms]
+        weights[row[column >= 0], column[column >= 0]] = vectors.values[column >= 0]
+        rest[:] = np.sqrt(np.bincount(row, vectors.values**2 * (column < 0), len(rest)))
+
+    def _read_blocks(self, queries: SparseRows, k: int) -> tuple[np.ndarray, int]:
+        """By query and example, what the blocks that were read add up to; and how many they are."""
+        n_queries = len(queries.offsets) - 1
+        weights, rest = np.zeros((n_queries, len(self._maxima)), np.float32), np.zeros(n_queries)
+        self._split(queries, weights, rest)
+        by_length = np.outer(np.linalg.norm(weights, axis=1), self._longest)
         gains = np.minimum(weights @ self._maxima, by_length)
-        ceilings = np.where(gains > 0, by_block.max(axis=2) + gains, 0)
+        elsewhere = np.outer(rest, self._rest.reshape(self.n_blocks, -1).max(axis=1))
+        ceilings = np.where(gains > 0, gains + elsewhere, 0)
+        by_block = np.zeros((n_queries, self.n_blocks, BLOCK_EXAMPLES), np.float32)
+        scores = by_block.reshape(n_queries, -1)
 
         def read(wanted: np.ndarray) -> int:
             for block in np.flatnonzero(wanted.any(axis=0)):
                 readers = np.flatnonzero(wanted[:, block])
-                by_block[readers, block] += weights[readers] @ self._blocks[block]
+                by_block[readers, block] = weights[readers] @ self._blocks[block]
             ceilings[wanted] = 0
             return int(wanted.sum())
 
         most_promising = read((ceilings > 0) & (ceilings == ceilings.max(axis=1, keepdims=True)))
-        return scores, most_promising + read(ceilings >= _floors(scores, k))
-
-    def _short_scores(self, queries: SparseRows) -> np.ndarray:
-        offsets, examples, weights = self._short_lists
-        starts, ends = offsets[queries.terms], offsets[queries.terms + 1]
-        is_short = ends > starts
-        lists = list(map(slice, starts[is_short].tolist(), ends[is_short].tolist()))
-        factors, lengths = queries.values[is_short], (ends - starts)[is_short]
-        scores = np.zeros((len(queries.offsets) - 1, self.n_blocks * BLOCK_EXAMPLES))
-        for own, (first, end) in zip(scores, pairwise(offsets_of(is_short)[queries.offsets])):
-            for start in range(first, end, LISTS_PER_STEP):
-                some = slice(start, min(start + LISTS_PER_STEP, end))
-                products = np.concatenate([weights[postings] for postings in lists[some]])
-                products *= factors[some].repeat(lengths[some])
-                holders = [examples[postings] for postings in lists[some]]
-                np.add.at(own, np.concatenate(holders).astype(np.intp), products)
-        return scores
-
-
-def _floors(scores: np.ndarray, k: int) -> np.ndarray:
+        return scores, most_promising + read(ceilings >= _floors(queries, scores, k))
+
+    def _read_lists(self, queries: SparseRows, scores: np.ndarray, k: int) -> np.ndarray:
+        """Add the other lists to ``scores``; return the length of what each query skipped."""
+        query, lengths = owners(queries.offsets), self._lengths[queries.terms]
+        # A query's allowance is shared among its lists in proportion to their postings.
+        n_postings = np.maximum(np.bincount(query, lengths, len(scores)), 1)
+        allowances = (SKIPPED_SHARE * _floors(queries, scores, k)[:, 0]) ** 2 / n_postings
+        is_skipped = queries.values**2 < allowances[query] * lengths
+        wanted = np.flatnonzero(~is_skipped & (lengths > 0))
+        for first, end in cut_points(offsets_of(lengths[wanted]), POSTINGS_PER_STEP):
+            some = wanted[first:end]
+            postings = np.frombuffer(self._lists.take(queries.terms[some]).buffers()[2], _POSTING)
+            cells = np.repeat(query[some] * scores.shape[1], lengths[some]) + postings["example"]
+            factors = np.repeat(queries.values[some].astype(np.float32), lengths[some])
+            np.add.at(scores.reshape(-1), cells, factors * postings["weight"])
+        squares = np.bincount(query, queries.values**2 * is_skipped, len(scores))
+        return np.sqrt(squares).astype(np.float32)
+
+    def _products(self, examples: np.ndarray, by_term: np.ndarray) -> np.ndarray:
+        offsets, terms, values = self._examples
+        each = map(slice, offsets[examples].tolist(), offsets[examples + 1].tolist())
+        return np.array([by_term.take(terms[own]) @ values[own] for own in each])
+
+
+def _floors(queries: SparseRows, scores: np.ndarray, k: int) -> np.ndarray:
     """For each query, a positive score below which no example is among its ``k`` best.
 
     The best scores of ``k`` different slots of the blocks are those of as many examples.
     """
     if k <= BLOCK_EXAMPLES:
         scores = scores.reshape(len(scores), -1, BLOCK_EXAMPLES).max(axis=1)
-    reached = np.sort(scores, axis=1)[:, -k:][:, :1]
-    return np.maximum(reached - 2 * ROUNDING, ROUNDING)
+    reached, rounding = np.sort(scores)[:, -k:][:, :1], 10.0**-DECIMALS
+    lowered = reached * (1 - SLACK * (1 + np.diff(queries.offsets)[:, None])) - rounding
+    return np.maximum(lowered, rounding / 4).astype(np.float32)
