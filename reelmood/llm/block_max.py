@@ -81,6 +81,10 @@ class BlockMaxIndex:
         self._lists = binary_array(postings.view(np.uint8), offsets_of(lengths) * _POSTING.itemsize)
         self._lengths = lengths.astype(np.int32)
 
+    def __reduce__(self) -> tuple:
+        """Only the examples travel; the lists are as large again, and take a second to build."""
+        return BlockMaxIndex, (self._examples, len(self._lengths))
+
     def search(self, queries: SparseRows, k: int) -> Neighbours:
         """The ``k`` greatest dot products of each query; of equal ones, the earlier example's."""
         n_queries, blocks_read = len(queries.offsets) - 1, 0
