@@ -106,15 +106,13 @@ class Vocabulary:
             counts = stored_entries(output)
             damped = F.transform(counts["values"], lambda count: 1 + F.log(count))
             frame = frame.withColumn(output, sparse_vector(len(self), counts["indices"], damped))
-        frame = _in_place(ElementwiseProduct(scalingVec=Vectors.dense(self.idf)), frame, output)
-        return _in_place(Normalizer(), frame, output)
+        return _in_place(Normalizer(), _scaled(frame, output, self.idf), output)
 
     def contributions(
         self, frame: DataFrame, coefficients: np.ndarray, output: str = "features"
     ) -> DataFrame:
         """Replace ``tokens`` by ``struct<indices, values>``: each weight times its coefficient."""
-        scaler = ElementwiseProduct(scalingVec=Vectors.dense(coefficients))
-        products = _in_place(scaler, self.weights(frame, output), output)
+        products = _scaled(self.weights(frame, output), output, coefficients)
         return products.withColumn(output, stored_entries(output))
 
     def weighted_sum(self, frame: DataFrame, coefficients: np.ndarray, output: str) -> DataFrame:
@@ -141,6 +139,12 @@ class Vocabulary:
         return model.setInputCol("tokens").setOutputCol("_counts")
 
 
+def _scaled(frame: DataFrame, column: str, factors: np.ndarray) -> DataFrame:
+    """Multiply vectors by their factors. Spark ML refuses those of an empty vocabulary."""
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(factors))
+    return _in_place(scaler, frame, column) if len(factors) else frame
+
+
 def _in_place(transformer: Transformer, frame: DataFrame, column: str) -> DataFrame:
     added = transformer.setInputCol(column).setOutputCol("_new").transform(frame)
     return added.withColumn(column, F.col("_new")).drop("_new")
