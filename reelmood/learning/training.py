@@ -8,6 +8,7 @@ import warnings
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -22,6 +23,8 @@ from reelmood.runtime import concurrently, stage
 
 ENTRIES_PER_PARTITION = 500_000
 MIN_PARTITIONS = 2
+# Enough for all boosted fits of a stack, of which a second wave would leave cores idle.
+CONCURRENT_FITS = 16
 
 
 class ConvergenceWarning(UserWarning):
@@ -163,7 +166,7 @@ def fit_family(training: TrainingSet, family: list[Fit]) -> dict[Fit, Model]:
 def fit_models(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, Model]:
     """Fit everything that is asked for, the families side by side and the largest first."""
     ordered = sorted(families(fits), key=len, reverse=True)
-    fitted = concurrently(training.spark, lambda some: fit_family(training, some), ordered)
+    fitted = concurrently(training.spark, partial(fit_family, training), ordered, CONCURRENT_FITS)
     return {fit: model for models in fitted for fit, model in models.items()}
 
 
