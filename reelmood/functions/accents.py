@@ -1,35 +1,97 @@
-"""Unicode decomposition, which Spark SQL lacks. ASCII text passes through untouched."""
+"""Unicode decomposition, which Spark SQL lacks, from tables that the JVM applies.
+
+The tables are derived once from Python's Unicode database. Characters are decomposed one by one, so
+marks that are kept stay in the order in which they came. ASCII text passes through untouched.
+"""
 
 from __future__ import annotations
 
-import re
+import sys
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
+from itertools import groupby
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmood.functions.arrays import bind
+
+# Hangul syllables are every lead with every vowel and at most one tail (Unicode Standard, 3.12).
+SYLLABLES = range(0xAC00, 0xD7A4)
+LEADS, VOWELS, TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+
 
 def fold_compatible(text: Column) -> Column:
     """Decompose by compatibility (NFKD) and drop characters with a combining class."""
-    return _decompose(text, "NFKD", lambda character: unicodedata.combining(character) != 0)
+    return _decompose(text, _replacements("NFKD", unicodedata.combining))
 
 
 def drop_nonspacing_marks(text: Column) -> Column:
     """Decompose canonically (NFD) and drop nonspacing marks."""
-    return _decompose(text, "NFD", lambda character: unicodedata.category(character) == "Mn")
+    return _decompose(text, _replacements("NFD", _is_nonspacing))
+
+
+def _is_nonspacing(character: str) -> bool:
+    return unicodedata.category(character) == "Mn"
+
+
+@cache
+def _replacements(form: str, is_accent: Callable[[str], int]) -> dict[str, str]:
+    """What is left of every character that changes, Hangul syllables aside."""
+    left = {
+        old: "".join(part for part in unicodedata.normalize(form, old) if not is_accent(part))
+        for old in map(chr, range(sys.maxunicode + 1))
+        if unicodedata.decomposition(old) or is_accent(old)
+    }
+    return {old: new for old, new in left.items() if new != old}
+
+
+def _decompose(text: Column, replacements: Mapping[str, str]) -> Column:
+    single = {old: new for old, new in replacements.items() if len(new) == 1}
+    several = {old: new for old, new in replacements.items() if len(new) > 1}
+    dropped = [old for old, new in replacements.items() if not new]
+
+    def decomposed(whole: Column) -> Column:
+        # Characters beyond the end of the second list are deleted.
+        table = "".join([*single, *dropped]), "".join(single.values())
+        is_ascii = F.octet_length(whole) == F.length(whole)
+        return F.when(is_ascii, whole).otherwise(F.translate(_expand(whole, several), *table))
+
+    return bind(text, decomposed)
+
+
+def _expand(text: Column, expansions: Mapping[str, str]) -> Column:
+    """Write out the characters that become several, which ``translate`` cannot."""
+    listed = F.lit("\n".join(f"{old}\t{new}" for old, new in expansions.items()))
+    table = F.str_to_map(listed, F.lit("\n"), F.lit("\t"))
+    expanding = _character_class([*map(ord, expansions), *SYLLABLES])
+
+    def with_first_expanded(piece: Column) -> Column:
+        first = F.substring(piece, 1, 1)
+        expanded = F.coalesce(_letters_of_syllable(first), F.try_element_at(table, first), first)
+        return F.concat(expanded, F.substr(piece, F.lit(2)))
+
+    # The first test spares ASCII characters the long second one.
+    pieces = F.split(text, rf"(?=[^\x00-\x7f])(?={expanding})")
+    return F.array_join(F.transform(pieces, with_first_expanded), "")
+
+
+def _letters_of_syllable(character: Column) -> Column:
+    """The two or three letters of a Hangul syllable, and null for any other character."""
 
+    def letter(codes: range, index: Column) -> Column:
+        return F.substr(F.lit("".join(map(chr, codes))), index.cast("int") + 1, F.lit(1))
 
-def _decompose(text: Column, form: str, is_accent: Callable[[str], bool]) -> Column:
-    def fold(run: re.Match) -> str:
-        return "".join(part for part in unicodedata.normalize(form, run[0]) if not is_accent(part))
+    number, endings = F.ascii(character) - SYLLABLES.start, len(TAILS) + 1
+    lead = letter(LEADS, number / (endings * len(VOWELS)))
+    vowel = letter(VOWELS, number % (endings * len(VOWELS)) / endings)
+    tail = F.when(number % endings > 0, letter(TAILS, number % endings - 1))
+    return F.when(number.between(0, len(SYLLABLES) - 1), F.concat_ws("", lead, vowel, tail))
 
-    @F.arrow_udf("string")
-    def without_accents(texts: pa.Array) -> pa.Array:
-        affected = pc.invert(pc.string_is_ascii(texts).fill_null(True))
-        folded = [re.sub(r"[^\x00-\x7f]+", fold, old) for old in texts.filter(affected).to_pylist()]
-        return pc.replace_with_mask(texts, affected, pa.array(folded, texts.type))
 
-    return without_accents(text)
+def _character_class(codes: Iterable[int]) -> str:
+    """A pattern for any of the code points, with consecutive ones as ranges."""
+    grouped = groupby(enumerate(sorted(codes)), lambda placed: placed[1] - placed[0])
+    runs = ([code for _, code in run] for _, run in grouped)
+    return "[" + "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs) + "]"
