@@ -15,14 +15,18 @@ from reelmood.session import build_session
 from reelmood.sources.tables import SCHEMAS, Tables
 
 SUBMITTING_JOBS = sorted(name for name, job in JOBS.items() if job.submits)
+# Options that only some jobs take, and why the others do not.
+JOB_OPTIONS = {"workers": "learns no embedding", "forget_after": "remembers no repeats"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     arguments = list(sys.argv[1:] if arguments is None else arguments)
     parser = _parser()
     options = parser.parse_args(["run", *arguments] if JOBS.keys() & arguments[:1] else arguments)
-    if options.action is _run and options.workers and not JOBS[options.job].accepts("workers"):
-        parser.error(f"{options.job} learns no embedding, so it takes no --workers")
+    for name in _job_options(options):
+        if not JOBS[options.job].accepts(name):
+            flag = f"--{name.replace('_', '-')}"
+            parser.error(f"{options.job} {JOB_OPTIONS[name]}, so it takes no {flag}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmood").setLevel(logging.INFO)
     tables = Tables(build_session(options.master), options.input, dict(options.table))
@@ -32,10 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(refusal))
 
 
+def _job_options(options: argparse.Namespace) -> dict[str, int | str]:
+    return {name: value for name, value in vars(options).items() if name in JOB_OPTIONS and value}
+
+
 def _run(tables: Tables, options: argparse.Namespace) -> None:
     launch = run_job_from_tables if options.parquet else run_job_from_files
-    given = {"workers": options.workers} if options.workers else {}
-    launch(tables.spark, tables, options.output, options.job, **given)
+    launch(tables.spark, tables, options.output, options.job, **_job_options(options))
 
 
 def _train(tables: Tables, options: argparse.Namespace) -> None:
@@ -84,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output", help="folder for results; give it again to resume")
     run.add_argument("--parquet", action="store_true", help="the folder holds reviews as tables")
     run.add_argument("--workers", type=int, help="how many tasks share an embedding's training")
+    run.add_argument(
+        "--forget-after",
+        metavar="INTERVAL",
+        help="how long a stream remembers rows to tell repeats, such as '30 days'",
+    )
 
     for name, action, purpose in [
         ("train", _train, "fit models on the labelled reviews and save them"),

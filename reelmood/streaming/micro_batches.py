@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmood.sources.storage import Location
 
@@ -20,6 +21,21 @@ ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 _starting = threading.Lock()
 
 
+def without_repeats(stream: DataFrame, keys: list[str], forget_after: str | None) -> DataFrame:
+    """The first row of each key. By default every key is remembered for good.
+
+    With an interval such as ``'30 days'``, a key is forgotten that long after it was first read,
+    which bounds the state; a repeat that comes still later may count again. The time is that of
+    the batch, not one in the data, so no row is ever late. A checkpoint that was begun without an
+    interval cannot be continued with one, nor the other way round.
+    """
+    if forget_after is None:
+        return stream.dropDuplicates(keys)
+    stamped = stream.withColumn("_read_at", F.current_timestamp())
+    recent = stamped.withWatermark("_read_at", forget_after)
+    return recent.dropDuplicatesWithinWatermark(keys).drop("_read_at")
+
+
 def process_available(
     stream: DataFrame,
     folder: Location,
@@ -28,8 +44,7 @@ def process_available(
 ) -> None:
     """Hand everything that has arrived since the last run to ``store_batch``, then return.
 
-    Rows may be late without limit, so no watermark ever expires de-duplication state. It is kept
-    on disk rather than on the heap, unless the session names a state store of its own.
+    State is kept on disk rather than on the heap, unless the session names a store of its own.
     """
 
     def store_once_computed(rows: DataFrame, batch: int) -> None:
