@@ -63,7 +63,11 @@ def held_out_hits(training: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, int]:
 
     def measure(family: list[Fit]) -> dict[Fit, int]:
         models = fit_family(training, family)
-        return {fit: count_hits(training, models[fit], fit.without_fold) for fit in family}
+
+        def hits_of(fit: Fit) -> int:
+            return count_hits(training, models[fit], fit.without_fold)
+
+        return dict(zip(family, concurrently(training.spark, hits_of, family)))
 
     measured = concurrently(training.spark, measure, families(fits))
     return {fit: count for hits in measured for fit, count in hits.items()}
