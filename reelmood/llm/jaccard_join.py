@@ -6,8 +6,9 @@
    cluster's core: set arithmetic proves that any two of them are similar.
 4. Shingles that no other member has prove the opposite: texts with many of them, such as the pages
    of one template, are not similar to each other.
-5. What neither proof settles is compared exactly, in tiles of bounded size. In a wide cluster, such
-   as a long chain of revisions, a text goes only to the tiles that can hold a partner of it.
+5. What neither proof settles is compared exactly, in tiles of bounded size. A text travels there as
+   its difference from the cluster's first text. In a wide cluster, such as a long chain of
+   revisions, it goes only to the tiles that can hold a partner of it.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from reelmood.functions.batches import from_rows
 from reelmood.llm.components import connected_components
 from reelmood.llm.lsh_forest import LshForest
 from reelmood.llm.part_filter import promising_parts
+from reelmood.llm.pivot_differences import differences, shingle_sets
 from reelmood.llm.private_shingles import count_private_shingles
-from reelmood.llm.shingle_sets import ShingleSets
 from reelmood.llm.shuffles import (
     Saver,
     identified_texts,
@@ -135,7 +136,7 @@ def _sketch(texts: DataFrame, forest: LshForest) -> DataFrame:
 
 
 def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> DataFrame:
-    """Add ``in_core`` and the number of different ``shingles``.
+    """Add ``in_core``, the number of different ``shingles``, and the difference from the pivot.
 
     If two texts lack m and m' shingles of a pivot of n, and add e and e', their similarity is at
     least (n - m - m') / (n + e + e'). It reaches t if m + t e <= (1 - t) n / 2 holds for both.
@@ -143,20 +144,17 @@ def _with_core(members: DataFrame, forest: LshForest, count_links: bool) -> Data
     threshold = forest.threshold
 
     def compare_slice(texts: pa.Array, pivots: pa.Array) -> pa.StructArray:
-        pivots = pivots.dictionary_encode()
-        sets = ShingleSets(pa.concat_arrays([pivots.dictionary, texts]), forest.shingle_words)
-        partners = np.concatenate([np.arange(len(pivots.dictionary)), pivots.indices.to_numpy()])
-        shared, size = sets.shared_with(partners), sets.sizes[partners]
-        lacking, added = size - shared, sets.sizes - shared
+        found = differences(texts, pivots, forest.shingle_words)
+        shared, size = found.shared, found.pivot_sizes
+        lacking, added = size - shared, found.sizes - shared
         if count_links:
             least_similarity = (size - 2 * lacking) / (size + 2 * added)
         else:
             least_similarity = shared / (size + added)
-        own = slice(len(pivots.dictionary), None)
-        columns = [least_similarity[own] >= threshold, sets.sizes[own]]
-        return pa.StructArray.from_arrays(columns, ["in_core", "shingles"])
+        columns = [least_similarity >= threshold, found.sizes, found.held, found.added]
+        return pa.StructArray.from_arrays(columns, ["in_core", "shingles", "held", "added"])
 
-    @F.arrow_udf("in_core boolean, shingles long")
+    @F.arrow_udf("in_core boolean, shingles long, held array<int>, added array<binary>")
     def compare(texts: pa.Array, pivots: pa.Array) -> pa.Array:
         slices = bounded_slices(texts)
         return pa.concat_arrays([compare_slice(texts[rows], pivots[rows]) for rows in slices])
@@ -236,7 +234,7 @@ def _links(members: DataFrame, forest: LshForest, part_texts: int) -> DataFrame:
 
 def _tiles(placed: DataFrame, forest: LshForest) -> DataFrame:
     """A copy of each text for every part that it meets; ``low`` and ``high`` name the tile."""
-    carried = "cluster", "doc_id", "copies", "text", "part"
+    carried = "cluster", "doc_id", "copies", "held", "added", "part"
     copied = placed.where("NOT is_wide").select(*carried, F.explode("others").alias("other"))
     wide = placed.where("is_wide")
     if not wide.isEmpty():
@@ -257,7 +255,8 @@ def _verify_tiles(tiles: DataFrame, forest: LshForest) -> DataFrame:
 def _verify_tile(tile: pa.Table, forest: LshForest) -> pa.Table:
     doc_ids, copies, parts = (tile[name].to_numpy() for name in ("doc_id", "copies", "part"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    sets = ShingleSets(tile["text"], forest.shingle_words)
+    held, added = (tile[name].combine_chunks() for name in ("held", "added"))
+    sets = shingle_sets(held, added, forest.shingle_words)
     is_link = sets.similarities(parts == low, parts == high) >= forest.threshold
     rows, columns = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
     left, right = np.flatnonzero(parts == low)[rows], np.flatnonzero(parts == high)[columns]

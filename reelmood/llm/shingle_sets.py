@@ -4,29 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelmood.llm.units import Texts, Words, gram_ids, sorted_distinct, whole_grams
+from reelmood.llm.units import sorted_distinct
 
 SHINGLES_PER_PRODUCT = 2_048
 
 
 class ShingleSets:
-    """The distinct shingles of texts. They are numbered by their words, not by a hash."""
+    """The distinct shingles of texts, from the numbers of ``shingles`` and of their ``texts``."""
 
-    def __init__(self, texts: Texts, width: int) -> None:
-        words = Words(texts)
-        text, starts = whole_grams(words.bounds, width)
-        self._pairs = sorted_distinct(gram_ids(words.ids(), width)[starts] << 32 | text)
-        self._shingles, self._texts = self._pairs >> 32, self._pairs % (1 << 32)
-        self.sizes = np.bincount(self._texts, minlength=len(texts))
-
-    def shared_with(self, partners: np.ndarray) -> np.ndarray:
-        """How many shingles each text has in common with the text that ``partners`` names."""
-        wanted = self._shingles << 32 | partners[self._texts]
-        found = self._pairs.take(np.searchsorted(self._pairs, wanted), mode="clip") == wanted
-        return np.bincount(self._texts[found], minlength=len(self.sizes))
+    def __init__(self, shingles: np.ndarray, texts: np.ndarray, n_texts: int) -> None:
+        pairs = sorted_distinct(shingles << 32 | texts)
+        self._shingles, self._texts = pairs >> 32, pairs % (1 << 32)
+        self.sizes = np.bincount(self._texts, minlength=n_texts)
 
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The Jaccard similarities between the non-empty texts that the two masks select."""
+        """The Jaccard similarities between the non-empty texts that the two masks select.
+
+        That of a text to itself, where both select it, is not meaningful.
+        """
         sides = [side[self._texts] for side in (left, right)]
         is_shared = np.bincount(self._shingles) > 1
         for entries in sides:
