@@ -3,23 +3,27 @@
 Vectors are rounded down to a grid of integers, so that their moments are sums of integers. The fit
 is therefore the same for every partitioning, and loses nothing to a mean far from zero. Only these
 moments are shuffled, and all that reaches the driver is bounded by the square of the dimensions.
+
+Moments can be saved, added and subtracted without rounding. A fit thus follows new and withdrawn
+vectors without a second look at the others, and is exactly the one that they would all give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import from_rows, to_rows
 from reelmood.learning.vectors import sum_over_batches
 from reelmood.llm.exact_spectrum import leading_eigenpairs
 from reelmood.runtime import share, ship_library
+from reelmood.sources.storage import Location
 
 # Within so many steps from zero, the moments of 10^13 vectors fit Spark's widest decimal.
 MAX_STEPS = 1 << 40
@@ -74,6 +78,55 @@ class Whitening:
         return pa.record_batch(columns)
 
 
+@dataclass(frozen=True, eq=False)
+class Moments:
+    """The summed outer ``products`` of points, each with a 1 put in front, as Python integers."""
+
+    grid: Grid
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, embeddings: DataFrame, grid: Grid = Grid(), length: int | None = None) -> Moments:
+        """Those of the finite vectors of this ``length``, by default of the most common one."""
+        length = length or _most_common_length(embeddings)
+        return cls(grid, _moments(_of_length(embeddings, length), length, grid))
+
+    @classmethod
+    def load(cls, file: Location) -> Moments:
+        saved = file.read_json()
+        return cls(Grid(**saved["grid"]), np.array(saved["products"], object))
+
+    def save(self, file: Location) -> None:
+        """Write a new JSON file, which holds every digit."""
+        file.write_json({"grid": asdict(self.grid), "products": self.products.tolist()})
+
+    @property
+    def n(self) -> int:
+        return self.products[0, 0]
+
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors. Those of an empty table go with any others."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        if (self.grid, self.products.shape) != (other.grid, other.products.shape):
+            raise ValueError("moments of different grids or dimensions cannot be combined")
+        return Moments(self.grid, self.products + other.products)
+
+    def __sub__(self, withdrawn: Moments) -> Moments:
+        """The moments without some of the vectors that went into them."""
+        if withdrawn.n > self.n:
+            raise ValueError(f"cannot withdraw {withdrawn.n} of {self.n} vectors")
+        return self + Moments(withdrawn.grid, -withdrawn.products)
+
+    def whitening(self, spark: SparkSession, components: int) -> Whitening:
+        n, sums = self.n, self.products[0, 1:]
+        scatter = n * self.products[1:, 1:] - np.outer(sums, sums)
+        values, vectors = leading_eigenpairs(spark, scatter, components)
+        variances = np.array([float(value / n**2) for value in values])
+        explained = np.array([float(value / scatter.trace()) for value in values])
+        return Whitening(self.grid, n, sums, vectors, variances, explained)
+
+
 def fit_whitening(embeddings: DataFrame, components: int, grid: Grid = Grid()) -> Whitening:
     """Find the first ``components`` of all usable vectors in the column ``embedding``.
 
@@ -84,15 +137,7 @@ def fit_whitening(embeddings: DataFrame, components: int, grid: Grid = Grid()) -
     has directions: none for an empty table or for copies of one vector. Components of equal
     variance are a fixed orthonormal basis of their space.
     """
-    lengths = embeddings.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
-    dimensions = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 1
-    moments = _moments(_of_length(embeddings, dimensions), dimensions, grid)
-    n, sums = moments[0, 0], moments[0, 1:]
-    scatter = n * moments[1:, 1:] - np.outer(sums, sums)
-    values, vectors = leading_eigenpairs(embeddings.sparkSession, scatter, components)
-    variances = np.array([float(value / n**2) for value in values])
-    explained = np.array([float(value / scatter.trace()) for value in values])
-    return Whitening(grid, n, sums, vectors, variances, explained)
+    return Moments.of(embeddings, grid).whitening(embeddings.sparkSession, components)
 
 
 def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
@@ -134,12 +179,16 @@ def exact_products(points: np.ndarray) -> np.ndarray:
     )
 
 
+def _most_common_length(embeddings: DataFrame) -> int:
+    lengths = embeddings.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
+    return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 1
+
+
 def _of_length(embeddings: DataFrame, dimensions: int) -> DataFrame:
     return embeddings.where(F.size("embedding") == dimensions)
 
 
 def _moments(embeddings: DataFrame, dimensions: int, grid: Grid) -> np.ndarray:
-    """The summed outer products of the points, each with a 1 put in front."""
     ship_library(embeddings.sparkSession)
     size = dimensions + 1
 
