@@ -80,21 +80,37 @@ def find_personal_data(documents: DataFrame, tagger: SkipChain) -> DataFrame:
     taken as empty, other columns are ignored, and an empty table gives no rows. A text of any
     length is tagged as a whole, in time and memory that are linear in it.
     """
-    shared = share(documents.sparkSession, tagger)
-
-    @F.arrow_udf(from_arrow_type(_SPANS))
-    def spans_in(texts: pa.Array) -> pa.Array:
-        slices = (tag(texts[rows], shared.value) for rows in bounded_slices(texts, SLICE_BYTES))
-        return pa.array([spans for part in slices for spans in part], _SPANS)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_masked, texts.to_pylist(), _listed(spans)), pa.string())
 
-    tagged = documents.select("doc_id", "text", spans_in("text").alias("spans"))
+    tagged = documents.select("doc_id", "text", _spans(documents, tagger).alias("spans"))
     return tagged.select("doc_id", "spans", masked(text_or_empty(), "spans").alias("masked"))
 
 
+def measure_tagger(examples: DataFrame, tagger: SkipChain) -> DataFrame:
+    """``kind, n_wanted, n_found, n_right, precision, recall`` over all rows of ``text, spans``.
+
+    A found span is right if its example lists the same kind, start and end. Only the tagger's kinds
+    are measured, and only those that occur; a share of nothing is null. Null texts and null lists
+    count as empty. Repeated rows count each time, and a span that a row lists twice counts once.
+    """
+    wanted, found = F.array_distinct("spans"), _spans(examples, tagger)
+    both = examples.select(wanted.alias("wanted"), found.alias("found"))
+    lists = {"wanted": "wanted", "found": "found", "right": F.array_intersect("wanted", "found")}
+    by_role = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+    spans = both.select(F.explode(by_role).alias("role", "spans")).select("role", F.inline("spans"))
+    counts = (F.count_if(F.col("role") == role).alias(f"n_{role}") for role in lists)
+    return (
+        spans.where(F.col("kind").isin(*LABELS))
+        .groupBy("kind")
+        .agg(*counts)
+        .withColumn("precision", F.try_divide("n_right", "n_found"))
+        .withColumn("recall", F.try_divide("n_right", "n_wanted"))
+    )
+
+
 def spans_of_kinds(spans: str | Column, *kinds: str) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
@@ -123,6 +139,17 @@ def tagger_of(examples: pa.Table) -> SkipChain:
     return SkipChain.fit(steps, len(LABELS))
 
 
+def _spans(rows: DataFrame, tagger: SkipChain) -> Column:
+    shared = share(rows.sparkSession, tagger)
+
+    @F.arrow_udf(from_arrow_type(_SPANS))
+    def spans_in(texts: pa.Array) -> pa.Array:
+        slices = (tag(texts[some], shared.value) for some in bounded_slices(texts, SLICE_BYTES))
+        return pa.array([spans for part in slices for spans in part], _SPANS)
+
+    return spans_in("text")
+
+
 def _sample(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` different rows. A filter thins them first, so that few are shuffled."""
     draw = F.xxhash64("text")

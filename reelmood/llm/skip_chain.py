@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmood.llm.units import sorted_distinct
+from reelmood.sources.storage import Location
 
 # The part of a token's potential that it takes from the most telling one of its group.
 SHARED_PART = 0.8
@@ -98,6 +99,16 @@ class SkipChain:
                 values += LEARNING_RATE * slope / np.sqrt(square)
         return model
 
+    @classmethod
+    def load(cls, file: Location) -> SkipChain:
+        saved = file.read_json()
+        features = pa.array(saved["features"], pa.uint64())
+        return cls(features, np.array(saved["weights"]), np.array(saved["couplings"]))
+
+    def save(self, file: Location) -> None:
+        """Write a new JSON file. It holds hashes of the examples' words, not the words."""
+        file.write_json({name: values.tolist() for name, values in vars(self).items()})
+
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label for each token."""
         potentials, _ = self._potentials(self._rows(graph), graph.groups)
