@@ -54,6 +54,14 @@ def test_solutions_are_optimal(spark, monkeypatch, sparse, partition_entries):
     assert 0 < np.count_nonzero(models[FITS[1]].coefficients) < 6
 
 
+def test_the_svm_settles_where_whole_newton_steps_would_cycle(spark):
+    x = np.array([[3, 5], [9, 1], [2, 9], [2, 6], [3, 8], [5, 8]], float)
+    y = np.array([1, 1, 0, 0, 0, 1])
+    model = fit_model(training_set_of(spark, x, y, sparse=False), Svm(c=100.0))
+    signed, point = with_ones(x).T * (2 * y - 1), np.append(model.coefficients, model.intercept)
+    assert np.allclose(point, 200 * signed @ np.maximum(0, 1 - point @ signed), atol=1e-2)
+
+
 @pytest.mark.parametrize("shape", [(20, 40), (60, 8)])
 def test_least_squares_has_the_smallest_norm(spark, shape):
     x, y = random_problem(*shape)
