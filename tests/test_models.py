@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelmood.learning.gradient_boosting import GradientBoosted
 from reelmood.learning.saving import load_model
 from reelmood.plans import (
     cleaning,
@@ -236,3 +237,11 @@ def test_any_model_is_called_with_batches_of_the_chosen_size(spark, made_up):
 
     rows = encoded_jobs.score_encoded_batches(spark, made_up, None, load_model, 3).collect()
     assert max(row.logit_0 for row in rows) == 3 and {row.sentiment for row in rows} == {0}
+
+
+def test_the_boosting_search_takes_the_callers_learner_and_grid(spark, made_up):
+    grid = {"min_leaf_rows": (10**6, 2), "trees": (1, 3)}
+    job = vector_jobs.predict_vector_boosting_search
+    rows = job(spark, made_up, learner=GradientBoosted(depth=2), grid=grid).toPandas()
+    assert list(rows) == ["id", "probability", "sentiment", *grid, "cv_accuracy"]
+    assert set(rows["min_leaf_rows"]) == {2} and rows["cv_accuracy"].min() > 0.6
