@@ -9,6 +9,7 @@ could add. Every example that the bounds leave near the best is then compared wi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +41,21 @@ class SparseRows(NamedTuple):
 
     def take(self, rows: np.ndarray) -> SparseRows:
         lengths = np.diff(self.offsets)[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        return SparseRows(offsets_of(lengths), self.terms[entries], self.values[entries])
+        offsets = offsets_of(lengths)
+        terms, values = (np.empty(offsets[-1], part.dtype) for part in (self.terms, self.values))
+        for first, end in cut_points(offsets, POSTINGS_PER_STEP):
+            entries = ranges(self.offsets[rows[first:end]], lengths[first:end])
+            places = slice(offsets[first], offsets[end])
+            terms[places], values[places] = self.terms[entries], self.values[entries]
+        return SparseRows(offsets, terms, values)
+
+    def pieces(self) -> Iterator[tuple[slice, SparseRows]]:
+        """Ranges of consecutive rows and views of them, so that work arrays stay small."""
+        for first, end in cut_points(self.offsets, POSTINGS_PER_STEP):
+            offsets = self.offsets[first : end + 1]
+            own = slice(offsets[0], offsets[-1])
+            piece = SparseRows(offsets - offsets[0], self.terms[own], self.values[own])
+            yield slice(first, end), piece
 
 
 class Neighbours(NamedTuple):
@@ -58,25 +72,27 @@ class BlockMaxIndex:
     def __init__(self, examples: SparseRows, n_terms: int) -> None:
         self.n_blocks = max(1, -(-(len(examples.offsets) - 1) // BLOCK_EXAMPLES))
         self._examples, slots = examples, self.n_blocks * BLOCK_EXAMPLES
-        lengths = np.bincount(examples.terms, minlength=n_terms)
-        ties = lengths * np.bincount(examples.terms, examples.values**2, n_terms)
-        blocked = np.argsort(-ties, kind="stable")[:BLOCKED_LISTS]
+        lengths, squares = np.zeros(n_terms, np.int64), np.zeros(n_terms)
+        for _, piece in examples.pieces():
+            np.add.at(lengths, piece.terms, 1)
+            np.add.at(squares, piece.terms, piece.values**2)
+        blocked = np.argsort(-lengths * squares, kind="stable")[:BLOCKED_LISTS]
         self._columns = np.full(n_terms, -1, np.int16)
         self._columns[blocked] = np.arange(len(blocked))
 
-        weights = np.zeros((slots, len(blocked)), np.float32)
-        self._rest = np.zeros(slots, np.float32)
-        self._split(examples, weights, self._rest)
-        blocks = weights.reshape(self.n_blocks, BLOCK_EXAMPLES, len(blocked))
-        self._blocks, self._maxima = np.ascontiguousarray(blocks.mT), blocks.max(axis=1).T
-        self._longest = np.linalg.norm(blocks, axis=2).max(axis=1)
+        self._rest, self._longest = np.zeros(slots, np.float32), np.zeros(self.n_blocks, np.float32)
+        self._blocks = np.empty((self.n_blocks, len(blocked), BLOCK_EXAMPLES), np.float32)
+        numbers = np.arange(len(examples.offsets) - 1)
+        for block in range(self.n_blocks):
+            own = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
+            weights = np.zeros((BLOCK_EXAMPLES, len(blocked)), np.float32)
+            self._split(examples.take(numbers[own]), weights, self._rest[own])
+            self._blocks[block] = weights.T
+            self._longest[block] = np.linalg.norm(weights, axis=1).max()
+        self._maxima = self._blocks.max(axis=2).T
 
         lengths[blocked] = 0
-        others = np.flatnonzero(self._columns[examples.terms] < 0).astype(np.int32)
-        others = others[np.argsort(examples.terms[others], kind="stable")]
-        postings = np.empty(len(others), _POSTING)
-        postings["example"] = owners(examples.offsets)[others]
-        postings["weight"] = examples.values[others]
+        postings = self._postings(offsets_of(lengths))
         # Arrow gathers strings of bytes far faster than NumPy gathers slices.
         self._lists = binary_array(postings.view(np.uint8), offsets_of(lengths) * _POSTING.itemsize)
         self._lengths = lengths.astype(np.int32)
@@ -106,6 +122,19 @@ class BlockMaxIndex:
                 examples[row, : len(best)], similarities[row, : len(best)] = near[best], exact[best]
         return Neighbours(examples, similarities, blocks_read)
 
+    def _postings(self, offsets: np.ndarray) -> np.ndarray:
+        """The lists of the terms that are not blocked, each starting at its offset."""
+        postings, free = np.empty(offsets[-1], _POSTING), offsets[:-1].copy()
+        for rows, piece in self._examples.pieces():
+            others = np.flatnonzero(self._columns[piece.terms] < 0)
+            others = others[np.argsort(piece.terms[others], kind="stable")]
+            terms = piece.terms[others]
+            places = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
+            postings["example"][places] = rows.start + owners(piece.offsets)[others]
+            postings["weight"][places] = piece.values[others]
+            np.add.at(free, terms, 1)
+        return postings
+
     def _split(self, vectors: SparseRows, weights: np.ndarray, rest: np.ndarray) -> None:
         """Fill in the vectors' ``weights`` of blocked terms, and the length of the ``rest``."""
         row, column = owners(vectors.offsets), self._columns[vectors.terms]

@@ -16,17 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import list_offsets, offsets_of
+from reelmood.functions.batches import offsets_of
 from reelmood.llm.block_max import BlockMaxIndex, SparseRows
 from reelmood.llm.examples import MAX_EXAMPLES, labelled_examples
 from reelmood.llm.shuffles import save_table
-from reelmood.llm.units import Texts, Words, bounded_slices, is_run_start, owners, sorted_distinct
+from reelmood.llm.units import (
+    Texts,
+    Words,
+    bounded_slices,
+    cut_points,
+    is_run_start,
+    owners,
+    sorted_distinct,
+)
 from reelmood.runtime import share, ship_library
 
 MAX_POSTINGS = 5_000_000
 # Every vote includes a clean example of this weight, so that distant neighbours decide little.
 PRIOR_WEIGHT = 1.0
 CALIBRATION_STEPS = 100
+NUMBERING_STEPS = 16
 
 _SCORED = "score double, evidence array<struct<doc_id long, toxic int, similarity double>>"
 
@@ -94,7 +103,7 @@ def fit_toxicity(
     factors = (1 + _chi_squared(vectors, is_toxic, len(terms))) ** emphasis
     weights = _inverse_frequencies(documents, terms) * factors
     vectors = _unit_vectors(vectors, weights)
-    order = _by_leading_term(vectors)
+    order = _by_leading_term(vectors, len(terms))
     vectors = vectors.take(order)
     index = BlockMaxIndex(vectors, len(terms))
     model = ToxicityModel(terms, weights, index, doc_ids[order], is_toxic[order], neighbours)
@@ -134,12 +143,27 @@ def _counted_examples(
     so_far = F.sum(F.size("words")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = examples.select("doc_id", (so_far <= max_postings).alias("fits")).where("fits")
     table = examples.join(F.broadcast(fitting), "doc_id", "left_semi").orderBy("doc_id").toArrow()
-    doc_ids, labels, lists = (column.combine_chunks() for column in table.columns)
-    words, counts = (field.to_numpy() for field in lists.flatten().flatten())
-    terms = sorted_distinct(words)
-    numbers = np.searchsorted(terms, words).astype(np.int32)
-    counted = SparseRows(list_offsets(lists), numbers, counts)
-    return doc_ids.to_numpy(), labels.to_numpy(), terms, counted
+    doc_ids, labels, lists = table.columns
+    terms, counted = _numbered(lists)
+    return doc_ids.to_numpy().copy(), labels.to_numpy().copy(), terms, counted
+
+
+def _numbered(lists: pa.ChunkedArray) -> tuple[np.ndarray, SparseRows]:
+    """The different words of lists of ``word, count``, and the lists by the words' numbers."""
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
+
+    def steps() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for first, end in cut_points(offsets, offsets[-1] // NUMBERING_STEPS + 1):
+            words, counts = lists[first:end].combine_chunks().flatten().flatten()
+            yield slice(offsets[first], offsets[end]), words.to_numpy(), counts.to_numpy()
+
+    terms = np.empty(0, np.int64)
+    for _, words, _ in steps():
+        terms = sorted_distinct(np.concatenate([terms, words]))
+    counted = SparseRows(offsets, np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.int32))
+    for entries, words, counts in steps():
+        counted.terms[entries], counted.values[entries] = np.searchsorted(terms, words), counts
+    return terms, counted
 
 
 def _chi_squared(counts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
@@ -148,9 +172,10 @@ def _chi_squared(counts: SparseRows, labels: np.ndarray, n_terms: int) -> np.nda
     The correction keeps a word that is found in a single toxic example from counting for much.
     """
     n_examples, n_toxic = len(labels), int(labels.sum())
-    found = np.bincount(counts.terms, minlength=n_terms).astype(float)
-    in_toxic = (labels == 1).repeat(np.diff(counts.offsets))
-    toxic = np.bincount(counts.terms[in_toxic], minlength=n_terms)
+    found, toxic = np.zeros(n_terms), np.zeros(n_terms)
+    for rows, piece in counts.pieces():
+        np.add.at(found, piece.terms, 1.0)
+        np.add.at(toxic, piece.terms[(labels[rows] == 1).repeat(np.diff(piece.offsets))], 1.0)
     excess = np.maximum(np.abs(n_examples * toxic - n_toxic * found) - n_examples / 2, 0)
     spread = found * (n_examples - found) * n_toxic * (n_examples - n_toxic)
     return n_examples * excess**2 / np.maximum(spread, 1)
@@ -202,21 +227,25 @@ def _as_lists(hashes: np.ndarray, counts: SparseRows) -> pa.ListArray:
 
 
 def _unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
-    values, row = (1 + np.log(counts.values)) * weights[counts.terms], owners(counts.offsets)
-    values /= np.sqrt(np.bincount(row, values**2))[row]
-    return counts._replace(values=values)
+    vectors = counts._replace(values=counts.values.astype(float))
+    for _, piece in vectors.pieces():
+        values, row = (1 + np.log(piece.values)) * weights[piece.terms], owners(piece.offsets)
+        piece.values[:] = values / np.sqrt(np.bincount(row, values**2))[row]
+    return vectors
 
 
-def _by_leading_term(vectors: SparseRows) -> np.ndarray:
+def _by_leading_term(vectors: SparseRows, n_terms: int) -> np.ndarray:
     """An order that puts vectors into the same blocks if the same term ties them most to others."""
-    n_vectors, row = len(vectors.offsets) - 1, owners(vectors.offsets)
-    ties = vectors.values * np.bincount(vectors.terms, vectors.values)[vectors.terms]
-    strongest = np.zeros(n_vectors)
-    np.maximum.at(strongest, row, ties)
-    leading = np.flatnonzero(ties == strongest[row])
-    leading = leading[is_run_start(row[leading])]
-    terms = np.full(n_vectors, -1)
-    terms[row[leading]] = vectors.terms[leading]
+    n_vectors, totals = len(vectors.offsets) - 1, np.zeros(n_terms)
+    for _, piece in vectors.pieces():
+        np.add.at(totals, piece.terms, piece.values)
+    strongest, terms = np.zeros(n_vectors), np.full(n_vectors, -1)
+    for rows, piece in vectors.pieces():
+        row, ties = rows.start + owners(piece.offsets), piece.values * totals[piece.terms]
+        np.maximum.at(strongest, row, ties)
+        leading = np.flatnonzero(ties == strongest[row])
+        leading = leading[is_run_start(row[leading])]
+        terms[row[leading]] = piece.terms[leading]
     return np.lexsort((-strongest, terms))
 
 

@@ -9,6 +9,7 @@ from reelmood.catalog import JOBS
 from reelmood.operators import cleaning
 from reelmood.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from reelmood.operators.versions import number_copies
+from reelmood.plans.run import Run
 from reelmood.sources import tables
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, physical_plan, run_sql, setting
@@ -39,6 +40,18 @@ def test_word_tables_beyond_the_broadcast_limit_are_joined(spark, made_up, monke
         assert_same_rows(result, run_sql(made_up, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("limit", [0, 20_000])
+def test_a_large_streamed_model_scores_without_regrouping_the_phrases(
+    spark, made_up, monkeypatch, limit
+):
+    job = "stream_retrain_classifier"
+    monkeypatch.setattr(Run, "submit", lambda _, predictions: predictions)
+    with setting(spark, BROADCAST_LIMIT_SETTING, limit):
+        result = JOBS[job].function(spark, made_up)
+        assert "collect_list" not in physical_plan(result) and "_salt" not in physical_plan(result)
+        assert_same_rows(result, run_sql(made_up, STATEMENTS[job]))
+
+
 def test_the_size_of_a_table_is_measured(spark):
     table = spark.range(100).select(F.repeat(F.lit("x"), 1_000).alias("word"))
     assert fits_broadcast(table)
