@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelmood.operators import review_vectors
 
 
-def test_a_worker_never_holds_the_means_of_a_whole_batch(spark, monkeypatch):
+@pytest.fixture(autouse=True)
+def room_for_one_slice(monkeypatch):
     sums_by_row = review_vectors._sums_by_row
 
     def of_few_rows(vectors, tokens, bounds):
@@ -16,8 +18,19 @@ def test_a_worker_never_holds_the_means_of_a_whole_batch(spark, monkeypatch):
         return sums_by_row(vectors, tokens, bounds)
 
     monkeypatch.setattr(review_vectors, "_sums_by_row", of_few_rows)
+
+
+def test_a_worker_never_holds_the_means_of_a_whole_batch(spark):
     term, vector = F.col("id").cast("string"), F.array(F.col("id").cast("float"))
     embedding = spark.range(2_500).select(term.alias("term"), vector.alias("vector"))
     frame = spark.range(2_500, numPartitions=1).withColumn("tokens", F.array(term, F.lit("?")))
     means = review_vectors.mean_vectors(frame, embedding).collect()
     assert [tuple(row) for row in means] == [(n, 1, [float(n)]) for n in range(2_500)]
+
+
+def test_reviews_without_known_words_keep_their_place_in_every_slice(spark):
+    embedding = spark.range(1).select(F.lit("good").alias("term"), F.lit([2.0]).alias("vector"))
+    tokens = F.array_repeat(F.lit("good"), (F.col("id") % 3).cast("int"))
+    frame = spark.range(2_001, numPartitions=1).withColumn("tokens", tokens)
+    means = review_vectors.mean_vectors(frame, embedding).collect()
+    assert [tuple(row) for row in means] == [(n, n % 3, [2.0 * (n % 3 > 0)]) for n in range(2_001)]
