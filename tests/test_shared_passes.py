@@ -32,6 +32,24 @@ def test_the_folds_of_a_logistic_regression_share_their_passes(rows, monkeypatch
     assert not alone and len(passes) < 30
 
 
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_a_whole_grid_is_solved_in_shared_passes(rows, monkeypatch, penalty):
+    monkeypatch.setattr(linear, "fit_until_converged", lambda *_: pytest.fail("fitted alone"))
+    learners = (Logistic(c, penalty, intercept_penalised=False, balanced=True) for c in (0.3, 10.0))
+    fits = [Fit(learner, fold) for learner in learners for fold in (0, 1)]
+    for fit, model in fit_models(rows, fits).items():
+        used, point = FOLD != fit.without_fold, point_of(model)
+        x, y, penalised = with_ones(X[used]), Y[used], np.append(model.coefficients, 0)
+        weights = fit.learner.c * len(y) / (2 * np.bincount(y)[y])
+        gradient = weights * (1 / (1 + np.exp(-x @ point)) - y) @ x
+        if penalty == "l1":
+            excess = np.where(point == 0, np.abs(gradient) - 1, abs(gradient + np.sign(penalised)))
+            assert (point == 0).any() or fit.learner.c > 1
+        else:
+            excess = np.abs(gradient + penalised)
+        assert excess.max() < 1e-3, fit
+
+
 def test_shared_passes_that_run_out_say_so(rows, monkeypatch):
     monkeypatch.setattr(quasi_newton, "MAX_PASSES", 2)
     with pytest.warns(ConvergenceWarning):
